@@ -23,6 +23,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that the SQL gives on a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan. After an action it is the one that adaptive execution ended up with."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values come first, so that the last digits of a float hardly ever decide the order."""
     exact = [(value is None, str(value)) if not isinstance(value, float) else (False, "") for value in row]

@@ -25,7 +25,8 @@ def with_variances(totals: DataFrame) -> DataFrame:
 
 def states_over_budget(tables: CoffeeTables, n: int = 5) -> DataFrame:
     """Among the states that beat both budgets, the `n` furthest above their profit budget."""
-    states = with_variances(tables.state_totals(*BUDGET_MEASURES)).select("state_name", "profit_diff", "sales_diff")
+    totals = sum_by(tables.area_totals(*BUDGET_MEASURES), ["state_name"], *BUDGET_MEASURES)
+    states = with_variances(totals).select("state_name", "profit_diff", "sales_diff")
     ahead = states.where((F.col("profit_diff") > 0) & (F.col("sales_diff") > 0))
     return top_n(ahead, descending("profit_diff"), n, ["state_name"])
 

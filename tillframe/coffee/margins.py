@@ -21,9 +21,13 @@ def _with_ratios(totals: DataFrame) -> DataFrame:
     )
 
 
-def state_ratios(tables: CoffeeTables) -> DataFrame:
-    """Every state's marketing cost and profit as percentages of its sales: the input of the state rankings."""
-    return _with_ratios(tables.state_totals(*RATIO_MEASURES)).select("state_name", "marketing_pct", "profit_pct")
+def state_ratios(sales: DataFrame) -> DataFrame:
+    """Every state name's marketing cost and profit as percentages of its sales: the input of the state rankings.
+
+    `sales` holds `state_name` and the `RATIO_MEASURES` at any finer level, such as `CoffeeTables.area_totals`.
+    """
+    totals = sum_by(sales, ["state_name"], *RATIO_MEASURES)
+    return _with_ratios(totals).select("state_name", "marketing_pct", "profit_pct")
 
 
 def lowest_marketing_states(ratios: DataFrame, n: int = 5) -> DataFrame:

@@ -16,6 +16,10 @@ from tillframe.sources.specs import COFFEE_FACTS
 from tillframe.sources.versions import VersionedOutput
 
 
+def _state_ratios(tables: CoffeeTables) -> DataFrame:
+    return margins.state_ratios(tables.area_totals(*margins.RATIO_MEASURES))
+
+
 def state_avg_area_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's mean sales per area in 2013."""
     averages = benchmarks.state_avg_area_sales(CoffeeTables.read(spark, data_dir))
@@ -134,44 +138,45 @@ def line_dominant_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowest_marketing_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five states that spend least on marketing relative to sales."""
-    return with_doubles(margins.lowest_marketing_states(margins.state_ratios(CoffeeTables.read(spark, data_dir))))
+    return with_doubles(margins.lowest_marketing_states(_state_ratios(CoffeeTables.read(spark, data_dir))))
 
 
 def highest_marketing_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five states that spend most on marketing relative to sales, with their margins."""
-    ratios = margins.state_ratios(CoffeeTables.read(spark, data_dir))
+    ratios = _state_ratios(CoffeeTables.read(spark, data_dir))
     return with_doubles(stage(margins.highest_marketing_states(ratios), "highest_marketing_states"))
 
 
 def highest_margin_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five states with the highest profit margin."""
-    ratios = margins.state_ratios(CoffeeTables.read(spark, data_dir))
+    ratios = _state_ratios(CoffeeTables.read(spark, data_dir))
     return with_doubles(stage(margins.highest_margin_states(ratios), "highest_margin_states"))
 
 
 def avg_state_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unweighted mean of the states' profit margins."""
-    return with_doubles(margins.avg_state_margin(margins.state_ratios(CoffeeTables.read(spark, data_dir))))
+    return with_doubles(margins.avg_state_margin(_state_ratios(CoffeeTables.read(spark, data_dir))))
 
 
 def marketing_justified_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the five heaviest marketing spenders earns a margin above the mean of all states."""
-    ratios = stage(margins.state_ratios(CoffeeTables.read(spark, data_dir)), "state_ratios")
+    ratios = stage(_state_ratios(CoffeeTables.read(spark, data_dir)), "state_ratios")
     return with_doubles(margins.marketing_justified_states(ratios))
 
 
 def low_margin_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """In the five states with the highest marketing share, the areas whose margin is below 25%."""
     tables = CoffeeTables.read(spark, data_dir).staged_by_area(*margins.RATIO_MEASURES)
-    states = margins.highest_marketing_states(margins.state_ratios(tables))
+    states = margins.highest_marketing_states(_state_ratios(tables))
     return with_doubles(margins.low_margin_areas(tables, states))
 
 
 def least_marketed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """In each of the five highest-margin states, the three products with the least marketing cost."""
     tables = CoffeeTables.read(spark, data_dir)
-    states = margins.highest_margin_states(margins.state_ratios(tables))
-    return with_doubles(margins.least_marketed_products(tables.state_product_totals("act_marketing"), states))
+    totals = stage(tables.totals_by_ids(*margins.RATIO_MEASURES), "state_product_totals")
+    states = margins.highest_margin_states(margins.state_ratios(totals.join(tables.states, "state_id")))
+    return with_doubles(margins.least_marketed_products(tables.with_names(totals), states))
 
 
 def coffee_hierarchy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

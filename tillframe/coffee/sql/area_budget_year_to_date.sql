@@ -1,5 +1,9 @@
 WITH months AS (
-    SELECT area_id, date_trunc('month', sale_date)::DATE AS sale_month, sum(act_sales) AS sales, sum(bud_sales) AS budget
+    SELECT
+        area_id,
+        date_trunc('month', sale_date)::DATE AS sale_month,
+        sum(act_sales) AS sales,
+        sum(bud_sales) AS budget
     FROM coffee_facts
     JOIN coffee_areas USING (area_id)
     WHERE sale_date IS NOT NULL

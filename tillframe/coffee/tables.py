@@ -77,10 +77,6 @@ class CoffeeTables:
         """One row per area that has facts and a known state."""
         return self.with_state(sum_by(self.facts, ["area_id"], *measures))
 
-    def state_totals(self, *measures: str) -> DataFrame:
-        """One row per state name that has facts."""
-        return sum_by(self.area_totals(*measures), ["state_name"], *measures)
-
     def facts_with_product(self) -> DataFrame:
         """The facts of known products, with the product's columns."""
         return lookup(self.facts, {"product_id": self.products})
@@ -93,6 +89,10 @@ class CoffeeTables:
         """Keep the rows whose `state_id` and `product_id` are known, and add the columns of both."""
         return lookup(rows, {"state_id": self.states, "product_id": self.products})
 
+    def totals_by_ids(self, *measures: str) -> DataFrame:
+        """The facts of known areas summed per state id, product id and year, dated 1 January."""
+        return sum_by(self.facts_with_area(), ["state_id", "product_id", _year_start()], *measures)
+
     def state_product_totals(self, *measures: str) -> DataFrame:
-        """One row per state, product and year, dated 1 January, with the columns of the state and the product."""
-        return self.with_names(sum_by(self.facts_with_area(), ["state_id", "product_id", _year_start()], *measures))
+        """The `totals_by_ids` of known states and products, with the columns of both."""
+        return self.with_names(self.totals_by_ids(*measures))

@@ -10,6 +10,7 @@ from tillframe.operators.joins import drill_down, lookup
 from tillframe.operators.totals import sum_by
 from tillframe.retail.tables import RetailTables, sales_per
 from tillframe.sources.parquet import read_table
+from tillframe.sources.scratch import stage
 from tillframe.sources.specs import COFFEE_FACTS, ORDER_LINES
 
 
@@ -29,7 +30,7 @@ def sales_by_market_and_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def months_of_loss_making_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly profit of the areas whose all-time profit is negative."""
     month = F.trunc("sale_date", "month").alias("sale_month")
-    months = sum_by(read_table(spark, data_dir, COFFEE_FACTS), ["area_id", month], "act_profit")
+    months = stage(sum_by(read_table(spark, data_dir, COFFEE_FACTS), ["area_id", month], "act_profit"), "area_months")
     losing = sum_by(months, ["area_id"], "act_profit").where(F.col("act_profit") < 0)
     return with_doubles(drill_down(months, losing, ["area_id"]))
 

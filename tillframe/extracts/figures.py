@@ -44,7 +44,8 @@ def area_profit_change(spark: SparkSession, data_dir: str, years: Years = COMPAR
     """Each area id's change in profit relative to the size of the base year's, so that a smaller loss is positive."""
     facts = CoffeeTables.read(spark, data_dir).in_years(*years).facts
     change = percent(F.col("profit_y1") - F.col("profit_y0"), F.abs("profit_y0"))
-    return with_doubles(compare_years(facts, ["area_id"], "act_profit", years, "profit").withColumn("change_pct", change))
+    profit = compare_years(facts, ["area_id"], "act_profit", years, "profit")
+    return with_doubles(profit.withColumn("change_pct", change))
 
 
 def line_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,4 +80,5 @@ def area_sales_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_sales_by_year(spark: SparkSession, data_dir: str, years: Years = COMPARED_YEARS) -> DataFrame:
     """Each area id's sales in two years, side by side. An area that sold only at other times has two nulls."""
-    return with_doubles(compare_years(read_table(spark, data_dir, COFFEE_FACTS), ["area_id"], "act_sales", years, "sales"))
+    facts = read_table(spark, data_dir, COFFEE_FACTS)
+    return with_doubles(compare_years(facts, ["area_id"], "act_sales", years, "sales"))

@@ -62,10 +62,11 @@ def learn_probability(history: DataFrame) -> Column:
     orders, returned = history.agg(F.count("*"), F.count_if("returned")).first()
     if returned in (0, orders):
         return F.lit((returned + 1) / (orders + 2))
-    examples = history.select(array_to_vector("features").alias("features"), F.col("returned").cast("double").alias("label"))
+    label = F.col("returned").cast("double").alias("label")
+    examples = history.select(array_to_vector("features").alias("features"), label)
     model = LogisticRegression(regParam=PENALTY, tol=1e-5).fit(examples)
     # The last digits depend on the order in which tasks finish. Without them, equal histories give equal scores.
-    terms = (F.col("features")[position] * round(float(weight), 6) for position, weight in enumerate(model.coefficients))
+    terms = (F.col("features")[index] * round(float(weight), 6) for index, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 6)))))
 
 

@@ -19,7 +19,7 @@ def area_profiles(tables: CoffeeTables) -> DataFrame:
     """Profit, marketing cost and Leaves sales as fractions of sales, for every area whose sales are positive."""
     amounts = (F.sum("act_profit"), F.sum("act_marketing"), sum_if(F.col("prod_line") == "Leaves", "act_sales"))
     totals = tables.facts_with_product().groupBy("area_id")
-    areas = totals.agg(F.sum("act_sales").alias("sales"), *[total.alias(name) for total, name in zip(amounts, FEATURES)])
+    areas = totals.agg(F.sum("act_sales"), *amounts).toDF("area_id", "sales", *FEATURES)
     shares = [(or_zero(name).cast("double") / F.col("sales").cast("double")).alias(name) for name in FEATURES]
     return tables.with_area(areas.where(F.col("sales") > 0)).select("area_id", *shares)
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillframe.operators.joins import lookup
 
 
-def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
+def latest_per_key(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()
+) -> DataFrame:
     """Per key, the row that is greatest in the `order` columns. Columns named in `summed` add up over all its rows."""
     others = [name for name in frame.columns if name not in (*keys, *order, *summed)]
     reduced = frame.groupBy(*keys).agg(

@@ -79,7 +79,8 @@ def coffee_mart_snapshot(
     A name that is taken is refused unless `replace` is set. Without a name, a new one is made up.
     """
     parent_dir = output_location(spark, output_dir, "coffee_mart")
-    snapshot = save_snapshot(CoffeeTables.read(spark, data_dir), table or unique_name("coffee_mart"), parent_dir, replace)
+    table = table or unique_name("coffee_mart")
+    snapshot = save_snapshot(CoffeeTables.read(spark, data_dir), table, parent_dir, replace)
     totals = snapshot.groupBy("sale_year", "market", "prod_type").agg(
         F.count("*").alias("fact_rows"),
         F.count_distinct("area_id").alias("area_count"),

@@ -29,7 +29,8 @@ class _CoffeeReports:
             lambda: run.write("work", "state_product_totals", tables.state_product_totals(*margins.RATIO_MEASURES)),
         )
         self.by_area = replace(tables, facts=area_years)
-        self.ratios = run.write("work", "state_ratios", margins.state_ratios(self.by_area))
+        ratios = margins.state_ratios(self.by_area.area_totals(*margins.RATIO_MEASURES))
+        self.ratios = run.write("work", "state_ratios", ratios)
 
     def stage(self, name: str, frame: DataFrame) -> DataFrame:
         return self.run.write("staged", name, frame)

@@ -51,7 +51,8 @@ def merged_version(
             judged = keep(validation.validate(records, spec, tables.by_name()))
 
             def merge() -> None:
-                changes = keep(latest_per_key(validation.accepted(judged, *CHANGE_ORDER), spec.primary_key, CHANGE_ORDER))
+                valid = validation.accepted(judged, *CHANGE_ORDER)
+                changes = keep(latest_per_key(valid, spec.primary_key, CHANGE_ORDER))
                 version.write(spec.name, upsert(tables.by_name()[spec.name], changes, spec.primary_key))
 
             run_together(output.spark, merge, lambda: version.write(REJECTED, validation.rejected(judged)))
@@ -114,7 +115,7 @@ def conform_types(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Writes the clean records as `converted` and the others as `rejected`. Returns all records, bad values as null.
     """
     output = VersionedOutput(spark, output_location(spark, output_dir, "conform_types"))
-    values = [F.col("converted")[name].alias(name) for name in ORDER_LINES.columns if name not in ORDER_LINES.primary_key]
+    values = [f"converted.{name}" for name in ORDER_LINES.columns if name not in ORDER_LINES.primary_key]
     with temporary_staging(spark, "conform_order_lines") as keep:
         judged = keep(validation.conform(_records(spark, data_dir, ORDER_LINE_FEED), ORDER_LINES))
         tables = {

@@ -1,5 +1,6 @@
 """Loading the five retail tables under their declared rules."""
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,8 @@ def _load_table(extract: DataFrame, spec: TableSpec, version: Version) -> None:
     # Which of several rows with one key loads depends only on their values, so every run makes the same choice.
     smallest_first = [F.col("converted")[column].asc_nulls_last() for column in spec.columns]
     with temporary_staging(spark, f"load_{spec.name}") as keep:
-        judged = keep(validation.reject_repeated_keys(validation.validate(extract, spec, parents), spec, smallest_first))
+        valid = validation.validate(extract, spec, parents)
+        judged = keep(validation.reject_repeated_keys(valid, spec, smallest_first))
         run_together(
             spark,
             lambda: append_rows(validation.accepted(judged), version.path, spec),
@@ -51,7 +53,8 @@ def load_tables(extracts: RetailTables, output: VersionedOutput, **notes: Any) -
             for spec in specs:
                 _load_table(extracts.by_name()[spec.name], spec, version)
 
-        run_together(output.spark, lambda: load(MANAGERS, CUSTOMERS), lambda: load(PRODUCTS), lambda: load(ORDER_HEADERS))
+        parent_chains = [(MANAGERS, CUSTOMERS), (PRODUCTS,), (ORDER_HEADERS,)]
+        run_together(output.spark, *[partial(load, *chain) for chain in parent_chains])
         load(ORDER_LINES)
     return version
 
@@ -61,7 +64,8 @@ def load_outcomes(version: Version) -> DataFrame:
     outcomes = []
     for spec in RETAIL_TABLES:
         table_name = F.lit(spec.name).alias("table_name")
-        outcomes.append(read_table(version.spark, version.path, spec).select(table_name, F.lit("loaded").alias("outcome")))
+        loaded = read_table(version.spark, version.path, spec)
+        outcomes.append(loaded.select(table_name, F.lit("loaded").alias("outcome")))
         outcomes.append(version.read(quarantine_name(spec)).select(table_name, F.col("reason").alias("outcome")))
     return union_all(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
 

@@ -19,7 +19,8 @@ judged_products AS (
             WHEN strlen(subcategory) > 30 THEN 'bad_value'
             WHEN strlen(container) > 20 THEN 'bad_value'
             WHEN category NOT IN ('', 'Technology', 'Furniture', 'Office Supplies') THEN 'domain'
-            WHEN container NOT IN ('', 'Jumbo Box', 'Jumbo Drum', 'Large Box', 'Medium Box', 'Small Box', 'Small Pack', 'Wrap Bag')
+            WHEN container
+                NOT IN ('', 'Jumbo Box', 'Jumbo Drum', 'Large Box', 'Medium Box', 'Small Box', 'Small Pack', 'Wrap Bag')
                 THEN 'domain'
             ELSE 'loaded'
         END AS outcome

@@ -6,7 +6,8 @@ WITH unlisted (table_name, column_name, row_id, bad_value) AS (
     WHERE category NOT IN ('', 'Technology', 'Furniture', 'Office Supplies')
     UNION ALL
     SELECT 'products', 'container', prod_id, container FROM products
-    WHERE container NOT IN ('', 'Jumbo Box', 'Jumbo Drum', 'Large Box', 'Medium Box', 'Small Box', 'Small Pack', 'Wrap Bag')
+    WHERE container
+        NOT IN ('', 'Jumbo Box', 'Jumbo Drum', 'Large Box', 'Medium Box', 'Small Box', 'Small Pack', 'Wrap Bag')
     UNION ALL
     SELECT 'customers', 'segment', cust_id, segment FROM customers
     WHERE segment NOT IN ('', 'Consumer', 'Corporate', 'Home Office', 'Small Business')

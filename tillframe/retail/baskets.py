@@ -40,7 +40,7 @@ def product_pair_affinity(tables: RetailTables, min_baskets: int = 3) -> DataFra
 
 
 def frequent_subcategory_sets(tables: RetailTables, min_support: float = 0.005, min_baskets: int = 5) -> DataFrame:
-    """Every set of subcategories, of any size, found in at least `min_baskets` and the share `min_support` of orders."""
+    """Every set of subcategories, of any size, in at least `min_baskets` orders and the share `min_support` of all."""
     members = _basket_members(tables, "subcategory")
     all_baskets = members.select("basket").distinct().count()
     needed = max(min_baskets, ceil(Fraction(str(min_support)) * all_baskets))

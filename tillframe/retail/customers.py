@@ -50,7 +50,8 @@ def low_share_categories(tables: RetailTables, max_pct: Number = 10) -> DataFram
         .agg(F.sum("line_sales").alias("category_sales"))
         .withColumn("name_sales", name_sales)
         .where("known_product")
-        .select("cust_name", "category", "category_sales", percent("category_sales", "name_sales").alias("category_pct"))
+        .withColumn("category_pct", percent("category_sales", "name_sales"))
+        .select("cust_name", "category", "category_sales", "category_pct")
         .where(F.col("category_pct") < exact(max_pct))
         .orderBy("cust_name", F.asc_nulls_last("category"))
     )

@@ -31,7 +31,8 @@ def customer_scorecard(tables: RetailTables) -> DataFrame:
         "total_margin": F.sum("earned"),
     }
     buyers = orders.groupBy("cust_id").agg(
-        *[figure.alias(name) for name, figure in figures.items()], *[F.sum(name).alias(name) for name in CATEGORY_SHARES]
+        *[figure.alias(name) for name, figure in figures.items()],
+        *[F.sum(name).alias(name) for name in CATEGORY_SHARES],
     )
     return tables.customers.join(buyers, "cust_id", "left").select(
         "cust_id",

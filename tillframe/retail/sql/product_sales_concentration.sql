@@ -17,5 +17,9 @@ SELECT
     prod_id,
     sales::DOUBLE AS total_sales,
     100 * so_far / everything AS cumulative_pct,
-    CASE WHEN 100 * ahead < 80 * everything THEN 'A' WHEN 100 * ahead < 95 * everything THEN 'B' ELSE 'C' END AS sales_class
+    CASE
+        WHEN 100 * ahead < 80 * everything THEN 'A'
+        WHEN 100 * ahead < 95 * everything THEN 'B'
+        ELSE 'C'
+    END AS sales_class
 FROM running

@@ -88,7 +88,8 @@ def start_top_growth_products(
     def summarise(batch: DataFrame) -> DataFrame:
         return sum_by(replace(tables, facts=batch).state_product_totals("act_profit"), keys, "act_profit")
 
-    return _keep_report_current(profits, output_dir, keys, summarise, partial(top_growth_products, years=years), interval)
+    present = partial(top_growth_products, years=years)
+    return _keep_report_current(profits, output_dir, keys, summarise, present, interval)
 
 
 def start_price_gap_windows(
