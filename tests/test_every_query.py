@@ -4,12 +4,14 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.comparing import assert_matches_sql, plan_of
 from tillframe.definitions import sql_definition
+from tillframe.operators import joins
 from tillframe.registry import all_queries
 
 QUERIES = all_queries()
@@ -37,13 +39,15 @@ def checks(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Fut
     """Runs the selected cases side by side, since a single one leaves most cores idle."""
     cases = [item.callspec.params for item in request.session.items if "checks" in getattr(item, "fixturenames", ())]
     pool = ThreadPoolExecutor(5)
-    yield {
-        (case["setting"], case["name"]): pool.submit(
-            check_query, case["name"], *map(request.getfixturevalue, SETTINGS[case["setting"]])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    # Probing every row makes even the keys of the small awkward tables count as hot.
+    with patch.object(joins, "PROBE_FRACTION", 1.0):
+        yield {
+            (case["setting"], case["name"]): pool.submit(
+                check_query, case["name"], *map(request.getfixturevalue, SETTINGS[case["setting"]])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -19,7 +19,7 @@ from tillframe.operators.expansion import repeat_rows
 from tillframe.operators.joins import drill_down, join_groups, lookup
 from tillframe.operators.merging import flag_first, latest_per_key, upsert
 from tillframe.operators.outliers import trimmed_mean
-from tillframe.operators.ranking import sort_rows, top_k_with_ties, top_n, with_rank, with_total_ahead
+from tillframe.operators.ranking import sort_rows, top_k_with_ties, top_n, with_ranks, with_total_ahead
 from tillframe.operators.totals import add_up, cross_tab
 
 
@@ -98,7 +98,7 @@ class TestRanking:
     def test_ranks_and_top_k_equal_counting_the_rows_ahead(self, spark, rows, order, grouped, k):
         frame, groups = frame_of(spark, "team string, value int", rows), ["team"] if grouped else []
         expected = brute_force_ranks(rows, order, grouped)
-        assert_same_rows(with_rank(frame, order, "rank", groups), expected)
+        assert_same_rows(with_ranks(frame, order, {"rank": groups}), expected)
         assert_same_rows(top_k_with_ties(frame, order, k, groups), [row for row in expected if row[2] <= k])
 
     def test_totals_ahead_carry_over_many_slices(self, spark_with_fixed_tasks):
@@ -124,7 +124,7 @@ class TestRanking:
     @pytest.mark.parametrize(
         "operator",
         [
-            lambda rows: with_rank(rows, ascending("key"), "rank"),
+            lambda rows: with_ranks(rows, ascending("key"), {"rank": []}),
             lambda rows: top_k_with_ties(rows, ascending("key"), 3),
             lambda rows: sort_rows(rows, ascending("key")),
         ],

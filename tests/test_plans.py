@@ -1,12 +1,14 @@
 """Properties of the physical plans that the cost at scale depends on, and the order of sorted reports."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from tests.comparing import plan_of, rows_of, sql_rows
 from tillframe.definitions import sql_definition
 from tillframe.registry import all_queries
+from tillframe.sources import scratch
 
 QUERIES = all_queries()
 
@@ -29,14 +31,17 @@ SORTED_BY = {
 
 @pytest.fixture(scope="module")
 def executed_plan(spark, sample_dir):
-    """The plan that a query ends up with, with file scans described in full."""
+    """The plans that a query's result and its staged tables end up with, with file scans described in full."""
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
 
     def run(name: str) -> str:
-        result = QUERIES[name](session, sample_dir)
-        result.collect()
-        return plan_of(result)
+        with patch.object(scratch, "write_table", wraps=scratch.write_table) as staging:
+            result = QUERIES[name](session, sample_dir)
+        frames = [*[call.args[0] for call in staging.call_args_list], result]
+        for frame in frames:
+            frame.collect()
+        return "\n".join(map(plan_of, frames))
 
     return run
 
@@ -72,12 +77,17 @@ def test_filters_and_projections_reach_the_scan(executed_plan, name, table, push
     "name, table",
     [
         ("areas_over_budget", "coffee_facts"),
+        ("areas_above_state_avg", "coffee_facts"),
         ("areas_above_state_avg_same_year", "coffee_facts"),
         ("least_marketed_products", "coffee_facts"),
+        ("low_margin_areas", "coffee_facts"),
+        ("growth_type_products", "coffee_facts"),
+        ("strong_area_sales_growth", "coffee_facts"),
         ("months_of_loss_making_areas", "coffee_facts"),
         ("top_customers", "order_lines"),
         ("top_returning_customers", "order_lines"),
         ("low_share_categories", "order_lines"),
+        ("product_return_rates", "order_lines"),
         ("above_average_products", "order_lines"),
         ("check_foreign_key", "order_lines"),
     ],

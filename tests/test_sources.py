@@ -66,7 +66,7 @@ class TestIncrementalTable:
             assert_same_rows(reopened().read(), [(None, number), *[(key + 1, 10) for key in range(number)]])
 
     def test_a_failed_batch_can_be_offered_again(self, spark, output_dir):
-        table = IncrementalTable(spark, output_dir, lambda rows: rows)
+        table = IncrementalTable(spark, output_dir)
         table.merge("first", spark.range(1))
         with pytest.raises(JOB_FAILURE):
             table.merge("second", failing(spark))
@@ -74,7 +74,7 @@ class TestIncrementalTable:
         assert table.merge("second", spark.range(3)) and table.read().count() == 4
 
     def test_superseded_parts_do_not_pile_up(self, spark, output_dir):
-        table = IncrementalTable(spark, output_dir, lambda rows: rows, max_parts=2)
+        table = IncrementalTable(spark, output_dir, max_parts=2)
         for number in range(8):
             table.merge(str(number), spark.range(1))
         assert table.read().count() == 8 and len(list(Path(output_dir).iterdir())) <= 3

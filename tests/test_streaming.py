@@ -24,6 +24,7 @@ from tillframe.streaming.runtime import read_stream, replay, start
         (queries.stream_price_gap_windows, "report", False),
         (queries.stream_order_line_intake, "lines", True),
         (queries.stream_order_line_intake, "lines", False),
+        (queries.stream_order_line_intake, "seen", True),
         (queries.stream_returned_sales, "returns", True),
     ],
 )

@@ -1,24 +1,26 @@
-"""How each area's profit and sales changed between two years, and which products were behind it."""
+"""How each area's profit and sales changed between two years, and which products were behind it.
+
+A `summary` comes from `CoffeeTables.area_summary`, which fixes the two years.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables, Years, compare_years
+from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables, Years, compare_years, located
 from tillframe.functions.arithmetic import or_zero, percent_change, sum_if
 from tillframe.functions.ordering import descending
-from tillframe.operators.joins import lookup
+from tillframe.operators.joins import drill_down, lookup
 from tillframe.operators.ranking import rank_within, top_n
 
 
-def top_declining_areas(tables: CoffeeTables, years: Years = COMPARED_YEARS, n: int = 5) -> DataFrame:
+def top_declining_areas(summary: DataFrame, n: int = 5) -> DataFrame:
     """The `n` areas whose profit fell by the largest amount; growing areas fill the list if too few fell.
 
     Only areas with a relative change take part: a profit in both years that differs and didn't start from zero.
     """
-    profit = compare_years(tables.in_years(*years).facts, ["area_id"], "act_profit", years, "profit")
-    changed = profit.where((F.col("profit_y0") != F.col("profit_y1")) & (F.col("profit_y0") != 0))
+    changed = located(summary).where((F.col("profit_y0") != F.col("profit_y1")) & (F.col("profit_y0") != 0))
     decline = (F.col("profit_y0") - F.col("profit_y1")).alias("profit_decline")
-    areas = tables.with_state(changed).select("area_id", "state_name", "profit_y0", "profit_y1", decline)
+    areas = changed.select("area_id", "state_name", "profit_y0", "profit_y1", decline)
     return top_n(areas, descending("profit_decline"), n, ["area_id"])
 
 
@@ -35,16 +37,20 @@ def declining_products(tables: CoffeeTables, areas: DataFrame, years: Years = CO
     )
 
 
-def _sales_per_area(tables: CoffeeTables, years: Years) -> DataFrame:
-    sales = compare_years(tables.in_years(*years).facts, ["area_id"], "act_sales", years, "sales")
-    return sales.withColumn("sales_diff_pct", percent_change("sales_y0", "sales_y1"))
+def _sales_changes(summary: DataFrame) -> DataFrame:
+    return summary.select(
+        "area_id",
+        "state_name",
+        "sales_y0",
+        "sales_y1",
+        (F.col("sales_y1") - F.col("sales_y0")).alias("sales_diff"),
+        percent_change("sales_y0", "sales_y1").alias("sales_diff_pct"),
+    )
 
 
-def area_sales_change(tables: CoffeeTables, areas: DataFrame, years: Years = COMPARED_YEARS) -> DataFrame:
+def area_sales_change(summary: DataFrame, areas: DataFrame) -> DataFrame:
     """The sales of the selected areas in both years, and the change as an amount and a percentage."""
-    sales = _sales_per_area(tables, years).join(areas.select("area_id", "state_name"), "area_id")
-    difference = (F.col("sales_y1") - F.col("sales_y0")).alias("sales_diff")
-    return sales.select("area_id", "state_name", "sales_y0", "sales_y1", difference, "sales_diff_pct")
+    return _sales_changes(drill_down(summary, areas, ["area_id"]))
 
 
 def steepest_fall_first(sales_changes: DataFrame) -> DataFrame:
@@ -52,14 +58,10 @@ def steepest_fall_first(sales_changes: DataFrame) -> DataFrame:
     return sales_changes.orderBy(F.asc_nulls_last("sales_diff_pct"), "area_id")
 
 
-def area_sales_growth(tables: CoffeeTables, years: Years = COMPARED_YEARS) -> DataFrame:
+def area_sales_growth(summary: DataFrame) -> DataFrame:
     """Percentage growth of every area that sold in both years, fastest first. Growth from zero is null and leads."""
-    in_both_years = _sales_per_area(tables, years).dropna(subset=["sales_y0", "sales_y1"])
-    return (
-        tables.with_state(in_both_years)
-        .select("area_id", "state_name", "sales_y0", "sales_y1", "sales_diff_pct")
-        .orderBy(F.desc_nulls_first("sales_diff_pct"), "area_id")
-    )
+    in_both_years = located(summary).dropna(subset=["sales_y0", "sales_y1"])
+    return _sales_changes(in_both_years).drop("sales_diff").orderBy(F.desc_nulls_first("sales_diff_pct"), "area_id")
 
 
 def area_product_year_pivot(tables: CoffeeTables, years: Years = COMPARED_YEARS) -> DataFrame:

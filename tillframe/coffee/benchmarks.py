@@ -1,4 +1,7 @@
-"""Areas measured against their peers: the other areas of their state, or all areas."""
+"""Areas measured against their peers: the other areas of their state, or all areas.
+
+The functions take a `summary` from `CoffeeTables.area_summary`, which fixes the base year and the later year.
+"""
 
 import operator
 from collections.abc import Callable
@@ -6,57 +9,54 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables, Years, compare_years
+from tillframe.coffee.tables import located
 from tillframe.functions.arithmetic import Number, exact, precise_mean
 from tillframe.operators.outliers import trimmed_mean
 
 
-def state_avg_area_sales(tables: CoffeeTables, year: int = COMPARED_YEARS[1]) -> DataFrame:
-    """Each state's mean sales per area in a year. Areas without sales in that year don't count."""
-    area_sales = tables.in_years(year).area_totals("act_sales")
-    return area_sales.groupBy("state_name").agg(precise_mean("act_sales").alias("state_avg"))
+def state_avg_area_sales(summary: DataFrame) -> DataFrame:
+    """Each state's mean sales per area in the later year. Areas without sales in that year don't count."""
+    active = located(summary).where(F.col("rows_y1") > 0)
+    return active.groupBy("state_name").agg(precise_mean("sales_y1").alias("state_avg"))
 
 
-def areas_above_state_avg(tables: CoffeeTables, state_averages: DataFrame, factor: Number = 1.1) -> DataFrame:
-    """The areas whose sales over all facts in `tables` exceed `factor` times their state's mean.
+def areas_above_state_avg(
+    summary: DataFrame, state_averages: DataFrame, sales: str = "act_sales", factor: Number = 1.1
+) -> DataFrame:
+    """The areas whose sales exceed `factor` times their state's mean.
 
-    `state_averages` covers one year. Pass `tables.in_years(year)` to hold the areas to that same year.
+    By default all-time sales meet the mean of one year. Pass `sales="sales_y1"` to compare like with like.
     """
-    # A mean such as 1000/11 is cut off after 18 places. Rounding brings 1.1 times that back to exactly 100.
+    # A mean such as 100/11 is cut off after 18 places. Rounding brings 1.1 times that back to exactly 10.
     threshold = F.round(F.col("state_avg") * exact(factor), 16)
     return (
-        tables.area_totals("act_sales")
-        .withColumnRenamed("act_sales", "area_sales")
+        located(summary)
         .join(state_averages, "state_name")
-        .where(F.col("area_sales") > threshold)
-        .select("area_id", "state_name", F.round("state_avg", 2).alias("state_avg"), "area_sales")
+        .where(F.col(sales) > threshold)
+        .select("area_id", "state_name", F.round("state_avg", 2).alias("state_avg"), F.col(sales).alias("area_sales"))
         .orderBy("state_name", "area_id")
     )
 
 
-def _areas_beyond_mean_profit(
-    tables: CoffeeTables, years: Years, beyond: Callable[[Column, Column], Column]
-) -> DataFrame:
+def _areas_beyond_mean_profit(summary: DataFrame, beyond: Callable[[Column, Column], Column]) -> DataFrame:
     """The means cover every area id in the facts, unknown ones and null too, though only known areas are returned."""
-    profit = compare_years(tables.in_years(*years).facts, ["area_id"], "act_profit", years, "profit")
-    means = profit.agg(F.struct(precise_mean("profit_y0").alias("y0"), precise_mean("profit_y1").alias("y1"))).scalar()
+    means = summary.agg(F.struct(precise_mean("profit_y0").alias("y0"), precise_mean("profit_y1").alias("y1"))).scalar()
     in_both_years = beyond(F.col("profit_y0"), means["y0"]) & beyond(F.col("profit_y1"), means["y1"])
-    return tables.with_state(profit.where(in_both_years)).select("area_id", "state_name")
+    return located(summary).where(in_both_years).select("area_id", "state_name")
 
 
-def persistently_weak_areas(tables: CoffeeTables, years: Years = COMPARED_YEARS) -> DataFrame:
+def persistently_weak_areas(summary: DataFrame) -> DataFrame:
     """The areas whose profit was below the mean area profit in both years."""
-    return _areas_beyond_mean_profit(tables, years, operator.lt)
+    return _areas_beyond_mean_profit(summary, operator.lt)
 
 
-def persistently_strong_areas(tables: CoffeeTables, years: Years = COMPARED_YEARS) -> DataFrame:
+def persistently_strong_areas(summary: DataFrame) -> DataFrame:
     """The areas whose profit was above the mean area profit in both years."""
-    return _areas_beyond_mean_profit(tables, years, operator.gt)
+    return _areas_beyond_mean_profit(summary, operator.gt)
 
 
-def trimmed_state_benchmark(tables: CoffeeTables, year: int = COMPARED_YEARS[1], deviations: int = 3) -> DataFrame:
-    """Each state's mean sales per area in a year, after removing outlying areas until none is left."""
-    area_sales = tables.in_years(year).area_totals("act_sales")
-    return trimmed_mean(area_sales, ["state_name"], "act_sales", deviations).withColumnsRenamed(
+def trimmed_state_benchmark(summary: DataFrame, deviations: int = 3) -> DataFrame:
+    """Each state's mean sales per area in the later year, after removing outlying areas until none is left."""
+    return trimmed_mean(located(summary), ["state_name"], "sales_y1", deviations).withColumnsRenamed(
         {"row_count": "area_count", "kept_rows": "kept_areas", "mean": "trimmed_avg", "passes": "rounds"}
     )

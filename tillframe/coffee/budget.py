@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillframe.coffee.tables import CoffeeTables
+from tillframe.coffee.tables import CoffeeTables, located
 from tillframe.functions.arithmetic import Number, exceeds_percent, percent, percent_change
 from tillframe.functions.ordering import descending
 from tillframe.operators.joins import drill_down
@@ -23,22 +23,22 @@ def with_variances(totals: DataFrame) -> DataFrame:
     )
 
 
-def states_over_budget(tables: CoffeeTables, n: int = 5) -> DataFrame:
-    """Among the states that beat both budgets, the `n` furthest above their profit budget."""
-    totals = sum_by(tables.area_totals(*BUDGET_MEASURES), ["state_name"], *BUDGET_MEASURES)
+def states_over_budget(summary: DataFrame, n: int = 5) -> DataFrame:
+    """Among the states that beat both budgets, the `n` furthest above their profit budget, from an `area_summary`."""
+    totals = sum_by(located(summary), ["state_name"], *BUDGET_MEASURES)
     states = with_variances(totals).select("state_name", "profit_diff", "sales_diff")
     ahead = states.where((F.col("profit_diff") > 0) & (F.col("sales_diff") > 0))
     return top_n(ahead, descending("profit_diff"), n, ["state_name"])
 
 
 def areas_over_budget(
-    tables: CoffeeTables, states: DataFrame, profit_pct: Number = 20, sales_pct: Number = 15
+    summary: DataFrame, states: DataFrame, profit_pct: Number = 20, sales_pct: Number = 15
 ) -> DataFrame:
     """In the selected states, the areas that exceed both budgets by more than the given, unrounded percentages.
 
     A percentage keeps the sign of its budget: losing 150 where a loss of 100 was planned is +50%.
     """
-    areas = with_variances(drill_down(tables.area_totals(*BUDGET_MEASURES), states, ["state_name"]))
+    areas = with_variances(drill_down(located(summary), states, ["state_name"]))
     return (
         areas.where(exceeds_percent("profit_diff", "bud_profit", profit_pct))
         .where(exceeds_percent("sales_diff", "bud_sales", sales_pct))

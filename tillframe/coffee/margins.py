@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables
+from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables, located
 from tillframe.functions.arithmetic import Number, exact, percent, precise_mean
 from tillframe.functions.ordering import ascending, descending
 from tillframe.operators.joins import drill_down, join_groups, lookup
@@ -24,7 +24,7 @@ def _with_ratios(totals: DataFrame) -> DataFrame:
 def state_ratios(sales: DataFrame) -> DataFrame:
     """Every state name's marketing cost and profit as percentages of its sales: the input of the state rankings.
 
-    `sales` holds `state_name` and the `RATIO_MEASURES` at any finer level, such as `CoffeeTables.area_totals`.
+    `sales` holds `state_name` and the `RATIO_MEASURES` at any finer level, such as a located `area_summary`.
     """
     totals = sum_by(sales, ["state_name"], *RATIO_MEASURES)
     return _with_ratios(totals).select("state_name", "marketing_pct", "profit_pct")
@@ -56,10 +56,10 @@ def marketing_justified_states(ratios: DataFrame, n: int = 5) -> DataFrame:
     return spenders.withColumn("justified", F.coalesce(F.col("profit_pct") > F.col("avg_profit_pct"), F.lit(False)))
 
 
-def low_margin_areas(tables: CoffeeTables, states: DataFrame, max_pct: Number = 25) -> DataFrame:
-    """In the selected states, the areas whose margin is below `max_pct`."""
+def low_margin_areas(summary: DataFrame, states: DataFrame, max_pct: Number = 25) -> DataFrame:
+    """In the selected states, the areas of an `area_summary` whose margin is below `max_pct`."""
     return (
-        _with_ratios(drill_down(tables.area_totals(*RATIO_MEASURES), states, ["state_name"]))
+        _with_ratios(drill_down(located(summary), states, ["state_name"]))
         .where(F.col("profit_pct") < exact(max_pct))
         .select("state_name", "area_id", "marketing_pct", "profit_pct")
         .orderBy("state_name", F.desc_nulls_first("marketing_pct"), "area_id")
@@ -97,10 +97,10 @@ def line_dominant_areas(tables: CoffeeTables, year: int = COMPARED_YEARS[0], fac
     return tables.with_area(dominant).select("area_id", *lines)
 
 
-def hierarchy_scorecard(tables: CoffeeTables) -> DataFrame:
+def hierarchy_scorecard(summary: DataFrame) -> DataFrame:
     """Sales, ratios and profit variance for every area, state and market and overall, with the share of the parent."""
     measures = (*RATIO_MEASURES, "bud_profit")
-    areas = stage(tables.area_totals(*measures).drop("state_id"), "area_totals")
+    areas = stage(located(summary).select("market", "state_name", "area_id", *measures), "area_totals")
     above_areas = areas.rollup("market", "state_name").agg(
         (2 - F.grouping("market") - F.grouping("state_name")).alias("depth"),
         *[F.sum(measure).alias(measure) for measure in measures],

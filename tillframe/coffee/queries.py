@@ -1,13 +1,13 @@
 """The coffee analyses, ready to run on a data folder with their standard years and thresholds.
 
-Amounts are computed as decimals and returned as doubles. A result that a drill-down starts from is written as a staged
-table and read back, so it stays the same however often it is used.
+Amounts are computed as decimals and returned as doubles. The selections that drill-downs start from are written as
+staged tables, to `output_dir` or else to scratch space, so they stay the same however often they are used.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillframe.coffee import area_trends, audits, benchmarks, budget, margins, market_growth, sample
-from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables
+from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables, located
 from tillframe.functions.arithmetic import with_doubles
 from tillframe.sources.catalog import temporary_table
 from tillframe.sources.parquet import read_table
@@ -15,71 +15,90 @@ from tillframe.sources.scratch import output_location, stage
 from tillframe.sources.specs import COFFEE_FACTS
 from tillframe.sources.versions import VersionedOutput
 
+LATER_YEAR = COMPARED_YEARS[1]
+YEARLY_PROFIT = ("profit_y0", "profit_y1")
+YEARLY_SALES = ("sales_y0", "sales_y1")
 
-def _state_ratios(tables: CoffeeTables) -> DataFrame:
-    return margins.state_ratios(tables.area_totals(*margins.RATIO_MEASURES))
+
+def _area_summary(spark: SparkSession, data_dir: str, *only_years: int) -> DataFrame:
+    """Naming the only years that a report looks at lets the scan skip the others."""
+    tables = CoffeeTables.read(spark, data_dir)
+    return (tables.in_years(*only_years) if only_years else tables).area_summary()
+
+
+def _computed_once(summary: DataFrame, *figures: str) -> DataFrame:
+    """Store some figures of a summary that a report reads twice, so that the facts are still read only once."""
+    return stage(summary.select("area_id", "state_name", "has_state", *figures), "area_summary")
+
+
+def _state_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return margins.state_ratios(located(_area_summary(spark, data_dir)))
 
 
-def state_avg_area_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def _staged_table(selection: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    output = VersionedOutput(selection.sparkSession, output_location(selection.sparkSession, output_dir, name))
+    return output.publish({name: with_doubles(selection)}).read(name)
+
+
+def state_avg_area_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each state's mean sales per area in 2013."""
-    averages = benchmarks.state_avg_area_sales(CoffeeTables.read(spark, data_dir))
-    return with_doubles(stage(averages, "state_avg_area_sales"))
+    averages = benchmarks.state_avg_area_sales(_area_summary(spark, data_dir, LATER_YEAR))
+    return _staged_table(averages, "state_avg_area_sales", output_dir)
 
 
 def areas_above_state_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas whose all-time sales are more than 10% above their state's 2013 mean per area."""
-    tables = CoffeeTables.read(spark, data_dir).staged_by_area("act_sales")
-    return with_doubles(benchmarks.areas_above_state_avg(tables, benchmarks.state_avg_area_sales(tables)))
+    summary = _computed_once(_area_summary(spark, data_dir), "rows_y1", "sales_y1", "act_sales")
+    return with_doubles(benchmarks.areas_above_state_avg(summary, benchmarks.state_avg_area_sales(summary)))
 
 
 def areas_above_state_avg_same_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas whose 2013 sales are more than 10% above their state's 2013 mean per area."""
-    tables = CoffeeTables.read(spark, data_dir)
-    averages = benchmarks.state_avg_area_sales(tables)
-    return with_doubles(benchmarks.areas_above_state_avg(tables.in_years(COMPARED_YEARS[1]), averages))
+    summary = _computed_once(_area_summary(spark, data_dir, LATER_YEAR), "rows_y1", "sales_y1")
+    return with_doubles(benchmarks.areas_above_state_avg(summary, benchmarks.state_avg_area_sales(summary), "sales_y1"))
 
 
 def trimmed_state_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's mean sales per area in 2013, without the areas beyond three standard deviations."""
-    return benchmarks.trimmed_state_benchmark(CoffeeTables.read(spark, data_dir))
+    return benchmarks.trimmed_state_benchmark(_area_summary(spark, data_dir, LATER_YEAR))
 
 
-def persistently_weak_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def persistently_weak_areas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Areas whose profit was below the mean area profit in both 2012 and 2013."""
-    tables = CoffeeTables.read(spark, data_dir).in_years(*COMPARED_YEARS).staged_by_area("act_profit")
-    return stage(benchmarks.persistently_weak_areas(tables), "persistently_weak_areas")
+    summary = _computed_once(_area_summary(spark, data_dir, *COMPARED_YEARS), *YEARLY_PROFIT)
+    return _staged_table(benchmarks.persistently_weak_areas(summary), "persistently_weak_areas", output_dir)
 
 
 def weak_area_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sales changed from 2012 to 2013 in the areas with below-average profit in both years."""
-    tables = CoffeeTables.read(spark, data_dir).in_years(*COMPARED_YEARS).staged_by_area("act_profit", "act_sales")
-    with temporary_table(benchmarks.persistently_weak_areas(tables), "weak_areas") as weak_areas:
-        changes = stage(area_trends.area_sales_change(tables, weak_areas), "weak_area_sales_change")
+    summary = _computed_once(_area_summary(spark, data_dir, *COMPARED_YEARS), *YEARLY_PROFIT, *YEARLY_SALES)
+    with temporary_table(benchmarks.persistently_weak_areas(summary), "weak_areas") as weak_areas:
+        changes = stage(area_trends.area_sales_change(summary, weak_areas), "weak_area_sales_change")
     return with_doubles(area_trends.steepest_fall_first(changes))
 
 
 def strong_area_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales growth from 2012 to 2013 in the areas with above-average profit in both years."""
-    tables = CoffeeTables.read(spark, data_dir).in_years(*COMPARED_YEARS).staged_by_area("act_profit", "act_sales")
-    changes = area_trends.area_sales_change(tables, benchmarks.persistently_strong_areas(tables))
+    summary = _computed_once(_area_summary(spark, data_dir, *COMPARED_YEARS), *YEARLY_PROFIT, *YEARLY_SALES)
+    changes = area_trends.area_sales_change(summary, benchmarks.persistently_strong_areas(summary))
     return with_doubles(changes.drop("sales_diff"))
 
 
 def area_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area's percentage sales growth from 2012 to 2013."""
-    return with_doubles(area_trends.area_sales_growth(CoffeeTables.read(spark, data_dir)))
+    return with_doubles(area_trends.area_sales_growth(_area_summary(spark, data_dir, *COMPARED_YEARS)))
 
 
-def top_declining_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_declining_areas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five areas whose profit fell most from 2012 to 2013."""
-    areas = area_trends.top_declining_areas(CoffeeTables.read(spark, data_dir))
-    return with_doubles(stage(areas, "top_declining_areas"))
+    areas = area_trends.top_declining_areas(_area_summary(spark, data_dir, *COMPARED_YEARS))
+    return _staged_table(areas, "top_declining_areas", output_dir)
 
 
 def declining_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose profit fell in the five areas with the largest decline."""
-    tables = CoffeeTables.read(spark, data_dir)
-    return with_doubles(area_trends.declining_products(tables, area_trends.top_declining_areas(tables)))
+    areas = area_trends.top_declining_areas(_area_summary(spark, data_dir, *COMPARED_YEARS))
+    return with_doubles(area_trends.declining_products(CoffeeTables.read(spark, data_dir), areas))
 
 
 def area_product_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,15 +111,15 @@ def area_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(area_trends.area_profit_bridge(CoffeeTables.read(spark, data_dir)))
 
 
-def states_over_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def states_over_budget(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five states furthest above their profit budget, among those that beat both budgets."""
-    return with_doubles(stage(budget.states_over_budget(CoffeeTables.read(spark, data_dir)), "states_over_budget"))
+    return _staged_table(budget.states_over_budget(_area_summary(spark, data_dir)), "states_over_budget", output_dir)
 
 
 def areas_over_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """In the five states furthest over budget, the areas more than 20% over in profit and 15% over in sales."""
-    tables = CoffeeTables.read(spark, data_dir)
-    return with_doubles(budget.areas_over_budget(tables, budget.states_over_budget(tables)))
+    summary = _computed_once(_area_summary(spark, data_dir), *budget.BUDGET_MEASURES)
+    return with_doubles(budget.areas_over_budget(summary, budget.states_over_budget(summary)))
 
 
 def area_budget_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,10 +133,10 @@ def top_growth_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(market_growth.top_growth_products(sales))
 
 
-def top_growth_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_growth_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per market, the two product types whose sales grew most from 2012 to 2013."""
     sales = CoffeeTables.read(spark, data_dir).state_product_totals("act_sales")
-    return with_doubles(stage(market_growth.top_growth_types(sales), "top_growth_types"))
+    return _staged_table(market_growth.top_growth_types(sales), "top_growth_types", output_dir)
 
 
 def growth_type_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,37 +157,36 @@ def line_dominant_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowest_marketing_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five states that spend least on marketing relative to sales."""
-    return with_doubles(margins.lowest_marketing_states(_state_ratios(CoffeeTables.read(spark, data_dir))))
+    return with_doubles(margins.lowest_marketing_states(_state_ratios(spark, data_dir)))
 
 
-def highest_marketing_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_marketing_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five states that spend most on marketing relative to sales, with their margins."""
-    ratios = _state_ratios(CoffeeTables.read(spark, data_dir))
-    return with_doubles(stage(margins.highest_marketing_states(ratios), "highest_marketing_states"))
+    states = margins.highest_marketing_states(_state_ratios(spark, data_dir))
+    return _staged_table(states, "highest_marketing_states", output_dir)
 
 
-def highest_margin_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_margin_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five states with the highest profit margin."""
-    ratios = _state_ratios(CoffeeTables.read(spark, data_dir))
-    return with_doubles(stage(margins.highest_margin_states(ratios), "highest_margin_states"))
+    states = margins.highest_margin_states(_state_ratios(spark, data_dir))
+    return _staged_table(states, "highest_margin_states", output_dir)
 
 
 def avg_state_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unweighted mean of the states' profit margins."""
-    return with_doubles(margins.avg_state_margin(_state_ratios(CoffeeTables.read(spark, data_dir))))
+    return with_doubles(margins.avg_state_margin(_state_ratios(spark, data_dir)))
 
 
 def marketing_justified_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the five heaviest marketing spenders earns a margin above the mean of all states."""
-    ratios = stage(_state_ratios(CoffeeTables.read(spark, data_dir)), "state_ratios")
-    return with_doubles(margins.marketing_justified_states(ratios))
+    return with_doubles(margins.marketing_justified_states(stage(_state_ratios(spark, data_dir), "state_ratios")))
 
 
 def low_margin_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """In the five states with the highest marketing share, the areas whose margin is below 25%."""
-    tables = CoffeeTables.read(spark, data_dir).staged_by_area(*margins.RATIO_MEASURES)
-    states = margins.highest_marketing_states(_state_ratios(tables))
-    return with_doubles(margins.low_margin_areas(tables, states))
+    summary = _computed_once(_area_summary(spark, data_dir), *margins.RATIO_MEASURES)
+    states = margins.highest_marketing_states(margins.state_ratios(located(summary)))
+    return with_doubles(margins.low_margin_areas(summary, states))
 
 
 def least_marketed_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +199,7 @@ def least_marketed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coffee_hierarchy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, margin, marketing share and budget variance for every area, state and market and overall."""
-    return with_doubles(margins.hierarchy_scorecard(CoffeeTables.read(spark, data_dir)))
+    return with_doubles(margins.hierarchy_scorecard(_area_summary(spark, data_dir)))
 
 
 def coffee_join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

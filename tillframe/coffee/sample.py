@@ -3,30 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.coffee.tables import CoffeeTables
+from tillframe.coffee.tables import CoffeeTables, located
 from tillframe.functions.arithmetic import exact, or_zero
 from tillframe.operators.joins import lookup
 from tillframe.operators.sampling import repeatable_sample
 from tillframe.operators.totals import union_all
+from tillframe.sources.scratch import stage
 
 DEFAULT_FRACTION = 0.1
 
 
 def sample_facts(tables: CoffeeTables, fraction: float = DEFAULT_FRACTION, seed: int = 0) -> DataFrame:
     """A repeatable sample of the facts whose state is known, with the state's columns."""
-    sample = repeatable_sample(tables.facts, fraction, seed)
+    sample = stage(repeatable_sample(tables.facts, fraction, seed), "sampled_facts")
     return lookup(lookup(sample, {"area_id": tables.areas}), {"state_id": tables.states})
 
 
 def estimate_state_totals(tables: CoffeeTables, sample: DataFrame, fraction: float = DEFAULT_FRACTION) -> DataFrame:
     """Each state's sales and profit scaled up from the sample, beside its exact and its sampled number of rows."""
-    all_rows = tables.with_state(tables.facts.groupBy("area_id").count()).select("state_name", "count")
+    all_rows = located(tables.area_summary()).select("state_name", "fact_rows")
     sampled_rows = sample.select("state_name", F.lit(True).alias("sampled"), "act_sales", "act_profit")
     return (
         union_all([all_rows, sampled_rows])
         .groupBy("state_name")
         .agg(
-            F.sum("count").alias("fact_rows"),
+            F.sum("fact_rows").alias("fact_rows"),
             F.count("sampled").alias("sample_rows"),
             (or_zero(F.sum("act_sales")) / exact(fraction)).alias("sales_estimate"),
             (or_zero(F.sum("act_profit")) / exact(fraction)).alias("profit_estimate"),

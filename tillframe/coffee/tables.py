@@ -6,12 +6,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillframe.functions.arithmetic import sum_if
 from tillframe.functions.dates import in_years
 from tillframe.operators.joins import lookup
 from tillframe.operators.totals import cross_tab, sum_by
 from tillframe.sources.parquet import read_table
-from tillframe.sources.scratch import stage
-from tillframe.sources.specs import COFFEE_AREAS, COFFEE_FACTS, COFFEE_PRODUCTS, COFFEE_STATES
+from tillframe.sources.specs import COFFEE_AREAS, COFFEE_FACTS, COFFEE_MEASURES, COFFEE_PRODUCTS, COFFEE_STATES
 
 Years = tuple[int, int]
 
@@ -24,8 +24,9 @@ def compare_years(sales: DataFrame, keys: list[str], measure: str, years: Years,
     return cross_tab(sales, keys, F.year("sale_date"), {f"{prefix}_y0": years[0], f"{prefix}_y1": years[1]}, measure)
 
 
-def _year_start() -> Column:
-    return F.trunc("sale_date", "year").alias("sale_date")
+def located(summary: DataFrame) -> DataFrame:
+    """The rows of an `area_summary` whose area and state are known."""
+    return summary.where("has_state")
 
 
 @dataclass(frozen=True)
@@ -54,28 +55,27 @@ class CoffeeTables:
         """The same tables with only the sales of some years."""
         return self.where(in_years("sale_date", *years))
 
-    def area_year_totals(self, *measures: str) -> DataFrame:
-        """The facts summed to one row per area id and year, dated 1 January.
-
-        Analyses that need neither products nor months give the same results on these rows as on the facts.
-        """
-        return sum_by(self.facts, ["area_id", _year_start()], *measures)
-
-    def staged_by_area(self, *measures: str) -> Self:
-        """The same tables with stored `area_year_totals` as facts, so that several analyses share one pass."""
-        return replace(self, facts=stage(self.area_year_totals(*measures), "area_year_totals"))
-
     def with_area(self, area_totals: DataFrame) -> DataFrame:
         """Keep the totals of known areas. Summing comes first, so that the busiest area joins like any other."""
         return area_totals.join(self.areas, "area_id")
 
-    def with_state(self, area_totals: DataFrame) -> DataFrame:
-        """Keep the totals of areas with a known state, and add its name and market."""
-        return lookup(self.with_area(area_totals), {"state_id": self.states})
+    def area_summary(self, years: Years = COMPARED_YEARS) -> DataFrame:
+        """One row per area id in the facts, unknown and null ids included: the input of most area and state reports.
 
-    def area_totals(self, *measures: str) -> DataFrame:
-        """One row per area that has facts and a known state."""
-        return self.with_state(sum_by(self.facts, ["area_id"], *measures))
+        It holds `fact_rows` and the five measures over all dates, `sales_y0`, `sales_y1`, `profit_y0` and `profit_y1`
+        for the two years, `rows_y1`, and the state's columns. `has_state` is null unless area and state are known.
+        Spark computes only the columns that a report goes on to use.
+        """
+        in_year = [F.year("sale_date") == year for year in years]
+        totals = self.facts.groupBy("area_id").agg(
+            F.count("*").alias("fact_rows"),
+            *[F.sum(measure).alias(measure) for measure in COFFEE_MEASURES],
+            *[sum_if(in_year[index], "act_sales").alias(f"sales_y{index}") for index in (0, 1)],
+            *[sum_if(in_year[index], "act_profit").alias(f"profit_y{index}") for index in (0, 1)],
+            F.count_if(in_year[1]).alias("rows_y1"),
+        )
+        states = self.states.withColumn("has_state", F.lit(True))
+        return lookup(totals.join(self.areas, "area_id", "left"), {"state_id": states}, "left")
 
     def facts_with_product(self) -> DataFrame:
         """The facts of known products, with the product's columns."""
@@ -91,7 +91,8 @@ class CoffeeTables:
 
     def totals_by_ids(self, *measures: str) -> DataFrame:
         """The facts of known areas summed per state id, product id and year, dated 1 January."""
-        return sum_by(self.facts_with_area(), ["state_id", "product_id", _year_start()], *measures)
+        year_start = F.trunc("sale_date", "year").alias("sale_date")
+        return sum_by(self.facts_with_area(), ["state_id", "product_id", year_start], *measures)
 
     def state_product_totals(self, *measures: str) -> DataFrame:
         """The `totals_by_ids` of known states and products, with the columns of both."""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillframe.coffee.tables import CoffeeTables
+from tillframe.coffee.tables import CoffeeTables, located
 from tillframe.functions.arithmetic import with_doubles
 from tillframe.functions.ordering import ascending, descending
-from tillframe.operators.ranking import rank_within, sort_rows, top_k_with_ties, top_n, with_rank
+from tillframe.operators.ranking import rank_within, sort_rows, top_k_with_ties, top_n, with_ranks
 from tillframe.operators.totals import sum_by
 from tillframe.retail.tables import sales_per
 from tillframe.sources.parquet import read_table
@@ -16,13 +16,13 @@ from tillframe.sources.specs import ORDER_LINES, PRODUCTS
 def price_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's rank in its category, from the cheapest up."""
     products = read_table(spark, data_dir, PRODUCTS).select("prod_id", "category", "unit_price")
-    return with_doubles(with_rank(products, ascending("unit_price"), "price_rank", ["category"]))
+    return with_doubles(with_ranks(products, ascending("unit_price"), {"price_rank": ["category"]}))
 
 
 def line_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line's rank among all lines, from the largest amount down. Lines without an amount lead."""
     lines = read_table(spark, data_dir, ORDER_LINES).select(*ORDER_LINES.primary_key, "line_sales")
-    return with_doubles(with_rank(lines, descending("line_sales"), "sales_rank"))
+    return with_doubles(with_ranks(lines, descending("line_sales"), {"sales_rank": []}))
 
 
 def product_rank_in_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,6 @@ def largest_orders(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
 
 def top_areas_per_state(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """In each state, the areas ranked at most `n` by all-time sales, ties included."""
-    areas = CoffeeTables.read(spark, data_dir).area_totals("act_sales").select("state_name", "area_id", "act_sales")
+    areas = located(CoffeeTables.read(spark, data_dir).area_summary()).select("state_name", "area_id", "act_sales")
     by_sales = descending("act_sales", nulls_first=False)
     return with_doubles(top_k_with_ties(areas, by_sales, n, ["state_name"], rank="state_rank"))

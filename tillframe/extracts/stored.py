@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillframe.coffee.tables import CoffeeTables
+from tillframe.coffee.tables import CoffeeTables, located
 from tillframe.functions.arithmetic import precise_mean, with_doubles
 from tillframe.retail.tables import sales_per
 from tillframe.sources import catalog
@@ -30,7 +30,7 @@ def saved_area_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Save every area's all-time sales and profit as a catalog table, and return it."""
-    totals = CoffeeTables.read(spark, data_dir).area_totals("act_sales", "act_profit")
+    totals = located(CoffeeTables.read(spark, data_dir).area_summary())
     return catalog.create_table_as(
         with_doubles(totals.select("area_id", "state_name", "act_sales", "act_profit")),
         table or catalog.unique_name("area_totals"),

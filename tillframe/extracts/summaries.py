@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables, Years, compare_years
 from tillframe.functions.arithmetic import precise_mean, with_doubles
 from tillframe.operators.totals import cross_tab, sum_by
-from tillframe.retail.tables import RetailTables
+from tillframe.retail.tables import RetailTables, sales_per
 from tillframe.sources.parquet import read_table
 from tillframe.sources.specs import COFFEE_FACTS, COFFEE_MEASURES, ORDER_LINES
 
@@ -24,10 +24,11 @@ def sales_by_area_and_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def margin_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The margin earned per subcategory: every line's sales times its product's margin."""
-    lines = RetailTables.read(spark, data_dir).lines_with_product()
-    earned = F.sum(F.col("line_sales") * F.col("margin")).alias("total_margin")
-    return with_doubles(lines.groupBy("subcategory").agg(earned))
+    """The margin earned per subcategory: every product's sales times its margin."""
+    tables = RetailTables.read(spark, data_dir)
+    products = sales_per(tables.order_lines, "prod_id").join(tables.products, "prod_id")
+    earned = F.sum(F.col("total_sales") * F.col("margin")).alias("total_margin")
+    return with_doubles(products.groupBy("subcategory").agg(earned))
 
 
 def mean_discount_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

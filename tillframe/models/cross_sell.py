@@ -16,7 +16,7 @@ from tillframe.functions.dates import before_year
 from tillframe.functions.ordering import ascending
 from tillframe.operators.expansion import repeat_rows
 from tillframe.operators.joins import lookup
-from tillframe.operators.ranking import with_rank
+from tillframe.operators.ranking import with_ranks
 from tillframe.retail.tables import RetailTables
 from tillframe.sources.scratch import stage
 
@@ -48,7 +48,7 @@ def _shelf_positions(purchases: DataFrame) -> DataFrame:
     shelf_totals = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_purchases"))
     all_purchases = shelved.where("shelf.everything").agg(F.sum("buyers")).scalar()
     return (
-        with_rank(shelved, ascending("popularity"), "position", ["shelf"])
+        with_ranks(shelved, ascending("popularity"), {"position": ["shelf"]})
         .join(shelf_totals, "shelf")
         .select(
             "shelf",

@@ -33,7 +33,7 @@ def segment_areas(tables: CoffeeTables, segments: int = 4, seed: int = 0) -> Dat
         return profiles.withColumn("segment", F.lit(0))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=100).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("segment"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,14 @@ from pyspark.sql import functions as F
 
 from tillframe.session import shuffle_partitions
 
-# A key on at least this share of the rows is hot, so a column has at most 1,000 hot keys. Milder skew is left to
-# Spark's adaptive skew join.
-HOT_SHARE = 0.001
+Key = tuple[str, ...]
+
+# Hot keys are spotted in this share of the rows. That only decides how a join is spread; every row is joined.
+PROBE_FRACTION = 0.01
+# A key seen fewer times than this among those rows is too small to hold up a task.
+MIN_PROBE_HITS = 10
+# A hot key is cut into pieces of at most this share of an average task's rows.
+PIECE_SIZE = 0.25
 SALT = "_salt"
 
 
@@ -25,30 +31,41 @@ def _hash_sql(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{column}`' for column in key)})"
 
 
-def _hot_key_tests(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], Column]:
-    """Per key, a test that holds for all its hot values and maybe for some others. One pass, with no shuffle by key."""
-    hashes = rows.select(*[F.expr(_hash_sql(key)).alias(f"key_{position}") for position, key in enumerate(keys)])
-    tests = {}
-    for key, hot in zip(keys, hashes.freqItems(hashes.columns, HOT_SHARE).first()):
-        # Written as SQL, because `isin` makes several calls to the JVM for every value.
-        literals = ", ".join(f"{value}L" for value in hot)
-        tests[key] = F.expr(f"{_hash_sql(key)} IN ({literals})") if hot else F.lit(False)
-    return tests
-
+def _pieces_per_value(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
+    """For each key that has hot values, an expression for the number of pieces that a value's rows are cut into.
 
-def _salted_join(rows: DataFrame, dimension: DataFrame, key: Sequence[str], how: str, is_hot: Column) -> DataFrame:
-    """Spread the rows of each hot key over all tasks, and give every task a copy of that key's dimension row.
+    The number of hot values, and of their pieces, is bounded by the number of tasks and not by the data.
+    """
+    most_pieces = ceil(shuffle_partitions(rows.sparkSession) / PIECE_SIZE)
+    hashes = F.posexplode(F.array(*[F.expr(_hash_sql(key)) for key in keys])).alias("key", "hash")
+    probed = rows.sample(PROBE_FRACTION, seed=0).select(hashes)
+    hits = probed.groupingSets([["key", "hash"], ["key"]], "key", "hash").agg(F.count("*").alias("hits"))
+    frequent = hits.where(F.col("hits") >= MIN_PROBE_HITS).orderBy(F.desc("hits")).take(len(keys) * (most_pieces + 1))
+
+    piece_hits = max((row.hits for row in frequent), default=0) / most_pieces
+    expressions = {}
+    for position, key in enumerate(keys):
+        hot = [row for row in frequent if row.key == position and row.hash is not None and row.hits > piece_hits]
+        if hot:
+            # Written as SQL, because the column API makes several calls to the JVM for every value.
+            values = ", ".join(f"{row.hash}L" for row in hot)
+            pieces = ", ".join(f"{row.hash}L, {ceil(row.hits / piece_hits)}" for row in hot)
+            expressions[key] = F.expr(f"if({_hash_sql(key)} IN ({values}), map({pieces})[{_hash_sql(key)}], 1)")
+    return expressions
+
+
+def _salted_join(rows: DataFrame, dimension: DataFrame, key: Key, how: str, pieces: Column) -> DataFrame:
+    """Cut the rows of each hot key into pieces, and give every piece a copy of that key's dimension row.
 
     The salt comes from the partition a row is read in. That splits even identical rows, and unlike a random number it
     is the same when a lost task runs again.
     """
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salted = rows.withColumn(SALT, F.spark_partition_id() % pieces)
+    copies = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*key, SALT], how).drop(SALT)
 
 
-def lookup(rows: DataFrame, dimensions: Mapping[str | tuple[str, ...], DataFrame], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, dimensions: Mapping[str | Key, DataFrame], how: str = "inner") -> DataFrame:
     """Join detail rows to dimensions, given as {key column or columns: table with one row per key}.
 
     A dimension is broadcast if its size allows. Otherwise it is joined by a shuffle in which hot keys, null included,
@@ -65,12 +82,12 @@ def lookup(rows: DataFrame, dimensions: Mapping[str | tuple[str, ...], DataFrame
             raise TypeError(f"{', '.join(key)} must have the same type on both sides of a lookup")
 
     large = [key for key, dimension in by_key.items() if not fits_broadcast(dimension)]
-    is_hot = _hot_key_tests(rows, large) if large else {}
+    pieces = _pieces_per_value(rows, large) if large else {}
     for key, dimension in by_key.items():
-        if key in large:
-            rows = _salted_join(rows, dimension, key, how, is_hot[key])
+        if key in pieces:
+            rows = _salted_join(rows, dimension, key, how, pieces[key])
         else:
-            rows = rows.join(F.broadcast(dimension), list(key), how)
+            rows = rows.join(dimension if key in large else F.broadcast(dimension), list(key), how)
     return rows
 
 

@@ -1,10 +1,12 @@
 """Top lists and ranks. Tied rows share a rank and leave a gap: a rank is one plus the number of rows strictly ahead."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillframe.concurrency import run_together
 from tillframe.functions.ordering import Order
 from tillframe.operators.joins import join_groups, lookup
 from tillframe.operators.totals import sum_by
@@ -23,7 +25,7 @@ def top_n(frame: DataFrame, order: Order, n: int, tie_breakers: Sequence[str]) -
 
 
 def rank_within(groups: Sequence[str], order: Order) -> Column:
-    """Each row's rank in its group. One task sorts a group, so use `with_rank` where groups grow with the data."""
+    """Each row's rank in its group. One task sorts a group, so use `with_ranks` where groups grow with the data."""
     return F.rank().over(Window.partitionBy(*groups).orderBy(order.sort_key))
 
 
@@ -75,7 +77,16 @@ def with_total_ahead(frame: DataFrame, order: Order, weight: Column, groups: Seq
     return lookup(frame.select("*", position), {"_position": totals}).drop("_position")
 
 
-def with_rank(frame: DataFrame, order: Order, name: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Add every row's rank, overall or in groups of any size."""
-    counted = with_total_ahead(frame, order, F.lit(1), groups)
-    return counted.select(*frame.columns, (F.col("total_ahead") + 1).alias(name))
+def with_ranks(frame: DataFrame, order: Order, rankings: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add every row's rank in groups of any size, given as {rank column: group columns}. No columns means overall.
+
+    `frame` is read more than once, so stage a costly one.
+    """
+    positions = {f"_position_{name}": F.struct(*groups, order.column) for name, groups in rankings.items()}
+
+    def ranks_of_values(name: str, position: str) -> DataFrame:
+        counts = _totals_per_value(frame, order, F.lit(1), rankings[name])
+        return counts.select(positions[position].alias(position), (F.col("total_ahead") + 1).alias(name))
+
+    ranks = run_together(frame.sparkSession, *[partial(ranks_of_values, *pair) for pair in zip(rankings, positions)])
+    return lookup(frame.withColumns(positions), dict(zip(positions, ranks))).select(*frame.columns, *rankings)

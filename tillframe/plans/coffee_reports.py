@@ -1,17 +1,15 @@
 """The whole coffee sales analysis in one run."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillframe.coffee import area_trends, benchmarks, budget, margins, market_growth
-from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables, Years
+from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables, Years, located
 from tillframe.concurrency import run_together
 from tillframe.functions.arithmetic import with_doubles
 from tillframe.plans.run import ReportRun
 from tillframe.sources.scratch import output_location
-from tillframe.sources.specs import COFFEE_MEASURES
 
 
 class _CoffeeReports:
@@ -23,14 +21,12 @@ class _CoffeeReports:
 
     def __init__(self, run: ReportRun, tables: CoffeeTables, years: Years):
         self.run, self.tables, self.years = run, tables, years
-        area_years, self.by_product = run_together(
+        self.by_area, self.by_product = run_together(
             tables.facts.sparkSession,
-            lambda: run.write("work", "area_year_totals", tables.area_year_totals(*COFFEE_MEASURES)),
+            lambda: run.write("work", "area_summary", tables.area_summary(years)),
             lambda: run.write("work", "state_product_totals", tables.state_product_totals(*margins.RATIO_MEASURES)),
         )
-        self.by_area = replace(tables, facts=area_years)
-        ratios = margins.state_ratios(self.by_area.area_totals(*margins.RATIO_MEASURES))
-        self.ratios = run.write("work", "state_ratios", ratios)
+        self.ratios = margins.state_ratios(located(self.by_area))
 
     def stage(self, name: str, frame: DataFrame) -> DataFrame:
         return self.run.write("staged", name, frame)
@@ -52,7 +48,7 @@ class _CoffeeReports:
         ]
 
     def state_benchmark(self) -> None:
-        averages = self.stage("state_avg_area_sales", benchmarks.state_avg_area_sales(self.by_area, self.years[1]))
+        averages = self.stage("state_avg_area_sales", benchmarks.state_avg_area_sales(self.by_area))
         self.report("areas_above_state_avg", benchmarks.areas_above_state_avg(self.by_area, averages))
 
     def product_lines(self) -> None:
@@ -60,7 +56,7 @@ class _CoffeeReports:
         self.report("line_dominant_areas", margins.line_dominant_areas(self.tables, self.years[0]))
 
     def declining_profit(self) -> None:
-        areas = self.stage("top_declining_areas", area_trends.top_declining_areas(self.by_area, self.years))
+        areas = self.stage("top_declining_areas", area_trends.top_declining_areas(self.by_area))
         self.report("declining_products", area_trends.declining_products(self.tables, areas, self.years))
 
     def over_budget(self) -> None:
@@ -83,13 +79,13 @@ class _CoffeeReports:
         self.report("low_margin_areas", margins.low_margin_areas(self.by_area, states))
 
     def weak_areas(self) -> None:
-        areas = self.stage("persistently_weak_areas", benchmarks.persistently_weak_areas(self.by_area, self.years))
-        changes = area_trends.area_sales_change(self.by_area, areas, self.years)
+        areas = self.stage("persistently_weak_areas", benchmarks.persistently_weak_areas(self.by_area))
+        changes = area_trends.area_sales_change(self.by_area, areas)
         self.report("weak_area_sales_change", area_trends.steepest_fall_first(changes))
         self.run.drop("staged", "persistently_weak_areas")
 
     def area_growth(self) -> None:
-        self.report("area_sales_growth", area_trends.area_sales_growth(self.by_area, self.years))
+        self.report("area_sales_growth", area_trends.area_sales_growth(self.by_area))
 
 
 def coffee_report_run(

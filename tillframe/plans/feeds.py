@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillframe.concurrency import run_together
 from tillframe.functions.arithmetic import with_doubles
 from tillframe.operators.merging import latest_per_key, upsert
+from tillframe.operators.totals import union_all
 from tillframe.quality import validation
 from tillframe.retail.returns import restated_returns
 from tillframe.retail.tables import RetailTables
@@ -22,6 +23,7 @@ from tillframe.sources.specs import (
     CHANGE_ORDER,
     CUSTOMER_FEED,
     CUSTOMERS,
+    FEED_ENVELOPE,
     ORDER_HEADERS,
     ORDER_LINE_FEED,
     ORDER_LINES,
@@ -51,7 +53,7 @@ def merged_version(
             judged = keep(validation.validate(records, spec, tables.by_name()))
 
             def merge() -> None:
-                valid = validation.accepted(judged, *CHANGE_ORDER)
+                valid = validation.accepted(judged, spec, *CHANGE_ORDER)
                 changes = keep(latest_per_key(valid, spec.primary_key, CHANGE_ORDER))
                 version.write(spec.name, upsert(tables.by_name()[spec.name], changes, spec.primary_key))
 
@@ -102,7 +104,7 @@ def order_line_feed_insert(spark: SparkSession, data_dir: str, output_dir: str |
         outcome = F.coalesce("reason", F.lit("inserted")).alias("outcome")
         run_together(
             spark,
-            lambda: append_rows(validation.accepted(judged), version.path, ORDER_LINES),
+            lambda: append_rows(validation.accepted(judged, ORDER_LINES), version.path, ORDER_LINES),
             lambda: version.write(REJECTED, validation.rejected(judged)),
             lambda: version.write("outcomes", judged.select("record_id", *ORDER_LINES.primary_key, outcome)),
         )
@@ -115,12 +117,11 @@ def conform_types(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Writes the clean records as `converted` and the others as `rejected`. Returns all records, bad values as null.
     """
     output = VersionedOutput(spark, output_location(spark, output_dir, "conform_types"))
-    values = [f"converted.{name}" for name in ORDER_LINES.columns if name not in ORDER_LINES.primary_key]
     with temporary_staging(spark, "conform_order_lines") as keep:
         judged = keep(validation.conform(_records(spark, data_dir, ORDER_LINE_FEED), ORDER_LINES))
-        tables = {
-            "converted": validation.accepted(judged, "record_id", "changed_at"),
-            REJECTED: validation.rejected(judged),
-            "outcomes": judged.select("record_id", *values, "bad_columns"),
-        }
-        return output.publish(tables).read("outcomes")
+        clean = validation.accepted(judged, ORDER_LINES, *FEED_ENVELOPE)
+        version = output.publish({"converted": clean, REJECTED: validation.rejected(judged)})
+    rejected = version.read(REJECTED)
+    partly_converted = rejected.withColumns(validation.converted_values(rejected, ORDER_LINES))
+    values = [name for name in ORDER_LINES.columns if name not in ORDER_LINES.primary_key]
+    return union_all([version.read("converted"), partly_converted]).select("record_id", *values, "bad_columns")

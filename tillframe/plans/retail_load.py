@@ -31,13 +31,13 @@ def _load_table(extract: DataFrame, spec: TableSpec, version: Version) -> None:
         if parent.name in spec.foreign_keys.values()
     }
     # Which of several rows with one key loads depends only on their values, so every run makes the same choice.
-    smallest_first = [F.col("converted")[column].asc_nulls_last() for column in spec.columns]
+    smallest_first = [value.asc_nulls_last() for value in validation.converted_values(extract, spec).values()]
     with temporary_staging(spark, f"load_{spec.name}") as keep:
         valid = validation.validate(extract, spec, parents)
         judged = keep(validation.reject_repeated_keys(valid, spec, smallest_first))
         run_together(
             spark,
-            lambda: append_rows(validation.accepted(judged), version.path, spec),
+            lambda: append_rows(validation.accepted(judged, spec), version.path, spec),
             lambda: version.write(quarantine_name(spec), validation.rejected(judged)),
         )
 

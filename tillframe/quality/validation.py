@@ -2,9 +2,10 @@
 
 A judged frame keeps every input row and column unchanged, so that rejected rows can be set aside as they came. It adds:
 
-- `converted`, a struct with the table's columns in their declared types;
 - `bad_columns`, the comma-separated names of the values that don't convert or fit, or null;
 - `reason`, why the row is rejected, or null if it is accepted.
+
+The converted values are not carried along, which would double the width of every shuffle. `accepted` supplies them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -35,17 +36,17 @@ def _convert(spec: TableSpec, column: str, given_type: DataType) -> tuple[Column
     return value, present
 
 
+def converted_values(frame: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    """Each of the table's columns in its declared type. Empty text and bad values become null."""
+    return {column: _convert(spec, column, frame.schema[column].dataType)[0] for column in spec.columns}
+
+
 def conform(frame: DataFrame, spec: TableSpec) -> DataFrame:
-    """Judge types and sizes only. Empty text becomes null, and a bad value doesn't keep the others from converting."""
+    """Judge types and sizes only."""
     conversions = {column: _convert(spec, column, frame.schema[column].dataType) for column in spec.columns}
-    bad_names = [
-        F.when(present & F.col("converted")[column].isNull(), column) for column, (_, present) in conversions.items()
-    ]
-    return (
-        frame.withColumn("converted", F.struct(*[value.alias(column) for column, (value, _) in conversions.items()]))
-        .withColumn("bad_columns", empty_to_null(F.concat_ws(",", *bad_names)))
-        .withColumn("reason", F.when(F.col("bad_columns").isNotNull(), "bad_value"))
-    )
+    bad_names = [F.when(present & value.isNull(), column) for column, (value, present) in conversions.items()]
+    checked = frame.withColumn("bad_columns", empty_to_null(F.concat_ws(",", *bad_names)))
+    return checked.withColumn("reason", F.when(F.col("bad_columns").isNotNull(), "bad_value"))
 
 
 def validate(frame: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -79,11 +80,12 @@ def reject_repeated_keys(judged: DataFrame, spec: TableSpec, prefer: Sequence[Co
     return _reject(flagged, ~F.col("_first"), DUPLICATE_KEY).drop("_first")
 
 
-def accepted(judged: DataFrame, *extra_columns: str) -> DataFrame:
+def accepted(judged: DataFrame, spec: TableSpec, *extra_columns: str) -> DataFrame:
     """The accepted rows in the table's types, after any `extra_columns` of the input."""
-    return judged.where(F.col("reason").isNull()).select(*extra_columns, "converted.*")
+    rows = judged.where(F.col("reason").isNull())
+    return rows.withColumns(converted_values(judged, spec)).select(*extra_columns, *spec.columns)
 
 
 def rejected(judged: DataFrame) -> DataFrame:
     """The rejected rows as they came, with `bad_columns` and `reason`."""
-    return judged.where(F.col("reason").isNotNull()).drop("converted")
+    return judged.where(F.col("reason").isNotNull())

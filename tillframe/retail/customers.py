@@ -7,7 +7,7 @@ from tillframe.functions.arithmetic import Number, exact, percent
 from tillframe.functions.ordering import descending
 from tillframe.operators.components import connected_components
 from tillframe.operators.joins import lookup
-from tillframe.operators.ranking import top_k_with_ties, with_rank
+from tillframe.operators.ranking import top_k_with_ties, with_ranks
 from tillframe.operators.totals import sum_by
 from tillframe.retail.tables import RetailTables, sales_per
 from tillframe.sources.scratch import stage
@@ -23,9 +23,8 @@ def top_customers(tables: RetailTables, k: int = 10) -> DataFrame:
 def customer_sales_rank(tables: RetailTables) -> DataFrame:
     """Every buying account's rank by sales, among all of them and within its territory."""
     totals = sales_per(tables.order_lines, "cust_id").join(tables.customers.select("cust_id", "region_id"), "cust_id")
-    overall = with_rank(stage(totals, "customer_sales"), descending("total_sales"), "sales_rank")
-    ranked = with_rank(overall, descending("total_sales"), "region_rank", ["region_id"])
-    return ranked.select("cust_id", "region_id", "total_sales", "sales_rank", "region_rank")
+    accounts = stage(totals.select("cust_id", "region_id", "total_sales"), "customer_sales")
+    return with_ranks(accounts, descending("total_sales"), {"sales_rank": [], "region_rank": ["region_id"]})
 
 
 def all_category_buyers(tables: RetailTables, categories: int = len(CATEGORIES)) -> DataFrame:

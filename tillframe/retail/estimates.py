@@ -1,10 +1,14 @@
-"""Estimates from fixed-size sketches. Each task summarises its own lines, and only the summaries are shuffled."""
+"""Estimates from fixed-size sketches.
+
+Each task summarises its own lines, and only the summaries are shuffled. They are merged in two levels, so that no task
+has to take in the sketches of all others.
+"""
 
 from functools import reduce
 from itertools import combinations
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillframe.operators.joins import lookup
@@ -15,22 +19,27 @@ from tillframe.sources.specs import CATEGORIES
 # Neither the order of the rows nor their repetition changes it.
 SKETCH_BITS = 14
 
+# A quantile sketch of this size is typically off by less than 0.1% in rank.
+QUANTILE_SKETCH_SIZE = 4000
 GAP_QUANTILES = {"gap_p05": 0.05, "gap_p25": 0.25, "gap_p50": 0.5, "gap_p75": 0.75, "gap_p95": 0.95}
 
 # By grouping id of a cube over category and year.
 CUBE_LEVELS = ("category_year", "category", "year", "total")
 
+MERGE_GROUPS = 512
+
+
+def _in_merge_groups(lines: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group for the first level of merging: by the keys, and by a share of the tasks."""
+    return lines.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy(*keys, "merge_group")
+
 
 def buyers_by_category(tables: RetailTables) -> DataFrame:
     """Lines and estimated distinct buyers and orders per category and year. Subtotals merge the cells' sketches."""
-    cells = (
-        tables.lines_with_product()
-        .groupBy("category", F.year("order_date").alias("order_year"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.theta_sketch_agg("cust_id", SKETCH_BITS).alias("buyers"),
-            F.theta_sketch_agg("order_id", SKETCH_BITS).alias("orders"),
-        )
+    cells = _in_merge_groups(tables.lines_with_product(), "category", F.year("order_date").alias("order_year")).agg(
+        F.count("*").alias("lines"),
+        F.theta_sketch_agg("cust_id", SKETCH_BITS).alias("buyers"),
+        F.theta_sketch_agg("order_id", SKETCH_BITS).alias("orders"),
     )
     levels = cells.cube("category", "order_year").agg(
         F.lit(list(CUBE_LEVELS))[F.grouping_id().cast("int")].alias("level"),
@@ -43,33 +52,40 @@ def buyers_by_category(tables: RetailTables) -> DataFrame:
 
 def category_overlap(tables: RetailTables, categories: tuple[str, ...] = CATEGORIES) -> DataFrame:
     """For every non-empty set of the categories, the estimated number of customers who bought from all of them."""
-    sketch_names = {category: f"buyers_{position}" for position, category in enumerate(sorted(categories))}
+    columns = {category: f"buyers_{position}" for position, category in enumerate(sorted(categories))}
     lines = lookup(tables.order_lines, {"prod_id": tables.products.where(F.col("category").isin(*categories))})
-    sketches = lines.agg(
+    partial_sketches = _in_merge_groups(lines).agg(
         *[
             F.theta_sketch_agg(F.when(F.col("category") == category, F.col("cust_id")), SKETCH_BITS).alias(name)
-            for category, name in sketch_names.items()
+            for category, name in columns.items()
         ]
     )
+    sketches = partial_sketches.agg(*[F.theta_union_agg(name, SKETCH_BITS).alias(name) for name in columns.values()])
 
     def overlap(members: tuple[str, ...]) -> Column:
-        common = reduce(F.theta_intersection, [F.col(sketch_names[category]) for category in members])
+        common = reduce(F.theta_intersection, [F.col(columns[category]) for category in members])
         estimate = F.theta_sketch_estimate(common).alias("buyer_estimate")
         return F.struct(F.lit("+".join(members)).alias("categories"), estimate)
 
-    sets = [members for size in range(1, len(categories) + 1) for members in combinations(sketch_names, size)]
+    sets = [members for size in range(1, len(categories) + 1) for members in combinations(columns, size)]
     return sketches.select(F.inline(F.array(*map(overlap, sets))))
 
 
-def price_gap_quantiles(tables: RetailTables, accuracy: int = 10_000) -> DataFrame:
-    """Quantiles of charged minus list price per manager. Each is a real gap, off by at most 1/`accuracy` in rank."""
-    gaps = tables.priced_lines().select("region_id", (F.col("line_sales") - F.col("list_price")).alias("gap"))
-    territories = gaps.groupBy("region_id").agg(
-        F.count("gap").alias("gap_count"),
-        F.percentile_approx(F.col("gap").cast("double"), list(GAP_QUANTILES.values()), accuracy).alias("quantiles"),
+def price_gap_quantiles(tables: RetailTables) -> DataFrame:
+    """Estimated quantiles of charged minus list price per manager. Each is the gap of a real line."""
+    gap = (F.col("line_sales") - F.col("list_price")).cast("double").alias("gap")
+    partial_sketches = _in_merge_groups(tables.priced_lines().select("region_id", gap), "region_id").agg(
+        F.count("gap").alias("gaps"), F.kll_sketch_agg_double("gap", QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    territories = (
+        partial_sketches.where(F.col("gaps") > 0)
+        .groupBy("region_id")
+        .agg(F.sum("gaps").alias("gap_count"), F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
-    quantiles = [F.col("quantiles")[position].alias(name) for position, name in enumerate(GAP_QUANTILES)]
-    return tables.with_manager(territories.where(F.col("gap_count") > 0)).select("region_id", "gap_count", *quantiles)
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in GAP_QUANTILES.items()
+    ]
+    return tables.with_manager(territories).select("region_id", "gap_count", *quantiles)
 
 
 def heavy_products(lines: DataFrame, share: float = 0.001, error: float = 0.0002) -> DataFrame:
@@ -81,12 +97,17 @@ def heavy_products(lines: DataFrame, share: float = 0.001, error: float = 0.0002
     if not 0 < error < share:
         raise ValueError(f"error must lie between 0 and share, got {error} and {share}")
     cut = share - error / 2
-    counters = ceil(3.5 / (error / 2))
-    most_reported = ceil(1 / (share - error))
-    summary = lines.where(F.col("prod_id").isNotNull()).agg(
-        F.call_function("approx_top_k", F.col("prod_id"), F.lit(most_reported), F.lit(counters)).alias("heaviest"),
-        F.count("*").alias("total_lines"),
+    counters = F.lit(ceil(3.5 / (error / 2)))
+    most_reported = F.lit(ceil(1 / (share - error)))
+    partial_sketches = _in_merge_groups(lines.where(F.col("prod_id").isNotNull())).agg(
+        F.call_function("approx_top_k_accumulate", F.col("prod_id"), counters).alias("sketch"),
+        F.count("*").alias("lines"),
     )
-    return summary.select(F.inline("heaviest").alias("prod_id", "line_estimate"), "total_lines").where(
-        F.col("line_estimate") >= F.col("total_lines") * cut
+    # Grouped by a constant, because the ungrouped merge fails in a task that has no sketch.
+    summary = partial_sketches.groupBy(F.lit(True)).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+        F.sum("lines").alias("total_lines"),
     )
+    heaviest = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported))
+    candidates = summary.select(heaviest.alias("prod_id", "line_estimate"), "total_lines")
+    return candidates.where(F.col("line_estimate") >= F.col("total_lines") * cut)

@@ -6,9 +6,9 @@ Totals and means of the two skip their nulls separately, so a line without a lis
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.functions.arithmetic import Number, exact, percent_change, ratio
+from tillframe.functions.arithmetic import Number, exact, percent_change, ratio, sum_if
 from tillframe.operators.totals import sum_by
-from tillframe.retail.tables import RetailTables, list_price
+from tillframe.retail.tables import RetailTables, discounted_units, list_price
 
 PRICE_TOTALS = ("charged", "charged_lines", "listed", "listed_lines")
 
@@ -20,8 +20,18 @@ def price_totals() -> list[Column]:
 
 
 def price_gap_total(tables: RetailTables) -> DataFrame:
-    """One row: all amounts charged minus all list prices."""
-    return tables.lines_with_product().agg((F.sum("line_sales") - F.sum(list_price())).alias("total_diff"))
+    """One row: all amounts charged minus all list prices.
+
+    A list price is linear in the unit price, so the lines are summed per product before that price is looked up.
+    """
+    complete = discounted_units().isNotNull() & F.col("ship_cost").isNotNull()
+    products = tables.order_lines.groupBy("prod_id").agg(
+        F.sum("line_sales").alias("charged"),
+        sum_if(complete, discounted_units()).alias("units"),
+        sum_if(complete, "ship_cost").alias("shipping"),
+    )
+    listed = F.col("unit_price") * F.col("units") + F.col("shipping")
+    return products.join(tables.products, "prod_id").agg((F.sum("charged") - F.sum(listed)).alias("total_diff"))
 
 
 def price_gap_by_region(tables: RetailTables) -> DataFrame:

@@ -19,9 +19,14 @@ def is_returned() -> Column:
     return F.col("status").eqNullSafe(RETURNED)
 
 
+def discounted_units() -> Column:
+    """The number of units that a line pays for after its discount."""
+    return F.col("qty") * (1 - F.col("discount"))
+
+
 def list_price() -> Column:
     """What a line should cost: its units at the discounted price, plus shipping. Null if any part is missing."""
-    return F.col("unit_price") * F.col("qty") * (1 - F.col("discount")) + F.col("ship_cost")
+    return F.col("unit_price") * discounted_units() + F.col("ship_cost")
 
 
 def sales_per(lines: DataFrame, key: str) -> DataFrame:

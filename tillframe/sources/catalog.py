@@ -28,6 +28,11 @@ def _refuse_existing(spark: SparkSession, name: str) -> None:
         raise TableExistsError(f"table {name} already exists")
 
 
+def _refuse_managed(spark: SparkSession, name: str) -> None:
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table")
+
+
 def create_table(spark: SparkSession, name: str, spec: TableSpec, parent_dir: str) -> DataFrame:
     """Declare an empty table with the spec's columns, stored in a new folder below `parent_dir`."""
     _refuse_existing(spark, name)
@@ -49,9 +54,11 @@ def create_table_as(
     The name moves to the new rows only once they are all written, so a failed replacement leaves the old table.
     """
     spark = frame.sparkSession
-    if not replace:
-        _refuse_existing(spark, name)
     replacing = replace and spark.catalog.tableExists(name)
+    if replacing:
+        _refuse_managed(spark, name)
+    else:
+        _refuse_existing(spark, name)
     written_name = unique_name(name) if replacing else name
     path = FreshFolder(spark, parent_dir, name).path
     frame.write.saveAsTable(written_name, format="parquet", partitionBy=list(partition_by), path=path)
@@ -63,8 +70,7 @@ def create_table_as(
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Remove a table's name and leave its files. Managed tables are refused, as Spark would delete their data."""
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table")
+    _refuse_managed(spark, name)
     spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
 
 

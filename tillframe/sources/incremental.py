@@ -16,14 +16,20 @@ class IncrementalTable:
 
     `combine` reduces the stored rows together with new ones to the table's content, for example by summing per key or
     by keeping the latest row per key. It must keep the schema and give the same result however rows are grouped into
-    batches.
+    batches. By default rows are simply appended.
 
     With `max_parts=1` every batch rewrites the table, which suits totals. A table too large for that gets a higher
     limit: a batch then writes only its own rows as one more part, readers combine the parts, and only the batch that
     would exceed the limit rewrites the table as a single part.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], max_parts: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_parts: int = 1,
+    ):
         self._spark = spark
         self._output = VersionedOutput(spark, path)
         self._combine = combine

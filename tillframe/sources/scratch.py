@@ -27,14 +27,18 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _scratch_parent(spark: SparkSession) -> str:
+    return f"{scratch_root(spark).rstrip('/')}/tillframe"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
     """A new, empty folder for one use."""
-    return FreshFolder(spark, f"{scratch_root(spark).rstrip('/')}/tillframe", purpose)
+    return FreshFolder(spark, _scratch_parent(spark), purpose)
 
 
 def output_location(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """Where a job writes: the folder the caller chose, or else a new scratch folder."""
-    return str(output_dir) if output_dir else scratch_folder(spark, job).path
+    """Where a job writes: the folder the caller chose, or else an unused path in the scratch space."""
+    return str(output_dir) if output_dir else f"{_scratch_parent(spark)}/{job}-{uuid.uuid4().hex}"
 
 
 def stage(frame: DataFrame, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Tables with a row per order or order line, kept current from streams of changes.
 
-What must be remembered about every order or record lives in Spark's state store, and a batch writes only the rows it
-changed. The stored parts are merged into one every `MAX_PARTS` batches.
+These tables are too large to rewrite for every batch. A batch writes only the rows it changed, and the stored parts
+are merged into one every `MAX_PARTS` batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,20 @@ def current_lines(spark: SparkSession, output_dir: str) -> IncrementalTable:
 
 def rejected_records(spark: SparkSession, output_dir: str) -> IncrementalTable:
     """The intake's quarantine: every invalid record once, as it came, with the reason."""
-    return IncrementalTable(spark, f"{output_dir}/rejected", lambda records: records, MAX_PARTS)
+    return IncrementalTable(spark, f"{output_dir}/rejected", max_parts=MAX_PARTS)
+
+
+def _first_deliveries(records: DataFrame, seen: IncrementalTable) -> DataFrame:
+    """Each record of a batch once, unless an earlier batch had it.
+
+    The streaming `dropDuplicates` would send all copies of a record to one task. Here every task drops its own copies
+    first. Records are numbered roughly in the order they arrive, so the batch's range of ids skips most stored files.
+    """
+    if not seen.batches():
+        return records.distinct()
+    lowest, highest = records.agg(F.min("record_id"), F.max("record_id")).first()
+    nearby = seen.read().where(F.col("record_id").between(lowest, highest))
+    return records.distinct().join(nearby, "record_id", "left_anti")
 
 
 def start_order_line_intake(
@@ -41,19 +54,21 @@ def start_order_line_intake(
     """Validate order line records against the parents in `tables`, and keep the latest valid version of every line."""
     spark = feed.sparkSession
     lines, quarantine = current_lines(spark, output_dir), rejected_records(spark, output_dir)
+    seen = IncrementalTable(spark, f"{output_dir}/seen", max_parts=MAX_PARTS)
 
     def apply_batch(records: DataFrame, batch_id: int) -> None:
         with temporary_staging(spark, "intake") as keep:
-            # Staging runs the stateful step exactly once, also for a batch that the tables have seen before.
-            judged = keep(validation.validate(keep(records), ORDER_LINES, tables.by_name()))
-            versions = validation.accepted(judged, *CHANGE_ORDER).withColumn("version_count", F.lit(1))
+            judged = keep(validation.validate(_first_deliveries(records, seen), ORDER_LINES, tables.by_name()))
+            versions = validation.accepted(judged, ORDER_LINES, *CHANGE_ORDER).withColumn("version_count", F.lit(1))
             run_together(
                 spark,
                 lambda: lines.merge(str(batch_id), _latest_versions(versions)),
                 lambda: quarantine.merge(str(batch_id), validation.rejected(judged)),
             )
+            # Last, so that a batch repeated after a stop still finds its records new.
+            seen.merge(str(batch_id), judged.select("record_id"))
 
-    return start(feed.dropDuplicates(["record_id"]), output_dir, apply_batch, interval)
+    return start(feed, output_dir, apply_batch, interval)
 
 
 def _standing_returns(orders: DataFrame) -> DataFrame:
