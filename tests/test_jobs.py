@@ -4,9 +4,10 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
-from tests.building import awkward_tables, line, record
+from tests.building import awkward_tables, line, record, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of, sql_rows
 from tests.stopping import stop_at_commit
 from tillframe.coffee import market_growth
@@ -18,6 +19,7 @@ from tillframe.plans.file_transfer import retail_file_import
 from tillframe.plans.retail_load import retail_schema_load
 from tillframe.plans.retail_reports import retail_report_run
 from tillframe.registry import all_queries
+from tillframe.retail.tables import RetailTables
 from tillframe.sources import specs
 from tillframe.sources.catalog import TableExistsError, unique_name
 from tillframe.sources.parquet import read_table
@@ -41,10 +43,10 @@ def version_count(*path: str) -> int:
 class TestReportRuns:
     def test_coffee_run_resumes_and_writes_every_report(self, spark, sample_dir, output_dir):
         with stop_at_commit("report/weak_area_sales_change"):
-            coffee_report_run(spark, sample_dir, output_dir, run_id="june")
+            coffee_report_run(spark, sample_dir, output_dir)
         assert VersionedOutput(spark, f"{output_dir}/summary").current() is None
 
-        summary = coffee_report_run(spark, sample_dir, output_dir, run_id="june").collect()
+        summary = coffee_report_run(spark, sample_dir, output_dir).collect()
         assert sorted(row.kind for row in summary) == ["report"] * 13 + ["staged"] * 7
         assert [row.output_name for row in summary if not row.kept] == ["persistently_weak_areas"]
         assert version_count(output_dir, "report", "area_sales_growth") == 1
@@ -56,16 +58,25 @@ class TestReportRuns:
             written(spark, output_dir, "staged", "persistently_weak_areas")
 
     def test_coffee_run_for_other_years_replaces_the_outputs(self, spark, awkward_dir, output_dir):
-        coffee_report_run(spark, awkward_dir, output_dir, run_id="june")
-        summary = coffee_report_run(spark, awkward_dir, output_dir, years=(2011, 2012), run_id="june")
+        coffee_report_run(spark, awkward_dir, output_dir)
+        summary = coffee_report_run(spark, awkward_dir, output_dir, years=(2011, 2012))
         for name, kind, *_ in summary.where("kept").collect():
             earlier_years = definition(name).replace("2012", "2011").replace("2013", "2012")
             assert_matches_sql(with_doubles(written(spark, output_dir, kind, name)), earlier_years, awkward_dir)
 
+    def test_a_finished_load_is_repeated_only_for_changed_input(self, spark, tables, output_dir):
+        data_dir = tables(managers=[(1,)])
+        for _ in range(2):
+            assert rows_of(retail_schema_load(spark, data_dir, output_dir)) == [("managers", "loaded", 1)]
+        assert version_count(output_dir) == 1
+        write_tables(Path(data_dir), managers=[(1,), (1,), (None,)])
+        outcomes = retail_schema_load(spark, data_dir, output_dir).drop("table_name")
+        assert_same_rows(outcomes, [("loaded", 1), ("duplicate_key", 1), ("null_key", 1)])
+
     def test_retail_run_resumes_and_reports_on_the_loaded_tables(self, spark, sample_dir, output_dir):
         with stop_at_commit("report/top_customers"):
-            retail_report_run(spark, sample_dir, output_dir, year=2012, run_id="june")
-        summary = retail_report_run(spark, sample_dir, output_dir, year=2012, run_id="june").collect()
+            retail_report_run(spark, sample_dir, output_dir, year=2012)
+        summary = retail_report_run(spark, sample_dir, output_dir, year=2012).collect()
         assert sorted(row.kind for row in summary) == ["report"] * 12 + ["table"] * 5
         assert version_count(output_dir, "tables") == 1
 
@@ -213,6 +224,14 @@ class TestCascade:
         assert rows_of(cascade.cascade_delete_blockers(spark, data_dir, output_dir, region="East")) == []
         assert self.survivors(spark, output_dir) == [[1, 2], [1, 2, 4, 5]]
 
+    def test_a_product_goes_only_if_it_was_never_ordered(self, spark, tables, output_dir):
+        retail = RetailTables.read(spark, tables(products=[(7,), (8,)], order_lines=[line(1, 2, 7)]))
+        output = VersionedOutput(spark, output_dir)
+        blockers = cascade.delete_all_or_nothing(retail, specs.PRODUCTS, F.lit(True), output)
+        assert rows_of(blockers.select("order_id", "cust_id", "prod_id")) == [(1, 2, 7)] and output.current() is None
+        assert cascade.delete_all_or_nothing(retail, specs.PRODUCTS, F.col("prod_id") == 8, output).isEmpty()
+        assert rows_of(output.read("products").select("prod_id")) == [(7,)]
+
 
 class TestCoffeeMarts:
     @pytest.mark.parametrize("committed", [False, True])

@@ -3,6 +3,7 @@
 from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -27,7 +28,7 @@ def failing(spark):
 
 
 def local_files(frame):
-    return [Path(name.removeprefix("file://")) for name in frame.inputFiles()]
+    return [Path(urlparse(name).path) for name in frame.inputFiles()]
 
 
 class TestVersionedOutput:
@@ -82,8 +83,9 @@ class TestIncrementalTable:
 
 class TestScratch:
     def test_staged_tables_lie_in_the_checkpoint_folder(self, spark):
-        root = spark.conf.get("spark.checkpoint.dir")
-        assert all(path.is_relative_to(root) for path in local_files(stage(spark.range(3), "numbers")))
+        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        written = local_files(stage(spark.range(3), "numbers"))
+        assert written and all(path.is_relative_to(urlparse(root).path) for path in written)
 
     def test_temporary_tables_are_deleted(self, spark):
         with temporary_staging(spark, "numbers") as keep:

@@ -11,7 +11,7 @@ from tillframe.functions.dates import in_years
 from tillframe.operators.joins import lookup
 from tillframe.operators.totals import cross_tab, sum_by
 from tillframe.sources.parquet import read_table
-from tillframe.sources.specs import COFFEE_AREAS, COFFEE_FACTS, COFFEE_MEASURES, COFFEE_PRODUCTS, COFFEE_STATES
+from tillframe.sources.specs import COFFEE_MEASURES, COFFEE_TABLES
 
 Years = tuple[int, int]
 
@@ -44,8 +44,7 @@ class CoffeeTables:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """The tables of a data folder."""
-        specs = (COFFEE_FACTS, COFFEE_AREAS, COFFEE_STATES, COFFEE_PRODUCTS)
-        return cls(*(read_table(spark, data_dir, spec) for spec in specs))
+        return cls(*(read_table(spark, data_dir, spec) for spec in COFFEE_TABLES))
 
     def where(self, condition: Column) -> Self:
         """The same tables with only the facts that meet a condition."""

@@ -1,6 +1,6 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020), looking two hops ahead."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.operators.joins import lookup
@@ -13,37 +13,45 @@ def _distinct_edges(pairs: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).distinct()
 
 
-def _representatives(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours.
+def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    return lookup(edges, {"a": labels.toDF("a", "label_a"), "b": labels.toDF("b", "label_b")})
+
+
+def _spread_labels(labelled_edges: DataFrame, step: int) -> DataFrame:
+    """Give each node the label with the lowest hash among its own and those of its neighbours.
 
     Hashes that change with every step keep ids in an unlucky order, such as a sorted chain, from slowing this down.
     """
-    lower_end = F.when(F.xxhash64("a", "step") < F.xxhash64("b", "step"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.withColumn("step", F.lit(step)).select(
-        F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"), "step"
-    )
-    return ends.groupBy("node").agg(F.min_by("candidate", F.xxhash64("candidate", "step")).alias("component"))
+
+    def priority(label: str) -> Column:
+        return F.xxhash64(label, F.lit(step))
+
+    better = F.when(priority("label_a") < priority("label_b"), F.col("label_a")).otherwise(F.col("label_b"))
+    offers = labelled_edges.select(F.explode(F.array("a", "b")).alias("node"), better.alias("label"))
+    return offers.groupBy("node").agg(F.min_by("label", priority("label")).alias("component"))
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Label the nodes of a graph, given as a frame of two id columns: `node` and the id of one node of its `component`.
 
-    Nodes without an edge to another node get no row. Every step merges each node into its representative, which
-    shrinks the graph by a constant share, so the number of steps is logarithmic however long its chains are. No step
-    gathers a node's neighbours in one place, so hubs are harmless.
+    Nodes without an edge to another node get no row. Every step spreads labels over two hops and merges the nodes that
+    share one. That swallows a hub's spokes at once and shrinks any graph by a constant share, so the number of steps is
+    logarithmic however long its chains are. No step gathers a node's neighbours in one place.
     """
     with temporary_staging(pairs.sparkSession, "contraction") as keep:
         edges = keep(_distinct_edges(pairs))
         merges = []
         while not merges or not edges.isEmpty():
-            merged = keep(_representatives(edges, step=len(merges)))
-            merges.append(merged)
-            moved = lookup(edges, {"a": merged.toDF("a", "merged_a"), "b": merged.toDF("b", "merged_b")})
-            edges = keep(_distinct_edges(moved.select("merged_a", "merged_b")))
+            step = len(merges)
+            one_hop = keep(_spread_labels(edges.withColumns({"label_a": F.col("a"), "label_b": F.col("b")}), step))
+            merges.append(keep(_spread_labels(_with_labels(edges, one_hop), step)))
+            edges = keep(_distinct_edges(_with_labels(edges, merges[-1]).select("label_a", "label_b")))
 
         # Follow the merges from the last and smallest back to the first.
         labels = merges.pop()
-        for merged in reversed(merges):
-            followed = lookup(merged, {"component": labels.toDF("component", "later")}, "left")
-            labels = keep(followed.select("node", F.coalesce("later", "component").alias("component")))
+        while merges:
+            followed = lookup(merges.pop(), {"component": labels.toDF("component", "later")}, "left")
+            labels = followed.select("node", F.coalesce("later", "component").alias("component"))
+            if merges:
+                labels = keep(labels)
         return stage(labels, "components")

@@ -18,7 +18,8 @@ PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 10
 # A hot key is cut into pieces of at most this share of an average task's rows.
 PIECE_SIZE = 0.25
-SALT = "_salt"
+
+ORIGIN, SALT = "_origin", "_salt"
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -57,10 +58,10 @@ def _pieces_per_value(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]
 def _salted_join(rows: DataFrame, dimension: DataFrame, key: Key, how: str, pieces: Column) -> DataFrame:
     """Cut the rows of each hot key into pieces, and give every piece a copy of that key's dimension row.
 
-    The salt comes from the partition a row is read in. That splits even identical rows, and unlike a random number it
-    is the same when a lost task runs again.
+    The salt comes from `ORIGIN`, the partition a row was read in. That splits even identical rows, and unlike a random
+    number it is the same when a lost task runs again.
     """
-    salted = rows.withColumn(SALT, F.spark_partition_id() % pieces)
+    salted = rows.withColumn(SALT, F.col(ORIGIN) % pieces)
     copies = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*key, SALT], how).drop(SALT)
 
@@ -83,12 +84,14 @@ def lookup(rows: DataFrame, dimensions: Mapping[str | Key, DataFrame], how: str
 
     large = [key for key, dimension in by_key.items() if not fits_broadcast(dimension)]
     pieces = _pieces_per_value(rows, large) if large else {}
+    if pieces:
+        rows = rows.withColumn(ORIGIN, F.spark_partition_id())
     for key, dimension in by_key.items():
         if key in pieces:
             rows = _salted_join(rows, dimension, key, how, pieces[key])
         else:
             rows = rows.join(dimension if key in large else F.broadcast(dimension), list(key), how)
-    return rows
+    return rows.drop(ORIGIN)
 
 
 def drill_down(rows: DataFrame, selection: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -35,9 +35,13 @@ def flag_first(frame: DataFrame, keys: Sequence[str], sort_keys: Sequence[Column
 
 
 def flag_existing(frame: DataFrame, stored: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add a column that tells whether the row's key occurs in `stored`. A key with a null never does."""
-    stored_keys = stored.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup(frame, {tuple(keys): stored_keys}, "left").select(*frame.columns, F.col(flag).isNotNull().alias(flag))
+    """Add a column that tells whether the row's key occurs in `stored`. A key with a null never does.
+
+    `stored` is first cut down to the keys in question, so a small `frame` costs one scan of it and no shuffle.
+    """
+    found = lookup(stored.select(*keys), {tuple(keys): frame.select(*keys).distinct()}, "left_semi").distinct()
+    flagged = lookup(frame, {tuple(keys): found.withColumn(flag, F.lit(True))}, "left")
+    return flagged.select(*frame.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,13 +10,16 @@ from tillframe.concurrency import run_together
 from tillframe.functions.ordering import Order
 from tillframe.operators.joins import join_groups, lookup
 from tillframe.operators.totals import sum_by
+from tillframe.session import shuffle_partitions
 from tillframe.sources.scratch import stage
 
 
 def sort_rows(frame: DataFrame, *orders: Order) -> DataFrame:
     """Sort a frame of any size. The partition a row comes from breaks ties, so a long run of them is split too."""
+    keys = [*[order.sort_key for order in orders], "_origin"]
     keyed = frame.withColumn("_origin", F.spark_partition_id())
-    return keyed.orderBy(*[order.sort_key for order in orders], "_origin").drop("_origin")
+    # With a fixed number of tasks, as adaptive execution would put the well-compressed pieces of a run together again.
+    return keyed.repartitionByRange(shuffle_partitions(frame.sparkSession), *keys).orderBy(*keys).drop("_origin")
 
 
 def top_n(frame: DataFrame, order: Order, n: int, tie_breakers: Sequence[str]) -> DataFrame:

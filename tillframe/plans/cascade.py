@@ -1,31 +1,74 @@
-"""Deleting managers.
+"""Deleting rows that other tables depend on.
 
-A manager's customers go with them, but order lines are never deleted. So a delete is refused as long as any line
-belongs to one of those customers. The surviving managers and customers are published together, as one version.
+A delete follows the declared foreign keys. Where a key cascades, the dependent rows go too: a manager takes their
+customers along. Anywhere else a dependent row refuses the delete, so no order line is ever removed or orphaned. All
+tables that lose rows are published together, as one version.
 """
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.functions.arithmetic import or_zero
 from tillframe.operators.joins import lookup
+from tillframe.operators.totals import union_all
 from tillframe.retail.tables import RetailTables
 from tillframe.sources.scratch import output_location, stage
-from tillframe.sources.specs import CUSTOMERS, MANAGERS, ORDER_LINES
+from tillframe.sources.specs import MANAGERS, ORDER_LINES, RETAIL_TABLES, TableSpec
 from tillframe.sources.versions import VersionedOutput
 
 
-def _publish_survivors(tables: RetailTables, deleted: DataFrame, output: VersionedOutput) -> None:
-    territories = {"region_id": deleted.select("region_id")}
+@dataclass
+class _Reach:
+    """The keys of the rows that a delete would remove from each table, and of the rows that stand in its way."""
+
+    removed: dict[TableSpec, DataFrame]
+    blockers: list[DataFrame] = field(default_factory=list)
+
+
+def _trace(tables: RetailTables, spec: TableSpec, keys: DataFrame) -> _Reach:
+    """Follow the foreign keys that point to some rows of a table. Reached rows carry the keys that led to them."""
+    reach = _Reach({spec: keys})
+    for child in RETAIL_TABLES:
+        for column in [column for column, parent in child.foreign_keys.items() if parent == spec.name]:
+            child_keys = tables.by_name()[child.name].select(*dict.fromkeys([*child.primary_key, column]))
+            dependants = lookup(child_keys, {column: keys})
+            if column in child.cascading:
+                further = _trace(tables, child, dependants)
+                reach.removed.update(further.removed)
+                reach.blockers.extend(further.blockers)
+            else:
+                reach.blockers.append(dependants)
+    return reach
+
+
+def _publish_survivors(tables: RetailTables, reach: _Reach, output: VersionedOutput) -> None:
     output.publish(
         {
-            spec.name: lookup(tables.by_name()[spec.name], territories, "left_anti").select(*spec.columns)
-            for spec in (MANAGERS, CUSTOMERS)
+            spec.name: lookup(tables.by_name()[spec.name], {spec.primary_key: keys}, "left_anti").select(*spec.columns)
+            for spec, keys in reach.removed.items()
         }
     )
 
 
-def delete_each(tables: RetailTables, condition: Column, output: VersionedOutput) -> DataFrame:
+def delete_all_or_nothing(
+    tables: RetailTables, spec: TableSpec, condition: Column, output: VersionedOutput
+) -> DataFrame:
+    """Delete the managers, customers, products or orders that meet a condition, or write nothing.
+
+    Returns the keys of the lines that block the request. An empty result means that it went through.
+    """
+    reach = _trace(tables, spec, tables.by_name()[spec.name].where(condition).select(*spec.primary_key))
+    if not reach.blockers:
+        raise ValueError(f"nothing depends on {spec.name}, so a plain filter removes its rows")
+    blockers = union_all(reach.blockers)
+    if blockers.isEmpty():
+        _publish_survivors(tables, reach, output)
+    return blockers
+
+
+def delete_each_manager(tables: RetailTables, condition: Column, output: VersionedOutput) -> DataFrame:
     """Delete each manager that meets the condition as a request of its own, and return what became of it."""
     lines_per_customer = tables.order_lines.groupBy("cust_id").count()
     territories = (
@@ -43,24 +86,14 @@ def delete_each(tables: RetailTables, condition: Column, output: VersionedOutput
         ),
         "delete_verdicts",
     )
-    _publish_survivors(tables, verdicts.where("deleted"), output)
+    _publish_survivors(tables, _trace(tables, MANAGERS, verdicts.where("deleted").select("region_id")), output)
     return verdicts
 
 
-def delete_all_or_nothing(tables: RetailTables, condition: Column, output: VersionedOutput) -> DataFrame:
-    """Delete all managers that meet the condition, or write nothing. Returns the lines that block the request."""
-    selected = tables.managers.where(condition).select("region_id")
-    reached = lookup(tables.customers.select("cust_id", "region_id"), {"region_id": selected}, "left_semi")
-    blockers = lookup(tables.order_lines, {"cust_id": reached}).select("region_id", *ORDER_LINES.primary_key)
-    if blockers.isEmpty():
-        _publish_survivors(tables, selected, output)
-    return blockers
-
-
 def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete every manager whose customers have no order lines, with those customers. One row per manager."""
     output = VersionedOutput(spark, output_location(spark, output_dir, "cascade_delete"))
-    return delete_each(RetailTables.read(spark, data_dir), F.lit(True), output)
+    return delete_each_manager(RetailTables.read(spark, data_dir), F.lit(True), output)
 
 
 def cascade_delete_blockers(
@@ -68,4 +101,5 @@ def cascade_delete_blockers(
 ) -> DataFrame:
     """Try to delete all managers of a region at once, and list the order lines that prevent it."""
     output = VersionedOutput(spark, output_location(spark, output_dir, "region_delete"))
-    return delete_all_or_nothing(RetailTables.read(spark, data_dir), F.col("region") == region, output)
+    blockers = delete_all_or_nothing(RetailTables.read(spark, data_dir), MANAGERS, F.col("region") == region, output)
+    return blockers.select("region_id", *ORDER_LINES.primary_key)

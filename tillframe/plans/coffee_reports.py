@@ -8,8 +8,9 @@ from tillframe.coffee import area_trends, benchmarks, budget, margins, market_gr
 from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables, Years, located
 from tillframe.concurrency import run_together
 from tillframe.functions.arithmetic import with_doubles
-from tillframe.plans.run import ReportRun
+from tillframe.plans.run import ReportRun, run_stamp
 from tillframe.sources.scratch import output_location
+from tillframe.sources.specs import COFFEE_TABLES
 
 
 class _CoffeeReports:
@@ -97,9 +98,10 @@ def coffee_report_run(
 ) -> DataFrame:
     """Write the seven staged tables and thirteen reports of the coffee analysis, and return one row per output.
 
-    The table of weak areas is dropped once its report is written. Repeat a `run_id` to resume a stopped run.
+    The table of weak areas is dropped once its report is written. Outputs that an earlier run finished for the same
+    input files, years and `run_id` are kept, so starting a stopped run again resumes it.
     """
     output_dir = output_location(spark, output_dir, "coffee_reports")
-    run = ReportRun(spark, output_dir, run_id, data_dir=str(data_dir), years=list(years))
+    run = ReportRun(spark, output_dir, run_stamp(spark, data_dir, COFFEE_TABLES, years=list(years), run_id=run_id))
     run_together(spark, *_CoffeeReports(run, CoffeeTables.read(spark, data_dir), years).strands())
     return run.finish("staged", "report")

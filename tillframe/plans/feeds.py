@@ -93,14 +93,15 @@ def order_line_feed_insert(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output = VersionedOutput(spark, output_location(spark, output_dir, "order_line_insert"))
     tables = RetailTables.read(spark, data_dir)
-    valid = validation.validate(_records(spark, data_dir, ORDER_LINE_FEED), ORDER_LINES, tables.by_name())
-    new = validation.reject_stored_keys(valid, ORDER_LINES, tables.order_lines)
+    records = _records(spark, data_dir, ORDER_LINE_FEED)
     with output.new_version() as version, temporary_staging(spark, "insert_order_lines") as keep:
-        judged, _ = run_together(
+        valid, _ = run_together(
             spark,
-            lambda: keep(validation.reject_repeated_keys(new, ORDER_LINES, ["record_id"])),
+            lambda: keep(validation.validate(records, ORDER_LINES, tables.by_name())),
             lambda: version.write(ORDER_LINES.name, tables.order_lines),
         )
+        new = validation.reject_stored_keys(valid, ORDER_LINES, tables.order_lines)
+        judged = keep(validation.reject_repeated_keys(new, ORDER_LINES, ["record_id"]))
         outcome = F.coalesce("reason", F.lit("inserted")).alias("outcome")
         run_together(
             spark,

@@ -1,13 +1,13 @@
 """Loading the five retail tables under their declared rules."""
 
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.concurrency import run_together
 from tillframe.operators.totals import union_all
+from tillframe.plans.run import Stamp, run_stamp
 from tillframe.quality import validation
 from tillframe.retail.tables import RetailTables
 from tillframe.sources.parquet import append_rows, create_empty_table, read_table
@@ -42,12 +42,15 @@ def _load_table(extract: DataFrame, spec: TableSpec, version: Version) -> None:
         )
 
 
-def load_tables(extracts: RetailTables, output: VersionedOutput, **notes: Any) -> Version:
+def load_tables(extracts: RetailTables, output: VersionedOutput, stamp: Stamp) -> Version:
     """Load all five tables, parents first, and make them current together with their quarantines.
 
-    The path of the returned version is a data folder that every retail analysis can read.
+    A finished load with the same stamp is not repeated. The path of the returned version is a data folder that every
+    retail analysis can read.
     """
-    with output.new_version(**notes) as version:
+    if finished := output.current(stamp=stamp):
+        return finished
+    with output.new_version(stamp=stamp) as version:
 
         def load(*specs: TableSpec) -> None:
             for spec in specs:
@@ -73,4 +76,5 @@ def load_outcomes(version: Version) -> DataFrame:
 def retail_schema_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create and load the five retail tables, setting aside every row that breaks a rule, and count the outcomes."""
     output = VersionedOutput(spark, output_location(spark, output_dir, "retail_load"))
-    return load_outcomes(load_tables(RetailTables.read(spark, data_dir), output))
+    stamp = run_stamp(spark, data_dir, RETAIL_TABLES)
+    return load_outcomes(load_tables(RetailTables.read(spark, data_dir), output, stamp))

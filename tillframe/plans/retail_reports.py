@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillframe.concurrency import run_together
 from tillframe.functions.arithmetic import with_doubles
 from tillframe.plans.retail_load import load_tables
-from tillframe.plans.run import ReportRun
+from tillframe.plans.run import ReportRun, run_stamp
 from tillframe.retail import customers, pricing, products, returns
 from tillframe.retail.tables import RetailTables
 from tillframe.sources.scratch import output_location
+from tillframe.sources.specs import RETAIL_TABLES
 from tillframe.sources.versions import VersionedOutput
 
 Report = Callable[[RetailTables], DataFrame]
@@ -43,16 +44,15 @@ def retail_report_run(
 ) -> DataFrame:
     """Load the five retail tables, write twelve reports from the loaded rows, and return one row per output.
 
-    Rejected rows affect no report. Repeat a `run_id` to resume a stopped run.
+    Rejected rows affect no report. Outputs that an earlier run finished for the same input files, year and `run_id`
+    are kept, so starting a stopped run again resumes it.
     """
     output_dir = output_location(spark, output_dir, "retail_reports")
-    run = ReportRun(spark, output_dir, run_id, data_dir=str(data_dir), year=year)
+    stamp = run_stamp(spark, data_dir, RETAIL_TABLES, run_id=run_id)
+    run = ReportRun(spark, output_dir, {**stamp, "year": year})
 
     table_output = VersionedOutput(spark, f"{output_dir}/tables")
-    version = table_output.current()
-    if not run.wrote(version):
-        version = load_tables(RetailTables.read(spark, data_dir), table_output, run=run.stamp)
-    loaded = RetailTables.read(spark, version.path)
+    loaded = RetailTables.read(spark, load_tables(RetailTables.read(spark, data_dir), table_output, stamp).path)
 
     def write_report(name: str, report: Report) -> None:
         run.write("report", name, with_doubles(report(loaded)))
@@ -60,6 +60,6 @@ def retail_report_run(
     run_together(
         spark,
         *[partial(write_report, name, report) for name, report in _reports(year).items()],
-        *[partial(run.record, "table", name, table) for name, table in loaded.by_name().items()],
+        *[partial(run.record, "table", name, table_output, table) for name, table in loaded.by_name().items()],
     )
     return run.finish("table", "report").drop("kept")

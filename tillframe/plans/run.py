@@ -1,61 +1,63 @@
 """The outputs of a report run, and resuming one that was stopped."""
 
-import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillframe.sources.versions import Version, VersionedOutput
+from tillframe import __version__
+from tillframe.sources.parquet import fingerprint
+from tillframe.sources.specs import TableSpec
+from tillframe.sources.versions import VersionedOutput
 
+Stamp = dict[str, Any]
+
+
+def run_stamp(spark: SparkSession, data_dir: str, inputs: Sequence[TableSpec], **parameters: Any) -> Stamp:
+    """Everything a run's results depend on. An output that carries the same stamp needn't be computed again."""
+    return {"library": __version__, "inputs": fingerprint(spark, data_dir, inputs), **parameters}
 
-class ReportRun:
-    """Writes each output to `<output_dir>/<kind>/<name>` and stamps it with the run's id and parameters.
 
-    A run started again with the same `run_id` and parameters reuses the outputs that were finished. Any other run
-    computes them anew, so changed input never meets stale output by accident.
-    """
+class ReportRun:
+    """Writes each output to `<output_dir>/<kind>/<name>`, unless it is there already with the run's stamp."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, run_id: str | None, **parameters: Any):
-        self.stamp = {"run_id": run_id or uuid.uuid4().hex, **parameters}
+    def __init__(self, spark: SparkSession, output_dir: str, stamp: Stamp):
         self._spark = spark
         self._output_dir = output_dir
+        self._stamp = stamp
         self._outputs: dict[tuple[str, str], VersionedOutput] = {}
         self._row_counts: dict[tuple[str, str], int] = {}
 
-    def wrote(self, version: Version | None) -> bool:
-        """Whether a version was written by this run, maybe before it was stopped."""
-        return version is not None and version.notes.get("run") == self.stamp
-
     def write(self, kind: str, name: str, frame: DataFrame) -> DataFrame:
-        """Write an output unless this run has done so already, and return a frame that reads it."""
-        output = self._outputs[kind, name] = VersionedOutput(self._spark, f"{self._output_dir}/{kind}/{name}")
-        version = output.current()
-        if not self.wrote(version):
-            version = output.publish({name: frame}, run=self.stamp)
+        """Bring an output up to date, and return a frame that reads it."""
+        output = VersionedOutput(self._spark, f"{self._output_dir}/{kind}/{name}")
+        version = output.current(stamp=self._stamp) or output.publish({name: frame}, stamp=self._stamp)
         written = version.read(name)
-        self.record(kind, name, written)
+        self.record(kind, name, output, written)
         return written
 
-    def record(self, kind: str, name: str, written: DataFrame) -> None:
+    def record(self, kind: str, name: str, output: VersionedOutput, written: DataFrame) -> None:
         """List a written table in the summary."""
+        self._outputs[kind, name] = output
         self._row_counts[kind, name] = written.count()
 
     def drop(self, kind: str, name: str) -> None:
         """Drop an output that no later step reads. It stays in the summary."""
         self._outputs[kind, name].drop()
 
-    def _is_kept(self, kind: str, name: str) -> bool:
-        return (kind, name) not in self._outputs or self._outputs[kind, name].current() is not None
-
     def finish(self, *kinds: str) -> DataFrame:
-        """Write and return the summary of the outputs of some kinds. Its presence marks the run as complete."""
+        """Write and return the summary of the outputs of some kinds. Its stamp marks the run as complete."""
         rows = [
-            F.struct(F.lit(name), F.lit(kind), F.lit(count).cast("long"), F.lit(self._is_kept(kind, name)))
+            F.struct(
+                F.lit(name).alias("output_name"),
+                F.lit(kind).alias("kind"),
+                F.lit(count).cast("long").alias("row_count"),
+                F.lit(self._outputs[kind, name].current() is not None).alias("kept"),
+            )
             for (kind, name), count in sorted(self._row_counts.items())
             if kind in kinds
         ]
         summary = self._spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
         output = VersionedOutput(self._spark, f"{self._output_dir}/summary")
-        tables = {"summary": summary.toDF("output_name", "kind", "row_count", "kept")}
-        return output.publish(tables, run=self.stamp).read("summary")
+        return output.publish({"summary": summary}, stamp=self._stamp).read("summary")

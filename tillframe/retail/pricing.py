@@ -51,17 +51,18 @@ def price_gap_by_region(tables: RetailTables) -> DataFrame:
 
 def line_price_exceptions(tables: RetailTables, tolerance: Number = 0.1) -> DataFrame:
     """The lines charged further from list price than the fraction `tolerance`, and those that can't be compared."""
-    gap, allowed = F.col("price_gap"), F.abs("list_price") * exact(tolerance)
+    gap = F.col("price_gap")
+    reconciles = F.coalesce(F.abs(gap) <= F.abs("list_price") * exact(tolerance), F.lit(False))
     reason = (
         F.when(F.col("list_price").isNull(), "no_list_price")
         .when(F.col("line_sales").isNull(), "no_amount")
-        .when(gap > allowed, "overcharged")
-        .when(gap < -allowed, "undercharged")
+        .when(gap > 0, "overcharged")
+        .otherwise("undercharged")
     )
     return (
         tables.lines_with_product("left")
         .select("order_id", "cust_id", "prod_id", "line_sales", list_price().alias("list_price"))
         .withColumn("price_gap", F.col("line_sales") - F.col("list_price"))
+        .where(~reconciles)
         .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
     )

@@ -1,5 +1,7 @@
 """Parquet tables. A data folder holds each table as a file or folder named `<table>.parquet`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,13 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.schema).parquet(table_path(data_dir, spec.name))
 
 
+def fingerprint(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec]) -> int | None:
+    """A number that changes when a file of the tables is added, removed or rewritten. No file is opened for it."""
+    paths = [table_path(data_dir, spec.name) for spec in specs]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write to a path that must not exist yet, and return a frame that reads what was written."""
     frame.write.mode("errorifexists").parquet(path)

@@ -24,7 +24,8 @@ class TableSpec:
     """A table's columns and declared rules. Null passes every rule but the primary key.
 
     `max_size` counts UTF-8 bytes for text and digits, without sign, for integers. `allowed` values match exactly.
-    `foreign_keys` maps a column to the parent table whose primary key has the same name.
+    `foreign_keys` maps a column to the parent table whose primary key has the same name. Deleting a parent row
+    deletes its dependants where the column is `cascading`, and is refused otherwise.
     """
 
     name: str
@@ -33,6 +34,7 @@ class TableSpec:
     max_size: Mapping[str, int] = field(default_factory=dict)
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
+    cascading: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -56,6 +58,7 @@ COFFEE_FACTS = TableSpec(
         "posted_at": TIMESTAMP,
     },
 )
+COFFEE_TABLES = (COFFEE_FACTS, COFFEE_AREAS, COFFEE_STATES, COFFEE_PRODUCTS)
 
 # The values that the six coded retail columns may take.
 REGIONS = ("East", "South", "Central", "West")
@@ -105,6 +108,7 @@ CUSTOMERS = TableSpec(
     max_size={"cust_name": 35, "region_id": 1, "state": 20, "city": 20, "zip": 5, "segment": 15},
     allowed={"segment": SEGMENTS},
     foreign_keys={"region_id": MANAGERS.name},
+    cascading=("region_id",),
 )
 ORDER_LINES = TableSpec(
     "order_lines",
@@ -140,13 +144,4 @@ ORDER_LINE_FEED = TableSpec(
     {**FEED_ENVELOPE, **{name: LONG if name in ORDER_LINES.primary_key else TEXT for name in ORDER_LINES.columns}},
 )
 
-ALL_TABLES = (
-    COFFEE_STATES,
-    COFFEE_AREAS,
-    COFFEE_PRODUCTS,
-    COFFEE_FACTS,
-    *RETAIL_TABLES,
-    CUSTOMER_FEED,
-    ORDER_STATUS_FEED,
-    ORDER_LINE_FEED,
-)
+ALL_TABLES = (*COFFEE_TABLES, *RETAIL_TABLES, CUSTOMER_FEED, ORDER_STATUS_FEED, ORDER_LINE_FEED)

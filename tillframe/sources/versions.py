@@ -61,13 +61,14 @@ class VersionedOutput:
     def _version_names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if VERSION_NAME.fullmatch(name)]
 
-    def current(self) -> Version | None:
-        """The newest committed version, or None if there is none or the output was dropped."""
+    def current(self, **required_notes: Any) -> Version | None:
+        """The newest committed version. None if there is none, if it was dropped, or if it lacks a required note."""
         for name in reversed(self._version_names()):
             marker = f"{self.path}/{name}/{MARKER}"
             if files.exists(self.spark, marker):
                 notes = json.loads(files.read_text(self.spark, marker))
-                return None if notes.get("dropped") else Version(self.spark, name, f"{self.path}/{name}", notes)
+                usable = not notes.get("dropped") and required_notes.items() <= notes.items()
+                return Version(self.spark, name, f"{self.path}/{name}", notes) if usable else None
         return None
 
     def read(self, table: str) -> DataFrame:
