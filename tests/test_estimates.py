@@ -1,7 +1,6 @@
 """Sketches and samples, held to their error bounds around exact figures."""
 
 from bisect import bisect_left, bisect_right
-from dataclasses import replace
 from math import sqrt
 
 import pytest
@@ -58,7 +57,7 @@ def test_repeating_and_shuffling_lines_changes_no_estimate(spark, large_dir, est
     # One customer per order gives more customers than a sketch can hold exactly.
     lines = retail.order_lines.withColumn("cust_id", F.col("order_id"))
     repeated = lines.unionByName(lines.where("qty = 1")).repartition(5)
-    assert_same_rows(*(estimate(replace(retail, order_lines=rows)).drop("line_count") for rows in (lines, repeated)))
+    assert_same_rows(*(estimate(retail.replace(order_lines=rows)).drop("line_count") for rows in (lines, repeated)))
 
 
 def test_gap_quantiles_are_real_gaps_of_nearly_the_right_rank(spark, data_dir):

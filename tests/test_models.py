@@ -1,7 +1,6 @@
 """The models, judged on held-out rows and against brute-force versions."""
 
 from collections import Counter, defaultdict
-from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -101,7 +100,7 @@ class TestReturnRisk:
         retail = RetailTables.read(spark, awkward_dir)
         scores = dict(rows_of(score_orders(retail, 2011).drop("returned")))
         status = F.when(F.col("order_id").isin(list(scores)), "Returned").otherwise(F.col("status"))
-        changed = replace(retail, order_headers=retail.order_headers.withColumn("status", status))
+        changed = retail.replace(order_headers=retail.order_headers.withColumn("status", status))
         assert scores and all(0 <= probability <= 1 for probability in scores.values())
         assert dict(rows_of(score_orders(changed, 2011).drop("returned"))) == scores
 

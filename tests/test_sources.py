@@ -1,5 +1,6 @@
 """Outputs that survive a stop, scratch space, catalog tables and comma-separated files."""
 
+import os
 from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,9 +11,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.building import frame_of
+from tests.building import deliver_file, frame_of
 from tests.comparing import assert_same_rows, rows_of
 from tillframe.operators.totals import add_up
+from tillframe.retail.returns import return_rate
+from tillframe.retail.tables import RetailTables
 from tillframe.sources import catalog
 from tillframe.sources.delimited import read_csv, write_csv
 from tillframe.sources.incremental import IncrementalTable
@@ -31,6 +34,19 @@ def local_files(frame):
     return [Path(urlparse(name).path) for name in frame.inputFiles()]
 
 
+class TestTableSet:
+    def test_only_the_tables_in_use_need_to_exist(self, spark, tmp_path):
+        deliver_file(tmp_path, ORDER_HEADERS, [(1, "Returned")])
+        assert rows_of(return_rate(RetailTables.read(spark, str(tmp_path)))) == [(1,)]
+
+    def test_replacing_a_member_leaves_the_original(self, spark):
+        tables = RetailTables(lambda spec: frame_of(spark, spec.schema.toDDL(), [(1,)]))
+        changed = tables.replace(products=tables.products.limit(0))
+        assert (tables.products.count(), changed.products.count(), changed["managers"].count()) == (1, 0, 1)
+        with pytest.raises(TypeError):
+            tables.replace(product=tables.products)
+
+
 class TestVersionedOutput:
     def test_a_failed_write_leaves_all_old_tables(self, spark, output_dir):
         VersionedOutput(spark, output_dir).publish({"a": spark.range(1), "b": spark.range(1)})
@@ -122,6 +138,10 @@ class TestCatalog:
         catalog.drop_table(spark, name)
         assert not spark.catalog.tableExists(name) and all(path.exists() for path in old_files)
 
+    def test_a_relative_folder_is_relative_to_the_working_directory(self, spark, output_dir):
+        table = catalog.create_table_as(spark.range(1), catalog.unique_name("near"), os.path.relpath(output_dir))
+        assert {path.parents[1] for path in local_files(table)} == {Path(output_dir)}
+
     def test_managed_tables_are_never_dropped(self, spark, output_dir):
         name = catalog.unique_name("managed")
         spark.range(1).write.saveAsTable(name)

@@ -1,17 +1,16 @@
 """The four coffee tables and the joins between them: facts -> areas -> states, and facts -> products."""
 
-from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.functions.arithmetic import sum_if
 from tillframe.functions.dates import in_years
 from tillframe.operators.joins import lookup
 from tillframe.operators.totals import cross_tab, sum_by
-from tillframe.sources.parquet import read_table
-from tillframe.sources.specs import COFFEE_MEASURES, COFFEE_TABLES
+from tillframe.sources.specs import COFFEE_AREAS, COFFEE_FACTS, COFFEE_MEASURES, COFFEE_PRODUCTS, COFFEE_STATES
+from tillframe.sources.table_set import TableSet, member
 
 Years = tuple[int, int]
 
@@ -29,26 +28,20 @@ def located(summary: DataFrame) -> DataFrame:
     return summary.where("has_state")
 
 
-@dataclass(frozen=True)
-class CoffeeTables:
+class CoffeeTables(TableSet):
     """The input of every coffee analysis. Facts and areas grow with the business; states and products hardly do.
 
     Repeated facts all count. Facts whose area, state or product is unknown drop out of the analyses that need it.
     """
 
-    facts: DataFrame
-    areas: DataFrame
-    states: DataFrame
-    products: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The tables of a data folder."""
-        return cls(*(read_table(spark, data_dir, spec) for spec in COFFEE_TABLES))
+    facts = member(COFFEE_FACTS)
+    areas = member(COFFEE_AREAS)
+    states = member(COFFEE_STATES)
+    products = member(COFFEE_PRODUCTS)
 
     def where(self, condition: Column) -> Self:
         """The same tables with only the facts that meet a condition."""
-        return replace(self, facts=self.facts.where(condition))
+        return self.replace(facts=self.facts.where(condition))
 
     def in_years(self, *years: int) -> Self:
         """The same tables with only the sales of some years."""
@@ -89,7 +82,10 @@ class CoffeeTables:
         return lookup(rows, {"state_id": self.states, "product_id": self.products})
 
     def totals_by_ids(self, *measures: str) -> DataFrame:
-        """The facts of known areas summed per state id, product id and year, dated 1 January."""
+        """The facts of known areas summed per state id, product id and year, dated 1 January.
+
+        Few facts share an area, a product and a year, so summing them before the join would only add a shuffle.
+        """
         year_start = F.trunc("sale_date", "year").alias("sale_date")
         return sum_by(self.facts_with_area(), ["state_id", "product_id", year_start], *measures)
 

@@ -25,6 +25,12 @@ class Order:
             return F.desc_nulls_first(self.column) if self.nulls_first else F.desc_nulls_last(self.column)
         return F.asc_nulls_first(self.column) if self.nulls_first else F.asc_nulls_last(self.column)
 
+    @property
+    def comparable(self) -> Column:
+        """The value in a form that is never null, and in which a null is largest or smallest as the order needs."""
+        null_is_largest = self.nulls_first == self.descending
+        return F.struct((F.isnull(self.column) == null_is_largest).alias("upper"), F.col(self.column).alias("value"))
+
 
 def descending(column: str, nulls_first: bool = True) -> Order:
     """Largest first."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillframe.concurrency import run_together
 from tillframe.functions.ordering import Order
-from tillframe.operators.joins import join_groups, lookup
+from tillframe.operators.joins import lookup
 from tillframe.operators.totals import sum_by
 from tillframe.session import shuffle_partitions
 from tillframe.sources.scratch import stage
@@ -39,12 +39,12 @@ def top_k_with_ties(
     if groups:
         # Filtering on the uncast rank lets Spark cut every task's rows to its own top k before the shuffle.
         ranked = frame.withColumn(rank, rank_within(groups, order)).where(F.col(rank) <= k)
-    else:
-        # The first k rows hold every value that qualifies. Rows tied with them, however many, stay where they are.
-        leading = frame.select(order.column).orderBy(order.sort_key).limit(k)
-        ranks = leading.withColumn(rank, rank_within((), order)).distinct()
-        ranked = join_groups(frame, F.broadcast(ranks), [order.column])
-    return ranked.withColumn(rank, F.col(rank).cast("long"))
+        return ranked.withColumn(rank, F.col(rank).cast("long"))
+    # The first k rows hold every value that qualifies, and its first position among them is its rank. The rows tied
+    # with them, however many, stay where they are.
+    leading = frame.orderBy(order.sort_key).limit(k)
+    values = leading.agg(F.sort_array(F.collect_list(order.comparable), asc=not order.descending)).scalar()
+    return frame.withColumn(rank, F.array_position(values, order.comparable)).where(F.col(rank) > 0)
 
 
 def _totals_per_value(frame: DataFrame, order: Order, weight: Column, groups: Sequence[str]) -> DataFrame:
@@ -56,17 +56,19 @@ def _totals_per_value(frame: DataFrame, order: Order, weight: Column, groups: Se
     """
     values = frame.groupBy(*groups, order.column).agg(F.sum(weight).alias("total_tied"))
     in_order = values.repartitionByRange(*groups, order.sort_key)
-    sliced = stage(in_order.withColumn("_slice", F.spark_partition_id()), "sorted_slices")
+    # The constant makes a group of an overall ranking too, so that Spark doesn't warn of a window over its slices.
+    group = F.struct(F.lit(True).alias("all"), *groups)
+    sliced = stage(in_order.withColumns({"_group": group, "_slice": F.spark_partition_id()}), "sorted_slices")
 
     def total_before(partition: Sequence[str], sort_key: Column | str) -> Column:
         window = Window.partitionBy(*partition).orderBy(sort_key).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum("total_tied").over(window) - F.col("total_tied")
 
-    slice_keys = [*groups, "_slice"]
+    slice_keys = ["_group", "_slice"]
     slices = sum_by(sliced, slice_keys, "total_tied")
-    offsets = slices.select(*slice_keys, total_before(groups, "_slice").alias("_offset"))
+    offsets = slices.select(*slice_keys, total_before(["_group"], "_slice").alias("_offset"))
     accumulated = sliced.withColumn("_within", total_before(slice_keys, order.sort_key))
-    return join_groups(accumulated, offsets, slice_keys).withColumn("total_ahead", F.col("_offset") + F.col("_within"))
+    return accumulated.join(offsets, slice_keys).withColumn("total_ahead", F.col("_offset") + F.col("_within"))
 
 
 def with_total_ahead(frame: DataFrame, order: Order, weight: Column, groups: Sequence[str] = ()) -> DataFrame:

@@ -32,7 +32,7 @@ def _trace(tables: RetailTables, spec: TableSpec, keys: DataFrame) -> _Reach:
     reach = _Reach({spec: keys})
     for child in RETAIL_TABLES:
         for column in [column for column, parent in child.foreign_keys.items() if parent == spec.name]:
-            child_keys = tables.by_name()[child.name].select(*dict.fromkeys([*child.primary_key, column]))
+            child_keys = tables[child.name].select(*dict.fromkeys([*child.primary_key, column]))
             dependants = lookup(child_keys, {column: keys})
             if column in child.cascading:
                 further = _trace(tables, child, dependants)
@@ -46,7 +46,7 @@ def _trace(tables: RetailTables, spec: TableSpec, keys: DataFrame) -> _Reach:
 def _publish_survivors(tables: RetailTables, reach: _Reach, output: VersionedOutput) -> None:
     output.publish(
         {
-            spec.name: lookup(tables.by_name()[spec.name], {spec.primary_key: keys}, "left_anti").select(*spec.columns)
+            spec.name: lookup(tables[spec.name], {spec.primary_key: keys}, "left_anti").select(*spec.columns)
             for spec, keys in reach.removed.items()
         }
     )
@@ -59,7 +59,7 @@ def delete_all_or_nothing(
 
     Returns the keys of the lines that block the request. An empty result means that it went through.
     """
-    reach = _trace(tables, spec, tables.by_name()[spec.name].where(condition).select(*spec.primary_key))
+    reach = _trace(tables, spec, tables[spec.name].where(condition).select(*spec.primary_key))
     if not reach.blockers:
         raise ValueError(f"nothing depends on {spec.name}, so a plain filter removes its rows")
     blockers = union_all(reach.blockers)

@@ -50,12 +50,12 @@ def merged_version(
     """
     with output.new_version() as version:
         with temporary_staging(output.spark, f"merge_{spec.name}") as keep:
-            judged = keep(validation.validate(records, spec, tables.by_name()))
+            judged = keep(validation.validate(records, spec, tables))
 
             def merge() -> None:
                 valid = validation.accepted(judged, spec, *CHANGE_ORDER)
                 changes = keep(latest_per_key(valid, spec.primary_key, CHANGE_ORDER))
-                version.write(spec.name, upsert(tables.by_name()[spec.name], changes, spec.primary_key))
+                version.write(spec.name, upsert(tables[spec.name], changes, spec.primary_key))
 
             run_together(output.spark, merge, lambda: version.write(REJECTED, validation.rejected(judged)))
         yield version
@@ -97,7 +97,7 @@ def order_line_feed_insert(spark: SparkSession, data_dir: str, output_dir: str |
     with output.new_version() as version, temporary_staging(spark, "insert_order_lines") as keep:
         valid, _ = run_together(
             spark,
-            lambda: keep(validation.validate(records, ORDER_LINES, tables.by_name())),
+            lambda: keep(validation.validate(records, ORDER_LINES, tables)),
             lambda: version.write(ORDER_LINES.name, tables.order_lines),
         )
         new = validation.reject_stored_keys(valid, ORDER_LINES, tables.order_lines)

@@ -22,7 +22,7 @@ AMOUNT_TYPE = "decimal(18,6)"
 def export_tables(tables: RetailTables, output: VersionedOutput) -> Version:
     """Write each table to a folder of its name in a new version."""
     with output.new_version() as version:
-        exports = [partial(write_csv, table, f"{version.path}/{name}") for name, table in tables.by_name().items()]
+        exports = [partial(write_csv, tables[spec.name], f"{version.path}/{spec.name}") for spec in RETAIL_TABLES]
         run_together(output.spark, *exports)
     return version
 
@@ -72,7 +72,7 @@ def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
 def import_retail_files(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import the five retail tables from folders of comma-separated files, and return their control totals."""
     version = import_tables(csv_dir, VersionedOutput(spark, output_location(spark, output_dir, "retail_import")))
-    return with_doubles(control_totals(RetailTables.read(spark, version.path).by_name()))
+    return with_doubles(control_totals({spec.name: version.read(spec.name) for spec in RETAIL_TABLES}))
 
 
 def retail_file_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -25,11 +25,7 @@ def _load_table(extract: DataFrame, spec: TableSpec, version: Version) -> None:
     """Create one table and fill it. Its parents must be loaded, so that their rejections pass on to its rows."""
     spark = version.spark
     create_empty_table(spark, version.path, spec)
-    parents = {
-        parent.name: read_table(spark, version.path, parent)
-        for parent in RETAIL_TABLES
-        if parent.name in spec.foreign_keys.values()
-    }
+    parents = RetailTables.read(spark, version.path)
     # Which of several rows with one key loads depends only on their values, so every run makes the same choice.
     smallest_first = [value.asc_nulls_last() for value in validation.converted_values(extract, spec).values()]
     with temporary_staging(spark, f"load_{spec.name}") as keep:
@@ -54,7 +50,7 @@ def load_tables(extracts: RetailTables, output: VersionedOutput, stamp: Stamp) -
 
         def load(*specs: TableSpec) -> None:
             for spec in specs:
-                _load_table(extracts.by_name()[spec.name], spec, version)
+                _load_table(extracts[spec.name], spec, version)
 
         parent_chains = [(MANAGERS, CUSTOMERS), (PRODUCTS,), (ORDER_HEADERS,)]
         run_together(output.spark, *[partial(load, *chain) for chain in parent_chains])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillframe.quality import rules
 from tillframe.sources.specs import TableSpec
+from tillframe.sources.table_set import TableSet
 
 
 def _offences(
@@ -30,7 +31,7 @@ def broken_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where((F.col("row_count") > 1) | rules.has_null(*keys))
 
 
-def missing_parents(frame: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+def missing_parents(frame: DataFrame, spec: TableSpec, parents: TableSet) -> DataFrame:
     """Every foreign key value without a parent, as `missing_id`, with the primary key of the row that holds it."""
     tests = {column: rules.is_orphan(column) for column in spec.foreign_keys}
     details = {column: [F.col(column).alias("missing_id"), *map(F.col, spec.primary_key)] for column in tests}

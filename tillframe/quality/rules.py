@@ -1,6 +1,5 @@
 """Each kind of rule as a test that is true for an offending row. For a null value the test is not true."""
 
-from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -10,6 +9,7 @@ from pyspark.sql.types import DataType, StringType
 
 from tillframe.operators.joins import lookup
 from tillframe.sources.specs import TableSpec
+from tillframe.sources.table_set import TableSet
 
 
 def any_of(*tests: Column) -> Column:
@@ -21,7 +21,7 @@ def size_of(value: Column, data_type: DataType) -> Column:
     """The UTF-8 bytes of a text, or the digits of an integer without its sign."""
     if isinstance(data_type, StringType):
         return F.octet_length(value)
-    return F.length(F.ltrim(value.cast("string"), F.lit("-")))
+    return F.length(F.replace(value.cast("string"), F.lit("-")))
 
 
 def is_unlisted(spec: TableSpec, column: str) -> Column:
@@ -34,8 +34,8 @@ def has_null(*columns: str) -> Column:
     return any_of(*map(F.isnull, columns))
 
 
-def with_parents(frame: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Look up all foreign keys in the parent tables, given by name. This adds the columns that `is_orphan` reads."""
+def with_parents(frame: DataFrame, spec: TableSpec, parents: TableSet) -> DataFrame:
+    """Look up all foreign keys in the parent tables. This adds the columns that `is_orphan` reads."""
     parent_keys = {
         column: parents[parent].select(column, F.lit(True).alias(f"_found_{column}"))
         for column, parent in spec.foreign_keys.items()

@@ -8,7 +8,7 @@ A judged frame keeps every input row and column unchanged, so that rejected rows
 The converted values are not carried along, which would double the width of every shuffle. `accepted` supplies them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from tillframe.functions.text import convert_text, empty_to_null, is_blank
 from tillframe.operators.merging import flag_existing, flag_first
 from tillframe.quality import rules
 from tillframe.sources.specs import TableSpec
+from tillframe.sources.table_set import TableSet
 
 DUPLICATE_KEY = "duplicate_key"
 
@@ -49,7 +50,7 @@ def conform(frame: DataFrame, spec: TableSpec) -> DataFrame:
     return checked.withColumn("reason", F.when(F.col("bad_columns").isNotNull(), "bad_value"))
 
 
-def validate(frame: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+def validate(frame: DataFrame, spec: TableSpec, parents: TableSet) -> DataFrame:
     """Judge every row by itself. The first reason that applies is given: bad_value, domain, null_key, orphan.
 
     Key columns must come in their declared types. Other columns may come as text.

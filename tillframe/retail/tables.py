@@ -1,14 +1,11 @@
 """The five retail tables, and the definitions that all retail analyses share."""
 
-from dataclasses import dataclass
-from typing import Self
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.operators.joins import lookup
-from tillframe.sources.parquet import read_table
-from tillframe.sources.specs import RETAIL_TABLES
+from tillframe.sources.specs import CUSTOMERS, MANAGERS, ORDER_HEADERS, ORDER_LINES, PRODUCTS
+from tillframe.sources.table_set import TableSet, member
 
 # The status of a returned order. Other spellings don't count.
 RETURNED = "Returned"
@@ -34,27 +31,17 @@ def sales_per(lines: DataFrame, key: str) -> DataFrame:
     return lines.groupBy(key).agg(F.sum("line_sales").alias("total_sales"))
 
 
-@dataclass(frozen=True)
-class RetailTables:
+class RetailTables(TableSet):
     """The input of every retail analysis. All tables but `managers` grow with the business.
 
     Customer and date belong to the line, so one order can have several of each. Repeated lines all count.
     """
 
-    managers: DataFrame
-    products: DataFrame
-    order_headers: DataFrame
-    customers: DataFrame
-    order_lines: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The tables of a data folder."""
-        return cls(**{spec.name: read_table(spark, data_dir, spec) for spec in RETAIL_TABLES})
-
-    def by_name(self) -> dict[str, DataFrame]:
-        """The tables under the names that their specs and foreign keys use."""
-        return dict(vars(self))
+    managers = member(MANAGERS)
+    products = member(PRODUCTS)
+    order_headers = member(ORDER_HEADERS)
+    customers = member(CUSTOMERS)
+    order_lines = member(ORDER_LINES)
 
     def returned_orders(self) -> DataFrame:
         """The ids of the returned orders."""

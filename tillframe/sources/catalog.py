@@ -36,7 +36,7 @@ def _refuse_managed(spark: SparkSession, name: str) -> None:
 def create_table(spark: SparkSession, name: str, spec: TableSpec, parent_dir: str) -> DataFrame:
     """Declare an empty table with the spec's columns, stored in a new folder below `parent_dir`."""
     _refuse_existing(spark, name)
-    return spark.catalog.createTable(name, FreshFolder(spark, parent_dir, name).path, "parquet", spec.schema)
+    return spark.catalog.createTable(name, FreshFolder(spark, parent_dir, name).uri, "parquet", spec.schema)
 
 
 def insert_into(frame: DataFrame, name: str) -> DataFrame:
@@ -60,7 +60,7 @@ def create_table_as(
     else:
         _refuse_existing(spark, name)
     written_name = unique_name(name) if replacing else name
-    path = FreshFolder(spark, parent_dir, name).path
+    path = FreshFolder(spark, parent_dir, name).uri
     frame.write.saveAsTable(written_name, format="parquet", partitionBy=list(partition_by), path=path)
     if replacing:
         drop_table(spark, name)

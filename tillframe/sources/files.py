@@ -64,6 +64,11 @@ class FreshFolder:
         if not self._filesystem.mkdirs(self._target):
             raise OSError(f"could not create {self.path}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme. A catalog would take a relative one to lie in its warehouse."""
+        return self._filesystem.makeQualified(self._target).toString()
+
     def remove(self) -> None:
         """Delete the folder with everything in it."""
         self._filesystem.delete(self._target, True)

@@ -58,7 +58,7 @@ def start_order_line_intake(
 
     def apply_batch(records: DataFrame, batch_id: int) -> None:
         with temporary_staging(spark, "intake") as keep:
-            judged = keep(validation.validate(_first_deliveries(records, seen), ORDER_LINES, tables.by_name()))
+            judged = keep(validation.validate(_first_deliveries(records, seen), ORDER_LINES, tables))
             versions = validation.accepted(judged, ORDER_LINES, *CHANGE_ORDER).withColumn("version_count", F.lit(1))
             run_together(
                 spark,

@@ -5,7 +5,6 @@ way that a stream-static join cannot. Its totals are added to the stored ones, a
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +63,7 @@ def start_state_month_budget(
     )
 
     def summarise(batch: DataFrame) -> DataFrame:
-        per_state = sum_by(replace(tables, facts=batch).facts_with_area(), ["state_id", "sale_month"], *measures)
+        per_state = sum_by(tables.replace(facts=batch).facts_with_area(), ["state_id", "sale_month"], *measures)
         return sum_by(per_state.join(tables.states, "state_id"), keys, *measures)
 
     def present(totals: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def start_top_growth_products(
     profits = postings.select("area_id", "product_id", "sale_date", "act_profit")
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return sum_by(replace(tables, facts=batch).state_product_totals("act_profit"), keys, "act_profit")
+        return sum_by(tables.replace(facts=batch).state_product_totals("act_profit"), keys, "act_profit")
 
     present = partial(top_growth_products, years=years)
     return _keep_report_current(profits, output_dir, keys, summarise, present, interval)
@@ -102,7 +101,7 @@ def start_price_gap_windows(
     keys = ["region_id", "week"]
 
     def summarise(batch: DataFrame) -> DataFrame:
-        priced = replace(tables, order_lines=batch).priced_lines().withColumn("week", week_start("order_date"))
+        priced = tables.replace(order_lines=batch).priced_lines().withColumn("week", week_start("order_date"))
         totals = priced.groupBy(*keys).agg(F.count("*").alias("line_count"), *price_totals())
         return tables.with_manager(totals).select(*totals.columns)
 
