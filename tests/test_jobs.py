@@ -164,6 +164,16 @@ class TestFeeds:
             assert_same_rows(lines, [(1, 1.0), (1, 1.0), (2, 6.01)])
             assert_same_rows(output.read("rejected").select("line_sales"), [("$5",), ("7",), ("8",)])
 
+    def test_customers_are_inserted_under_their_own_rules(self, spark, tables, output_dir):
+        rows = [{"cust_id": 1}, {"cust_id": 2, "region_id": 5}, {"cust_id": 2, "region_id": 4}, {"cust_id": None}]
+        feed = [record(number, 1, row) for number, row in enumerate(rows)]
+        data_dir = tables(managers=[(4,)], customers=[(1,)], customer_feed=feed)
+        retail, records = RetailTables.read(spark, data_dir), read_table(spark, data_dir, specs.CUSTOMER_FEED)
+        version = feeds.insert_records(retail, specs.CUSTOMERS, records, VersionedOutput(spark, output_dir))
+        outcomes = enumerate(["duplicate_key", "orphan", "inserted", "null_key"])
+        assert_same_rows(version.read("outcomes").drop("cust_id"), outcomes)
+        assert_same_rows(version.read("customers").select("cust_id", "region_id"), [(1, None), (2, 4)])
+
     def test_an_invalid_later_change_does_not_hide_a_valid_one(self, spark, tables, output_dir):
         feed = [
             record(9, 1, {"cust_id": 1, "cust_name": "early"}),

@@ -171,6 +171,31 @@ class TestMerging:
         assert_same_rows(flagged.where("first").select("key"), [(key,) for key in range(0, 32_000, 10)])
 
 
+class TestLostExecutors:
+    """An executor takes its shuffle files with it, and Spark recomputes only those. That must change no result."""
+
+    @staticmethod
+    def survives_partial_recomputation(frame):
+        environment = frame.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+        tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+        first_shuffle = frame.sparkSession._jsc.sc().newShuffleId()
+        before = Counter(rows_of(frame))
+        for shuffle in filter(tracker.containsShuffle, range(first_shuffle, first_shuffle + 10)):
+            for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2):
+                tracker.unregisterMapOutput(shuffle, task, executor)
+        return Counter(rows_of(frame)) == before
+
+    def test_salted_joins_and_flags_survive(self, spark_with_fixed_tasks):
+        dimension = spark_with_fixed_tasks.range(32_000).select(F.col("id").alias("key"), "id")
+        joined = lookup(skewed(spark_with_fixed_tasks), {"key": dimension})
+        assert self.survives_partial_recomputation(flag_first(joined, ["key"], ["id"], "first"))
+
+    def test_a_random_salt_would_not(self, spark_with_fixed_tasks):
+        salted = spark_with_fixed_tasks.range(1000).withColumn("salt", F.expr("reflect('java.lang.Math', 'random')"))
+        regrouped = salted.groupBy("salt").agg(F.max("id").alias("id")).groupBy("id").count()
+        assert not self.survives_partial_recomputation(regrouped)
+
+
 def test_repeated_rows_are_numbered_and_spread(spark_with_fixed_tasks):
     counts = frame_of(spark_with_fixed_tasks, "times long", [(0,), (1,), (200_001,), (None,)])
     repeated = repeat_rows(counts, "times", "n")

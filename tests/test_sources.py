@@ -19,7 +19,7 @@ from tillframe.retail.tables import RetailTables
 from tillframe.sources import catalog
 from tillframe.sources.delimited import read_csv, write_csv
 from tillframe.sources.incremental import IncrementalTable
-from tillframe.sources.scratch import scratch_root, stage, temporary_staging
+from tillframe.sources.scratch import output_location, remove_staged_tables, scratch_root, stage, temporary_staging
 from tillframe.sources.specs import MANAGERS, ORDER_HEADERS
 from tillframe.sources.versions import VersionedOutput
 
@@ -108,6 +108,13 @@ class TestScratch:
             written = local_files(keep(spark.range(3)))
         assert written and not any(path.exists() for path in written)
 
+    def test_releasing_staged_tables_leaves_job_outputs(self, spark):
+        staged = local_files(stage(spark.range(3), "numbers"))
+        output = VersionedOutput(spark, output_location(spark, None, "job"))
+        output.publish({"numbers": spark.range(3)})
+        remove_staged_tables()
+        assert not any(path.exists() for path in staged) and output.read("numbers").count() == 3
+
     def test_a_cluster_must_name_its_shared_folder(self):
         cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
         cluster.sparkContext.master = "yarn"

@@ -10,6 +10,7 @@ from tillframe.registry import MODULES, Query, all_queries, queries_in
 from tillframe.session import build_session
 from tillframe.sources.delimited import write_csv
 from tillframe.sources.parquet import write_table
+from tillframe.sources.scratch import remove_staged_tables
 
 
 def _summary(query: Query) -> str:
@@ -55,6 +56,17 @@ def _print_queries() -> None:
             print(f"  {name:<33}{_summary(query)}")
 
 
+def _run(query: Query, arguments: argparse.Namespace) -> None:
+    options = {option.name: getattr(arguments, option.name) for option in _options(query)}
+    result = query(build_session(), arguments.data_dir, **options)
+    if arguments.to_parquet:
+        write_table(result, arguments.to_parquet)
+    elif arguments.to_csv:
+        write_csv(result, arguments.to_csv)
+    else:
+        result.show(arguments.show, truncate=False)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Cluster settings come from spark-submit or spark-defaults.conf."""
     arguments = build_parser().parse_args(argv)
@@ -64,12 +76,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig()
     logging.getLogger("tillframe").setLevel(logging.INFO)
-    query = all_queries()[arguments.command]
-    options = {option.name: getattr(arguments, option.name) for option in _options(query)}
-    result = query(build_session(), arguments.data_dir, **options)
-    if arguments.to_parquet:
-        write_table(result, arguments.to_parquet)
-    elif arguments.to_csv:
-        write_csv(result, arguments.to_csv)
-    else:
-        result.show(arguments.show, truncate=False)
+    try:
+        _run(all_queries()[arguments.command], arguments)
+    finally:
+        remove_staged_tables()

@@ -31,9 +31,9 @@ def area_year_totals(postings: DataFrame) -> DataFrame:
     )
 
 
-def totals_table(spark: SparkSession, path: str) -> IncrementalTable:
-    """The stored `area_year_totals`. Merge the totals of each new batch of postings into it."""
-    return IncrementalTable(spark, path, partial(add_up, keys=["area_id", "sale_year"]))
+def totals_table(spark: SparkSession, path: str, max_parts: int = 1) -> IncrementalTable:
+    """The stored `area_year_totals`. Raise `max_parts` where batches are too frequent to rewrite it for each."""
+    return IncrementalTable(spark, path, partial(add_up, keys=["area_id", "sale_year"]), max_parts)
 
 
 def _posted_before(moment: datetime) -> Column:

@@ -86,30 +86,35 @@ def returned_sales_restatement(spark: SparkSession, data_dir: str, output_dir: s
         return version.write("restated_returns", with_doubles(restated))
 
 
-def order_line_feed_insert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert the feed's lines into a copy of the stored ones, and tell for each record whether it went in or why not.
+def insert_records(tables: RetailTables, spec: TableSpec, records: DataFrame, output: VersionedOutput) -> Version:
+    """Publish a copy of one of the tables with distinct feed records appended, and each record's outcome.
 
     A key that is already stored stays as it is. Of several valid records with a new key, the lowest record_id goes in.
     """
-    output = VersionedOutput(spark, output_location(spark, output_dir, "order_line_insert"))
-    tables = RetailTables.read(spark, data_dir)
-    records = _records(spark, data_dir, ORDER_LINE_FEED)
-    with output.new_version() as version, temporary_staging(spark, "insert_order_lines") as keep:
+    stored = tables[spec.name]
+    with output.new_version() as version, temporary_staging(output.spark, f"insert_{spec.name}") as keep:
         valid, _ = run_together(
-            spark,
-            lambda: keep(validation.validate(records, ORDER_LINES, tables)),
-            lambda: version.write(ORDER_LINES.name, tables.order_lines),
+            output.spark,
+            lambda: keep(validation.validate(records, spec, tables)),
+            lambda: version.write(spec.name, stored),
         )
-        new = validation.reject_stored_keys(valid, ORDER_LINES, tables.order_lines)
-        judged = keep(validation.reject_repeated_keys(new, ORDER_LINES, ["record_id"]))
+        new = validation.reject_stored_keys(valid, spec, stored)
+        judged = keep(validation.reject_repeated_keys(new, spec, ["record_id"]))
         outcome = F.coalesce("reason", F.lit("inserted")).alias("outcome")
         run_together(
-            spark,
-            lambda: append_rows(validation.accepted(judged, ORDER_LINES), version.path, ORDER_LINES),
+            output.spark,
+            lambda: append_rows(validation.accepted(judged, spec), version.path, spec),
             lambda: version.write(REJECTED, validation.rejected(judged)),
-            lambda: version.write("outcomes", judged.select("record_id", *ORDER_LINES.primary_key, outcome)),
+            lambda: version.write("outcomes", judged.select("record_id", *spec.primary_key, outcome)),
         )
-    return version.read("outcomes")
+    return version
+
+
+def order_line_feed_insert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Insert the feed's lines into a copy of the stored ones, and tell for each record if it went in or why not."""
+    output = VersionedOutput(spark, output_location(spark, output_dir, "order_line_insert"))
+    records = _records(spark, data_dir, ORDER_LINE_FEED)
+    return insert_records(RetailTables.read(spark, data_dir), ORDER_LINES, records, output).read("outcomes")
 
 
 def conform_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """A stored table that takes in named batches, each exactly once."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 from tillframe.sources.parquet import table_path
 from tillframe.sources.versions import Version, VersionedOutput
 
+logger = logging.getLogger(__name__)
+
 ROWS = "rows"
 
 
@@ -52,6 +55,7 @@ class IncrementalTable:
         previous = self._output.current()
         batches, parts = (previous.notes["batches"], previous.notes["parts"]) if previous else ([], [])
         if batch in batches:
+            logger.info("%s already holds batch %s", self._output.path, batch)
             return False
         rewrite = len(parts) >= self._max_parts
         if rewrite:

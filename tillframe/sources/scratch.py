@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillframe.sources.files import FreshFolder
 from tillframe.sources.parquet import table_path, write_table
 
+_staged_folders: list[FreshFolder] = []
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session that has none is given a temporary one."""
@@ -42,8 +44,16 @@ def output_location(spark: SparkSession, output_dir: str | None, job: str) -> st
 
 
 def stage(frame: DataFrame, name: str) -> DataFrame:
-    """Compute a frame once and return a frame that reads the stored rows. The files stay for its lazy readers."""
-    return write_table(frame, table_path(scratch_folder(frame.sparkSession, name).path, name))
+    """Compute a frame once and return a frame that reads the stored rows. They stay until `remove_staged_tables`."""
+    folder = scratch_folder(frame.sparkSession, name)
+    _staged_folders.append(folder)
+    return write_table(frame, table_path(folder.path, name))
+
+
+def remove_staged_tables() -> None:
+    """Delete everything this process has staged. Call it once all results have been written or collected."""
+    while _staged_folders:
+        _staged_folders.pop().remove()
 
 
 @contextmanager

@@ -11,6 +11,7 @@ the new ones. No data is renamed, which makes this safe on object stores too. On
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -19,11 +20,14 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillframe.concurrency import run_together
 from tillframe.sources import files
 from tillframe.sources.parquet import table_path, write_table
 
+logger = logging.getLogger(__name__)
+
 MARKER = "_COMMITTED"
 VERSION_NAME = re.compile(r"v([0-9]{8})-[0-9a-f]+")
 
@@ -36,18 +40,17 @@ class Version:
     name: str
     path: str
     notes: dict[str, Any]
-    _written: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _schemas: dict[str, StructType] = field(default_factory=dict, repr=False)
 
     def write(self, table: str, frame: DataFrame) -> DataFrame:
         """Add a table to a version that is still open, and return a frame that reads it."""
-        self._written[table] = write_table(frame, table_path(self.path, table))
-        return self._written[table]
+        self._schemas[table] = frame.schema
+        return write_table(frame, table_path(self.path, table))
 
     def read(self, table: str) -> DataFrame:
-        """One of the version's tables."""
-        if table in self._written:
-            return self._written[table]
-        return self.spark.read.parquet(table_path(self.path, table))
+        """One of the version's tables. Knowing the schema of one just written saves the job that infers it."""
+        reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
+        return reader.parquet(table_path(self.path, table))
 
 
 class VersionedOutput:
@@ -88,6 +91,7 @@ class VersionedOutput:
         version = Version(self.spark, folder.name, folder.path, notes)
         yield version
         files.create_text(self.spark, f"{version.path}/{MARKER}", json.dumps(version.notes))
+        logger.info("committed %s", version.path)
 
     def publish(self, tables: Mapping[str, DataFrame], **notes: Any) -> Version:
         """Write independent tables side by side and make them current together."""
