@@ -43,7 +43,7 @@ def frame_of(spark: SparkSession, columns: str, rows: list[Row]) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: list[Row]) -> str:
-    """Write a data folder. Tables that aren't given are empty."""
+    """Write a data folder with one file per table. Tables that aren't given are empty."""
     assert set(tables) <= {spec.name for spec in specs.ALL_TABLES}
     folder.mkdir(parents=True, exist_ok=True)
     for spec in specs.ALL_TABLES:
@@ -51,6 +51,14 @@ def write_tables(folder: Path, **tables: list[Row]) -> str:
     return str(folder)
 
 
+def write_scattered_tables(folder: Path, **tables: list[Row]) -> str:
+    """Write a data folder in which the rows of every table are dealt out over three files."""
+    for spec in specs.ALL_TABLES:
+        for first in range(3):
+            deliver_file(folder, spec, tables[spec.name][first::3])
+    return str(folder)
+
+
 def deliver_file(folder: Path, spec: specs.TableSpec, rows: list[Row]) -> None:
     """Add one file to a table that is a folder."""
     table_dir = folder / f"{spec.name}.parquet"
@@ -91,7 +99,7 @@ def _awkward_coffee(rng: random.Random) -> dict[str, list[Row]]:
             pick(amounts),
             pick([None, 0, 10, 20, -10]),
             pick([None, 0, 5, -5]),
-            pick(["2012-12-31 23:59:59.999999", "2013-01-01", "2013-03-10 02:30", "2014-01-01", "2015-05-05"]),
+            pick(["2012-12-31 23:59:59.999999", "2013-01-01", "2013-03-10 02:30", "2014-01-01", datetime.max]),
         )
         for _ in range(600)
     ]

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from tests.building import awkward_tables, write_tables
+from tests.building import awkward_tables, write_scattered_tables, write_tables
 from tillframe.session import build_session
 
 settings.register_profile(
@@ -54,7 +54,7 @@ def large_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    return write_scattered_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
 @pytest.fixture(scope="session")

@@ -56,7 +56,8 @@ def fit_marketing_response(tables: CoffeeTables) -> DataFrame:
 
     All four figures are null if the fit isn't unique, and `r_squared` also if sales never vary.
     """
-    facts = tables.with_names(tables.facts_with_area()).dropna(subset=list(VARIABLES.values()))
+    complete = tables.replace(facts=tables.facts.dropna(subset=list(VARIABLES.values())))
+    facts = complete.with_names(complete.facts_with_area())
     groups = facts.groupBy("state_name", "prod_type").agg(_moment_sums().alias("moments"))
     fitted = groups.withColumn("fit", _least_squares(F.col("moments")))
     return fitted.select("state_name", "prod_type", F.col("moments.n").alias("fact_rows"), "fit.*")

@@ -71,7 +71,8 @@ def lookup(rows: DataFrame, dimensions: Mapping[str | Key, DataFrame], how: str
 
     A dimension is broadcast if its size allows. Otherwise it is joined by a shuffle in which hot keys, null included,
     are salted. Finding them reads the key columns of `rows` once, at the time of the call, so pass all dimensions of
-    a table together. `how` is one of inner, left, left_semi and left_anti.
+    a table together. Filter `rows` first, as Spark moves no filter below the salt. `how` is one of inner, left,
+    left_semi and left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops detail rows, so it cannot be a {how} join")

@@ -12,7 +12,7 @@ def repeatable_sample(frame: DataFrame, fraction: float, seed: int) -> DataFrame
     """Take each row with probability `fraction`, deciding by a hash of its content.
 
     A hash alone would take all copies of a row or none. Of n copies, n * fraction are taken instead, and the hash
-    decides whether that number is rounded up or down.
+    decides whether that number is rounded up or down. Counting the copies costs one shuffle of the rows.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, got {fraction}")

@@ -36,24 +36,29 @@ def totals_table(spark: SparkSession, path: str, max_parts: int = 1) -> Incremen
     return IncrementalTable(spark, path, partial(add_up, keys=["area_id", "sale_year"]), max_parts)
 
 
-def _posted_before(moment: datetime) -> Column:
+def _posted_by(moment: datetime) -> Column:
     # As text, because Spark would shift a datetime literal by the time zone.
-    return F.col("posted_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.col("posted_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def merge_new_postings(totals: IncrementalTable, facts: DataFrame, cutoffs: Sequence[datetime] = ()) -> None:
-    """Merge the facts posted since the last call, in one batch per cutoff and one for the rest.
+    """Merge the facts posted since the last call, starting a new batch at each cutoff.
 
-    A batch is named after the moment it ends, and the next one starts there. So nothing is counted twice or read again,
+    A batch is named after the last moment it covers, and the next one takes what is later. So nothing is counted twice,
     whichever cutoffs later calls use. Postings must become visible in the order of `posted_at`.
     """
-    latest = facts.agg(F.max("posted_at")).first()[0]
-    end_of_facts = (latest or datetime.min) + timedelta(microseconds=1)
-    start = max(map(datetime.fromisoformat, totals.batches()), default=datetime.min)
-    for end in sorted({*cutoffs, end_of_facts}):
-        if start < end <= end_of_facts:
-            totals.merge(end.isoformat(), area_year_totals(facts.where(~_posted_before(start) & _posted_before(end))))
-            start = end
+    merged_until = max(map(datetime.fromisoformat, totals.batches()), default=None)
+    pending = facts.where(~_posted_by(merged_until)) if merged_until else facts
+    earliest, latest = pending.agg(F.min("posted_at"), F.max("posted_at")).first()
+    if latest is None:
+        # Without postings, a first call still leaves a table to read.
+        batch_ends = [] if merged_until else [datetime.min]
+    else:
+        inner_cutoffs = sorted({cutoff for cutoff in cutoffs if earliest < cutoff <= latest})
+        batch_ends = [*[cutoff - timedelta.resolution for cutoff in inner_cutoffs], latest]
+    for end in batch_ends:
+        totals.merge(end.isoformat(), area_year_totals(pending.where(_posted_by(end))))
+        pending = facts.where(~_posted_by(end))
 
 
 def area_year_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,8 +15,9 @@ from tillframe.sources.scratch import stage
 
 def _basket_members(tables: RetailTables, item: str) -> DataFrame:
     """The distinct values of a product column in each order, as `basket` and `item`."""
-    members = tables.lines_with_product().select(F.col("order_id").alias("basket"), F.col(item).alias("item"))
-    return stage(members.dropna().distinct(), "basket_members")
+    lines = lookup(tables.order_lines.dropna(subset="order_id"), {"prod_id": tables.products.dropna(subset=item)})
+    members = lines.select(F.col("order_id").alias("basket"), F.col(item).alias("item"))
+    return stage(members.distinct(), "basket_members")
 
 
 def product_pair_affinity(tables: RetailTables, min_baskets: int = 3) -> DataFrame:

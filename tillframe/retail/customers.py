@@ -58,12 +58,13 @@ def low_share_categories(tables: RetailTables, max_pct: Number = 10) -> DataFram
 
 def _shared_order_links(tables: RetailTables) -> DataFrame:
     """Link each customer of a shared order to its smallest customer: one link per customer rather than per pair."""
-    lines = tables.order_lines.where(F.col("order_id").isNotNull()).select("order_id", "cust_id")
-    known = lookup(lines, {"cust_id": tables.customers.select("cust_id")}, "left_semi")
-    buyers = stage(known.distinct(), "order_buyers")
-    orders = buyers.groupBy("order_id").agg(F.min("cust_id").alias("first_buyer"), F.count("*").alias("buyers"))
-    shared_orders = orders.where(F.col("buyers") > 1).drop("buyers")
-    return lookup(buyers, {"order_id": shared_orders}).select("cust_id", "first_buyer")
+    buyers = stage(tables.order_lines.select("order_id", "cust_id").dropna().distinct(), "order_buyers")
+    # Few orders are shared, so they are singled out before the customers are looked up.
+    shared_orders = buyers.groupBy("order_id").count().where(F.col("count") > 1)
+    known = lookup(buyers, {"order_id": shared_orders, "cust_id": tables.customers.select("cust_id")}, "left_semi")
+    sharers = stage(known, "order_sharers")
+    first_buyers = sharers.groupBy("order_id").agg(F.min("cust_id").alias("first_buyer"))
+    return lookup(sharers, {"order_id": first_buyers}).select("cust_id", "first_buyer")
 
 
 def linked_customer_groups(tables: RetailTables) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillframe.operators.joins import lookup
-from tillframe.retail.tables import RetailTables
+from tillframe.retail.tables import RetailTables, list_price
 from tillframe.sources.specs import CATEGORIES
 
 # A theta sketch keeps the 2^14 smallest hashes: exact up to that many values, with a standard error of 0.8% beyond.
@@ -73,8 +73,9 @@ def category_overlap(tables: RetailTables, categories: tuple[str, ...] = CATEGOR
 
 def price_gap_quantiles(tables: RetailTables) -> DataFrame:
     """Estimated quantiles of charged minus list price per manager. Each is the gap of a real line."""
-    gap = (F.col("line_sales") - F.col("list_price")).cast("double").alias("gap")
-    partial_sketches = _in_merge_groups(tables.priced_lines().select("region_id", gap), "region_id").agg(
+    gap = (F.col("line_sales") - list_price()).cast("double").alias("gap")
+    gaps = tables.lines_with_product_and_customer().select("region_id", gap)
+    partial_sketches = _in_merge_groups(gaps, "region_id").agg(
         F.count("gap").alias("gaps"), F.kll_sketch_agg_double("gap", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
     territories = (

@@ -14,8 +14,8 @@ PRICE_TOTALS = ("charged", "charged_lines", "listed", "listed_lines")
 
 
 def price_totals() -> list[Column]:
-    """Aggregates over priced lines that can be added up further and then give both means."""
-    totals = (F.sum("line_sales"), F.count("line_sales"), F.sum("list_price"), F.count("list_price"))
+    """Aggregates over lines with their product that can be added up further and then give both means."""
+    totals = (F.sum("line_sales"), F.count("line_sales"), F.sum(list_price()), F.count(list_price()))
     return [total.alias(name) for total, name in zip(totals, PRICE_TOTALS)]
 
 
@@ -36,7 +36,8 @@ def price_gap_total(tables: RetailTables) -> DataFrame:
 
 def price_gap_by_region(tables: RetailTables) -> DataFrame:
     """Mean amount charged and mean list price per region and manager name, deepest undercharging first."""
-    territories = tables.with_manager(tables.priced_lines().groupBy("region_id").agg(*price_totals()))
+    accounts = tables.lines_with_product().groupBy("cust_id").agg(*price_totals()).join(tables.customers, "cust_id")
+    territories = tables.with_manager(sum_by(accounts, ["region_id"], *PRICE_TOTALS))
     # Both means times both counts, so that the percentage comes from exact values.
     gap = percent_change(F.col("listed") * F.col("charged_lines"), F.col("charged") * F.col("listed_lines"))
     means = sum_by(territories, ["region", "manager"], *PRICE_TOTALS).select(

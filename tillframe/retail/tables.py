@@ -51,10 +51,9 @@ class RetailTables(TableSet):
         """The lines with their product's columns. With `how="left"`, lines of unknown products stay."""
         return lookup(self.order_lines, {"prod_id": self.products}, how)
 
-    def priced_lines(self) -> DataFrame:
-        """The lines whose product and customer are known, with the columns of both and their `list_price`."""
-        lines = lookup(self.order_lines, {"prod_id": self.products, "cust_id": self.customers})
-        return lines.withColumn("list_price", list_price())
+    def lines_with_product_and_customer(self) -> DataFrame:
+        """The lines whose product and customer are known, with the columns of both."""
+        return lookup(self.order_lines, {"prod_id": self.products, "cust_id": self.customers})
 
     def with_manager(self, territory_totals: DataFrame) -> DataFrame:
         """Keep the totals of territories that have a manager, and add the manager's columns."""

@@ -37,7 +37,7 @@ def replay(
                 writer = table.write.option("maxRecordsPerFile", ceil(table.count() / batches))
                 writer.parquet(table_path(version.path, spec.name))
         data_dir, table = version.path, read_table(spark, version.path, spec)
-    return read_stream(spark, data_dir, spec, max(1, ceil(len(table.inputFiles()) / batches)))
+    return read_stream(spark, data_dir, spec, max(1, len(table.inputFiles()) // batches))
 
 
 def start(

@@ -101,7 +101,7 @@ def start_price_gap_windows(
     keys = ["region_id", "week"]
 
     def summarise(batch: DataFrame) -> DataFrame:
-        priced = tables.replace(order_lines=batch).priced_lines().withColumn("week", week_start("order_date"))
+        priced = tables.replace(order_lines=batch).lines_with_product_and_customer()
         totals = priced.groupBy(*keys).agg(F.count("*").alias("line_count"), *price_totals())
         return tables.with_manager(totals).select(*totals.columns)
 
@@ -116,5 +116,7 @@ def start_price_gap_windows(
             F.try_divide(F.col("listed").cast("double"), "listed_lines").alias("avg_list"),
         )
 
-    dated = lines.where(F.col("order_date").isNotNull()).drop("order_id", "priority", "ship_mode", "ship_date")
+    dated = lines.where(F.col("order_date").isNotNull()).select(
+        "cust_id", "prod_id", week_start("order_date").alias("week"), "qty", "discount", "ship_cost", "line_sales"
+    )
     return _keep_report_current(dated, output_dir, keys, summarise, present, interval)
