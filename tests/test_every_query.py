@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
+from inspect import signature
 from pathlib import Path
 from unittest.mock import patch
 
@@ -14,7 +15,7 @@ from tillframe.definitions import sql_definition
 from tillframe.operators import joins
 from tillframe.registry import all_queries
 
-QUERIES = all_queries()
+QUERIES = {name: query for name, query in all_queries().items() if "data_dir" in signature(query).parameters}
 
 # The fixtures that give each setting its session and its data folder.
 SETTINGS = {

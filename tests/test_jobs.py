@@ -15,7 +15,7 @@ from tillframe.definitions import sql_definition
 from tillframe.functions.arithmetic import with_doubles
 from tillframe.plans import cascade, coffee_marts, feeds
 from tillframe.plans.coffee_reports import coffee_report_run
-from tillframe.plans.file_transfer import retail_file_import
+from tillframe.plans.file_transfer import export_retail_files, import_retail_files
 from tillframe.plans.retail_load import retail_schema_load
 from tillframe.plans.retail_reports import retail_report_run
 from tillframe.registry import all_queries
@@ -132,7 +132,10 @@ class TestLoad:
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_file_import_keeps_every_value(spark, request, folder, output_dir):
     data_dir = request.getfixturevalue(folder)
-    totals, expected = retail_file_import(spark, data_dir, output_dir), []
+    announced = export_retail_files(spark, data_dir, f"{output_dir}/files")
+    csv_dir = VersionedOutput(spark, f"{output_dir}/files").current().path
+    totals, expected = rows_of(import_retail_files(spark, csv_dir, f"{output_dir}/tables")), []
+    assert_same_rows(totals, announced)
     for spec in specs.RETAIL_TABLES:
         values = {name: f"nullif({name}, '')" if kind == StringType() else name for name, kind in spec.columns.items()}
         imported = VersionedOutput(spark, f"{output_dir}/tables").read(spec.name)

@@ -255,6 +255,7 @@ def test_trimmed_mean_equals_trimming_by_hand(spark):
         "just beyond": ["0.1"] * 10 + ["0.7"],
         "both ends": [1, 2, 3] * 20 + [-900, 900, 40],
         "too large for exact squares": [1, 2] * 10 + [10**19],
+        "large and constant": ["3333333333333333333.3333"] * 3,
         "single": [5],
         None: [round(rng.lognormvariate(3, 1.2), 4) for _ in range(150)],
     }

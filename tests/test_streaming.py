@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import deliver_file, fact, line, record
+from tests.building import deliver_file, fact, line, record, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.stopping import stop_at_commit
 from tillframe.coffee.tables import CoffeeTables
@@ -35,6 +35,24 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward_dir, output_dir
     assert len(list(Path(output_dir, "checkpoint", "commits").glob("[0-9]*"))) == 3
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, output_dir):
+    Path(output_dir, "totals").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        queries.stream_state_month_budget(spark, awkward_dir, output_dir)
+
+
+def test_a_single_file_is_cut_into_batches_only_once(spark, tables, output_dir):
+    data_dir, batches = tables(order_lines=[line(1, 1, 1)] * 8), []
+    for _ in range(2):
+        stream = replay(spark, data_dir, ORDER_LINES, output_dir)
+        start(stream, output_dir, lambda batch, _: batches.append(batch.count()), interval=None).awaitTermination()
+    assert sorted(batches) == [2, 3, 3]
+
+    write_tables(Path(data_dir), order_lines=[line(2, 2, 2)])
+    with pytest.raises(ValueError, match="changed"):
+        replay(spark, data_dir, ORDER_LINES, output_dir)
+
+
 def test_a_folder_is_replayed_in_place_and_new_files_follow(spark, tmp_path, output_dir):
     batches = []
 

@@ -11,12 +11,14 @@ from tillframe.sources.scratch import stage, temporary_staging
 
 
 def _moments() -> list[Column]:
-    units = F.col("units")
+    """Aggregates over distinct values, given as whole `units` that occur `count` times."""
+    units, count = F.col("units"), F.col("count")
+    mean_square = F.sum(F.pow(units, 2) * count) / F.sum(count)
     return [
-        F.count("*").alias("kept_rows"),
-        F.sum(units).alias("total"),
-        F.try_sum(F.try_multiply(units, units)).alias("squares"),
-        F.var_pop(units).alias("variance"),
+        F.sum(count).alias("kept_rows"),
+        F.sum(units * count).alias("total"),
+        F.try_sum(F.try_multiply(units * count, units)).alias("squares"),
+        mean_square.alias("mean_square"),
         F.min(units).alias("lowest"),
         F.max(units).alias("highest"),
     ]
@@ -28,17 +30,13 @@ def _is_outlier(units: Column, deviations: int) -> Column:
     In whole numbers, |x - mean| > d * stddev is (n*x - total)^2 > d^2 * (n*squares - total^2). That is exact, which
     matters: one odd value among ten lies at precisely three deviations. Doubles decide only beyond 38 digits.
     """
-
-    def square(value: Column) -> Column:
-        return F.try_multiply(value, value)
-
-    n, total = F.col("kept_rows"), F.col("total")
-    all_squares_fit = square(F.col("lowest")).isNotNull() & square(F.col("highest")).isNotNull()
-    distance = square(F.try_subtract(F.try_multiply(units, n), total))
-    spread = F.try_subtract(F.try_multiply(F.col("squares"), n), square(total))
-    in_whole_numbers = F.when(all_squares_fit, distance > F.try_multiply(spread, F.lit(deviations**2)))
-    in_doubles = F.pow(units.cast("double") - total.cast("double") / n, 2) > F.col("variance") * deviations**2
-    return F.coalesce(in_whole_numbers, in_doubles)
+    n, total, mean_square = F.col("kept_rows"), F.col("total"), F.col("mean_square")
+    distance = units * n - total
+    in_whole_numbers = distance * distance > (F.col("squares") * n - total * total) * deviations**2
+    mean = total.cast("double") / n
+    in_doubles = F.pow(units - mean, 2) > F.abs(mean_square - mean * mean) * deviations**2
+    largest_term = F.pow(n, 2) * (F.pow(F.abs(units) + F.abs(mean), 2) + mean_square * deviations**2)
+    return F.when(largest_term < 1e37, in_whole_numbers).otherwise(in_doubles & (F.col("lowest") < F.col("highest")))
 
 
 def trimmed_mean(frame: DataFrame, keys: Sequence[str], amount: str, deviations: int = 3) -> DataFrame:
@@ -47,8 +45,8 @@ def trimmed_mean(frame: DataFrame, keys: Sequence[str], amount: str, deviations:
     A pass removes at once all values more than `deviations` population standard deviations from the mean of what
     remains. Returns the keys, `row_count`, `kept_rows`, `mean` and the number of `passes` that removed something.
 
-    What remains of a group is always a range of values, so the values are stored once and a pass writes only one row
-    of moments per group. A group has settled when neither end of its range is an outlier.
+    What remains of a group is always a range of values, so the distinct values are counted and stored once, and a pass
+    writes only one row of moments per group. A group has settled when neither end of its range is an outlier.
     """
     scale = 10 ** frame.schema[amount].dataType.scale
     unsettled = _is_outlier(F.col("lowest"), deviations) | _is_outlier(F.col("highest"), deviations)
@@ -57,8 +55,8 @@ def trimmed_mean(frame: DataFrame, keys: Sequence[str], amount: str, deviations:
 
     with temporary_staging(frame.sparkSession, "trimming") as keep:
         units = (F.col(amount) * scale).cast("decimal(38,0)").alias("units")
-        values = keep(frame.where(F.col(amount).isNotNull()).select(*keys, units))
-        groups = values.groupBy(*keys).agg(F.count("*").alias("row_count"), *moments)
+        values = keep(frame.where(F.col(amount).isNotNull()).groupBy(*keys, units).count())
+        groups = values.groupBy(*keys).agg(F.sum("count").alias("row_count"), *moments)
         settled = []
         while True:
             groups = keep(groups.withColumn("unsettled", unsettled))

@@ -1,4 +1,4 @@
-"""Moving the retail tables through comma-separated files, with control totals that show nothing was lost."""
+"""Exchanging the retail tables as comma-separated files, with control totals that show nothing was lost."""
 
 from functools import partial
 
@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, DecimalType, StringType
 
 from tillframe.concurrency import run_together
 from tillframe.functions.arithmetic import or_zero, sum_if, with_doubles
+from tillframe.functions.text import empty_to_null
 from tillframe.operators.totals import union_all
 from tillframe.retail.tables import RetailTables
 from tillframe.sources.delimited import read_csv, write_csv
@@ -33,50 +34,54 @@ def import_tables(csv_dir: str, output: VersionedOutput, line_end: str = "\n") -
     return output.publish(tables)
 
 
-def _column_key(table: str, column: str, data_type: DataType) -> list[Column]:
-    return [
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(isinstance(data_type, StringType)).alias("is_text"),
-        F.lit(isinstance(data_type, DecimalType)).alias("is_amount"),
-    ]
+def _value_counts(table: DataFrame) -> DataFrame:
+    """How often each `value` occurs in the column at each `position`. A count of 0 for each keeps empty columns in."""
+    texts = F.array(*[empty_to_null(F.col(column).cast("string")) for column in table.columns])
+    cells = table.select(F.posexplode(texts).alias("position", "value"))
+    positions = table.sparkSession.range(len(table.columns), numPartitions=1)
+    placeholders = positions.select(F.col("id").cast("int").alias("position"), F.lit(0).alias("count"))
+    return union_all([cells.groupBy("position", "value").count(), placeholders])
 
 
-def _value_counts(name: str, table: DataFrame) -> DataFrame:
-    """How often each value occurs in each column. Every column also gets a count of 0, so that none goes missing."""
-    keys = {field.name: _column_key(name, field.name, field.dataType) for field in table.schema}
-    cells = [F.struct(*key, F.col(column).cast("string").alias("value")) for column, key in keys.items()]
-    values = table.select(F.inline(F.array(*cells)))
-    placeholders = table.sparkSession.range(1, numPartitions=1).select(
-        F.inline(F.array(*[F.struct(*key) for key in keys.values()])), F.lit(0).alias("count")
-    )
-    return union_all([values.groupBy(*values.columns).count(), placeholders])
+def control_totals(name: str, table: DataFrame) -> DataFrame:
+    """Per column: rows, nulls, exactly distinct values, and the total bytes of text or the sum of decimals.
+
+    Empty text counts as null, since a file doesn't tell the two apart.
+    """
+    position, value, count = F.col("position"), F.col("value"), F.col("count")
 
+    def has_type(kind: type[DataType]) -> Column:
+        return F.lit([isinstance(field.dataType, kind) for field in table.schema])[position]
 
-def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per column: rows, nulls, exactly distinct values, and the total bytes of text or the sum of decimals."""
-    value, count = F.col("value"), F.col("count")
+    column = [F.lit(name).alias("table_name"), F.lit(table.columns)[position].alias("column_name")]
     return (
-        union_all(_value_counts(name, table) for name, table in tables.items())
-        .groupBy("table_name", "column_name")
+        _value_counts(table)
+        .groupBy(*column)
         .agg(
             F.sum(count).alias("row_count"),
             or_zero(sum_if(value.isNull(), count)).alias("null_count"),
             F.count(value).alias("distinct_count"),
-            sum_if(F.col("is_text"), F.octet_length(value) * count).alias("text_bytes"),
-            sum_if(F.col("is_amount"), value.try_cast(AMOUNT_TYPE) * count).alias("value_sum"),
+            sum_if(has_type(StringType), F.octet_length(value) * count).alias("text_bytes"),
+            sum_if(has_type(DecimalType), value.try_cast(AMOUNT_TYPE) * count).alias("value_sum"),
         )
     )
 
 
-def import_retail_files(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Import the five retail tables from folders of comma-separated files, and return their control totals."""
-    version = import_tables(csv_dir, VersionedOutput(spark, output_location(spark, output_dir, "retail_import")))
-    return with_doubles(control_totals({spec.name: version.read(spec.name) for spec in RETAIL_TABLES}))
+def _all_control_totals(tables: RetailTables) -> DataFrame:
+    return with_doubles(union_all(control_totals(spec.name, tables[spec.name]) for spec in RETAIL_TABLES))
 
 
-def retail_file_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the five retail tables to comma-separated files, import those, and return the control totals."""
-    output_dir = output_location(spark, output_dir, "retail_files")
-    exported = export_tables(RetailTables.read(spark, data_dir), VersionedOutput(spark, f"{output_dir}/files"))
-    return import_retail_files(spark, exported.path, f"{output_dir}/tables")
+def export_retail_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the five retail tables to comma-separated files, and return the control totals an import must reach."""
+    tables = RetailTables.read(spark, data_dir)
+    export_tables(tables, VersionedOutput(spark, output_location(spark, output_dir, "retail_export")))
+    return _all_control_totals(tables)
+
+
+def import_retail_files(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, windows_line_ends: bool = False
+) -> DataFrame:
+    """Import the five retail tables from folders of comma-separated files, and return their control totals."""
+    output = VersionedOutput(spark, output_location(spark, output_dir, "retail_import"))
+    version = import_tables(csv_dir, output, "\r\n" if windows_line_ends else "\n")
+    return _all_control_totals(RetailTables.read(spark, version.path))

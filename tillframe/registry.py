@@ -1,4 +1,4 @@
-"""Every query and job that runs on a data folder, by name."""
+"""Every query and job that runs on an input folder, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -27,7 +27,7 @@ MODULES = {
 
 
 def queries_in(group: str) -> dict[str, Query]:
-    """A group's queries: the public functions of its modules that start with the parameters `spark` and `data_dir`."""
+    """A group's queries: the public functions of its modules that take a session and an input folder first."""
     return {
         name: function
         for module in MODULES[group]
@@ -35,7 +35,7 @@ def queries_in(group: str) -> dict[str, Query]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] in (["spark", "data_dir"], ["spark", "csv_dir"])
     }
 
 

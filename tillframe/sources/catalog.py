@@ -3,6 +3,7 @@
 They are all external tables over folders made for them, so replacing or dropping a name deletes no one's files.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from tillframe.sources.files import FreshFolder
 from tillframe.sources.scratch import scratch_folder
 from tillframe.sources.specs import TableSpec
 
+logger = logging.getLogger(__name__)
+
 
 class TableExistsError(ValueError):
     """The name is taken, and the caller didn't ask for the table to be replaced."""
@@ -65,6 +68,7 @@ def create_table_as(
     if replacing:
         drop_table(spark, name)
         spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": written_name, "new": name})
+    logger.info("saved table %s at %s", name, path)
     return spark.table(name)
 
 

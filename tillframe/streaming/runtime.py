@@ -6,12 +6,13 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillframe.sources.files import is_file
-from tillframe.sources.parquet import read_table, table_path
+from tillframe.sources.files import is_file, list_names
+from tillframe.sources.parquet import fingerprint, read_table, table_path
 from tillframe.sources.specs import TableSpec
 from tillframe.sources.versions import VersionedOutput
 
 REPLAY_BATCHES = 3
+REPLAY, CHECKPOINT = "replay", "checkpoint"
 
 
 def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int) -> DataFrame:
@@ -20,24 +21,33 @@ def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_b
     return reader.parquet(table_path(data_dir, spec.name))
 
 
+def _cut_into_files(spark: SparkSession, data_dir: str, spec: TableSpec, landing: VersionedOutput, parts: int) -> str:
+    """Copy a table into several files, only once so that a restart sees the same ones, and return their data folder."""
+    source = fingerprint(spark, data_dir, [spec])
+    version = landing.current()
+    if version is None:
+        table = read_table(spark, data_dir, spec)
+        with landing.new_version(source=source) as version:
+            writer = table.write.option("maxRecordsPerFile", ceil(table.count() / parts))
+            writer.parquet(table_path(version.path, spec.name))
+    elif version.notes["source"] != source:
+        raise ValueError(f"{spec.name} changed after it was streamed; deliver new rows as files in a folder instead")
+    return version.path
+
+
 def replay(
     spark: SparkSession, data_dir: str, spec: TableSpec, output_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """A stored table as a stream of about `batches` batches, to backfill the job that writes to `output_dir`.
 
     A folder is read in place, and files added to it are picked up by the next run. A table that is a single file
-    cannot arrive in parts, so it is first cut into several files, once per output folder.
+    cannot arrive in parts, so it is first cut into several files.
     """
-    table = read_table(spark, data_dir, spec)
     if is_file(spark, table_path(data_dir, spec.name)):
-        landing = VersionedOutput(spark, f"{output_dir}/replay/{spec.name}")
-        version = landing.current()
-        if version is None:
-            with landing.new_version() as version:
-                writer = table.write.option("maxRecordsPerFile", ceil(table.count() / batches))
-                writer.parquet(table_path(version.path, spec.name))
-        data_dir, table = version.path, read_table(spark, version.path, spec)
-    return read_stream(spark, data_dir, spec, max(1, len(table.inputFiles()) // batches))
+        landing = VersionedOutput(spark, f"{output_dir}/{REPLAY}/{spec.name}")
+        data_dir = _cut_into_files(spark, data_dir, spec, landing, batches)
+    file_count = len(read_table(spark, data_dir, spec).inputFiles())
+    return read_stream(spark, data_dir, spec, ceil(file_count / batches) if file_count >= 2 * batches else 1)
 
 
 def start(
@@ -47,6 +57,10 @@ def start(
 
     With an `interval` such as '5 minutes' the query keeps running. Without one it ends once it has caught up.
     """
+    present = set(list_names(stream.sparkSession, output_dir)) - {REPLAY}
+    if present and CHECKPOINT not in present:
+        # Batches would be numbered from 0 again, and the tables would skip them as already merged.
+        raise FileExistsError(f"{output_dir} holds output but no checkpoint; start in a new folder")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/checkpoint")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/{CHECKPOINT}")
     return writer.trigger(**trigger).foreachBatch(apply_batch).start()
