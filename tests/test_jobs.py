@@ -18,6 +18,7 @@ from tillframe.plans.coffee_reports import coffee_report_run
 from tillframe.plans.file_transfer import export_retail_files, import_retail_files
 from tillframe.plans.retail_load import retail_schema_load
 from tillframe.plans.retail_reports import retail_report_run
+from tillframe.quality.checks import missing_parents
 from tillframe.registry import all_queries
 from tillframe.retail.tables import RetailTables
 from tillframe.sources import specs
@@ -237,6 +238,14 @@ class TestCascade:
         assert rows_of(cascade.cascade_delete_blockers(spark, data_dir, output_dir, region="East")) == []
         assert self.survivors(spark, output_dir) == [[1, 2], [1, 2, 4, 5]]
 
+    def test_deletes_orphan_nothing_and_change_no_survivor(self, spark, sample_dir, output_dir):
+        assert not cascade.cascade_delete(spark, sample_dir, output_dir).where("deleted").isEmpty()
+        output, before = VersionedOutput(spark, output_dir), RetailTables.read(spark, sample_dir)
+        after = before.replace(managers=output.read("managers"), customers=output.read("customers"))
+        for spec in (specs.CUSTOMERS, specs.ORDER_LINES):
+            assert_same_rows(*(missing_parents(state[spec.name], spec, state) for state in (before, after)))
+        assert set(rows_of(after.customers)) < set(rows_of(before.customers))
+
     def test_a_product_goes_only_if_it_was_never_ordered(self, spark, tables, output_dir):
         retail = RetailTables.read(spark, tables(products=[(7,), (8,)], order_lines=[line(1, 2, 7)]))
         output = VersionedOutput(spark, output_dir)

@@ -16,7 +16,7 @@ from tillframe.functions.ordering import Order, ascending, descending
 from tillframe.operators import cooccurrence
 from tillframe.operators.components import connected_components
 from tillframe.operators.expansion import repeat_rows
-from tillframe.operators.joins import drill_down, join_groups, lookup
+from tillframe.operators.joins import drill_down, hot_values, join_groups, lookup
 from tillframe.operators.merging import flag_first, latest_per_key, upsert
 from tillframe.operators.outliers import trimmed_mean
 from tillframe.operators.ranking import sort_rows, top_k_with_ties, top_n, with_ranks, with_total_ahead
@@ -58,6 +58,13 @@ class TestJoins:
         assert largest_task_share(rows.join(dimension, "key", "left")) > 0.9
         assert largest_task_share(lookup(rows, {"key": dimension}, "left")) < 0.2
 
+    def test_only_values_beyond_a_share_of_a_task_are_hot(self, spark):
+        """A hundred values are frequent enough to be seen often, but only the one with a third of the rows is cut."""
+        key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100).alias("key")
+        hot = hot_values(spark.range(1_000_000).select(key, "id"), [("id",), ("key",)])
+        assert [(row.key, row.pieces) for row in hot.collect()] == [(1, 16)]
+        assert "ReusedExchange" in plan_of(hot)
+
     def test_lookup_broadcasts_only_within_the_size_limit(self, spark):
         rows = spark.range(10_000_000)
         assert "Broadcast" in plan_of(lookup(rows, {"id": spark.range(1000)}))

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -32,27 +32,32 @@ def _hash_sql(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{column}`' for column in key)})"
 
 
-def _pieces_per_value(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
-    """For each key that has hot values, an expression for the number of pieces that a value's rows are cut into.
+def hot_values(rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
+    """The values too frequent for one piece: the position of their `key`, their `hash`, and the `pieces` they need.
 
-    The number of hot values, and of their pieces, is bounded by the number of tasks and not by the data.
+    Each holds more than a fixed share of the rows, so their number is bounded by that of the tasks and not by the data.
     """
-    most_pieces = ceil(shuffle_partitions(rows.sparkSession) / PIECE_SIZE)
+    most_pieces = shuffle_partitions(rows.sparkSession) / PIECE_SIZE
     hashes = F.posexplode(F.array(*[F.expr(_hash_sql(key)) for key in keys])).alias("key", "hash")
-    probed = rows.sample(PROBE_FRACTION, seed=0).select(hashes)
-    hits = probed.groupingSets([["key", "hash"], ["key"]], "key", "hash").agg(F.count("*").alias("hits"))
-    frequent = hits.where(F.col("hits") >= MIN_PROBE_HITS).orderBy(F.desc("hits")).take(len(keys) * (most_pieces + 1))
-
-    piece_hits = max((row.hits for row in frequent), default=0) / most_pieces
-    expressions = {}
-    for position, key in enumerate(keys):
-        hot = [row for row in frequent if row.key == position and row.hash is not None and row.hits > piece_hits]
-        if hot:
-            # Written as SQL, because the column API makes several calls to the JVM for every value.
-            values = ", ".join(f"{row.hash}L" for row in hot)
-            pieces = ", ".join(f"{row.hash}L, {ceil(row.hits / piece_hits)}" for row in hot)
-            expressions[key] = F.expr(f"if({_hash_sql(key)} IN ({values}), map({pieces})[{_hash_sql(key)}], 1)")
-    return expressions
+    hits = rows.sample(PROBE_FRACTION, seed=0).select(hashes).groupBy("key", "hash").count()
+    needed = F.col("count") / hits.agg(F.sum("count") / (len(keys) * most_pieces)).scalar()
+    # Powers of two, so that a few set lookups find any row's number of pieces.
+    pieces = F.pow(F.lit(2), F.ceil(F.log2(needed))).cast("int").alias("pieces")
+    return hits.where((F.col("count") >= MIN_PROBE_HITS) & (needed > 1)).select("key", "hash", pieces)
+
+
+def _pieces_per_value(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
+    """For each key that has hot values, an expression for the number of pieces that a value's rows are cut into."""
+    hashes = defaultdict(lambda: defaultdict(list))
+    for hot in hot_values(rows, keys).collect():
+        hashes[keys[hot.key]][hot.pieces].append(f"{hot.hash}L")
+
+    def expression(key: Key) -> Column:
+        # Written as SQL, because the column API makes several calls to the JVM for every value.
+        cases = [f"WHEN {_hash_sql(key)} IN ({', '.join(found)}) THEN {count}" for count, found in hashes[key].items()]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+    return {key: expression(key) for key in hashes}
 
 
 def _salted_join(rows: DataFrame, dimension: DataFrame, key: Key, how: str, pieces: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillframe.operators.cooccurrence import frequent_pairs
 from tillframe.operators.joins import lookup
 from tillframe.retail.tables import RetailTables
+from tillframe.session import shuffle_partitions
 from tillframe.sources.scratch import stage
 
 
@@ -52,7 +53,7 @@ def frequent_subcategory_sets(tables: RetailTables, min_support: float = 0.005,
     baskets = stage(in_frequent.groupBy("basket").agg(F.collect_list("item").alias("items")).drop("basket"), "baskets")
     # Half a basket less, so that no floating-point error can push the miner's own threshold above `needed`.
     share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    sets = FPGrowth(minSupport=share).fit(baskets).freqItemsets
+    sets = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession)).fit(baskets).freqItemsets
     return sets.where(F.col("freq") >= needed).select(
         F.array_join(F.sort_array("items"), "|").alias("subcategories"),
         F.size("items").alias("set_size"),

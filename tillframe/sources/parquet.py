@@ -22,7 +22,8 @@ def fingerprint(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec])
     """A number that changes when a file of the tables is added, removed or rewritten. No file is opened for it."""
     paths = [table_path(data_dir, spec.name) for spec in specs]
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    hashes = listing.select(F.xxhash64("path", "length", "modificationTime").alias("hash"))
+    return hashes.coalesce(spark.sparkContext.defaultParallelism).agg(F.bit_xor("hash")).first()[0]
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
