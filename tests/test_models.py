@@ -1,4 +1,4 @@
-"""The models, judged on held-out rows and against brute-force versions."""
+"""The models, measured on held-out rows and against brute-force versions."""
 
 from collections import Counter, defaultdict
 from datetime import date

@@ -254,6 +254,14 @@ class TestFrequentPairs:
         result = cooccurrence.frequent_pairs(self.members_of(spark, baskets), 3)
         assert_same_rows(result, [(item, item + 1, 3) for item in items[::2]])
 
+    def test_giant_baskets_pair_only_what_enough_of_them_share(self, spark):
+        """Any two of the three baskets share 30,000 items, but all three share only three."""
+        first, second, third = (range(start, start + 30_000) for start in (0, 30_000, 60_000))
+        common = [-3, -2, -1]
+        giants = [[*first, *second, *common], [*second, *third, *common], [*first, *third, *common]]
+        result = cooccurrence.frequent_pairs(self.members_of(spark, giants + [[item] for item in range(90_000)]), 3)
+        assert_same_rows(result, [(*pair, 3) for pair in combinations(common, 2)])
+
 
 def test_trimmed_mean_equals_trimming_by_hand(spark):
     rng = random.Random(0)

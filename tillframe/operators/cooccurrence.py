@@ -5,13 +5,11 @@ Three things keep the work down, and none of them loses a pair.
 - An item in fewer than `min_baskets` baskets can be in no frequent pair and is left out.
 - Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Each item is held back from its `min_baskets - 1`
   largest baskets. Two items that share `min_baskets` baskets still meet in the smallest of them, and the baskets they
-  were held back from are then counted by looking them up. A giant basket is among the largest of all its items, so it
+  were held back from are then counted by looking them up. A lone giant basket is the largest of all its items, so it
   yields no pairs at all.
-- What remains of a basket is cut into blocks of about `block_size` items, and a task never pairs more than two blocks.
+- What remains of a basket is cut into blocks of about `block_size` items, which are paired two at a time.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,11 +21,9 @@ from tillframe.sources.scratch import stage, temporary_staging
 PAIR = ["item_a", "item_b"]
 
 
-def _sized_members(members: DataFrame, min_baskets: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The members that can be part of a frequent pair, with the `size` of their basket."""
-    items = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
-    baskets = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return keep(lookup(members, {"item": items, "basket": baskets}))
+def _basket_sizes(members: DataFrame) -> DataFrame:
+    """The `size` of every basket that holds a pair."""
+    return members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
 
 
 def _held_back(large_members: DataFrame, count: int) -> DataFrame:
@@ -84,11 +80,16 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 32) -
     if min_baskets < 1:
         raise ValueError(f"min_baskets must be at least 1, got {min_baskets}")
     with temporary_staging(members.sparkSession, "pair_counting") as keep:
-        sized = _sized_members(members, min_baskets, keep)
-        large_members = sized.where(F.col("size") > block_size)
+        items = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
+        sized = keep(lookup(members, {"item": items, "basket": _basket_sizes(members)}))
+        small_members, large_members = sized.where(F.col("size") <= block_size), sized.where(F.col("size") > block_size)
+
         held = keep(_held_back(large_members, min_baskets - 1))
         is_held = F.coalesce(F.array_contains("held", F.col("basket")), F.lit(False))
-        candidates = keep(_count_in_blocks(lookup(sized, {"item": held}, "left").where(~is_held), block_size))
+        remaining = keep(lookup(large_members, {"item": held}, "left").where(~is_held).select("basket", "item"))
+        resized = lookup(remaining, {"basket": _basket_sizes(remaining)})
+
+        candidates = keep(_count_in_blocks(small_members.unionByName(resized), block_size))
         meetings = candidates.unionByName(_held_back_meetings(candidates, held, large_members))
         frequent = sum_by(meetings, PAIR, "basket_count").where(F.col("basket_count") >= min_baskets)
         return stage(frequent, "frequent_pairs")

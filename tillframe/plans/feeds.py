@@ -50,14 +50,14 @@ def merged_version(
     """
     with output.new_version() as version:
         with temporary_staging(output.spark, f"merge_{spec.name}") as keep:
-            judged = keep(validation.validate(records, spec, tables))
+            checked = keep(validation.validate(records, spec, tables))
 
             def merge() -> None:
-                valid = validation.accepted(judged, spec, *CHANGE_ORDER)
+                valid = validation.accepted(checked, spec, *CHANGE_ORDER)
                 changes = keep(latest_per_key(valid, spec.primary_key, CHANGE_ORDER))
                 version.write(spec.name, upsert(tables[spec.name], changes, spec.primary_key))
 
-            run_together(output.spark, merge, lambda: version.write(REJECTED, validation.rejected(judged)))
+            run_together(output.spark, merge, lambda: version.write(REJECTED, validation.rejected(checked)))
         yield version
 
 
@@ -99,13 +99,13 @@ def insert_records(tables: RetailTables, spec: TableSpec, records: DataFrame, ou
             lambda: version.write(spec.name, stored),
         )
         new = validation.reject_stored_keys(valid, spec, stored)
-        judged = keep(validation.reject_repeated_keys(new, spec, ["record_id"]))
+        checked = keep(validation.reject_repeated_keys(new, spec, ["record_id"]))
         outcome = F.coalesce("reason", F.lit("inserted")).alias("outcome")
         run_together(
             output.spark,
-            lambda: append_rows(validation.accepted(judged, spec), version.path, spec),
-            lambda: version.write(REJECTED, validation.rejected(judged)),
-            lambda: version.write("outcomes", judged.select("record_id", *spec.primary_key, outcome)),
+            lambda: append_rows(validation.accepted(checked, spec), version.path, spec),
+            lambda: version.write(REJECTED, validation.rejected(checked)),
+            lambda: version.write("outcomes", checked.select("record_id", *spec.primary_key, outcome)),
         )
     return version
 
@@ -124,9 +124,9 @@ def conform_types(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     output = VersionedOutput(spark, output_location(spark, output_dir, "conform_types"))
     with temporary_staging(spark, "conform_order_lines") as keep:
-        judged = keep(validation.conform(_records(spark, data_dir, ORDER_LINE_FEED), ORDER_LINES))
-        clean = validation.accepted(judged, ORDER_LINES, *FEED_ENVELOPE)
-        version = output.publish({"converted": clean, REJECTED: validation.rejected(judged)})
+        checked = keep(validation.conform(_records(spark, data_dir, ORDER_LINE_FEED), ORDER_LINES))
+        clean = validation.accepted(checked, ORDER_LINES, *FEED_ENVELOPE)
+        version = output.publish({"converted": clean, REJECTED: validation.rejected(checked)})
     rejected = version.read(REJECTED)
     partly_converted = rejected.withColumns(validation.converted_values(rejected, ORDER_LINES))
     values = [name for name in ORDER_LINES.columns if name not in ORDER_LINES.primary_key]

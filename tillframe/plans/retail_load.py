@@ -30,11 +30,11 @@ def _load_table(extract: DataFrame, spec: TableSpec, version: Version) -> None:
     smallest_first = [value.asc_nulls_last() for value in validation.converted_values(extract, spec).values()]
     with temporary_staging(spark, f"load_{spec.name}") as keep:
         valid = validation.validate(extract, spec, parents)
-        judged = keep(validation.reject_repeated_keys(valid, spec, smallest_first))
+        checked = keep(validation.reject_repeated_keys(valid, spec, smallest_first))
         run_together(
             spark,
-            lambda: append_rows(validation.accepted(judged, spec), version.path, spec),
-            lambda: version.write(quarantine_name(spec), validation.rejected(judged)),
+            lambda: append_rows(validation.accepted(checked, spec), version.path, spec),
+            lambda: version.write(quarantine_name(spec), validation.rejected(checked)),
         )
 
 

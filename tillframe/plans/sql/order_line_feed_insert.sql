@@ -25,7 +25,7 @@ conformed AS (
         ), '') AS bad_columns
     FROM parsed
 ),
-judged AS (
+checked AS (
     SELECT
         record_id,
         order_id,
@@ -48,5 +48,5 @@ judged AS (
 SELECT
     * EXCLUDE (reason),
     coalesce(reason, if(record_id = min(record_id) OVER rivals, 'inserted', 'duplicate_key')) AS outcome
-FROM judged
+FROM checked
 WINDOW rivals AS (PARTITION BY order_id, cust_id, prod_id, reason)

@@ -1,5 +1,5 @@
 -- The four single-column keys hold in the extracts, so only lines can have a null or repeated key.
-WITH judged_managers AS (
+WITH checked_managers AS (
     SELECT
         *,
         CASE
@@ -10,7 +10,7 @@ WITH judged_managers AS (
         END AS outcome
     FROM managers
 ),
-judged_products AS (
+checked_products AS (
     SELECT
         *,
         CASE
@@ -26,7 +26,7 @@ judged_products AS (
         END AS outcome
     FROM products
 ),
-judged_order_headers AS (
+checked_order_headers AS (
     SELECT
         *,
         CASE
@@ -35,7 +35,7 @@ judged_order_headers AS (
         END AS outcome
     FROM order_headers
 ),
-judged_customers AS (
+checked_customers AS (
     SELECT
         *,
         CASE
@@ -47,12 +47,12 @@ judged_customers AS (
             WHEN length(ltrim(zip::VARCHAR, '-')) > 5 THEN 'bad_value'
             WHEN segment NOT IN ('', 'Consumer', 'Corporate', 'Home Office', 'Small Business') THEN 'domain'
             WHEN region_id IS NULL THEN 'loaded'
-            WHEN region_id NOT IN (SELECT region_id FROM judged_managers WHERE outcome = 'loaded') THEN 'orphan'
+            WHEN region_id NOT IN (SELECT region_id FROM checked_managers WHERE outcome = 'loaded') THEN 'orphan'
             ELSE 'loaded'
         END AS outcome
     FROM customers
 ),
-judged_order_lines AS (
+checked_order_lines AS (
     SELECT
         *,
         CASE
@@ -61,20 +61,20 @@ judged_order_lines AS (
             WHEN priority NOT IN ('', 'Critical', 'High', 'Medium', 'Low', 'Not Specified') THEN 'domain'
             WHEN ship_mode NOT IN ('', 'Regular Air', 'Express Air', 'Delivery Truck') THEN 'domain'
             WHEN order_id IS NULL OR cust_id IS NULL OR prod_id IS NULL THEN 'null_key'
-            WHEN order_id NOT IN (SELECT order_id FROM judged_order_headers WHERE outcome = 'loaded') THEN 'orphan'
-            WHEN cust_id NOT IN (SELECT cust_id FROM judged_customers WHERE outcome = 'loaded') THEN 'orphan'
-            WHEN prod_id NOT IN (SELECT prod_id FROM judged_products WHERE outcome = 'loaded') THEN 'orphan'
+            WHEN order_id NOT IN (SELECT order_id FROM checked_order_headers WHERE outcome = 'loaded') THEN 'orphan'
+            WHEN cust_id NOT IN (SELECT cust_id FROM checked_customers WHERE outcome = 'loaded') THEN 'orphan'
+            WHEN prod_id NOT IN (SELECT prod_id FROM checked_products WHERE outcome = 'loaded') THEN 'orphan'
             ELSE 'loaded'
         END AS outcome
     FROM order_lines
 ),
 outcomes (table_name, outcome) AS (
-    SELECT 'managers', outcome FROM judged_managers
-    UNION ALL SELECT 'products', outcome FROM judged_products
-    UNION ALL SELECT 'order_headers', outcome FROM judged_order_headers
-    UNION ALL SELECT 'customers', outcome FROM judged_customers
+    SELECT 'managers', outcome FROM checked_managers
+    UNION ALL SELECT 'products', outcome FROM checked_products
+    UNION ALL SELECT 'order_headers', outcome FROM checked_order_headers
+    UNION ALL SELECT 'customers', outcome FROM checked_customers
     UNION ALL SELECT 'order_lines', if(outcome = 'loaded' AND row_number() OVER rivals > 1, 'duplicate_key', outcome)
-    FROM judged_order_lines
+    FROM checked_order_lines
     WINDOW rivals AS (PARTITION BY order_id, cust_id, prod_id, outcome)
 )
 SELECT table_name, outcome, count(*) AS row_count

@@ -1 +1 @@
-"""The declared rules of the retail tables, applied to whole tables at once: as reports, or to judge incoming rows."""
+"""The declared rules of the retail tables, applied to whole tables at once: as reports, or to screen incoming rows."""

@@ -1,6 +1,6 @@
-"""Judging rows on their way into a table.
+"""Checking rows on their way into a table.
 
-A judged frame keeps every input row and column unchanged, so that rejected rows can be set aside as they came. It adds:
+A checked frame keeps every input row and column unchanged, so rejected rows can be set aside as they came. It adds:
 
 - `bad_columns`, the comma-separated names of the values that don't convert or fit, or null;
 - `reason`, why the row is rejected, or null if it is accepted.
@@ -43,15 +43,15 @@ def converted_values(frame: DataFrame, spec: TableSpec) -> dict[str, Column]:
 
 
 def conform(frame: DataFrame, spec: TableSpec) -> DataFrame:
-    """Judge types and sizes only."""
+    """Check types and sizes only."""
     conversions = {column: _convert(spec, column, frame.schema[column].dataType) for column in spec.columns}
     bad_names = [F.when(present & value.isNull(), column) for column, (value, present) in conversions.items()]
-    checked = frame.withColumn("bad_columns", empty_to_null(F.concat_ws(",", *bad_names)))
-    return checked.withColumn("reason", F.when(F.col("bad_columns").isNotNull(), "bad_value"))
+    named = frame.withColumn("bad_columns", empty_to_null(F.concat_ws(",", *bad_names)))
+    return named.withColumn("reason", F.when(F.col("bad_columns").isNotNull(), "bad_value"))
 
 
 def validate(frame: DataFrame, spec: TableSpec, parents: TableSet) -> DataFrame:
-    """Judge every row by itself. The first reason that applies is given: bad_value, domain, null_key, orphan.
+    """Check every row by itself. The first reason that applies is given: bad_value, domain, null_key, orphan.
 
     Key columns must come in their declared types. Other columns may come as text.
     """
@@ -65,28 +65,28 @@ def validate(frame: DataFrame, spec: TableSpec, parents: TableSet) -> DataFrame:
     return rules.with_parents(conformed, spec, parents).withColumn("reason", reason).select(*conformed.columns)
 
 
-def _reject(judged: DataFrame, condition: Column, reason: str) -> DataFrame:
-    return judged.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
+def _reject(checked: DataFrame, condition: Column, reason: str) -> DataFrame:
+    return checked.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
-def reject_stored_keys(judged: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
+def reject_stored_keys(checked: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
     """Reject the accepted rows whose primary key the stored table already has."""
-    flagged = flag_existing(judged, stored, spec.primary_key, "_stored")
+    flagged = flag_existing(checked, stored, spec.primary_key, "_stored")
     return _reject(flagged, F.col("_stored"), DUPLICATE_KEY).drop("_stored")
 
 
-def reject_repeated_keys(judged: DataFrame, spec: TableSpec, prefer: Sequence[Column | str]) -> DataFrame:
+def reject_repeated_keys(checked: DataFrame, spec: TableSpec, prefer: Sequence[Column | str]) -> DataFrame:
     """Of the accepted rows that share a primary key, reject all but the first in the order `prefer`."""
-    flagged = flag_first(judged, [*spec.primary_key, "reason"], prefer, "_first")
+    flagged = flag_first(checked, [*spec.primary_key, "reason"], prefer, "_first")
     return _reject(flagged, ~F.col("_first"), DUPLICATE_KEY).drop("_first")
 
 
-def accepted(judged: DataFrame, spec: TableSpec, *extra_columns: str) -> DataFrame:
+def accepted(checked: DataFrame, spec: TableSpec, *extra_columns: str) -> DataFrame:
     """The accepted rows in the table's types, after any `extra_columns` of the input."""
-    rows = judged.where(F.col("reason").isNull())
-    return rows.withColumns(converted_values(judged, spec)).select(*extra_columns, *spec.columns)
+    rows = checked.where(F.col("reason").isNull())
+    return rows.withColumns(converted_values(checked, spec)).select(*extra_columns, *spec.columns)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame) -> DataFrame:
     """The rejected rows as they came, with `bad_columns` and `reason`."""
-    return judged.where(F.col("reason").isNotNull())
+    return checked.where(F.col("reason").isNotNull())

@@ -58,15 +58,15 @@ def start_order_line_intake(
 
     def apply_batch(records: DataFrame, batch_id: int) -> None:
         with temporary_staging(spark, "intake") as keep:
-            judged = keep(validation.validate(_first_deliveries(records, seen), ORDER_LINES, tables))
-            versions = validation.accepted(judged, ORDER_LINES, *CHANGE_ORDER).withColumn("version_count", F.lit(1))
+            checked = keep(validation.validate(_first_deliveries(records, seen), ORDER_LINES, tables))
+            versions = validation.accepted(checked, ORDER_LINES, *CHANGE_ORDER).withColumn("version_count", F.lit(1))
             run_together(
                 spark,
                 lambda: lines.merge(str(batch_id), _latest_versions(versions)),
-                lambda: quarantine.merge(str(batch_id), validation.rejected(judged)),
+                lambda: quarantine.merge(str(batch_id), validation.rejected(checked)),
             )
             # Last, so that a batch repeated after a stop still finds its records new.
-            seen.merge(str(batch_id), judged.select("record_id"))
+            seen.merge(str(batch_id), checked.select("record_id"))
 
     return start(feed, output_dir, apply_batch, interval)
 
