@@ -64,3 +64,18 @@ def temporary_staging(spark: SparkSession, purpose: str) -> Iterator[Callable[[D
         yield lambda frame: write_table(frame, table_path(folder.path, uuid.uuid4().hex))
     finally:
         folder.remove()
+
+
+@contextmanager
+def releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have each query of the block delete its shuffle files as it ends, and not at some later garbage collection.
+
+    A chain of staged steps then needs the local disk of its largest step instead of the sum of all.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
