@@ -11,6 +11,7 @@ has to meet what:
    words and not hashes, decide what goes.
 """
 
+import json
 import math
 import re
 from collections.abc import Iterator
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from tillframe.llm import batches
 from tillframe.llm.batches import Words
 from tillframe.llm.rows import row_key
-from tillframe.llm.shards import ask_by_shuffle, fetch_if_small
-from tillframe.llm.suffix_automaton import Place, SuffixAutomaton
+from tillframe.llm.shards import ask_by_shuffle
+from tillframe.llm.suffix_automaton import SuffixAutomaton
 from tillframe.sources.scratch import releasing_shuffle_files, stage, temporary_staging
 
 # The most windows that start in one passage.
@@ -117,64 +118,70 @@ def _links(passages: DataFrame, window: int) -> DataFrame:
     return windows.withColumn("earliest", earliest).select("passage", source).dropna().distinct()
 
 
-def _placed_words(passages: pa.Table) -> Iterator[tuple[Place, list[bytes]]]:
-    places = zip(*(passages[column].to_pylist() for column in PLACE), strict=True)
-    return zip(places, (text.as_py().encode().split() for text in passages["text"]), strict=True)
-
-
-def _build_automaton(passages: pa.Table) -> pa.Table:
-    automaton = SuffixAutomaton.build(_placed_words(passages))
-    return pa.table({"shard": passages["shard"][:1], "payload": [automaton.to_bytes()]})
+def _automaton_of(reference: bytes) -> SuffixAutomaton:
+    return SuffixAutomaton.build((tuple(row["place"]), row["text"].encode().split()) for row in json.loads(reference))
 
 
 def _match(automaton: SuffixAutomaton, passages: pa.Table, window: int) -> pa.Table:
+    rows = zip(*(passages[column].to_pylist() for column in [*PLACE, "text"]), strict=True)
     spans = [
         (doc, text_hash, offset + start, offset + end)
-        for (doc, text_hash, offset), words in _placed_words(passages)
-        for start, end in automaton.earlier_spans((doc, text_hash, offset), words, window)
+        for doc, text_hash, offset, text in rows
+        for start, end in automaton.earlier_spans((doc, text_hash, offset), text.encode().split(), window)
     ]
     return pa.table(list(np.array(spans, np.int64).reshape(-1, 4).T), [*PLACE, "end"])
 
 
-def _stream(probes: DataFrame, automata: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
-    """The spans that each passage has in common with earlier text of the `shard` that it names."""
-    payloads = fetch_if_small(automata, broadcast_bytes)
-    if payloads is None:
-
-        def answer(payload: bytes, passages: pa.Table) -> pa.Table:
-            return _match(SuffixAutomaton.from_bytes(payload), passages, window)
-
-        return ask_by_shuffle(probes, automata, answer, SPAN_SCHEMA, PASSAGES_PER_CALL)
+def _stream_through_broadcast(probes: DataFrame, shards: DataFrame, window: int) -> DataFrame:
+    def build(references: pa.Array) -> pa.Array:
+        return pa.array([_automaton_of(reference.as_py()).to_bytes() for reference in references], pa.binary())
 
-    shared = probes.sparkSession.sparkContext.broadcast(payloads)
+    automata = shards.select("shard", F.arrow_udf(build, "binary")("payload")).collect()
+    shared = probes.sparkSession.sparkContext.broadcast(dict(automata))
 
     def match_all(sorted_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sorted_batches:
-            shards = batch["shard"].to_numpy()
-            for start, end in pairwise([*np.flatnonzero(batches.run_starts(shards)), len(shards)]):
-                automaton = SuffixAutomaton.from_bytes(shared.value[shards[start]])
+            wanted = batch["shard"].to_numpy()
+            for start, end in pairwise([*np.flatnonzero(batches.run_starts(wanted)), len(wanted)]):
+                automaton = SuffixAutomaton.from_bytes(shared.value[wanted[start]])
                 yield from _match(automaton, pa.table(batch[start:end]), window).to_batches()
 
     return probes.sortWithinPartitions("shard").mapInArrow(match_all, SPAN_SCHEMA)
 
 
+def _stream_through_copies(probes: DataFrame, shards: DataFrame, window: int) -> DataFrame:
+    """A shard travels as text and becomes an automaton where it is used, since that is over ten times as large."""
+
+    def answer(reference: bytes, passages: pa.Table) -> pa.Table:
+        return _match(_automaton_of(reference), passages, window)
+
+    return ask_by_shuffle(probes, shards, answer, SPAN_SCHEMA, PASSAGES_PER_CALL)
+
+
 def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int, broadcast_bytes: int) -> DataFrame:
     """Per text with repeats, the `spans` of words to remove. They may overlap."""
     with releasing_shuffle_files(texts.sparkSession), temporary_staging(texts.sparkSession, "substrings") as keep:
         passages = keep(_candidate_passages(texts, window))
         links = keep(_links(passages, window))
         reference = keep(passages.join(links.select(F.col("source").alias("passage")), "passage", "left_semi"))
-        n_shards = math.ceil((reference.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
+        reference_bytes = reference.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        n_shards = math.ceil(reference_bytes / shard_bytes)
 
         def shard_of(passage: str) -> Column:
-            return F.pmod(F.xxhash64(F.expr(f"{passage} div {PASSAGES_KEPT_TOGETHER}")), F.lit(n_shards)).alias("shard")
+            neighbourhood = F.expr(f"{passage} div {PASSAGES_KEPT_TOGETHER}")
+            return F.pmod(F.xxhash64(neighbourhood), F.lit(n_shards)).alias("shard")
 
-        shards = reference.select(shard_of("passage"), *PLACE, "text").repartition(n_shards, "shard").groupBy("shard")
-        automata = keep(shards.applyInArrow(_build_automaton, "shard long, payload binary"))
+        listed = F.to_json(F.collect_list(F.struct(F.array(*PLACE).alias("place"), "text"))).cast("binary")
+        dealt = reference.withColumn("shard", shard_of("passage"))
         routes = links.select("passage", shard_of("source")).distinct()
-        probes = keep(passages.join(routes, "passage"))
-        spans = _stream(probes, automata, window, broadcast_bytes).groupBy("doc", "text_hash")
-        return stage(spans.agg(F.collect_set(F.array("start", "end")).alias("spans")), "repeated_spans")
+        if reference_bytes <= broadcast_bytes:
+            shards = dealt.repartition(n_shards, "shard").groupBy("shard").agg(listed.alias("payload"))
+            spans = _stream_through_broadcast(passages.join(routes, "passage"), shards, window)
+        else:
+            shards = dealt.groupBy("shard").agg(listed.alias("payload"))
+            spans = _stream_through_copies(keep(passages.join(routes, "passage")), shards, window)
+        per_text = spans.groupBy("doc", "text_hash").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+        return stage(per_text, "repeated_spans")
 
 
 def _cut_text(text: bytes, spans: list[list[int]] | None) -> tuple[int, int, list[list[int]], bytes]:
@@ -196,7 +203,7 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, shard_bytes: int = 512 << 10, broadcast_bytes: int = 64 << 20
+    docs: DataFrame, window: int = 20, shard_bytes: int = 512 << 10, broadcast_bytes: int = 4 << 20
 ) -> DataFrame:
     """Per row: `doc_id`, `n_words`, `n_removed`, the maximal [start, end) word spans `removed`, and the `text` left.
 
@@ -205,9 +212,10 @@ def remove_repeated_passages(
     empty and a null id as the last. Equal rows are one document and get one result each; different texts under one id
     are ordered by their hash.
 
-    An automaton indexes about `shard_bytes` of text. The automata are broadcast if together they are at most
-    `broadcast_bytes`; otherwise each is copied only to the tasks that need it. Neither changes the result. A hash
-    collision can never remove a word. It can hide a repeated window, with a chance of one in 2**64 per other one.
+    An automaton indexes about `shard_bytes` of text, and its size is linear in that. The automata are broadcast if
+    together they index at most `broadcast_bytes`; otherwise each shard is copied only to the tasks that need it.
+    Neither number changes the result. A hash collision can never remove a word. It can hide a repeated window, with a
+    chance of one in 2**64 per other candidate window.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
