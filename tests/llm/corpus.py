@@ -41,7 +41,7 @@ def odd_docs() -> list[Doc]:
         (2, " \t\n\v\f\r "),
         (3, "Word"),
         (4, "Two  WORDS\n"),
-        (5, "no break  wide \x1c \x85 İstanbul ÉCOLE 😀 #*$ <|endoftext|> it's  \x00 end "),
+        (5, "no\u00a0break \u2003wide \x1c \x85 İstanbul ÉCOLE 😀 #*$ <|endoftext|> it's  \x00 end "),
         (6, f"\n {shared}\r\n{shared}\r\n \n \n{prose(2, 30)}"),
         (7, shared),
         (7, shared),

@@ -13,7 +13,8 @@ from tillframe.llm.decontamination import drop_contaminated, find_leaks, flag_co
 QUESTION = "{} walks {} {} to the mill and {} rides {} {} to the lake, so how far is {} behind if {} stops after {} {}?"
 ORIGINAL = QUESTION.format("Ada", 3, "miles", "Ben", 7, "miles", "Ada", "Ben", 5, "miles")
 SHORT = "Name the deepest lake on earth."
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, prose(70, 80)), (4, None), (5, ""), (6, "la la"), (None, prose(71, 20))]
+ODD_ITEMS = [(1, ORIGINAL), (4, None), (5, ""), (6, "la la"), (None, prose(71, 20))]
+ITEMS = [(1, ORIGINAL), (2, SHORT), (3, prose(70, 80)), *ODD_ITEMS]
 
 # Each text, and the item and kind of change that it must be flagged for.
 CASES = {
@@ -55,4 +56,5 @@ def test_the_sample_is_flagged_where_thirteen_words_are_shared(spark, sample_dir
     known = set().union(*map(windows, pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()))
     expected = {doc_id for doc_id, text in stored_docs(sample_dir) if known & windows(text)}
     assert expected
-    assert {row.doc_id for row in queries.contamination_flags(spark, sample_dir).collect() if row.contaminated} == expected
+    rows = queries.contamination_flags(spark, sample_dir).collect()
+    assert {row.doc_id for row in rows if row.contaminated} == expected

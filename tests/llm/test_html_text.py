@@ -14,7 +14,7 @@ from tillframe.llm.html_text import extract_text, render_html
 RENDERINGS = {
     "<title>T</title><style>p{}</style><script>x='</p>'</script><!-- <p>c -->plain": "plain",
     "<h1>A</h1><p>b\n  c<b>d</b> <i>e</i><p>f<br>g<div>h</div><div>i</div>": "A\n\nb cd e\n\nf\ng\n\nh\ni",
-    "a &amp; b &lt;p&gt; &#233;&nbsp;x < y <a title='>' href=/x/>z</a>": "a & b <p> é x < y z",
+    "a &amp; b &lt;p&gt; &#233;&nbsp;x < y <a title='>' href=/x/>z</a>": "a & b <p> é\u00a0x < y z",
     "<p hidden>a<p style='color:red; DISPLAY: none'>b<p>c<template><p>d</template>": "c",
     "<div style=visibility:hidden>a<b style=visibility:visible>b</b>c</div>": "b",
     "<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>": "a\nc",
@@ -51,9 +51,9 @@ def test_endless_nesting_keeps_all_text(opening):
 
 def test_odd_pages(spark):
     long_page, number = "<p>word" * 50_000, "&#" + "9" * 5000
-    pages = [(1, None, "old"), (2, "", "old"), (None, "<p>a", None), (None, "<p>a", None), (3, long_page, ""), (4, number, "")]
+    pages = [(1, None, "old"), (2, "", "old"), *[(None, "<p>a", None)] * 2, (3, long_page, ""), (4, number, "")]
     rows = extract_text(spark.createDataFrame(pages, "page_id long, html string, text string")).collect()
-    assert rows == [(1, ""), (2, ""), (None, "a"), (None, "a"), (3, "\n\n".join(["word"] * 50_000)), (4, "�")]
+    assert rows == [(1, ""), (2, ""), (None, "a"), (None, "a"), (3, "\n\n".join(["word"] * 50_000)), (4, "\ufffd")]
 
 
 def test_the_sample_keeps_every_word_of_its_bodies(spark, sample_dir):

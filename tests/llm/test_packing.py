@@ -16,7 +16,7 @@ from tillframe.llm import queries
 from tillframe.llm.packing import BestFitBins, assemble_sequences, cut_into_pieces, pack_pieces
 from tillframe.llm.tokenizing import BatchEncoder
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", " ", "\x85", "\x1f", "a", "the", "É", "'s", "'", "7", "!", "😀", "あ"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1f", "a", "the", "É", "'s", "'", "7", "!", "😀", "あ"]
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):

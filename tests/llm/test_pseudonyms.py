@@ -83,7 +83,7 @@ def test_another_key_gives_other_pseudonyms(spark, pseudonyms):
 
 
 def test_invalid_values_and_other_numbers_stay(spark):
-    text = "4111111111111112, 2021-02-29, 300.1.1.1, 1.2.3.4.5, 000-12-3456, DE00370400440532013000, v4.0, a4111111111111111"
+    text = "4111111111111112 2021-02-29 300.1.1.1 1.2.3.4.5 000-12-3456 DE00370400440532013000 v4.0 a4111111111111111"
     assert replaced(spark, [text]) == [(text, [])]
 
 
@@ -102,7 +102,8 @@ def test_the_sample_comes_back_exactly(spark, sample_dir):
 
 
 def test_odd_rows_and_other_columns_pass_through(spark, pseudonyms):
-    docs = frame_of(spark, [*odd_docs(), (99, "February 29, 2020")], clashing=True).withColumn("n_chars", F.length("text"))
+    docs = frame_of(spark, [*odd_docs(), (99, "February 29, 2020")], clashing=True)
+    docs = docs.withColumn("n_chars", F.length("text"))
     result = pseudonymise_documents(docs, KEY)
     (changed,) = Counter(result.collect()) - Counter(docs.collect())
     assert result.dtypes == docs.dtypes

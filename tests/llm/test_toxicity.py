@@ -67,7 +67,8 @@ def test_training_learns_terms_and_ordinary_words_but_nothing_from_copies(spark)
     copies = [f"{prose(50, 200)} teapot saucer idiot loser {number}" for number in range(30)]
     clean = [f"{prose(seed, 200)} lower" for seed in range(100, 200)]
     docs = frame_of(spark, enumerate([*toxic, *copies, *clean, None, ""]), clashing=True)
-    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(142)] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    judgements = [(doc_id, int(doc_id < 40)) for doc_id in range(142)]
+    labels = spark.createDataFrame([*judgements, (None, 1), (3, None)], "doc_id long, toxic int")
     model = train_toxicity_model(docs, labels)
     assert set(model.terms) - set(SEED_TERMS) == {"grumblewart"}
     assert "lower" in model.ordinary_words

@@ -89,7 +89,8 @@ def _aligned_tokens(docs: DataFrame, items: DataFrame, broadcast_bytes: int) ->
     window_bytes = 2 * F.octet_length(F.array_join("item_word", " ")) + 64 * F.size("token")
     sizes, total_bytes = items.agg(F.collect_set(F.size("token")), F.sum(window_bytes)).first()
     windows = _windows(_canonical(docs, row_key(docs)), sizes or [MIN_ITEM_TOKENS])
-    narrow = windows.select("id", "start", "verbatim", "hash", F.slice("words", F.col("start") + 1, "size").alias("word"))
+    words = F.slice("words", F.col("start") + 1, "size").alias("word")
+    narrow = windows.select("id", "start", "verbatim", "hash", words)
     hits = narrow.join(F.broadcast(items) if (total_bytes or 0) <= broadcast_bytes else items, "hash")
     tokens = hits.select("*", F.posexplode(F.arrays_zip("token", "item_word", "word")).alias("offset", "pair"))
     pair = F.struct("pair.*", "verbatim", (F.col("item_start") + F.col("offset")).alias("position"))

@@ -43,7 +43,7 @@ def _tiles(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
     fingerprint = F.col("fingerprint")
     masks = bucket_masks(fingerprints.count(), radius)
     buckets = F.array(*[F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks])
-    placed = fingerprints.select(fingerprint, F.bit_count(fingerprint).alias("weight"), F.explode(buckets).alias("bucket"))
+    placed = fingerprints.withColumn("weight", F.bit_count(fingerprint)).withColumn("bucket", F.explode(buckets))
     sizes = placed.groupBy("bucket", "weight").count().groupBy("bucket")
     crowded = sizes.agg(F.sum("count").alias("size"), F.ceil(F.max("count") / tile_size).alias("parts"))
     crowded = stage(crowded.where(F.col("size") > tile_size).drop("size"), "crowded_buckets")

@@ -68,7 +68,8 @@ def _children(element: Element, *tags: str) -> list[Element]:
 def _width(line: str) -> int:
     if line.isascii():
         return len(line)
-    return sum(1 + (unicodedata.east_asian_width(letter) in "WF") for letter in line if not unicodedata.combining(letter))
+    spacing = (letter for letter in line if not unicodedata.combining(letter))
+    return sum(1 + (unicodedata.east_asian_width(letter) in "WF") for letter in spacing)
 
 
 def _inside(element: Element, context: _Context) -> _Context | None:

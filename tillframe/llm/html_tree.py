@@ -58,7 +58,7 @@ class Element:
 
 
 def _decode(text: str) -> str:
-    return unescape(OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _attributes(written: str) -> dict[str, str]:
@@ -129,7 +129,7 @@ class _TreeBuilder:
 
 def parse_html(html: str) -> Element:
     """The tree of a page or fragment. Any string has one; what belongs in the head simply precedes the rest."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _TreeBuilder(), 0
     while markup := MARKUP.search(html, position):
         builder.text(_decode(html[position : markup.start()]))

@@ -146,7 +146,8 @@ def _summarise(tokens: Words, frequent: pa.Table) -> dict[str, pa.Array | np.nda
     found = pc.index_in(frequent["token"], tokens.vocabulary).fill_null(-1).to_numpy()
     counts = np.zeros(len(tokens.vocabulary), np.int64)
     counts[found[found >= 0]] = frequent["count"].to_numpy()[found >= 0]
-    scored = Words(tokens.vocabulary, np.delete(tokens.ids, tokens.bounds[:-1]), tokens.bounds - np.arange(len(tokens.bounds)))
+    scored_ids = np.delete(tokens.ids, tokens.bounds[:-1])
+    scored = Words(tokens.vocabulary, scored_ids, tokens.bounds - np.arange(len(tokens.bounds)))
     known = (counts > 0)[scored.ids]
     rare, times = np.unique(scored.owners()[~known] << 32 | scored.ids[~known], return_counts=True)
     rare_bounds = np.searchsorted(rare >> 32, np.arange(len(scored.bounds))).astype(np.int32)
@@ -166,9 +167,12 @@ def _numbered(docs: DataFrame, summarise: Callable[[pa.Array], pa.StructArray],
     return stage(summaries.withColumn("row", F.monotonically_increasing_id()), "text_summaries")
 
 
-def _score_with_broadcast(docs: DataFrame, model: LanguageModel, frequent: pa.Table, shards: dict[int, bytes]) -> DataFrame:
+def _score_with_broadcast(
+    docs: DataFrame, model: LanguageModel, frequent: pa.Table, shards: dict[int, bytes]
+) -> DataFrame:
     order, outcomes = model.order, model.outcomes
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(bloom.LogFrequencyFilter.from_shards(shards, model.n_shards)))
+    whole_filter = bloom.LogFrequencyFilter.from_shards(shards, model.n_shards)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(whole_filter))
 
     def summarise(texts: pa.Array) -> pa.StructArray:
         tokens, counts = _tokens(texts), bloom.LogFrequencyFilter(*shared.value)
@@ -177,7 +181,8 @@ def _score_with_broadcast(docs: DataFrame, model: LanguageModel, frequent: pa.Ta
         word_keys = np.zeros(len(tokens.vocabulary), np.uint64)
         word_keys[tokens.ids] = keys[0]
         levels = np.stack([counts.levels(word_keys)[tokens.ids], *map(counts.levels, keys[1:])])
-        return batches.struct_of(**_summarise(tokens, frequent), score=_log_probabilities(levels, tokens.bounds, outcomes))
+        scores = _log_probabilities(levels, tokens.bounds, outcomes)
+        return batches.struct_of(**_summarise(tokens, frequent), score=scores)
 
     try:
         return _numbered(docs, summarise, "score double")

@@ -147,7 +147,8 @@ class LexiconMatcher:
         for depth in range(MAX_LETTERS):
             points = folded[at]
             moved = self._step(states, letter_numbers[points])
-            states = np.where((points == folded[at - 1]) & (points == folded[at - 2]), states, moved) if depth > 1 else moved
+            stretched = depth > 1 and (points == folded[at - 1]) & (points == folded[at - 2])
+            states = np.where(stretched, states, moved)
             last_states[words] = states
             going_on = np.flatnonzero((states != DEAD) & (folded[at + 1] != SPACE))
             words, at, states = words[going_on], at[going_on] + 1, states[going_on]

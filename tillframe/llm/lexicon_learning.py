@@ -110,10 +110,11 @@ def _ordinary_words(clean_words: DataFrame, terms: list[str], max_words: int) ->
 def learn_lexicon(sample: DataFrame, seed_terms: Iterable[str], max_terms: int) -> tuple[list[str], frozenset[str]]:
     """From a bounded sample of `text` and `label`: the seed and learned terms, and the ordinary words near them.
 
-    At most `max_terms` of each are learned. Words are counted by Spark; only eight numbers per toxic text are collected.
+    At most `max_terms` of each are learned. Spark counts the words; only eight numbers per toxic text are collected.
     """
     describe = batches.text_function(_words_and_signature, "words array<string>, signature array<long>")
-    clean = batches.map_text_batches(sample.where(~F.col("label")).select("text"), _count_words, "word string, count long")
+    clean_texts = sample.where(~F.col("label")).select("text")
+    clean = batches.map_text_batches(clean_texts, _count_words, "word string, count long")
     with temporary_staging(sample.sparkSession, "lexicon") as keep:
         toxic = keep(sample.where("label").select(describe("text").alias("text")).select("text.*"))
         clean_words = keep(clean.groupBy("word").agg(F.sum("count").alias("count")))

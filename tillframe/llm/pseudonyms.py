@@ -66,7 +66,7 @@ def _bare(written: str) -> str:
 def _written_like(model: str, bare: str) -> str:
     """Put letters and digits into the separators and the case of `model`."""
     supply = iter(bare)
-    return "".join(old if not old.isalnum() else next(supply).upper() if old.isupper() else next(supply) for old in model)
+    return re.sub("[A-Za-z0-9]", lambda old: next(supply).upper() if old[0].isupper() else next(supply), model)
 
 
 def _luhn_digit(body: str) -> str:

@@ -49,7 +49,7 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is kept by the fixed rules and those learned from the labels, and the counts behind that."""
+    """Whether each document is kept by the fixed rules and those learned from the labels, and the counts behind it."""
     docs = read_documents(spark, data_dir)
     judged = quality.judge_quality(docs, quality.learn_rejection_rules(docs, read_labels(spark, data_dir)))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -102,7 +102,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_model.train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     scored = language_model.score_texts(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +120,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return secret_scan.scan_for_secrets(read_documents(spark, data_dir)).select(
         "doc_id",

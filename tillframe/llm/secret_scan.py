@@ -20,7 +20,7 @@ TOTALS_CHUNK = 256
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A JVM regular expression. The secret is its `group`, which must end the match and have `min_length` characters."""
+    """A JVM regular expression. The secret is its `group`, which ends the match and needs `min_length` characters."""
 
     kind: str
     pattern: str
@@ -29,7 +29,9 @@ class SecretRule:
 
 
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    SecretRule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
@@ -42,13 +44,16 @@ FORMAT_RULES = (
     SecretRule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}"),
     SecretRule("bearer", r"\bBearer +([A-Za-z0-9._~+/=-]{20,})", 1),
     SecretRule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", 1, 4),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,31}-----)?"),
+    SecretRule(
+        "private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,31}-----)?"
+    ),
 )
 
 
 def _running_totals(values: Column) -> Column:
     def extend(totals: Column, chunk: Column) -> Column:
-        onward = F.aggregate(chunk, F.slice(totals, -1, 1), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+        so_far = F.slice(totals, -1, 1)
+        onward = F.aggregate(chunk, so_far, lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
         return F.concat(totals, F.slice(onward, 2, TOTALS_CHUNK))
 
     def in_chunks(numbers: Column) -> Column:
@@ -68,12 +73,17 @@ def _verify(text: Column, rule: SecretRule, rank: int, is_candidate: Column) ->
 
     def span(secret: Column, end: Column) -> Column:
         fields = {"start": end - F.length(secret), "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
-        return F.when(F.length(secret) >= rule.min_length, F.struct(*(value.alias(name) for name, value in fields.items())))
+        found = F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.when(F.length(secret) >= rule.min_length, found)
 
     spans = F.array_compact(F.zip_with(F.regexp_extract_all(text, pattern, rule.group), ends, span))
     return F.when(is_candidate & text.rlike(rule.pattern), spans).otherwise(F.array())
 
 
+def _without_rank(span: Column) -> Column:
+    return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+
+
 def scan_for_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FORMAT_RULES, index: DataFrame | None = None
 ) -> DataFrame:
@@ -93,7 +103,5 @@ def scan_for_secrets(
 
     admitted = {rule: F.col("candidates")[slot].bitwiseAND(F.col("bit")) != 0 for slot, rule in enumerate(queries)}
     found = [_verify(F.col("text"), rule, rank, admitted.get(rule, F.lit(True))) for rank, rule in enumerate(rules)]
-    spans = F.transform(
-        F.sort_array(F.concat(*found)), lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
-    )
+    spans = F.transform(F.sort_array(F.concat(*found)), _without_rank)
     return rows.select("doc_id", spans.alias("spans"))

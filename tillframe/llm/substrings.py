@@ -113,7 +113,8 @@ def _links(passages: DataFrame, window: int) -> DataFrame:
     """Pairs such that each repeated window of a `passage` occurs earlier in one of its `source` passages."""
     schema = "doc long, text_hash long, start long, passage long, hash long, source long"
     windows = batches.map_text_batches(passages, partial(_list_windows, window=window), schema)
-    earliest = F.first("passage").over(Window.partitionBy("hash").orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, 0))
+    so_far = Window.partitionBy("hash").orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    earliest = F.first("passage").over(so_far)
     source = F.coalesce("source", F.nullif("earliest", "passage")).alias("source")
     return windows.withColumn("earliest", earliest).select("passage", source).dropna().distinct()
 
@@ -197,7 +198,8 @@ def _cut_text(text: bytes, spans: list[list[int]] | None) -> tuple[int, int, lis
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    fields = {"n_words": pa.int64(), "n_removed": pa.int64(), "removed": pa.list_(pa.list_(pa.int64())), "text": pa.string()}
+    long = pa.int64()
+    fields = {"n_words": long, "n_removed": long, "removed": pa.list_(pa.list_(long)), "text": pa.string()}
     cut = map(_cut_text, (text.as_py() or b"" for text in texts.cast(pa.binary())), spans.to_pylist())
     return pa.array(cut, pa.struct(fields), size=len(texts))
 

@@ -71,11 +71,13 @@ def _evidence(text: str, model: ToxicityModel) -> Column:
             misspelled = int(edits[word] > 0)
             if misspelled and as_text(folded[starts[word] : ends[word]]) in ordinary_words:
                 continue
-            first, last = max(word - CONTEXT_WORDS, first_words[row]), min(word + CONTEXT_WORDS, first_words[row + 1] - 1)
+            first = max(word - CONTEXT_WORDS, first_words[row])
+            last = min(word + CONTEXT_WORDS, first_words[row + 1] - 1)
             neighbours = as_text(folded[starts[first] : ends[last]]).split()
             weights[misspelled, row] += _context_weight(texts[row], starts[word] - bounds[row], neighbours)
             n_matches[row] += 1
-        return batches.struct_of(n_words=np.diff(first_words), n_matches=n_matches, exact=weights[0], misspelled=weights[1])
+        n_words = np.diff(first_words)
+        return batches.struct_of(n_words=n_words, n_matches=n_matches, exact=weights[0], misspelled=weights[1])
 
     return batches.text_function(gather, "n_words long, n_matches long, exact double, misspelled double")(text)
 

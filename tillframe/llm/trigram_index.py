@@ -47,6 +47,7 @@ def find_candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     """For each `block` that has any, the `candidates`: per query, a bitmap of the ids whose trigrams satisfy it."""
     mentioned = sorted(set().union(*(query.trigrams() for query in queries)))
     entries = F.collect_list(F.struct("trigram", "members"))
-    blocks = index.where(F.col("trigram").isin(mentioned)).groupBy("block").agg(F.map_from_entries(entries).alias("postings"))
+    relevant = index.where(F.col("trigram").isin(mentioned))
+    blocks = relevant.groupBy("block").agg(F.map_from_entries(entries).alias("postings"))
     bitmaps = F.array(*[_evaluate(query, F.col("postings")) for query in queries]).cast("array<long>")
     return blocks.select("block", bitmaps.alias("candidates")).where(F.exists("candidates", lambda bitmap: bitmap != 0))
