@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next stage."""
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
     docs = read_documents(spark, data_dir)
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, data_dir), name)
