@@ -10,7 +10,7 @@ from tillframe.registry import MODULES, Query, all_queries, queries_in
 from tillframe.session import build_session
 from tillframe.sources.delimited import write_csv
 from tillframe.sources.parquet import write_table
-from tillframe.sources.scratch import remove_staged_tables
+from tillframe.sources.scratch import staging_scope
 
 
 def _summary(query: Query) -> str:
@@ -76,7 +76,5 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig()
     logging.getLogger("tillframe").setLevel(logging.INFO)
-    try:
+    with staging_scope():
         _run(all_queries()[arguments.command], arguments)
-    finally:
-        remove_staged_tables()

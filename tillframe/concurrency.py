@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,12 +14,12 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run the actions in the caller's job group and return their results in order.
+    """Run the actions in the caller's job group and staging scope, and return their results in order.
 
     If one fails, the others still finish before its error is raised, so nothing keeps writing in the background.
     """
     if len(actions) == 1:
         return [actions[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -36,6 +36,22 @@ def _refuse_managed(spark: SparkSession, name: str) -> None:
         raise ValueError(f"{name} is not an external table")
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": old, "new": new})
+
+
+def _take_over(spark: SparkSession, name: str, successor: str) -> None:
+    """Give a table's name to its successor. The old table is dropped last, and gets its name back on a failure."""
+    set_aside = unique_name(f"{name}_replaced")
+    _rename(spark, name, set_aside)
+    try:
+        _rename(spark, successor, name)
+    except BaseException:
+        _rename(spark, set_aside, name)
+        raise
+    drop_table(spark, set_aside)
+
+
 def create_table(spark: SparkSession, name: str, spec: TableSpec, parent_dir: str) -> DataFrame:
     """Declare an empty table with the spec's columns, stored in a new folder below `parent_dir`."""
     _refuse_existing(spark, name)
@@ -54,7 +70,8 @@ def create_table_as(
 ) -> DataFrame:
     """Save a snapshot of a frame under a name, in a new folder below `parent_dir`, and return the table.
 
-    The name moves to the new rows only once they are all written, so a failed replacement leaves the old table.
+    The name moves to the new rows only once they are all written, so a failed replacement leaves the old table. A
+    process that is killed while the name moves leaves it as `<name>_replaced_<suffix>`.
     """
     spark = frame.sparkSession
     replacing = replace and spark.catalog.tableExists(name)
@@ -66,8 +83,7 @@ def create_table_as(
     path = FreshFolder(spark, parent_dir, name).uri
     frame.write.saveAsTable(written_name, format="parquet", partitionBy=list(partition_by), path=path)
     if replacing:
-        drop_table(spark, name)
-        spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": written_name, "new": name})
+        _take_over(spark, name, written_name)
     logger.info("saved table %s at %s", name, path)
     return spark.table(name)
 

@@ -4,29 +4,40 @@ A written table survives the loss of any executor, cuts the lineage, and tells S
 whether it may be broadcast.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillframe.sources.files import FreshFolder
 from tillframe.sources.parquet import table_path, write_table
 
-_staged_folders: list[FreshFolder] = []
+# Stores a frame and returns one that reads the stored rows.
+Keep = Callable[[DataFrame], DataFrame]
+
+_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+
+
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="tillframe-")).as_uri()
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session that has none is given a temporary one."""
+    """The session's checkpoint folder. Only a single-process session that names none gets a temporary one instead."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillframe-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def _scratch_parent(spark: SparkSession) -> str:
@@ -44,20 +55,23 @@ def output_location(spark: SparkSession, output_dir: str | None, job: str) -> st
 
 
 def stage(frame: DataFrame, name: str) -> DataFrame:
-    """Compute a frame once and return a frame that reads the stored rows. They stay until `remove_staged_tables`."""
+    """Compute a frame once and return a frame that reads the stored rows. They stay until the `staging_scope` ends."""
     folder = scratch_folder(frame.sparkSession, name)
-    _staged_folders.append(folder)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
     return write_table(frame, table_path(folder.path, name))
 
 
-def remove_staged_tables() -> None:
-    """Delete everything this process has staged. Call it once all results have been written or collected."""
-    while _staged_folders:
-        _staged_folders.pop().remove()
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Delete what was staged within the block when it ends. Write or collect a query's result before that."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
 @contextmanager
-def temporary_staging(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_staging(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """Yield a function like `stage` whose tables are deleted when the block ends, for the steps of an iteration."""
     folder = scratch_folder(spark, purpose)
     try:
