@@ -1,42 +1,64 @@
 """Means that extreme values don't distort."""
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillframe.operators.joins import join_groups
 from tillframe.operators.totals import union_all
 from tillframe.sources.scratch import stage, temporary_staging
 
+WHOLE = "decimal(38,0)"
+# Values are squared in parts of so many digits, which lets a sum over 10**13 rows fit in 38 digits.
+PART_DIGITS = 12
 
-def _moments() -> list[Column]:
-    """Aggregates over distinct values, given as whole `units` that occur `count` times."""
-    units, count = F.col("units"), F.col("count")
-    mean_square = F.sum(F.pow(units, 2) * count) / F.sum(count)
+
+def _parts(units: Column, digits: int) -> list[Column]:
+    """A whole number in base 10**PART_DIGITS, lowest part first."""
+    base, parts = F.lit(Decimal(10**PART_DIGITS)), []
+    for _ in range(math.ceil(digits / PART_DIGITS)):
+        parts.append((units % base).cast(f"decimal({PART_DIGITS},0)"))
+        units = ((units - parts[-1]) / base).cast(WHOLE)
+    return parts
+
+
+def _moments(digits: int) -> list[Column]:
+    """Aggregates over distinct values, given as whole `units` that occur `count` times. `squares` comes in parts."""
+    units, count, parts = F.col("units"), F.col("count"), _parts(F.col("units"), digits)
+    products = [(i + j, a * b) for i, a in enumerate(parts) for j, b in enumerate(parts)]
+    by_place = [sum(product for at, product in products if at == place) for place in range(2 * len(parts) - 1)]
     return [
         F.sum(count).alias("kept_rows"),
         F.sum(units * count).alias("total"),
-        F.try_sum(F.try_multiply(units * count, units)).alias("squares"),
-        mean_square.alias("mean_square"),
+        F.array(*[F.sum(product * count) for product in by_place]).alias("squares"),
         F.min(units).alias("lowest"),
         F.max(units).alias("highest"),
     ]
 
 
-def _is_outlier(units: Column, deviations: int) -> Column:
-    """Test a value against its group's moments.
+def _range_to_keep(deviations: int) -> Column:
+    """The `low` and `high` end of the values that a pass keeps, from a group's single row of moments.
 
-    In whole numbers, |x - mean| > d * stddev is (n*x - total)^2 > d^2 * (n*squares - total^2). That is exact, which
-    matters: one odd value among ten lies at precisely three deviations. Doubles decide only beyond 38 digits.
+    |x - mean| <= d * stddev is (n*x - total)^2 <= d^2 * (n*squares - total^2). That is solved in unlimited integers,
+    because exactness matters: one odd value among ten lies at precisely three deviations.
     """
-    n, total, mean_square = F.col("kept_rows"), F.col("total"), F.col("mean_square")
-    distance = units * n - total
-    in_whole_numbers = distance * distance > (F.col("squares") * n - total * total) * deviations**2
-    mean = total.cast("double") / n
-    in_doubles = F.pow(units - mean, 2) > F.abs(mean_square - mean * mean) * deviations**2
-    largest_term = F.pow(n, 2) * (F.pow(F.abs(units) + F.abs(mean), 2) + mean_square * deviations**2)
-    return F.when(largest_term < 1e37, in_whole_numbers).otherwise(in_doubles & (F.col("lowest") < F.col("highest")))
+
+    def solve(groups: pa.Array) -> pa.Array:
+        ranges = []
+        for group in groups.to_pylist():
+            n, total = group["kept_rows"], int(group["total"])
+            squares = sum(int(part) * 10 ** (PART_DIGITS * place) for place, part in enumerate(group["squares"]))
+            reach = math.isqrt(deviations**2 * (n * squares - total**2))
+            low, high = Decimal(-((reach - total) // n)), Decimal((total + reach) // n)
+            ranges.append((max(low, group["lowest"]), min(high, group["highest"])))
+        return pa.array(ranges, pa.struct(dict.fromkeys(["low", "high"], pa.decimal128(38, 0))))
+
+    moments = F.struct("kept_rows", "total", "squares", "lowest", "highest")
+    return F.arrow_udf(solve, f"low {WHOLE}, high {WHOLE}")(moments)
 
 
 def trimmed_mean(frame: DataFrame, keys: Sequence[str], amount: str, deviations: int = 3) -> DataFrame:
@@ -46,25 +68,25 @@ def trimmed_mean(frame: DataFrame, keys: Sequence[str], amount: str, deviations:
     remains. Returns the keys, `row_count`, `kept_rows`, `mean` and the number of `passes` that removed something.
 
     What remains of a group is always a range of values, so the distinct values are counted and stored once, and a pass
-    writes only one row of moments per group. A group has settled when neither end of its range is an outlier.
+    writes only one row per group. A group has settled when a pass would keep both ends of its range.
     """
-    scale = 10 ** frame.schema[amount].dataType.scale
-    unsettled = _is_outlier(F.col("lowest"), deviations) | _is_outlier(F.col("highest"), deviations)
-    remains = F.col("units").between(F.col("lowest"), F.col("highest")) & ~_is_outlier(F.col("units"), deviations)
-    moments = _moments()
+    amount_type = frame.schema[amount].dataType
+    scale, moments, kept = 10**amount_type.scale, _moments(amount_type.precision), _range_to_keep(deviations)
+    unsettled = (F.col("kept.low") > F.col("lowest")) | (F.col("kept.high") < F.col("highest"))
 
     with temporary_staging(frame.sparkSession, "trimming") as keep:
-        units = (F.col(amount) * scale).cast("decimal(38,0)").alias("units")
+        units = (F.col(amount) * scale).cast(WHOLE).alias("units")
         values = keep(frame.where(F.col(amount).isNotNull()).groupBy(*keys, units).count())
         groups = values.groupBy(*keys).agg(F.sum("count").alias("row_count"), *moments)
         settled = []
         while True:
-            groups = keep(groups.withColumn("unsettled", unsettled))
-            settled.append(groups.where(~F.col("unsettled")).withColumn("passes", F.lit(len(settled))))
-            groups = groups.where("unsettled")
-            if groups.isEmpty():
+            written = Observation()
+            groups = keep(groups.withColumn("kept", kept).observe(written, F.count_if(unsettled).alias("unsettled")))
+            settled.append(groups.where(~unsettled).withColumn("passes", F.lit(len(settled))))
+            if not written.get["unsettled"]:
                 break
-            remaining = join_groups(values, groups, keys).where(remains)
+            candidates = join_groups(values, groups.where(unsettled).select(*keys, "row_count", "kept"), keys)
+            remaining = candidates.where(F.col("units").between(F.col("kept.low"), F.col("kept.high")))
             groups = remaining.groupBy(*keys, "row_count").agg(*moments)
 
         mean = F.col("total").cast("double") / (F.col("kept_rows") * scale)
