@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import combinations, pairwise
 
 import pytest
@@ -277,3 +278,22 @@ def test_trimmed_mean_equals_trimming_by_hand(spark):
     rows = [(name, value) for name, values in groups.items() for value in values] + [("single", None), ("void", None)]
     result = trimmed_mean(frame_of(spark, "name string, amount decimal(24,4)", rows), ["name"], "amount")
     assert_same_rows(result, [(name, *trim_by_hand(values)) for name, values in groups.items()])
+
+
+def test_a_value_at_exactly_three_deviations_stays_in_a_group_of_any_size(spark):
+    high, low = Decimal("3829467736.1724"), Decimal("1111138194.9380")
+    amount = F.when(F.col("id") % 10 == 0, high).otherwise(low).cast("decimal(24,4)")
+    rows = spark.range(100_010).select((F.col("id") < 10).alias("small"), amount.alias("amount"))
+    for sign in (1, -1):
+        result = trimmed_mean(rows.withColumn("amount", F.col("amount") * sign), ["small"], "amount")
+        assert_same_rows(result, [(size == 10, size, size, sign * 1382971149.06144, 0) for size in (10, 100_000)])
+
+
+def test_a_table_is_probed_for_hot_keys_only_once(spark_without_broadcasts):
+    spark, context = spark_without_broadcasts, spark_without_broadcasts.sparkContext
+    for group in ("first lookup", "second lookup"):
+        context.setLocalProperty("spark.jobGroup.id", group)
+        lookup(spark.range(12_345), {"id": spark.range(3)})
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = context.statusTracker().getJobIdsForGroup
+    assert jobs("first lookup") and not jobs("second lookup")

@@ -2,10 +2,11 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillframe.session import shuffle_partitions
@@ -22,10 +23,13 @@ PIECE_SIZE = 0.25
 ORIGIN, SALT = "_origin", "_salt"
 
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for the frame is within `spark.sql.autoBroadcastJoinThreshold`."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hash_sql(key: Sequence[str]) -> str:
@@ -46,10 +50,31 @@ def hot_values(rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
     return hits.where((F.col("count") >= MIN_PROBE_HITS) & (needed > 1)).select("key", "hash", pieces)
 
 
+@dataclass(frozen=True)
+class _Probe:
+    """A search for hot values. Two are equal if their keys come from the same plan over the same amount of data."""
+
+    rows: DataFrame = field(compare=False)
+    keys: tuple[Key, ...]
+    signature: tuple
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[Key]) -> "_Probe":
+        rows = rows.select(*sorted({column for key in keys for column in key}))
+        settings = shuffle_partitions(rows.sparkSession), PROBE_FRACTION
+        return cls(rows, tuple(keys), (rows.semanticHash(), _estimated_bytes(rows), *settings))
+
+
+@lru_cache(maxsize=32)
+def _run_once(probe: _Probe) -> list[Row]:
+    """The steps of a job join the same table again and again. An outdated answer could cost speed, but never rows."""
+    return hot_values(probe.rows, probe.keys).collect()
+
+
 def _pieces_per_value(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, Column]:
     """For each key that has hot values, an expression for the number of pieces that a value's rows are cut into."""
     hashes = defaultdict(lambda: defaultdict(list))
-    for hot in hot_values(rows, keys).collect():
+    for hot in _run_once(_Probe.of(rows, keys)):
         hashes[keys[hot.key]][hot.pieces].append(f"{hot.hash}L")
 
     def expression(key: Key) -> Column:
@@ -75,7 +100,7 @@ def lookup(rows: DataFrame, dimensions: Mapping[str | Key, DataFrame], how: str
     """Join detail rows to dimensions, given as {key column or columns: table with one row per key}.
 
     A dimension is broadcast if its size allows. Otherwise it is joined by a shuffle in which hot keys, null included,
-    are salted. Finding them reads the key columns of `rows` once, at the time of the call, so pass all dimensions of
+    are salted. Finding them reads the key columns of `rows` once, at the first such call, so pass all dimensions of
     a table together. Filter `rows` first, as Spark moves no filter below the salt. `how` is one of inner, left,
     left_semi and left_anti.
     """
