@@ -1,21 +1,18 @@
-"""Sampling that depends only on the rows and a seed, not on their order, their files or the size of the cluster."""
+"""Sampling that depends only on the input files and a seed, not on partitioning or the size of the cluster."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.operators.expansion import repeat_rows
-
 DRAW_RESOLUTION = 2**40
 
 
 def repeatable_sample(frame: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Take each row with probability `fraction`, deciding by a hash of its content.
+    """Take each row of a Parquet table with probability `fraction`, in a filter on the scan.
 
-    A hash alone would take all copies of a row or none. Of n copies, n * fraction are taken instead, and the hash
-    decides whether that number is rounded up or down. Counting the copies costs one shuffle of the rows.
+    A hash of the row's file and its position there decides, so identical rows draw separately.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, got {fraction}")
-    draw = F.pmod(F.xxhash64(F.lit(seed), *frame.columns), F.lit(DRAW_RESOLUTION)) / DRAW_RESOLUTION
-    distinct_rows = frame.groupBy(*frame.columns).agg(F.floor(F.count("*") * fraction + draw).alias("_taken"))
-    return repeat_rows(distinct_rows, "_taken", "_copy").select(*frame.columns)
+    origin = frame.metadataColumn("_metadata")
+    draw = F.xxhash64(F.lit(seed), origin["file_name"], origin["file_size"], origin["row_index"])
+    return frame.where(F.pmod(draw, F.lit(DRAW_RESOLUTION)) < fraction * DRAW_RESOLUTION)
