@@ -3,9 +3,10 @@
 import os
 from functools import partial
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 
 from tests.building import deliver_file, frame_of
 from tests.comparing import assert_same_rows, rows_of
+from tillframe.concurrency import run_together
 from tillframe.operators.totals import add_up
 from tillframe.retail.returns import return_rate
 from tillframe.retail.tables import RetailTables
 from tillframe.sources import catalog
 from tillframe.sources.delimited import read_csv, write_csv
 from tillframe.sources.incremental import IncrementalTable
-from tillframe.sources.scratch import output_location, remove_staged_tables, scratch_root, stage, temporary_staging
+from tillframe.sources.scratch import output_location, scratch_root, stage, staging_scope, temporary_staging
 from tillframe.sources.specs import MANAGERS, ORDER_HEADERS
 from tillframe.sources.versions import VersionedOutput
 
@@ -78,23 +80,27 @@ class TestIncrementalTable:
 
         for number in range(1, 6):
             batch = frame_of(spark, "key int, n long", [(None, 1), (number, 10)])
-            assert reopened().merge(f"day {number}", batch)
-            assert not reopened().merge(f"day {number}", batch) and not reopened().merge("day 1", batch)
+            assert reopened().merge(number, batch)
+            assert not reopened().merge(number, batch) and not reopened().merge(1, batch)
             assert_same_rows(reopened().read(), [(None, number), *[(key + 1, 10) for key in range(number)]])
 
     def test_a_failed_batch_can_be_offered_again(self, spark, output_dir):
         table = IncrementalTable(spark, output_dir)
-        table.merge("first", spark.range(1))
+        table.merge(0, spark.range(1))
         with pytest.raises(JOB_FAILURE):
-            table.merge("second", failing(spark))
+            table.merge(1, failing(spark))
         assert table.read().count() == 1
-        assert table.merge("second", spark.range(3)) and table.read().count() == 4
+        assert table.merge(1, spark.range(3)) and table.read().count() == 4
 
-    def test_superseded_parts_do_not_pile_up(self, spark, output_dir):
-        table = IncrementalTable(spark, output_dir, max_parts=2)
-        for number in range(8):
-            table.merge(str(number), spark.range(1))
-        assert table.read().count() == 8 and len(list(Path(output_dir).iterdir())) <= 3
+    def test_old_rows_are_rewritten_ever_more_rarely_and_nothing_piles_up(self, spark, output_dir):
+        table, written = IncrementalTable(spark, output_dir, max_parts=3), []
+        for number in range(19):
+            table.merge(number, spark.range(1, numPartitions=1))
+            version = VersionedOutput(spark, output_dir).current()
+            written.append(pq.read_table(f"{version.path}/rows.parquet").num_rows)
+        assert written == [1, 1, 3, 1, 1, 3, 1, 1, 9] * 2 + [1]
+        assert (version.notes["last_batch"], list(version.notes["parts"].values())) == (18, [2, 2, 0])
+        assert table.read().count() == 19 and len(list(Path(output_dir).iterdir())) == 3
 
 
 class TestScratch:
@@ -108,16 +114,19 @@ class TestScratch:
             written = local_files(keep(spark.range(3)))
         assert written and not any(path.exists() for path in written)
 
-    def test_releasing_staged_tables_leaves_job_outputs(self, spark):
-        staged = local_files(stage(spark.range(3), "numbers"))
-        output = VersionedOutput(spark, output_location(spark, None, "job"))
-        output.publish({"numbers": spark.range(3)})
-        remove_staged_tables()
-        assert not any(path.exists() for path in staged) and output.read("numbers").count() == 3
-
-    def test_a_cluster_must_name_its_shared_folder(self):
+    def test_a_scope_releases_its_own_staged_tables_and_no_job_output(self, spark):
+        earlier = stage(spark.range(2), "numbers")
+        with staging_scope():
+            staged = sum(run_together(spark, *[lambda: local_files(stage(spark.range(3), "numbers"))] * 2), [])
+            output = VersionedOutput(spark, output_location(spark, None, "job"))
+            output.publish({"numbers": spark.range(3)})
+        assert staged and not any(path.exists() for path in staged)
+        assert (earlier.count(), output.read("numbers").count()) == (2, 3)
+
+    @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+    def test_a_cluster_must_name_its_shared_folder(self, master):
         cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-        cluster.sparkContext.master = "yarn"
+        cluster.sparkContext.master = master
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch_root(cluster)
 
@@ -145,6 +154,19 @@ class TestCatalog:
         catalog.drop_table(spark, name)
         assert not spark.catalog.tableExists(name) and all(path.exists() for path in old_files)
 
+    def test_a_stop_while_the_name_moves_keeps_the_old_table(self, spark, output_dir):
+        name, rename = catalog.unique_name("numbers"), catalog._rename
+        catalog.create_table_as(spark.range(1), name, output_dir)
+
+        def stop_before_the_successor(session, old, new):
+            if "replaced" not in old + new:
+                raise InterruptedError
+            rename(session, old, new)
+
+        with patch.object(catalog, "_rename", stop_before_the_successor), pytest.raises(InterruptedError):
+            catalog.create_table_as(spark.range(2), name, output_dir, replace=True)
+        assert spark.table(name).count() == 1
+
     def test_a_relative_folder_is_relative_to_the_working_directory(self, spark, output_dir):
         table = catalog.create_table_as(spark.range(1), catalog.unique_name("near"), os.path.relpath(output_dir))
         assert {path.parents[1] for path in local_files(table)} == {Path(output_dir)}

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -119,3 +120,13 @@ def test_returns_wait_for_their_lines_and_can_be_withdrawn(spark, tmp_path, outp
     later_statuses = [status(3, 5, 1, None), status(4, 4, 2, "Open"), status(5, 9, 3, "Returned")]
     second = after(later_statuses, [line(2, 1, 1, 7)] * 2)
     assert_same_rows(second, [(2, date(2014, 1, 5), 2, 14), (3, date(2014, 1, 9), 1, None)])
+
+
+def test_a_replay_takes_fewer_files_at_a_time_when_they_are_large(spark, tmp_path, output_dir):
+    batches = []
+    for _ in range(6):
+        deliver_file(tmp_path, ORDER_LINES, [line(1, 1, 1)])
+    with patch("tillframe.streaming.runtime.MAX_BATCH_BYTES", 1):
+        stream = replay(spark, str(tmp_path), ORDER_LINES, output_dir)
+    start(stream, output_dir, lambda batch, _: batches.append(batch.count()), interval=None).awaitTermination()
+    assert batches == [1] * 6

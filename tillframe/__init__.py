@@ -1,3 +1,3 @@
 """Sales and retail order analytics on Spark: reports, table loads, data checks, streams and models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

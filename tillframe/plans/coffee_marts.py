@@ -1,10 +1,8 @@
 """Stored tables derived from the coffee facts: running yearly totals, and a snapshot of the joined rows."""
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.coffee.tables import CoffeeTables
@@ -12,59 +10,73 @@ from tillframe.functions.arithmetic import with_doubles
 from tillframe.operators.totals import add_up
 from tillframe.sources.catalog import create_table_as, unique_name
 from tillframe.sources.incremental import IncrementalTable
-from tillframe.sources.parquet import read_table
-from tillframe.sources.scratch import output_location
+from tillframe.sources.parquet import list_files
+from tillframe.sources.scratch import output_location, temporary_staging
 from tillframe.sources.specs import COFFEE_FACTS, COFFEE_MEASURES
 
-# Where the posting history is cut into batches unless told otherwise. The last batch takes whatever is left.
-BATCH_CUTOFFS = (datetime(2013, 1, 1), datetime(2014, 1, 1))
+# New postings are merged in batches by the year of posting. Each of these years starts another batch.
+BATCH_YEARS = (2013, 2014)
+BATCHES_PER_DELIVERY = len(BATCH_YEARS) + 1
 
 SNAPSHOT_ATTRIBUTES = ("state_name", "market", "prod_name", "prod_type", "prod_line")
 
 
-def area_year_totals(postings: DataFrame) -> DataFrame:
+def area_year_totals(postings: DataFrame, *more_keys: str) -> DataFrame:
     """Rows and amounts per area id and year of sale. `late_rows` were posted in a later year than that."""
-    return postings.groupBy("area_id", F.year("sale_date").alias("sale_year")).agg(
+    return postings.groupBy("area_id", F.year("sale_date").alias("sale_year"), *more_keys).agg(
         F.count("*").alias("fact_rows"),
         F.count_if(F.year("posted_at") > F.year("sale_date")).alias("late_rows"),
         *[F.sum(measure).alias(measure) for measure in COFFEE_MEASURES],
     )
 
 
-def totals_table(spark: SparkSession, path: str, max_parts: int = 1) -> IncrementalTable:
-    """The stored `area_year_totals`. Raise `max_parts` where batches are too frequent to rewrite it for each."""
-    return IncrementalTable(spark, path, partial(add_up, keys=["area_id", "sale_year"]), max_parts)
+def totals_table(spark: SparkSession, output_dir: str) -> IncrementalTable:
+    """The stored `area_year_totals`. A batch adds a part, and older parts are rewritten ever more rarely."""
+    combine = partial(add_up, keys=["area_id", "sale_year"])
+    return IncrementalTable(spark, f"{output_dir}/totals", combine, BATCHES_PER_DELIVERY)
 
 
-def _posted_by(moment: datetime) -> Column:
-    # As text, because Spark would shift a datetime literal by the time zone.
-    return F.col("posted_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz")
+def _register_new_files(ledger: IncrementalTable, files: DataFrame) -> None:
+    """Enter the files that the ledger doesn't know as its next delivery."""
+    delivery = ledger.last_batch() + 1
+    new = files.drop("path")
+    if delivery:
+        new = new.join(ledger.read(), new.columns, "left_anti")
+        if rewritten := new.join(ledger.read(), "name", "left_semi").first():
+            raise ValueError(f"{rewritten.name} changed after it was merged; deliver new postings as new files")
+    if not delivery or not new.isEmpty():
+        ledger.merge(delivery, new.withColumn("delivery", F.lit(delivery)))
 
 
-def merge_new_postings(totals: IncrementalTable, facts: DataFrame, cutoffs: Sequence[datetime] = ()) -> None:
-    """Merge the facts posted since the last call, starting a new batch at each cutoff.
-
-    A batch is named after the last moment it covers, and the next one takes what is later. So nothing is counted twice,
-    whichever cutoffs later calls use. Postings must become visible in the order of `posted_at`.
-    """
-    merged_until = max(map(datetime.fromisoformat, totals.batches()), default=None)
-    pending = facts.where(~_posted_by(merged_until)) if merged_until else facts
-    earliest, latest = pending.agg(F.min("posted_at"), F.max("posted_at")).first()
-    if latest is None:
-        # Without postings, a first call still leaves a table to read.
-        batch_ends = [] if merged_until else [datetime.min]
-    else:
-        inner_cutoffs = sorted({cutoff for cutoff in cutoffs if earliest < cutoff <= latest})
-        batch_ends = [*[cutoff - timedelta.resolution for cutoff in inner_cutoffs], latest]
-    for end in batch_ends:
-        totals.merge(end.isoformat(), area_year_totals(pending.where(_posted_by(end))))
-        pending = facts.where(~_posted_by(end))
+def _merge_delivery(totals: IncrementalTable, delivery: int, postings: DataFrame) -> None:
+    """Sum the postings in one pass, and merge those of their batches that the totals don't hold yet."""
+    first = delivery * BATCHES_PER_DELIVERY
+    batch = sum(((F.year("posted_at") >= year).eqNullSafe(True).cast("int") for year in BATCH_YEARS), F.lit(first))
+    with temporary_staging(postings.sparkSession, "delivery") as keep:
+        sums = keep(area_year_totals(postings.withColumn("batch", batch), "batch"))
+        for number in range(first, first + BATCHES_PER_DELIVERY):
+            totals.merge(number, sums.where(F.col("batch") == number).drop("batch"))
 
 
 def area_year_totals_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored yearly area totals up to date, late postings for closed years included, and return them."""
-    totals = totals_table(spark, output_location(spark, output_dir, "area_year_totals"))
-    merge_new_postings(totals, read_table(spark, data_dir, COFFEE_FACTS), BATCH_CUTOFFS)
+    """Bring the stored yearly area totals up to date, late postings for closed years included, and return them.
+
+    Only files that no earlier run merged are read, whatever their `posted_at`. They are entered in a ledger first, so a
+    stopped run resumes with the same batches. A merged file may be removed, but not rewritten or compacted.
+    """
+    output_dir = output_location(spark, output_dir, "area_year_totals")
+    totals, ledger = totals_table(spark, output_dir), IncrementalTable(spark, f"{output_dir}/files", max_parts=16)
+    # Files are named from the table's folder on, so that the data folder can be reached by another path.
+    name = F.regexp_extract("path", rf".*/({COFFEE_FACTS.name}\.parquet(/.*)?)$", 1)
+    files = list_files(spark, data_dir, [COFFEE_FACTS]).withColumn("name", name)
+    _register_new_files(ledger, files)
+    for delivery in range((totals.last_batch() + 1) // BATCHES_PER_DELIVERY, ledger.last_batch() + 1):
+        names = ledger.read().where(F.col("delivery") == delivery).select("name")
+        delivered = names.join(files, "name", "left").collect()
+        if missing := [file.name for file in delivered if file.path is None]:
+            raise FileNotFoundError(f"{missing[0]} was removed before all of it was merged")
+        reader = spark.read.schema(COFFEE_FACTS.schema)
+        _merge_delivery(totals, delivery, reader.parquet(*[file.path for file in delivered]))
     return with_doubles(totals.read())
 
 

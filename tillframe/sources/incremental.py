@@ -1,7 +1,7 @@
-"""A stored table that takes in named batches, each exactly once."""
+"""A stored table that takes in numbered batches, each exactly once."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,13 +17,13 @@ ROWS = "rows"
 class IncrementalTable:
     """A table kept current by merging batches into it.
 
-    `combine` reduces the stored rows together with new ones to the table's content, for example by summing per key or
-    by keeping the latest row per key. It must keep the schema and give the same result however rows are grouped into
-    batches. By default rows are simply appended.
+    `combine` reduces the rows of consecutive batches, for example by summing per key or by keeping the latest row per
+    key. It must keep the schema and give the same result however batches are grouped. By default rows are appended.
 
-    With `max_parts=1` every batch rewrites the table, which suits totals. A table too large for that gets a higher
-    limit: a batch then writes only its own rows as one more part, readers combine the parts, and only the batch that
-    would exceed the limit rewrites the table as a single part.
+    With `max_parts=1` every batch rewrites the table, which suits small totals. A larger table gets a higher limit. A
+    batch then writes only its own rows as one more part, and readers combine the parts. Whenever there would be
+    `max_parts` parts of one tier, they are written as one part of the next. Both the number of parts and the number of
+    times that a row is rewritten so grow only with the logarithm of the number of batches.
     """
 
     def __init__(
@@ -38,33 +38,43 @@ class IncrementalTable:
         self._combine = combine
         self._max_parts = max_parts
 
-    def _parts(self, version: Version) -> DataFrame:
-        paths = [table_path(f"{self._output.path}/{part}", ROWS) for part in version.notes["parts"]]
+    def _read_parts(self, version: Version, parts: Iterable[str]) -> DataFrame:
+        paths = [table_path(f"{self._output.path}/{part}", ROWS) for part in parts]
         return self._spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(*paths)
 
-    def batches(self) -> list[str]:
-        """The names of the batches merged so far, oldest first."""
+    def _parts_to_absorb(self, tiers: dict[str, int]) -> tuple[list[str], int]:
+        """The stored parts that the next one replaces, and its tier."""
+        if self._max_parts == 1:
+            return list(tiers), 0
+        absorbed, tier = [], 0
+        while len(peers := [part for part in tiers if tiers[part] == tier]) >= self._max_parts - 1:
+            absorbed, tier = absorbed + peers, tier + 1
+        return absorbed, tier
+
+    def last_batch(self) -> int:
+        """The number of the last batch merged, or -1."""
         version = self._output.current()
-        return version.notes["batches"] if version else []
+        return version.notes["last_batch"] if version else -1
 
-    def merge(self, batch: str, rows: DataFrame) -> bool:
-        """Merge a batch whose rows are already combined among themselves. False if it had been merged before.
+    def merge(self, batch: int, rows: DataFrame) -> bool:
+        """Merge a batch whose rows are already combined among themselves. False if it or a later one is in already.
 
-        The batch's name is committed together with its rows, so it is safe to offer it again after any stop.
+        The batch's number is committed together with its rows, so it is safe to offer it again after any stop.
         """
         previous = self._output.current()
-        batches, parts = (previous.notes["batches"], previous.notes["parts"]) if previous else ([], [])
-        if batch in batches:
+        if previous and batch <= previous.notes["last_batch"]:
             logger.info("%s already holds batch %s", self._output.path, batch)
             return False
-        rewrite = len(parts) >= self._max_parts
-        if rewrite:
-            rows = self._combine(self._parts(previous).unionByName(rows))
-        with self._output.new_version(batches=[*batches, batch], schema=rows.schema.jsonValue()) as version:
+        tiers = previous.notes["parts"] if previous else {}
+        absorbed, tier = self._parts_to_absorb(tiers)
+        if absorbed:
+            rows = self._combine(self._read_parts(previous, absorbed).unionByName(rows))
+        with self._output.new_version(last_batch=batch, schema=rows.schema.jsonValue()) as version:
             version.write(ROWS, rows)
-            version.notes["parts"] = [version.name] if rewrite else [*parts, version.name]
+            untouched = {part: tiers[part] for part in tiers if part not in absorbed}
+            version.notes["parts"] = untouched | {version.name: tier}
         # The previous state stays for one more batch, for readers that are in the middle of it.
-        self._output.remove_own_versions(keep=frozenset([*parts, version.name]))
+        self._output.remove_own_versions(keep=frozenset([*tiers, version.name]))
         return True
 
     def read(self) -> DataFrame:
@@ -72,5 +82,5 @@ class IncrementalTable:
         version = self._output.current()
         if version is None:
             raise FileNotFoundError(f"{self._output.path} has not taken in any batch")
-        rows = self._parts(version)
+        rows = self._read_parts(version, version.notes["parts"])
         return rows if len(version.notes["parts"]) == 1 else self._combine(rows)

@@ -18,11 +18,15 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.schema).parquet(table_path(data_dir, spec.name))
 
 
-def fingerprint(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec]) -> int | None:
-    """A number that changes when a file of the tables is added, removed or rewritten. No file is opened for it."""
+def list_files(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec]) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of every file of the tables. No file is opened for it."""
     paths = [table_path(data_dir, spec.name) for spec in specs]
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    hashes = listing.select(F.xxhash64("path", "length", "modificationTime").alias("hash"))
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).drop("content")
+
+
+def fingerprint(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec]) -> int | None:
+    """A number that changes when a file of the tables is added, removed or rewritten."""
+    hashes = list_files(spark, data_dir, specs).select(F.xxhash64("path", "length", "modificationTime").alias("hash"))
     return hashes.coalesce(spark.sparkContext.defaultParallelism).agg(F.bit_xor("hash")).first()[0]
 
 

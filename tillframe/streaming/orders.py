@@ -1,7 +1,7 @@
 """Tables with a row per order or order line, kept current from streams of changes.
 
-These tables are too large to rewrite for every batch. A batch writes only the rows it changed, and the stored parts
-are merged into one every `MAX_PARTS` batches.
+These tables are too large to rewrite for every batch. A batch writes only the rows it changed, and every `MAX_PARTS`
+parts of similar age are merged into one, so old rows are rewritten ever more rarely.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +41,7 @@ def _first_deliveries(records: DataFrame, seen: IncrementalTable) -> DataFrame:
     The streaming `dropDuplicates` would send all copies of a record to one task. Here every task drops its own copies
     first. Records are numbered roughly in the order they arrive, so the batch's range of ids skips most stored files.
     """
-    if not seen.batches():
+    if seen.last_batch() < 0:
         return records.distinct()
     lowest, highest = records.agg(F.min("record_id"), F.max("record_id")).first()
     nearby = seen.read().where(F.col("record_id").between(lowest, highest))
@@ -62,21 +62,21 @@ def start_order_line_intake(
             versions = validation.accepted(checked, ORDER_LINES, *CHANGE_ORDER).withColumn("version_count", F.lit(1))
             run_together(
                 spark,
-                lambda: lines.merge(str(batch_id), _latest_versions(versions)),
-                lambda: quarantine.merge(str(batch_id), validation.rejected(checked)),
+                lambda: lines.merge(batch_id, _latest_versions(versions)),
+                lambda: quarantine.merge(batch_id, validation.rejected(checked)),
             )
             # Last, so that a batch repeated after a stop still finds its records new.
-            seen.merge(str(batch_id), checked.select("record_id"))
+            seen.merge(batch_id, checked.select("record_id"))
 
     return start(feed, output_dir, apply_batch, interval)
 
 
-def _standing_returns(orders: DataFrame) -> DataFrame:
-    return latest_per_key(orders, ["order_id"], ["batch_id"]).where("returned")
+def _latest_statuses(orders: DataFrame) -> DataFrame:
+    return latest_per_key(orders, ["order_id"], ["batch_id"])
 
 
 def _returns_table(spark: SparkSession, output_dir: str) -> IncrementalTable:
-    return IncrementalTable(spark, f"{output_dir}/returns", _standing_returns, MAX_PARTS)
+    return IncrementalTable(spark, f"{output_dir}/returns", _latest_statuses, MAX_PARTS)
 
 
 def read_returned_orders(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -122,6 +122,6 @@ def start_returned_sales(
         )
         with temporary_staging(spark, "returns") as keep:
             # Staging runs the stateful step exactly once, also for a batch that the table has seen before.
-            returns.merge(str(batch_id), keep(matched))
+            returns.merge(batch_id, keep(matched))
 
     return start(orders, output_dir, apply_batch, interval)

@@ -4,14 +4,17 @@ from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillframe.sources.files import is_file, list_names
-from tillframe.sources.parquet import fingerprint, read_table, table_path
+from tillframe.sources.parquet import fingerprint, list_files, read_table, table_path
 from tillframe.sources.specs import TableSpec
 from tillframe.sources.versions import VersionedOutput
 
 REPLAY_BATCHES = 3
+# No batch takes more input than this, unless a single file is larger.
+MAX_BATCH_BYTES = 64 << 30
 REPLAY, CHECKPOINT = "replay", "checkpoint"
 
 
@@ -40,14 +43,15 @@ def replay(
 ) -> DataFrame:
     """A stored table as a stream of about `batches` batches, to backfill the job that writes to `output_dir`.
 
-    A folder is read in place, and files added to it are picked up by the next run. A table that is a single file
-    cannot arrive in parts, so it is first cut into several files.
+    A large table gets as many more as `MAX_BATCH_BYTES` calls for. A folder is read in place, and files added to it are
+    picked up by the next run. A table that is a single file cannot arrive in parts, so it is first cut into several.
     """
     if is_file(spark, table_path(data_dir, spec.name)):
         landing = VersionedOutput(spark, f"{output_dir}/{REPLAY}/{spec.name}")
         data_dir = _cut_into_files(spark, data_dir, spec, landing, batches)
-    file_count = len(read_table(spark, data_dir, spec).inputFiles())
-    return read_stream(spark, data_dir, spec, ceil(file_count / batches) if file_count >= 2 * batches else 1)
+    file_count, largest = list_files(spark, data_dir, [spec]).agg(F.count("*"), F.max("length")).first()
+    even_share = ceil(file_count / batches) if file_count >= 2 * batches else 1
+    return read_stream(spark, data_dir, spec, max(1, min(even_share, MAX_BATCH_BYTES // (largest or 1))))
 
 
 def start(

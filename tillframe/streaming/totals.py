@@ -39,7 +39,7 @@ def _keep_report_current(
     report = VersionedOutput(stream.sparkSession, f"{output_dir}/{REPORT}")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals.merge(str(batch_id), summarise(batch))
+        totals.merge(batch_id, summarise(batch))
         previous = report.current()
         latest = report.publish({REPORT: with_doubles(present(totals.read()))})
         report.remove_own_versions(keep=frozenset(version.name for version in (previous, latest) if version))
