@@ -1,13 +1,13 @@
 """What the jobs write, and that stopping or repeating them changes nothing."""
 
-from datetime import datetime
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
-from tests.building import awkward_tables, line, record, write_tables
+from tests.building import awkward_tables, deliver_file, fact, line, record, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of, sql_rows
 from tests.stopping import stop_at_commit
 from tillframe.coffee import market_growth
@@ -54,16 +54,17 @@ class TestReportRuns:
         for name, kind, row_count, kept in summary:
             assert row_count == len(sql_rows(sample_dir, definition(name)))
             if kept:
-                assert_matches_sql(with_doubles(written(spark, output_dir, kind, name)), definition(name), sample_dir)
+                assert_matches_sql(written(spark, output_dir, kind, name), definition(name), sample_dir)
         with pytest.raises(FileNotFoundError):
             written(spark, output_dir, "staged", "persistently_weak_areas")
+        assert not list(Path(output_dir).rglob("persistently_weak_areas*"))
 
     def test_coffee_run_for_other_years_replaces_the_outputs(self, spark, awkward_dir, output_dir):
         coffee_report_run(spark, awkward_dir, output_dir)
         summary = coffee_report_run(spark, awkward_dir, output_dir, years=(2011, 2012))
         for name, kind, *_ in summary.where("kept").collect():
             earlier_years = definition(name).replace("2012", "2011").replace("2013", "2012")
-            assert_matches_sql(with_doubles(written(spark, output_dir, kind, name)), earlier_years, awkward_dir)
+            assert_matches_sql(written(spark, output_dir, kind, name), earlier_years, awkward_dir)
 
     def test_a_finished_load_is_repeated_only_for_changed_input(self, spark, tables, output_dir):
         data_dir = tables(managers=[(1,)])
@@ -258,18 +259,36 @@ class TestCascade:
 class TestCoffeeMarts:
     @pytest.mark.parametrize("committed", [False, True])
     def test_totals_survive_a_stop_at_a_batch(self, spark, awkward_dir, output_dir, committed):
-        with stop_at_commit(output_dir, occurrence=2, committed=committed):
+        with stop_at_commit(f"{output_dir}/totals", occurrence=2, committed=committed):
             coffee_marts.area_year_totals_refresh(spark, awkward_dir, output_dir)
         for _ in range(2):
             totals = coffee_marts.area_year_totals_refresh(spark, awkward_dir, output_dir)
             assert_matches_sql(totals, definition("area_year_totals_refresh"), awkward_dir)
-        assert len(coffee_marts.totals_table(spark, output_dir).batches()) == 3
-
-    def test_totals_follow_a_growing_table_whatever_the_cutoffs(self, spark, awkward_dir, output_dir):
-        facts, totals = read_table(spark, awkward_dir, specs.COFFEE_FACTS), coffee_marts.totals_table(spark, output_dir)
-        coffee_marts.merge_new_postings(totals, facts.where("year(posted_at) < 2014"), [datetime(2020, 1, 1)])
-        coffee_marts.merge_new_postings(totals, facts, [datetime(2013, 2, 2), datetime(2014, 6, 6)])
-        assert_matches_sql(with_doubles(totals.read()), definition("area_year_totals_refresh"), awkward_dir)
+        assert coffee_marts.totals_table(spark, output_dir).last_batch() == 2
+
+    def test_a_refresh_reads_only_new_files_whenever_their_rows_were_posted(self, spark, tmp_path, output_dir):
+        def refresh():
+            totals = coffee_marts.area_year_totals_refresh(spark, str(tmp_path / "in put"), output_dir)
+            return rows_of(totals.select("fact_rows", "late_rows", "act_sales"))
+
+        def deliver(*postings):
+            rows = [fact(1, 2012, act_sales=sales, posted_at=posted_at) for sales, posted_at in postings]
+            deliver_file(tmp_path / "in put", specs.COFFEE_FACTS, rows)
+
+        deliver((10, "2013-05-05"))
+        assert refresh() == [(1, 1, 10)]
+
+        # The merged file is made unreadable for the test, under its old size and date.
+        (merged,) = (tmp_path / "in put").glob("*/*.parquet")
+        status = merged.stat()
+        merged.write_bytes(bytes(status.st_size))
+        os.utime(merged, ns=(status.st_atime_ns, status.st_mtime_ns))
+        deliver((5, "2013-05-05"), (2, "2012-07-07"), (1, "2014-01-01"))
+        assert refresh() == [(4, 3, 18)]
+
+        merged.write_bytes(b"rewritten")
+        with pytest.raises(ValueError, match="changed after it was merged"):
+            refresh()
 
     def test_snapshot_is_named_partitioned_and_guarded(self, spark, sample_dir, awkward_dir, output_dir):
         name = unique_name("mart")

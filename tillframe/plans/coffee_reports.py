@@ -8,6 +8,7 @@ from tillframe.coffee import area_trends, benchmarks, budget, margins, market_gr
 from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables, Years, located
 from tillframe.concurrency import run_together
 from tillframe.functions.arithmetic import with_doubles
+from tillframe.operators.joins import drill_down
 from tillframe.plans.run import ReportRun, run_stamp
 from tillframe.sources.scratch import output_location
 from tillframe.sources.specs import COFFEE_TABLES
@@ -16,8 +17,7 @@ from tillframe.sources.specs import COFFEE_TABLES
 class _CoffeeReports:
     """The independent strands of the analysis. Most stage a selection and then drill down from the stored table.
 
-    Two summaries of the facts, by area and by state and product, feed all but three outputs. Staged tables keep their
-    exact decimals, as the drill-downs compare against them.
+    Two summaries of the facts, by area and by state and product, feed all but three outputs.
     """
 
     def __init__(self, run: ReportRun, tables: CoffeeTables, years: Years):
@@ -30,7 +30,7 @@ class _CoffeeReports:
         self.ratios = margins.state_ratios(located(self.by_area))
 
     def stage(self, name: str, frame: DataFrame) -> DataFrame:
-        return self.run.write("staged", name, frame)
+        return self.run.write("staged", name, with_doubles(frame))
 
     def report(self, name: str, frame: DataFrame) -> None:
         self.run.write("report", name, with_doubles(frame))
@@ -49,7 +49,9 @@ class _CoffeeReports:
         ]
 
     def state_benchmark(self) -> None:
-        averages = self.stage("state_avg_area_sales", benchmarks.state_avg_area_sales(self.by_area))
+        # The staged table holds the means as doubles. The comparison needs them exact.
+        exact = self.run.write("work", "exact_state_averages", benchmarks.state_avg_area_sales(self.by_area))
+        averages = drill_down(exact, self.stage("state_avg_area_sales", exact), ["state_name"])
         self.report("areas_above_state_avg", benchmarks.areas_above_state_avg(self.by_area, averages))
 
     def product_lines(self) -> None:
@@ -80,10 +82,10 @@ class _CoffeeReports:
         self.report("low_margin_areas", margins.low_margin_areas(self.by_area, states))
 
     def weak_areas(self) -> None:
-        areas = self.stage("persistently_weak_areas", benchmarks.persistently_weak_areas(self.by_area))
-        changes = area_trends.area_sales_change(self.by_area, areas)
-        self.report("weak_area_sales_change", area_trends.steepest_fall_first(changes))
-        self.run.drop("staged", "persistently_weak_areas")
+        weak = benchmarks.persistently_weak_areas(self.by_area)
+        with self.run.temporary("staged", "persistently_weak_areas", weak) as areas:
+            changes = area_trends.area_sales_change(self.by_area, areas)
+            self.report("weak_area_sales_change", area_trends.steepest_fall_first(changes))
 
     def area_growth(self) -> None:
         self.report("area_sales_growth", area_trends.area_sales_growth(self.by_area))

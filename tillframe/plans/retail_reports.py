@@ -60,6 +60,6 @@ def retail_report_run(
     run_together(
         spark,
         *[partial(write_report, name, report) for name, report in _reports(year).items()],
-        *[partial(run.record, "table", spec.name, table_output, loaded[spec.name]) for spec in RETAIL_TABLES],
+        *[partial(run.record, "table", spec.name, loaded[spec.name]) for spec in RETAIL_TABLES],
     )
     return run.finish("table", "report").drop("kept")

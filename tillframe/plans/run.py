@@ -1,12 +1,14 @@
 """The outputs of a report run, and resuming one that was stopped."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe import __version__
+from tillframe.sources.catalog import temporary_table
 from tillframe.sources.parquet import fingerprint
 from tillframe.sources.specs import TableSpec
 from tillframe.sources.versions import VersionedOutput
@@ -26,25 +28,29 @@ class ReportRun:
         self._spark = spark
         self._output_dir = output_dir
         self._stamp = stamp
-        self._outputs: dict[tuple[str, str], VersionedOutput] = {}
-        self._row_counts: dict[tuple[str, str], int] = {}
+        self._outputs: list[tuple[str, str, int, bool]] = []
 
     def write(self, kind: str, name: str, frame: DataFrame) -> DataFrame:
         """Bring an output up to date, and return a frame that reads it."""
         output = VersionedOutput(self._spark, f"{self._output_dir}/{kind}/{name}")
         version = output.current(stamp=self._stamp) or output.publish({name: frame}, stamp=self._stamp)
         written = version.read(name)
-        self.record(kind, name, output, written)
+        self.record(kind, name, written)
         return written
 
-    def record(self, kind: str, name: str, output: VersionedOutput, written: DataFrame) -> None:
+    def record(self, kind: str, name: str, written: DataFrame, kept: bool = True) -> None:
         """List a written table in the summary."""
-        self._outputs[kind, name] = output
-        self._row_counts[kind, name] = written.count()
+        self._outputs.append((kind, name, written.count(), kept))
 
-    def drop(self, kind: str, name: str) -> None:
-        """Drop an output that no later step reads. It stays in the summary."""
-        self._outputs[kind, name].drop()
+    @contextmanager
+    def temporary(self, kind: str, name: str, frame: DataFrame) -> Iterator[DataFrame]:
+        """Write an output that is dropped when the block ends, however it ends. It stays in the summary.
+
+        It lies in scratch space, so not even a killed run leaves its rows among the outputs.
+        """
+        with temporary_table(frame, name) as written:
+            self.record(kind, name, written, kept=False)
+            yield written
 
     def finish(self, *kinds: str) -> DataFrame:
         """Write and return the summary of the outputs of some kinds. Its stamp marks the run as complete."""
@@ -53,9 +59,9 @@ class ReportRun:
                 F.lit(name).alias("output_name"),
                 F.lit(kind).alias("kind"),
                 F.lit(count).cast("long").alias("row_count"),
-                F.lit(self._outputs[kind, name].current() is not None).alias("kept"),
+                F.lit(kept).alias("kept"),
             )
-            for (kind, name), count in sorted(self._row_counts.items())
+            for kind, name, count, kept in sorted(self._outputs)
             if kind in kinds
         ]
         summary = self._spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
