@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillframe.coffee.tables import located
 from tillframe.functions.arithmetic import Number, exact, precise_mean
+from tillframe.operators.joins import lookup
 from tillframe.operators.outliers import trimmed_mean
 
 
@@ -25,13 +26,13 @@ def areas_above_state_avg(
 ) -> DataFrame:
     """The areas whose sales exceed `factor` times their state's mean.
 
-    By default all-time sales meet the mean of one year. Pass `sales="sales_y1"` to compare like with like.
+    By default all-time sales meet the mean of one year. Pass `sales="sales_y1"` to compare like with like. Store
+    `state_averages` first: once their size is known they are broadcast, and the areas needn't be shuffled by state.
     """
     # A mean such as 100/11 is cut off after 18 places. Rounding brings 1.1 times that back to exactly 10.
     threshold = F.round(F.col("state_avg") * exact(factor), 16)
     return (
-        located(summary)
-        .join(state_averages, "state_name")
+        lookup(located(summary), {"state_name": state_averages})
         .where(F.col(sales) > threshold)
         .select("area_id", "state_name", F.round("state_avg", 2).alias("state_avg"), F.col(sales).alias("area_sales"))
         .orderBy("state_name", "area_id")

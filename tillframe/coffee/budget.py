@@ -67,3 +67,22 @@ def area_budget_year_to_date(tables: CoffeeTables) -> DataFrame:
         F.sum("bud_sales").over(year_so_far).alias("ytd_budget"),
     )
     return accumulated.withColumn("ytd_diff_pct", percent_change("ytd_budget", "ytd_sales"))
+
+
+def area_budget_miss_streaks(tables: CoffeeTables, min_months: int = 3) -> DataFrame:
+    """Every run of at least `min_months` consecutive months in which a known area's profit was below its budget.
+
+    A month without rows, or without either sum, ends a run.
+    """
+    dated = tables.facts.where(F.col("sale_date").isNotNull())
+    months = sum_by(dated, ["area_id", F.trunc("sale_date", "month").alias("month")], "act_profit", "bud_profit")
+    misses = tables.with_area(months.where(F.col("act_profit") < F.col("bud_profit")))
+    # Going back one month per earlier miss leads all months of a run to the same date.
+    run = F.add_months("month", -F.row_number().over(Window.partitionBy("area_id").orderBy("month")))
+    streaks = misses.withColumn("run", run).groupBy("area_id", "run").agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count("*").cast("int").alias("month_count"),
+        F.sum(F.col("bud_profit") - F.col("act_profit")).alias("shortfall"),
+    )
+    return streaks.where(F.col("month_count") >= min_months).drop("run")

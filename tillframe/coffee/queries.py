@@ -1,4 +1,7 @@
-"""The coffee analyses, ready to run on a data folder with their standard years and thresholds.
+"""The coffee analyses, ready to run on a data folder.
+
+Each description states the defaults. `years` are the base and the later year, `n` cuts a list after so many rows, and
+`k` after so many ranks, ties included. In a drill-down, they also apply to the selection that it starts from.
 
 Amounts are computed as decimals and returned as doubles. The selections that drill-downs start from are written as
 staged tables, to `output_dir` or else to scratch space, so they stay the same however often they are used.
@@ -7,7 +10,7 @@ staged tables, to `output_dir` or else to scratch space, so they stay the same h
 from pyspark.sql import DataFrame, SparkSession
 
 from tillframe.coffee import area_trends, audits, benchmarks, budget, margins, market_growth, sample
-from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables, located
+from tillframe.coffee.tables import COMPARED_YEARS, CoffeeTables, Years, located
 from tillframe.functions.arithmetic import with_doubles
 from tillframe.sources.catalog import temporary_table
 from tillframe.sources.parquet import read_table
@@ -15,15 +18,18 @@ from tillframe.sources.scratch import output_location, stage
 from tillframe.sources.specs import COFFEE_FACTS
 from tillframe.sources.versions import VersionedOutput
 
-LATER_YEAR = COMPARED_YEARS[1]
+BASE_YEAR, LATER_YEAR = COMPARED_YEARS
 YEARLY_PROFIT = ("profit_y0", "profit_y1")
 YEARLY_SALES = ("sales_y0", "sales_y1")
 
 
-def _area_summary(spark: SparkSession, data_dir: str, *only_years: int) -> DataFrame:
-    """Naming the only years that a report looks at lets the scan skip the others."""
-    tables = CoffeeTables.read(spark, data_dir)
-    return (tables.in_years(*only_years) if only_years else tables).area_summary()
+def _area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CoffeeTables.read(spark, data_dir).area_summary()
+
+
+def _two_year_summary(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
+    """For reports that look at no other years, which lets the scan skip those."""
+    return CoffeeTables.read(spark, data_dir).in_years(*years).area_summary(years)
 
 
 def _computed_once(summary: DataFrame, *figures: str) -> DataFrame:
@@ -40,86 +46,105 @@ def _staged_table(selection: DataFrame, name: str, output_dir: str | None) -> Da
     return output.publish({name: with_doubles(selection)}).read(name)
 
 
-def state_avg_area_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _areas_above_mean(summary: DataFrame, sales: str, factor: float) -> DataFrame:
+    averages = stage(benchmarks.state_avg_area_sales(summary), "state_averages")
+    return with_doubles(benchmarks.areas_above_state_avg(summary, averages, sales, factor))
+
+
+def state_avg_area_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = LATER_YEAR
+) -> DataFrame:
     """Each state's mean sales per area in 2013."""
-    averages = benchmarks.state_avg_area_sales(_area_summary(spark, data_dir, LATER_YEAR))
+    averages = benchmarks.state_avg_area_sales(_two_year_summary(spark, data_dir, (year, year)))
     return _staged_table(averages, "state_avg_area_sales", output_dir)
 
 
-def areas_above_state_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+def areas_above_state_avg(spark: SparkSession, data_dir: str, year: int = LATER_YEAR, factor: float = 1.1) -> DataFrame:
     """Areas whose all-time sales are more than 10% above their state's 2013 mean per area."""
-    summary = _computed_once(_area_summary(spark, data_dir), "rows_y1", "sales_y1", "act_sales")
-    return with_doubles(benchmarks.areas_above_state_avg(summary, benchmarks.state_avg_area_sales(summary)))
+    summary = CoffeeTables.read(spark, data_dir).area_summary((year, year))
+    summary = _computed_once(summary, "rows_y1", "sales_y1", "act_sales")
+    return _areas_above_mean(summary, "act_sales", factor)
 
 
-def areas_above_state_avg_same_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def areas_above_state_avg_same_year(
+    spark: SparkSession, data_dir: str, year: int = LATER_YEAR, factor: float = 1.1
+) -> DataFrame:
     """Areas whose 2013 sales are more than 10% above their state's 2013 mean per area."""
-    summary = _computed_once(_area_summary(spark, data_dir, LATER_YEAR), "rows_y1", "sales_y1")
-    return with_doubles(benchmarks.areas_above_state_avg(summary, benchmarks.state_avg_area_sales(summary), "sales_y1"))
+    summary = _computed_once(_two_year_summary(spark, data_dir, (year, year)), "rows_y1", "sales_y1")
+    return _areas_above_mean(summary, "sales_y1", factor)
 
 
-def trimmed_state_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def trimmed_state_benchmark(
+    spark: SparkSession, data_dir: str, year: int = LATER_YEAR, deviations: int = 3
+) -> DataFrame:
     """Each state's mean sales per area in 2013, without the areas beyond three standard deviations."""
-    return benchmarks.trimmed_state_benchmark(_area_summary(spark, data_dir, LATER_YEAR))
+    return benchmarks.trimmed_state_benchmark(_two_year_summary(spark, data_dir, (year, year)), deviations)
 
 
-def persistently_weak_areas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def persistently_weak_areas(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Years = COMPARED_YEARS
+) -> DataFrame:
     """Areas whose profit was below the mean area profit in both 2012 and 2013."""
-    summary = _computed_once(_area_summary(spark, data_dir, *COMPARED_YEARS), *YEARLY_PROFIT)
+    summary = _computed_once(_two_year_summary(spark, data_dir, years), *YEARLY_PROFIT)
     return _staged_table(benchmarks.persistently_weak_areas(summary), "persistently_weak_areas", output_dir)
 
 
-def weak_area_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def weak_area_sales_change(spark: SparkSession, data_dir: str, years: Years = COMPARED_YEARS) -> DataFrame:
     """How sales changed from 2012 to 2013 in the areas with below-average profit in both years."""
-    summary = _computed_once(_area_summary(spark, data_dir, *COMPARED_YEARS), *YEARLY_PROFIT, *YEARLY_SALES)
+    summary = _computed_once(_two_year_summary(spark, data_dir, years), *YEARLY_PROFIT, *YEARLY_SALES)
     with temporary_table(benchmarks.persistently_weak_areas(summary), "weak_areas") as weak_areas:
         changes = stage(area_trends.area_sales_change(summary, weak_areas), "weak_area_sales_change")
     return with_doubles(area_trends.steepest_fall_first(changes))
 
 
-def strong_area_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def strong_area_sales_growth(spark: SparkSession, data_dir: str, years: Years = COMPARED_YEARS) -> DataFrame:
     """Sales growth from 2012 to 2013 in the areas with above-average profit in both years."""
-    summary = _computed_once(_area_summary(spark, data_dir, *COMPARED_YEARS), *YEARLY_PROFIT, *YEARLY_SALES)
+    summary = _computed_once(_two_year_summary(spark, data_dir, years), *YEARLY_PROFIT, *YEARLY_SALES)
     changes = area_trends.area_sales_change(summary, benchmarks.persistently_strong_areas(summary))
     return with_doubles(changes.drop("sales_diff"))
 
 
-def area_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_sales_growth(spark: SparkSession, data_dir: str, years: Years = COMPARED_YEARS) -> DataFrame:
     """Every area's percentage sales growth from 2012 to 2013."""
-    return with_doubles(area_trends.area_sales_growth(_area_summary(spark, data_dir, *COMPARED_YEARS)))
+    return with_doubles(area_trends.area_sales_growth(_two_year_summary(spark, data_dir, years)))
 
 
-def top_declining_areas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_declining_areas(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Years = COMPARED_YEARS, n: int = 5
+) -> DataFrame:
     """The five areas whose profit fell most from 2012 to 2013."""
-    areas = area_trends.top_declining_areas(_area_summary(spark, data_dir, *COMPARED_YEARS))
+    areas = area_trends.top_declining_areas(_two_year_summary(spark, data_dir, years), n)
     return _staged_table(areas, "top_declining_areas", output_dir)
 
 
-def declining_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def declining_products(spark: SparkSession, data_dir: str, years: Years = COMPARED_YEARS, n: int = 5) -> DataFrame:
     """The products whose profit fell in the five areas with the largest decline."""
-    areas = area_trends.top_declining_areas(_area_summary(spark, data_dir, *COMPARED_YEARS))
-    return with_doubles(area_trends.declining_products(CoffeeTables.read(spark, data_dir), areas))
+    areas = area_trends.top_declining_areas(_two_year_summary(spark, data_dir, years), n)
+    return with_doubles(area_trends.declining_products(CoffeeTables.read(spark, data_dir), areas, years))
 
 
-def area_product_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_product_year_pivot(spark: SparkSession, data_dir: str, years: Years = COMPARED_YEARS) -> DataFrame:
     """Profit in 2012 and 2013 for every area and product, with each area's products ranked by growth."""
-    return with_doubles(area_trends.area_product_year_pivot(CoffeeTables.read(spark, data_dir)))
+    return with_doubles(area_trends.area_product_year_pivot(CoffeeTables.read(spark, data_dir), years))
 
 
-def area_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_profit_bridge(spark: SparkSession, data_dir: str, years: Years = COMPARED_YEARS) -> DataFrame:
     """Every area's profit change from 2012 to 2013, split by products added, dropped, growing and shrinking."""
-    return with_doubles(area_trends.area_profit_bridge(CoffeeTables.read(spark, data_dir)))
+    return with_doubles(area_trends.area_profit_bridge(CoffeeTables.read(spark, data_dir), years))
 
 
-def states_over_budget(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def states_over_budget(spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 5) -> DataFrame:
     """The five states furthest above their profit budget, among those that beat both budgets."""
-    return _staged_table(budget.states_over_budget(_area_summary(spark, data_dir)), "states_over_budget", output_dir)
+    states = budget.states_over_budget(_area_summary(spark, data_dir), n)
+    return _staged_table(states, "states_over_budget", output_dir)
 
 
-def areas_over_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def areas_over_budget(
+    spark: SparkSession, data_dir: str, n: int = 5, profit_pct: float = 20, sales_pct: float = 15
+) -> DataFrame:
     """In the five states furthest over budget, the areas more than 20% over in profit and 15% over in sales."""
     summary = _computed_once(_area_summary(spark, data_dir), *budget.BUDGET_MEASURES)
-    return with_doubles(budget.areas_over_budget(summary, budget.states_over_budget(summary)))
+    return with_doubles(budget.areas_over_budget(summary, budget.states_over_budget(summary, n), profit_pct, sales_pct))
 
 
 def area_budget_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,48 +152,58 @@ def area_budget_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(budget.area_budget_year_to_date(CoffeeTables.read(spark, data_dir)))
 
 
-def top_growth_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_budget_miss_streaks(spark: SparkSession, data_dir: str, min_months: int = 3) -> DataFrame:
+    """Every stretch of three or more months in which an area missed its profit budget, and by how much."""
+    return with_doubles(budget.area_budget_miss_streaks(CoffeeTables.read(spark, data_dir), min_months))
+
+
+def top_growth_products(spark: SparkSession, data_dir: str, years: Years = COMPARED_YEARS, k: int = 3) -> DataFrame:
     """Per market, the three products whose profit grew most from 2012 to 2013."""
     sales = CoffeeTables.read(spark, data_dir).state_product_totals("act_profit")
-    return with_doubles(market_growth.top_growth_products(sales))
+    return with_doubles(market_growth.top_growth_products(sales, years, k))
 
 
-def top_growth_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_growth_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Years = COMPARED_YEARS, k: int = 2
+) -> DataFrame:
     """Per market, the two product types whose sales grew most from 2012 to 2013."""
     sales = CoffeeTables.read(spark, data_dir).state_product_totals("act_sales")
-    return _staged_table(market_growth.top_growth_types(sales), "top_growth_types", output_dir)
+    return _staged_table(market_growth.top_growth_types(sales, years, k), "top_growth_types", output_dir)
 
 
-def growth_type_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_type_products(spark: SparkSession, data_dir: str, years: Years = COMPARED_YEARS, k: int = 2) -> DataFrame:
     """Every product's sales change inside each market's two fastest-growing product types."""
     sales = stage(CoffeeTables.read(spark, data_dir).state_product_totals("act_sales"), "state_product_totals")
-    return with_doubles(market_growth.growth_type_products(sales, market_growth.top_growth_types(sales)))
+    types = market_growth.top_growth_types(sales, years, k)
+    return with_doubles(market_growth.growth_type_products(sales, types, years))
 
 
-def high_margin_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_margin_products(spark: SparkSession, data_dir: str, min_pct: float = 15) -> DataFrame:
     """The coffee products with a profit margin above 15%, by sales."""
-    return with_doubles(margins.high_margin_products(CoffeeTables.read(spark, data_dir)))
+    return with_doubles(margins.high_margin_products(CoffeeTables.read(spark, data_dir), min_pct))
 
 
-def line_dominant_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_dominant_areas(spark: SparkSession, data_dir: str, year: int = BASE_YEAR, factor: float = 2) -> DataFrame:
     """Areas where Leaves earned more than twice the profit of Beans in 2012."""
-    return with_doubles(margins.line_dominant_areas(CoffeeTables.read(spark, data_dir)))
+    return with_doubles(margins.line_dominant_areas(CoffeeTables.read(spark, data_dir), year, factor))
 
 
-def lowest_marketing_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_marketing_states(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The five states that spend least on marketing relative to sales."""
-    return with_doubles(margins.lowest_marketing_states(_state_ratios(spark, data_dir)))
+    return with_doubles(margins.lowest_marketing_states(_state_ratios(spark, data_dir), n))
 
 
-def highest_marketing_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def highest_marketing_states(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 5
+) -> DataFrame:
     """The five states that spend most on marketing relative to sales, with their margins."""
-    states = margins.highest_marketing_states(_state_ratios(spark, data_dir))
+    states = margins.highest_marketing_states(_state_ratios(spark, data_dir), n)
     return _staged_table(states, "highest_marketing_states", output_dir)
 
 
-def highest_margin_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def highest_margin_states(spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 5) -> DataFrame:
     """The five states with the highest profit margin."""
-    states = margins.highest_margin_states(_state_ratios(spark, data_dir))
+    states = margins.highest_margin_states(_state_ratios(spark, data_dir), n)
     return _staged_table(states, "highest_margin_states", output_dir)
 
 
@@ -177,24 +212,24 @@ def avg_state_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(margins.avg_state_margin(_state_ratios(spark, data_dir)))
 
 
-def marketing_justified_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_justified_states(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Whether each of the five heaviest marketing spenders earns a margin above the mean of all states."""
-    return with_doubles(margins.marketing_justified_states(stage(_state_ratios(spark, data_dir), "state_ratios")))
+    return with_doubles(margins.marketing_justified_states(stage(_state_ratios(spark, data_dir), "state_ratios"), n))
 
 
-def low_margin_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_margin_areas(spark: SparkSession, data_dir: str, n: int = 5, max_pct: float = 25) -> DataFrame:
     """In the five states with the highest marketing share, the areas whose margin is below 25%."""
     summary = _computed_once(_area_summary(spark, data_dir), *margins.RATIO_MEASURES)
-    states = margins.highest_marketing_states(margins.state_ratios(located(summary)))
-    return with_doubles(margins.low_margin_areas(summary, states))
+    states = margins.highest_marketing_states(margins.state_ratios(located(summary)), n)
+    return with_doubles(margins.low_margin_areas(summary, states, max_pct))
 
 
-def least_marketed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def least_marketed_products(spark: SparkSession, data_dir: str, n: int = 5, k: int = 3) -> DataFrame:
     """In each of the five highest-margin states, the three products with the least marketing cost."""
     tables = CoffeeTables.read(spark, data_dir)
     totals = stage(tables.totals_by_ids(*margins.RATIO_MEASURES), "state_product_totals")
-    states = margins.highest_margin_states(margins.state_ratios(totals.join(tables.states, "state_id")))
-    return with_doubles(margins.least_marketed_products(tables.with_names(totals), states))
+    states = margins.highest_margin_states(margins.state_ratios(totals.join(tables.states, "state_id")), n)
+    return with_doubles(margins.least_marketed_products(tables.with_names(totals), states, k))
 
 
 def coffee_hierarchy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,9 @@ def bottom_products(tables: RetailTables, k: int = 5) -> DataFrame:
     return _rank_names(_sold_products(tables.order_lines, tables.products), ascending("total_sales"), k)
 
 
-def products_with_digits(tables: RetailTables) -> DataFrame:
-    """The name of every product that has an ASCII digit in it."""
-    return tables.products.where(F.col("prod_name").rlike("[0-9]")).select("prod_name")
+def products_with_digits(tables: RetailTables, pattern: str = "[0-9]") -> DataFrame:
+    """The name of every product that has an ASCII digit in it, or a match of another `pattern`."""
+    return tables.products.where(F.col("prod_name").rlike(pattern)).select("prod_name")
 
 
 def sales_concentration(tables: RetailTables, class_a_pct: Number = 80, class_b_pct: Number = 95) -> DataFrame:

@@ -1,30 +1,31 @@
-"""The retail analyses, ready to run on a data folder with their standard years and thresholds.
+"""The retail analyses, ready to run on a data folder.
 
+Each description states the defaults. `k` cuts a list after so many ranks, ties included, and `status` marks a return.
 Amounts are computed as decimals and returned as doubles.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillframe.functions.arithmetic import with_doubles
-from tillframe.retail import baskets, customers, estimates, pricing, products, returns, scorecards
-from tillframe.retail.tables import RetailTables
+from tillframe.retail import baskets, cohorts, customers, estimates, pricing, products, returns, scorecards, shipping
+from tillframe.retail.tables import RETURNED, RetailTables
 from tillframe.sources.parquet import read_table
 from tillframe.sources.specs import ORDER_LINES
 
 
-def return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_rate(spark: SparkSession, data_dir: str, status: str = RETURNED) -> DataFrame:
     """The fraction of orders that were returned."""
-    return with_doubles(returns.return_rate(RetailTables.read(spark, data_dir)))
+    return with_doubles(returns.return_rate(RetailTables.read(spark, data_dir), status))
 
 
-def returned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def returned_sales(spark: SparkSession, data_dir: str, status: str = RETURNED) -> DataFrame:
     """The total sales value of returned orders."""
-    return with_doubles(returns.returned_sales(RetailTables.read(spark, data_dir)))
+    return with_doubles(returns.returned_sales(RetailTables.read(spark, data_dir), status))
 
 
-def top_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_returning_customers(spark: SparkSession, data_dir: str, k: int = 5, status: str = RETURNED) -> DataFrame:
     """The five customer names with the most lines in returned orders."""
-    return returns.top_returning_customers(RetailTables.read(spark, data_dir))
+    return returns.top_returning_customers(RetailTables.read(spark, data_dir), k, status)
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +33,9 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(returns.product_return_rates(RetailTables.read(spark, data_dir)))
 
 
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten customer names with the highest sales."""
-    return with_doubles(customers.top_customers(RetailTables.read(spark, data_dir)))
+    return with_doubles(customers.top_customers(RetailTables.read(spark, data_dir), k))
 
 
 def customer_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +43,14 @@ def customer_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(customers.customer_sales_rank(RetailTables.read(spark, data_dir)))
 
 
-def all_category_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_category_buyers(spark: SparkSession, data_dir: str, categories: int = 3) -> DataFrame:
     """The percentage of buying customers who bought from all three product categories."""
-    return with_doubles(customers.all_category_buyers(RetailTables.read(spark, data_dir)))
+    return with_doubles(customers.all_category_buyers(RetailTables.read(spark, data_dir), categories))
 
 
-def low_share_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_share_categories(spark: SparkSession, data_dir: str, max_pct: float = 10) -> DataFrame:
     """The categories that make up less than 10% of a customer's sales."""
-    return with_doubles(customers.low_share_categories(RetailTables.read(spark, data_dir)))
+    return with_doubles(customers.low_share_categories(RetailTables.read(spark, data_dir), max_pct))
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,24 +58,24 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(customers.linked_customer_groups(RetailTables.read(spark, data_dir)))
 
 
-def top_products_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_in_year(spark: SparkSession, data_dir: str, year: int = products.REPORT_YEAR, k: int = 5) -> DataFrame:
     """The five product names with the highest sales in 2011."""
-    return with_doubles(products.top_products_in_year(RetailTables.read(spark, data_dir)))
+    return with_doubles(products.top_products_in_year(RetailTables.read(spark, data_dir), year, k))
 
 
-def top_margin_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_margin_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten product names that earned the most margin."""
-    return with_doubles(products.top_margin_products(RetailTables.read(spark, data_dir)))
+    return with_doubles(products.top_margin_products(RetailTables.read(spark, data_dir), k))
 
 
-def bottom_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def bottom_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The five sold product names with the lowest sales."""
-    return with_doubles(products.bottom_products(RetailTables.read(spark, data_dir)))
+    return with_doubles(products.bottom_products(RetailTables.read(spark, data_dir), k))
 
 
-def products_with_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_with_digits(spark: SparkSession, data_dir: str, pattern: str = "[0-9]") -> DataFrame:
     """The product names that contain a digit."""
-    return products.products_with_digits(RetailTables.read(spark, data_dir))
+    return products.products_with_digits(RetailTables.read(spark, data_dir), pattern)
 
 
 def product_sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +93,19 @@ def price_gap_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(pricing.price_gap_by_region(RetailTables.read(spark, data_dir)))
 
 
-def line_price_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_price_exceptions(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
     """The order lines charged more than 10% away from list price, and those that can't be reconciled."""
-    return with_doubles(pricing.line_price_exceptions(RetailTables.read(spark, data_dir)))
+    return with_doubles(pricing.line_price_exceptions(RetailTables.read(spark, data_dir), tolerance))
+
+
+def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long lines wait to be shipped, and what shipping costs, per year, ship mode and priority."""
+    return shipping.shipping_performance(read_table(spark, data_dir, ORDER_LINES))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first purchase, how many customers buy again in each later month, and what they have spent."""
+    return with_doubles(cohorts.cohort_retention(RetailTables.read(spark, data_dir)))
 
 
 def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,24 +8,24 @@ from tillframe.functions.ordering import descending
 from tillframe.operators.joins import join_groups, lookup
 from tillframe.operators.ranking import top_k_with_ties
 from tillframe.operators.totals import sum_by
-from tillframe.retail.tables import RetailTables, is_returned, sales_per
+from tillframe.retail.tables import RETURNED, RetailTables, is_returned, sales_per
 from tillframe.sources.scratch import stage
 
 
-def return_rate(tables: RetailTables) -> DataFrame:
+def return_rate(tables: RetailTables, status: str = RETURNED) -> DataFrame:
     """One row: the fraction of all orders that were returned, counting orders without status or lines."""
-    return tables.order_headers.agg(ratio(F.count_if(is_returned()), F.count("*"), 4).alias("frac_returned"))
+    return tables.order_headers.agg(ratio(F.count_if(is_returned(status)), F.count("*"), 4).alias("frac_returned"))
 
 
-def returned_sales(tables: RetailTables) -> DataFrame:
+def returned_sales(tables: RetailTables, status: str = RETURNED) -> DataFrame:
     """One row: the sales of all returned orders, null if there are none."""
-    orders = sales_per(tables.order_lines, "order_id").join(tables.returned_orders(), "order_id", "left_semi")
+    orders = sales_per(tables.order_lines, "order_id").join(tables.returned_orders(status), "order_id", "left_semi")
     return orders.agg(F.sum("total_sales").alias("sales_returned"))
 
 
-def top_returning_customers(tables: RetailTables, k: int = 5) -> DataFrame:
+def top_returning_customers(tables: RetailTables, k: int = 5, status: str = RETURNED) -> DataFrame:
     """The customer names ranked at most `k` by their lines in returned orders. A return of three lines counts 3."""
-    returned = lookup(tables.order_lines, {"order_id": tables.returned_orders()}, "left_semi")
+    returned = lookup(tables.order_lines, {"order_id": tables.returned_orders(status)}, "left_semi")
     per_customer = returned.groupBy("cust_id").agg(F.count("*").alias("returned_lines"))
     per_name = sum_by(per_customer.join(tables.customers, "cust_id"), ["cust_name"], "returned_lines")
     return top_k_with_ties(per_name, descending("returned_lines"), k).drop("rank")
@@ -50,6 +50,8 @@ def product_return_rates(tables: RetailTables) -> DataFrame:
     )
     rates = stage(counts.withColumn("return_rate", ratio("returned_orders", "order_count", 4)), "return_rates")
     categories = rates.where(F.col("prod_id").isNull()).select("category", F.col("return_rate").alias("category_rate"))
+    # Stored by themselves, the categories are known to be few, so the products needn't be shuffled by category.
+    categories = stage(categories, "category_rates")
     return join_groups(rates.where(F.col("prod_id").isNotNull()), categories, ["category"]).select(
         "prod_id", "category", "order_count", "returned_orders", "return_rate", "category_rate", "returned_sales"
     )

@@ -11,9 +11,9 @@ from tillframe.sources.table_set import TableSet, member
 RETURNED = "Returned"
 
 
-def is_returned() -> Column:
+def is_returned(status: str = RETURNED) -> Column:
     """Whether a row's `status` marks a return. Never null."""
-    return F.col("status").eqNullSafe(RETURNED)
+    return F.col("status").eqNullSafe(status)
 
 
 def discounted_units() -> Column:
@@ -43,9 +43,9 @@ class RetailTables(TableSet):
     customers = member(CUSTOMERS)
     order_lines = member(ORDER_LINES)
 
-    def returned_orders(self) -> DataFrame:
+    def returned_orders(self, status: str = RETURNED) -> DataFrame:
         """The ids of the returned orders."""
-        return self.order_headers.where(is_returned()).select("order_id")
+        return self.order_headers.where(is_returned(status)).select("order_id")
 
     def lines_with_product(self, how: str = "inner") -> DataFrame:
         """The lines with their product's columns. With `how="left"`, lines of unknown products stay."""
