@@ -58,5 +58,6 @@ def test_query(checks, setting, name):
 
 
 def test_every_sql_file_defines_a_query():
-    sql_files = {path.stem for path in Path(str(files("tillframe"))).glob("*/sql/*.sql")}
+    packages = {query.__module__.rpartition(".")[0] for query in QUERIES.values()}
+    sql_files = {path.stem for package in packages for path in Path(str(files(package))).glob("sql/*.sql")}
     assert sql_files == {name for name, query in QUERIES.items() if sql_definition(query)}

@@ -6,9 +6,13 @@ from unittest.mock import patch
 import pytest
 
 from tests.comparing import plan_of, rows_of, sql_rows
+from tillframe.coffee.sample import sample_facts
+from tillframe.coffee.tables import CoffeeTables
 from tillframe.definitions import sql_definition
+from tillframe.plans.retail_load import check_rows
 from tillframe.registry import all_queries
-from tillframe.sources import scratch
+from tillframe.retail.tables import RetailTables
+from tillframe.sources import scratch, specs
 
 QUERIES = all_queries()
 
@@ -35,7 +39,8 @@ def executed_plan(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
 
-    def run(name: str) -> str:
+    def run(name: str, broadcast_limit: str = "10m") -> str:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
         with patch.object(scratch, "write_table", wraps=scratch.write_table) as staging:
             result = QUERIES[name](session, sample_dir)
         frames = [*[call.args[0] for call in staging.call_args_list], result]
@@ -106,3 +111,28 @@ def test_the_large_table_is_read_once(executed_plan, name, table):
 )
 def test_top_lists_are_cut_before_the_shuffle(executed_plan, name, operator):
     assert re.search(operator, executed_plan(name))
+
+
+@pytest.mark.parametrize(
+    "name, key",
+    [
+        ("areas_above_state_avg", "state_name"),
+        ("areas_above_state_avg_same_year", "state_name"),
+        ("product_return_rates", "category"),
+    ],
+)
+def test_no_growing_table_is_joined_by_a_shuffle_on_few_keys(executed_plan, name, key):
+    joins = re.findall(rf"(\w+Join) \[(?:coalesce\()?{key}", executed_plan(name, broadcast_limit="4k"))
+    assert set(joins) == {"BroadcastHashJoin"}
+
+
+def test_the_sample_is_drawn_at_the_scan(spark_without_broadcasts, sample_dir):
+    plan = plan_of(sample_facts(CoffeeTables.read(spark_without_broadcasts, sample_dir)))
+    assert "Exchange" not in re.search(r"(?s)Filter [^\n]*row_index.*?FileScan", plan)[0]
+
+
+def test_only_repeated_keys_reach_a_window_of_the_load(spark, sample_dir):
+    tables = RetailTables.read(spark, sample_dir)
+    with scratch.temporary_staging(spark, "load") as keep:
+        plan = plan_of(check_rows(tables.order_lines, specs.ORDER_LINES, tables, keep))
+    assert re.search(r"BroadcastHashJoin .* Inner", plan.rpartition("Window")[2])

@@ -53,3 +53,15 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     action = F.when(F.col("_existed"), "updated").otherwise("inserted")
     applied = flag_existing(changes, stored, keys, "_existed").select(*stored.columns, action.alias("action"))
     return kept.select(*stored.columns, F.lit("kept").alias("action")).unionByName(applied)
+
+
+def versions_over_time(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn one state per key and `valid_from` into versions, adding `version_no` and the exclusive `valid_to`.
+
+    A null `valid_from` is the earliest. A state that equals the one before it starts no version.
+    """
+    attributes = [name for name in states.columns if name not in (*keys, "valid_from")]
+    in_time, state = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("valid_from")), F.struct(*attributes)
+    changes = states.withColumn("_changed", ~state.eqNullSafe(F.lag(state).over(in_time))).where("_changed")
+    number, end = F.row_number().over(in_time), F.lead("valid_from").over(in_time)
+    return changes.select(*keys, number.alias("version_no"), *attributes, "valid_from", end.alias("valid_to"))

@@ -10,12 +10,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillframe.functions.arithmetic import or_zero
+from tillframe.functions.arithmetic import exact, or_zero
 from tillframe.operators.joins import lookup
 from tillframe.operators.totals import union_all
 from tillframe.retail.tables import RetailTables
 from tillframe.sources.scratch import output_location, stage
-from tillframe.sources.specs import MANAGERS, ORDER_LINES, RETAIL_TABLES, TableSpec
+from tillframe.sources.specs import MANAGERS, ORDER_HEADERS, ORDER_LINES, PRODUCTS, RETAIL_TABLES, TableSpec
 from tillframe.sources.versions import VersionedOutput
 
 
@@ -62,7 +62,7 @@ def delete_all_or_nothing(
     reach = _trace(tables, spec, tables[spec.name].where(condition).select(*spec.primary_key))
     if not reach.blockers:
         raise ValueError(f"nothing depends on {spec.name}, so a plain filter removes its rows")
-    blockers = union_all(reach.blockers)
+    blockers = stage(union_all(reach.blockers), "delete_blockers")
     if blockers.isEmpty():
         _publish_survivors(tables, reach, output)
     return blockers
@@ -103,3 +103,23 @@ def cascade_delete_blockers(
     output = VersionedOutput(spark, output_location(spark, output_dir, "region_delete"))
     blockers = delete_all_or_nothing(RetailTables.read(spark, data_dir), MANAGERS, F.col("region") == region, output)
     return blockers.select("region_id", *ORDER_LINES.primary_key)
+
+
+def product_delete_blockers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_margin: float = 0.2,
+    status: str = "Cancelled",
+) -> DataFrame:
+    """Try to delete all products below a margin, and all orders of a status, and list the lines that prevent it.
+
+    The two requests are independent. One without blockers writes its surviving table to `<output_dir>/<table>`.
+    """
+    tables, output_dir = RetailTables.read(spark, data_dir), output_location(spark, output_dir, "product_delete")
+    blockers = []
+    requests = {PRODUCTS: F.col("margin") < exact(min_margin), ORDER_HEADERS: F.col("status") == status}
+    for spec, condition in requests.items():
+        lines = delete_all_or_nothing(tables, spec, condition, VersionedOutput(spark, f"{output_dir}/{spec.name}"))
+        blockers.append(lines.select(F.lit(spec.name).alias("table_name"), *ORDER_LINES.primary_key))
+    return union_all(blockers)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillframe.concurrency import run_together
 from tillframe.functions.arithmetic import with_doubles
-from tillframe.operators.merging import latest_per_key, upsert
+from tillframe.operators.merging import latest_per_key, upsert, versions_over_time
 from tillframe.operators.totals import union_all
 from tillframe.quality import validation
 from tillframe.retail.returns import restated_returns
@@ -35,22 +35,18 @@ from tillframe.sources.versions import Version, VersionedOutput
 REJECTED = "rejected"
 
 
-def _records(spark: SparkSession, data_dir: str, feed: TableSpec) -> DataFrame:
-    return read_table(spark, data_dir, feed).distinct()
-
-
 @contextmanager
 def merged_version(
     tables: RetailTables, spec: TableSpec, records: DataFrame, output: VersionedOutput
 ) -> Iterator[Version]:
-    """Merge distinct feed records into one of the tables, letting the latest valid change of each key win.
+    """Merge feed records into one of the tables, letting the latest valid change of each key win.
 
     Yields the open version, which holds the merged table with an `action` per row, so that the caller can add tables
     derived from it. All become current together when the block ends.
     """
     with output.new_version() as version:
         with temporary_staging(output.spark, f"merge_{spec.name}") as keep:
-            checked = keep(validation.validate(records, spec, tables))
+            checked = keep(validation.validate(records, spec, tables).distinct())
 
             def merge() -> None:
                 valid = validation.accepted(checked, spec, *CHANGE_ORDER)
@@ -64,7 +60,7 @@ def merged_version(
 def order_line_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new, late and corrected order lines into the stored lines, and return the merged table."""
     output = VersionedOutput(spark, output_location(spark, output_dir, "order_line_upsert"))
-    records = _records(spark, data_dir, ORDER_LINE_FEED)
+    records = read_table(spark, data_dir, ORDER_LINE_FEED)
     with merged_version(RetailTables.read(spark, data_dir), ORDER_LINES, records, output) as version:
         return version.read(ORDER_LINES.name)
 
@@ -72,7 +68,7 @@ def order_line_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
 def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and changed customers into the customer table, and return the merged table."""
     output = VersionedOutput(spark, output_location(spark, output_dir, "customer_upsert"))
-    records = _records(spark, data_dir, CUSTOMER_FEED)
+    records = read_table(spark, data_dir, CUSTOMER_FEED)
     with merged_version(RetailTables.read(spark, data_dir), CUSTOMERS, records, output) as version:
         return version.read(CUSTOMERS.name)
 
@@ -81,13 +77,13 @@ def returned_sales_restatement(spark: SparkSession, data_dir: str, output_dir: s
     """Merge late status changes into the order headers, and restate each month's returned sales."""
     output = VersionedOutput(spark, output_location(spark, output_dir, "returned_sales_restatement"))
     tables = RetailTables.read(spark, data_dir)
-    with merged_version(tables, ORDER_HEADERS, _records(spark, data_dir, ORDER_STATUS_FEED), output) as version:
+    with merged_version(tables, ORDER_HEADERS, read_table(spark, data_dir, ORDER_STATUS_FEED), output) as version:
         restated = restated_returns(tables, version.read(ORDER_HEADERS.name))
         return version.write("restated_returns", with_doubles(restated))
 
 
 def insert_records(tables: RetailTables, spec: TableSpec, records: DataFrame, output: VersionedOutput) -> Version:
-    """Publish a copy of one of the tables with distinct feed records appended, and each record's outcome.
+    """Publish a copy of one of the tables with feed records appended, and each record's outcome.
 
     A key that is already stored stays as it is. Of several valid records with a new key, the lowest record_id goes in.
     """
@@ -95,11 +91,11 @@ def insert_records(tables: RetailTables, spec: TableSpec, records: DataFrame, ou
     with output.new_version() as version, temporary_staging(output.spark, f"insert_{spec.name}") as keep:
         valid, _ = run_together(
             output.spark,
-            lambda: keep(validation.validate(records, spec, tables)),
+            lambda: keep(validation.validate(records, spec, tables).distinct()),
             lambda: version.write(spec.name, stored),
         )
         new = validation.reject_stored_keys(valid, spec, stored)
-        checked = keep(validation.reject_repeated_keys(new, spec, ["record_id"]))
+        checked = validation.reject_repeated_keys(new, spec, ["record_id"], keep)
         outcome = F.coalesce("reason", F.lit("inserted")).alias("outcome")
         run_together(
             output.spark,
@@ -113,10 +109,42 @@ def insert_records(tables: RetailTables, spec: TableSpec, records: DataFrame, ou
 def order_line_feed_insert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert the feed's lines into a copy of the stored ones, and tell for each record if it went in or why not."""
     output = VersionedOutput(spark, output_location(spark, output_dir, "order_line_insert"))
-    records = _records(spark, data_dir, ORDER_LINE_FEED)
+    records = read_table(spark, data_dir, ORDER_LINE_FEED)
     return insert_records(RetailTables.read(spark, data_dir), ORDER_LINES, records, output).read("outcomes")
 
 
+def customer_feed_insert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Insert the feed's customers into a copy of the stored ones, and tell for each record if it went in or why not."""
+    output = VersionedOutput(spark, output_location(spark, output_dir, "customer_insert"))
+    records = read_table(spark, data_dir, CUSTOMER_FEED)
+    return insert_records(RetailTables.read(spark, data_dir), CUSTOMERS, records, output).read("outcomes")
+
+
+def order_header_feed_insert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Insert the feed's orders into a copy of the stored ones, and tell for each record if it went in or why not."""
+    output = VersionedOutput(spark, output_location(spark, output_dir, "order_header_insert"))
+    records = read_table(spark, data_dir, ORDER_STATUS_FEED)
+    return insert_records(RetailTables.read(spark, data_dir), ORDER_HEADERS, records, output).read("outcomes")
+
+
+def customer_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return every version of every customer, with the days on which it held.
+
+    A stored customer is a first version without a start. Of each day's valid changes the latest counts, and it starts
+    a version unless it changes nothing.
+    """
+    output = VersionedOutput(spark, output_location(spark, output_dir, "customer_history"))
+    tables, key = RetailTables.read(spark, data_dir), CUSTOMERS.primary_key
+    with temporary_staging(spark, "customer_history") as keep:
+        checked = keep(validation.validate(read_table(spark, data_dir, CUSTOMER_FEED), CUSTOMERS, tables).distinct())
+        changes = validation.accepted(checked, CUSTOMERS, *CHANGE_ORDER)
+        dated = changes.withColumn("valid_from", F.col("changed_at").cast("date"))
+        daily = latest_per_key(dated, [*key, "valid_from"], CHANGE_ORDER).drop(*CHANGE_ORDER)
+        history = versions_over_time(union_all([tables.customers, daily]), key)
+        version = output.publish({"customer_history": history, REJECTED: validation.rejected(checked)})
+    return version.read("customer_history")
+
+
 def conform_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert the text of the order line feed to the declared types, and name the values that don't fit.
 
@@ -124,7 +152,7 @@ def conform_types(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     output = VersionedOutput(spark, output_location(spark, output_dir, "conform_types"))
     with temporary_staging(spark, "conform_order_lines") as keep:
-        checked = keep(validation.conform(_records(spark, data_dir, ORDER_LINE_FEED), ORDER_LINES))
+        checked = keep(validation.conform(read_table(spark, data_dir, ORDER_LINE_FEED).distinct(), ORDER_LINES))
         clean = validation.accepted(checked, ORDER_LINES, *FEED_ENVELOPE)
         version = output.publish({"converted": clean, REJECTED: validation.rejected(checked)})
     rejected = version.read(REJECTED)

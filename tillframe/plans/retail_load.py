@@ -11,7 +11,7 @@ from tillframe.plans.run import Stamp, run_stamp
 from tillframe.quality import validation
 from tillframe.retail.tables import RetailTables
 from tillframe.sources.parquet import append_rows, create_empty_table, read_table
-from tillframe.sources.scratch import output_location, temporary_staging
+from tillframe.sources.scratch import Keep, output_location, temporary_staging
 from tillframe.sources.specs import CUSTOMERS, MANAGERS, ORDER_HEADERS, ORDER_LINES, PRODUCTS, RETAIL_TABLES, TableSpec
 from tillframe.sources.versions import Version, VersionedOutput
 
@@ -21,16 +21,19 @@ def quarantine_name(spec: TableSpec) -> str:
     return f"{spec.name}_rejected"
 
 
+def check_rows(rows: DataFrame, spec: TableSpec, parents: RetailTables, keep: Keep) -> DataFrame:
+    """Check rows under all rules of their table, uniqueness of the key included."""
+    # Which of several rows with one key loads depends only on their values, so every run makes the same choice.
+    smallest_first = [value.asc_nulls_last() for value in validation.converted_values(rows, spec).values()]
+    return validation.reject_repeated_keys(validation.validate(rows, spec, parents), spec, smallest_first, keep)
+
+
 def _load_table(extract: DataFrame, spec: TableSpec, version: Version) -> None:
     """Create one table and fill it. Its parents must be loaded, so that their rejections pass on to its rows."""
     spark = version.spark
     create_empty_table(spark, version.path, spec)
-    parents = RetailTables.read(spark, version.path)
-    # Which of several rows with one key loads depends only on their values, so every run makes the same choice.
-    smallest_first = [value.asc_nulls_last() for value in validation.converted_values(extract, spec).values()]
     with temporary_staging(spark, f"load_{spec.name}") as keep:
-        valid = validation.validate(extract, spec, parents)
-        checked = keep(validation.reject_repeated_keys(valid, spec, smallest_first))
+        checked = check_rows(extract, spec, RetailTables.read(spark, version.path), keep)
         run_together(
             spark,
             lambda: append_rows(validation.accepted(checked, spec), version.path, spec),

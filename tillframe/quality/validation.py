@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from tillframe.functions.text import convert_text, empty_to_null, is_blank
+from tillframe.operators.joins import lookup
 from tillframe.operators.merging import flag_existing, flag_first
 from tillframe.quality import rules
+from tillframe.sources.scratch import Keep
 from tillframe.sources.specs import TableSpec
 from tillframe.sources.table_set import TableSet
 
@@ -75,10 +77,18 @@ def reject_stored_keys(checked: DataFrame, spec: TableSpec, stored: DataFrame) -
     return _reject(flagged, F.col("_stored"), DUPLICATE_KEY).drop("_stored")
 
 
-def reject_repeated_keys(checked: DataFrame, spec: TableSpec, prefer: Sequence[Column | str]) -> DataFrame:
-    """Of the accepted rows that share a primary key, reject all but the first in the order `prefer`."""
-    flagged = flag_first(checked, [*spec.primary_key, "reason"], prefer, "_first")
-    return _reject(flagged, ~F.col("_first"), DUPLICATE_KEY).drop("_first")
+def reject_repeated_keys(checked: DataFrame, spec: TableSpec, prefer: Sequence[Column | str], keep: Keep) -> DataFrame:
+    """Of the accepted rows that share a primary key, reject all but the first in the order `prefer`.
+
+    Keys are counted by themselves, and only the rows of repeated ones are shuffled and sorted whole.
+    """
+    checked, key = keep(checked), spec.primary_key
+    counts = checked.where(F.col("reason").isNull()).groupBy(*key).count()
+    repeated = keep(counts.where(F.col("count") > 1).select(*key, F.lit(True).alias("_repeated")))
+    marked = lookup(checked, {key: repeated}, "left")
+    flagged = flag_first(marked.where("_repeated"), [*key, "reason"], prefer, "_first")
+    decided = _reject(flagged, ~F.col("_first"), DUPLICATE_KEY).select(*checked.columns)
+    return marked.where(F.col("_repeated").isNull()).select(*checked.columns).union(decided)
 
 
 def accepted(checked: DataFrame, spec: TableSpec, *extra_columns: str) -> DataFrame:

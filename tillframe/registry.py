@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame
 from tillframe.coffee import queries as coffee_queries
 from tillframe.extracts import combinations, figures, rankings, selections, stored, summaries
 from tillframe.models import cross_sell, forecast, marketing_response, return_risk, segments
-from tillframe.plans import cascade, coffee_marts, coffee_reports, feeds, file_transfer, retail_load, retail_reports
+from tillframe.plans import (
+    archive,
+    cascade,
+    coffee_marts,
+    coffee_reports,
+    feeds,
+    file_transfer,
+    report_requests,
+    retail_feeds,
+    retail_load,
+    retail_reports,
+)
 from tillframe.quality import queries as quality_queries
 from tillframe.retail import queries as retail_queries
 from tillframe.streaming import queries as streaming_queries
@@ -19,7 +30,8 @@ MODULES = {
     "coffee": (coffee_queries,),
     "retail": (retail_queries,),
     "checks": (quality_queries,),
-    "jobs": (coffee_reports, retail_reports, retail_load, file_transfer, feeds, cascade, coffee_marts),
+    "runs": (coffee_reports, retail_reports, report_requests),
+    "jobs": (retail_load, retail_feeds, file_transfer, feeds, cascade, archive, coffee_marts),
     "streams": (streaming_queries,),
     "models": (marketing_response, return_risk, segments, forecast, cross_sell),
     "extracts": (stored, selections, figures, combinations, summaries, rankings),
