@@ -25,9 +25,9 @@ def edit_distance(a, b):
 def nearest_term(word, terms):
     found = []
     for term in (term for term in terms if term[0] == word[0]):
-        ends = range(1, len(word) + 1) if term.endswith("-") else [len(word)]
-        edits = min(edit_distance(word[1:end], term.rstrip("-")[1:]) for end in ends)
-        found += [edits] * (edits <= allowed_edits(term))
+        ends = range(1, len(word)) if term.endswith("-") else [len(word)]
+        distances = (edit_distance(word[1:end], term.rstrip("-")[1:]) for end in ends)
+        found += [edits for edits in distances if edits <= allowed_edits(term)]
     return min(found, default=NO_MATCH)
 
 

@@ -12,7 +12,7 @@ import numpy as np
 
 from tillframe.llm.batches import all_characters
 
-# A term that ends in this is a stem, and matches with any ending.
+# A term that ends in this is a stem, and matches every longer word that starts with it.
 ANY_ENDING = "-"
 # No term is longer, and no word is followed further.
 MAX_LETTERS = 48
@@ -22,6 +22,9 @@ DISGUISES, DISGUISED = "013457@$", "oieastas"
 
 SPACE = ord(" ")
 DEAD, START = 0, 1
+# The trie's root, and the node that every stem leads on to.
+ROOT, ENDING = 0, 1
+MAX_EDITS = 2
 NO_MATCH = -1
 
 # A trie node, the edits spent on the way there, and the letter that must come next to complete a swap.
@@ -69,10 +72,10 @@ class LexiconMatcher:
     """Matches words to folded terms. The first letter must be right, and a run of one letter counts as two at most."""
 
     def __init__(self, terms: Sequence[str]):
-        self._children: list[dict[str, int]] = [{}]
-        self._edits_below = [0]
-        self._term_edits: dict[int, int] = {}
-        self._stem_edits: dict[int, int] = {}
+        self._children: list[dict[str, int]] = [{}, {}]
+        self._edits_below = [0, MAX_EDITS]
+        self._term_edits = {ENDING: MAX_EDITS}
+        self._stem_edits = {ENDING: MAX_EDITS}
         for term in terms:
             self._add_term(term)
 
@@ -82,10 +85,10 @@ class LexiconMatcher:
         self._accepted_edits: list[int] = []
         self._steps = np.empty((0, len(self._alphabet)), np.int32)
         self._state_of([])
-        self._state_of([(0, 0, "")])
+        self._state_of([(ROOT, 0, "")])
 
     def _add_term(self, term: str) -> None:
-        node = 0
+        node = ROOT
         for letter in term.removesuffix(ANY_ENDING):
             node = self._children[node].setdefault(letter, len(self._children))
             if node == len(self._children):
@@ -101,17 +104,13 @@ class LexiconMatcher:
             node, edits, owed = position = pending.pop()
             if edits <= self._edits_below[node] and position not in reached:
                 reached.add(position)
-                if node and not owed:
+                if node != ROOT and not owed:
                     pending += [(child, edits + 1, "") for child in self._children[node].values()]
         state = frozenset(reached)
         if state not in self._state_numbers:
             self._state_numbers[state] = len(self._states)
             self._states.append(state)
-            complete = (
-                edits
-                for node, edits, owed in state
-                if not owed and edits <= max(self._term_edits.get(node, -1), self._stem_edits.get(node, -1))
-            )
+            complete = (edits for node, edits, owed in state if not owed and edits <= self._term_edits.get(node, -1))
             self._accepted_edits.append(min(complete, default=NO_MATCH))
         return self._state_numbers[state]
 
@@ -121,11 +120,13 @@ class LexiconMatcher:
                 if letter == owed:
                     yield node, edits, ""
                 continue
-            yield node, edits + (edits > self._stem_edits.get(node, -1)), ""
+            yield node, edits + 1, ""
+            if edits <= self._stem_edits.get(node, -1):
+                yield ENDING, edits, ""
             for expected, child in self._children[node].items():
-                if node or letter == expected:
+                if node != ROOT or letter == expected:
                     yield child, edits + (letter != expected), ""
-                if node and letter in self._children[child]:
+                if node != ROOT and letter in self._children[child]:
                     yield self._children[child][letter], edits + 1, expected
 
     def _step(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from tillframe.llm import batches
 from tillframe.llm.lexicon import ANY_ENDING, MAX_LETTERS, LexiconMatcher, as_text, fold
 from tillframe.sources.scratch import temporary_staging
 
-STEM_LENGTHS = (4, 10)
+STEM_LENGTHS = (3, 10)
 # One toxic text vouches for a term at most so many times.
 MAX_VOTES = 3
 # A term needs a majority of its occurrences in toxic texts, by so many standard errors.
@@ -54,7 +54,7 @@ def _terms_of(word: Column) -> Column:
     """A row for the word itself and for each of its stems."""
     shortest, longest = STEM_LENGTHS
     stems = [
-        F.when(F.length(word) >= letters, F.concat(F.substring(word, 1, letters), F.lit(ANY_ENDING)))
+        F.when(F.length(word) > letters, F.concat(F.substring(word, 1, letters), F.lit(ANY_ENDING)))
         for letters in range(shortest, longest + 1)
     ]
     return F.explode(F.array(F.when(F.length(word) < MAX_LETTERS, word), *stems)).alias("term")
@@ -75,8 +75,7 @@ def _without_overlaps(strongest_first: Iterable[str]) -> list[str]:
     """Leave out the terms that are a wider or narrower form of a stronger one."""
     chosen, wider = {}, set()
     for term in strongest_first:
-        letters = term.removesuffix(ANY_ENDING)
-        stems = {letters[:length] + ANY_ENDING for length in range(1, len(letters) + 1)}
+        stems = {term[:length] + ANY_ENDING for length in range(1, len(term))}
         if term not in wider and stems.isdisjoint(chosen):
             chosen[term] = None
             wider |= stems
