@@ -47,6 +47,12 @@ def test_learned_rules_predict_held_out_labels(spark, sample_dir):
     assert np.mean([(row.rule is None) == labels[row.doc_id] for row in held_out]) >= 0.97
 
 
+def test_long_clean_texts_are_not_rejected_for_their_length(spark, sample_dir, large_dir):
+    rules = learn_rejection_rules(read_documents(spark, sample_dir), read_labels(spark, sample_dir))
+    clean = read_documents(spark, large_dir).join(read_labels(spark, large_dir).where("quality = 1"), "doc_id")
+    assert {row.kept for row in judge_quality(clean.where("length(text) > 10000"), rules).collect()} == {True}
+
+
 def test_covering_finds_a_disjunction_of_conjunctions_despite_noise():
     random = np.random.default_rng(1)
     examples = pd.DataFrame(random.random((6000, 4)), columns=list("abcd"))

@@ -19,11 +19,11 @@ RATIOS = {
     "exclamations_per_word": ("n_exclamations", "n_words"),
     "stutter_share": ("n_stutters", "n_words"),
     "repeated_share": ("n_repeat_words", "n_words"),
-    "distinct_share": ("n_distinct_words", "n_words"),
+    "word_variety": ("n_fresh_words", "n_words"),
     "word_length": ("word_chars", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "words_per_line": ("n_words", "n_lines"),
-    "letter_share": ("n_letters", "word_chars"),
+    "punctuation_share": ("n_punctuation", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
     "capital_share": ("n_capitals", "n_letters"),
 }

@@ -9,6 +9,8 @@ from tillframe.llm import batches
 from tillframe.llm.batches import Words
 
 REPEAT_WINDOW = 8
+# Distinct words are counted per stretch of so many words, since their share of a whole text falls with its length.
+VARIETY_STRETCH = 200
 SYMBOLS = "#*$%&|<>"
 
 STATISTICS = (
@@ -18,12 +20,13 @@ STATISTICS = (
     "n_dup_lines",
     "n_repeat_words",
     "n_lines",
-    "n_distinct_words",
+    "n_fresh_words",
     "n_stutters",
     "n_letters",
     "n_capitals",
     "n_digits",
     "n_exclamations",
+    "n_punctuation",
 )
 
 OTHER, SPACE, SYMBOL, EXCLAMATION, DIGIT, CAPITAL, OTHER_LETTER = CLASSES = range(7)
@@ -56,6 +59,12 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(owners, minlength=len(texts)), _distinct_per_text(owners, lines.ids[has_word], len(texts))
 
 
+def _fresh_words(words: Words, owners: np.ndarray) -> np.ndarray:
+    first_stretches = batches.bounds_of(-(-np.diff(words.bounds) // VARIETY_STRETCH))
+    stretches = first_stretches[owners] + (np.arange(len(owners)) - words.bounds[owners]) // VARIETY_STRETCH
+    return batches.segment_sums(_distinct_per_text(stretches, words.ids, first_stretches[-1]), first_stretches)
+
+
 def _in_repeated_window(words: Words, owners: np.ndarray) -> np.ndarray:
     """Whether each word lies in a window that its text holds more than once."""
     starts = np.flatnonzero(words.starts_window(REPEAT_WINDOW))
@@ -80,12 +89,13 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         n_dup_lines=n_lines - n_distinct_lines,
         n_repeat_words=batches.segment_sums(_in_repeated_window(words, owners), words.bounds),
         n_lines=n_lines,
-        n_distinct_words=_distinct_per_text(owners, words.ids, len(texts)),
+        n_fresh_words=_fresh_words(words, owners),
         n_stutters=batches.segment_sums(~batches.run_starts(owners << 32 | words.ids), words.bounds),
         n_letters=characters[CAPITAL] + characters[OTHER_LETTER],
         n_capitals=characters[CAPITAL],
         n_digits=characters[DIGIT],
         n_exclamations=characters[EXCLAMATION],
+        n_punctuation=characters[OTHER],
     )
 
 
@@ -94,6 +104,8 @@ def text_statistics(text: Column | str) -> Column:
 
     `word_chars` counts the code points in words. `n_lines` counts lines that hold a word, and `n_dup_lines` those of
     them that equal an earlier line. `n_repeat_words` counts the words in eight-word windows that occur more than once,
-    the first time included. `n_stutters` counts words that equal the word before.
+    the first time included. `n_stutters` counts words that equal the word before, and `n_punctuation` the characters
+    that are no letter, digit, listed symbol, or exclamation or question mark. `n_fresh_words` counts the words that
+    are new in their stretch of 200.
     """
     return batches.text_function(_measure, ", ".join(f"{name} long" for name in STATISTICS))(text)
