@@ -11,5 +11,7 @@ from importlib.resources import files
 def sql_definition(query: Callable) -> str | None:
     """The SQL for a query function, or None if its result is an estimate or comes from a model."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     definition = files(package) / "sql" / f"{query.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None
