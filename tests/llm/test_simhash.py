@@ -6,10 +6,12 @@ from collections import Counter
 import pytest
 import xxhash
 
+from tests.comparing import plan_of
 from tests.llm.corpus import frame_of, lower_ascii, odd_docs, stored_docs, words_of
 from tillframe.llm import queries
 from tillframe.llm.hamming import bucket_masks, connect_close_fingerprints
 from tillframe.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tillframe.llm.tables import read_documents
 
 
 def fingerprint_of(text):
@@ -61,6 +63,11 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(leaders)
 
 
+def test_dropping_shuffles_the_texts_only_once(spark_without_broadcasts, sample_dir):
+    plan = plan_of(drop_near_duplicates(read_documents(spark_without_broadcasts, sample_dir)))
+    assert "Exchange" not in plan.partition("LeftSemi")[0]
+
+
 @pytest.mark.parametrize("tile_size", [16, 4096])
 def test_no_link_is_lost_in_crowded_buckets(spark, tile_size):
     draw = random.Random(3)

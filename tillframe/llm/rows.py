@@ -13,7 +13,8 @@ def doc_number(docs: DataFrame) -> Column:
 
 def row_key(docs: DataFrame) -> Column:
     """A key that leads results back to their rows. It sorts by id, and separates texts whose id is shared or null."""
-    return F.struct(doc_number(docs).alias("doc"), F.xxhash64(docs["text"]).alias("text_hash"))
+    # The cast gives it the nullable fields of a stored key. Else a join would convert it, and lose its partitioning.
+    return F.struct(doc_number(docs), F.xxhash64(docs["text"])).cast("struct<doc: long, text_hash: long>")
 
 
 def in_fold(folds: int, fold: int) -> Column:
