@@ -7,8 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpus import frame_of, lower_ascii, odd_docs, stored_docs, words_of
-from tillframe.llm import bloom, queries
+from tests.llm.corpus import frame_of, lower_ascii, odd_docs, prose, stored_docs, words_of
+from tillframe.llm import bloom, language_model, queries
 from tillframe.llm.language_model import score_texts, train_language_model
 
 
@@ -85,3 +85,24 @@ def test_odd_rows_score_alike_with_and_without_a_broadcast(spark_without_broadca
     scores = sorted(row.score for row in broadcast)
     assert sorted(row.score for row in shuffled) == pytest.approx(scores, rel=1e-12)
     assert scores == pytest.approx(sorted(quantised_scores(docs[:-3], docs, order)), rel=0.01, abs=0.7)
+
+
+def test_shuffled_scores_find_their_rows_across_many_blocks_and_busy_shards(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr(language_model, "PROBES_PER_CALL", 100)
+    frame = frame_of(session, [(number, prose(number % 60, number % 90)) for number in range(200)])
+    model = train_language_model(frame.where("doc_id < 50"), shard_ngrams=500)
+    broadcast, shuffled = (
+        dict(score_texts(frame, model, limit).select("doc_id", "score").collect()) for limit in (1 << 20, 0)
+    )
+    assert len(shuffled) == 200
+    assert shuffled == pytest.approx(broadcast, rel=1e-12)
+
+
+def test_shuffled_scoring_takes_missing_shards_and_no_rows(spark):
+    model = train_language_model(frame_of(spark, [(1, "la " * 20)]), shard_ngrams=1)
+    assert model.shards.count() < model.n_shards
+    unseen = frame_of(spark, [(2, prose(1, 40))])
+    assert score_texts(unseen, model, broadcast_bytes=0).first() == pytest.approx(score_texts(unseen, model).first())
+    assert score_texts(frame_of(spark, []), model, broadcast_bytes=0).isEmpty()

@@ -5,9 +5,10 @@ Beside the model's score there is an add-one unigram score from exact counts, as
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tillframe.llm import batches, bloom
 from tillframe.llm.batches import Words
 from tillframe.llm.shards import ask_by_shuffle, fetch_if_small
 from tillframe.operators.joins import lookup
-from tillframe.sources.scratch import releasing_shuffle_files, stage
+from tillframe.sources.scratch import releasing_shuffle_files, stage, temporary_staging
 
 # No word holds a line break. The same token is the context of a text's first word.
 END = "\n"
@@ -27,6 +28,7 @@ END = "\n"
 CONTEXT_TRUST, HALF_TRUST_COUNT = 0.5, 30.0
 # The most probes, roughly, that one call answers when they are shuffled to the filter.
 PROBES_PER_CALL = 2_000_000
+KEY_BYTES = 8
 
 SUMMARY_TYPE = "n_tokens long, known long, log_counts double, rare array<struct<token: string, times: long>>"
 
@@ -60,14 +62,26 @@ def _positions(bounds: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
 
 
-def _ngram_keys(tokens: Words, order: int) -> np.ndarray:
+def _word_keys(tokens: Words) -> np.ndarray:
+    """The key of each word in the vocabulary."""
+    return tokens._replace(ids=np.arange(len(tokens.vocabulary))).hashes()
+
+
+def _ngram_keys(token_keys: np.ndarray, order: int) -> np.ndarray:
     """Row n holds the keys of the (n + 1)-grams that end at each position. Near a text's start they mean nothing."""
-    keys = [tokens.hashes()]
+    keys = [token_keys]
     while len(keys) < order:
         keys.append(batches.mix(np.roll(keys[-1], 1)) + keys[0])
     return np.stack(keys)
 
 
+def _shard_runs(sorted_keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that the keys belong to, and the bounds of each one's keys."""
+    shards = bloom.shard_of(sorted_keys, n_shards)
+    bounds = np.append(np.flatnonzero(batches.run_starts(shards)), len(shards)).astype(np.int32)
+    return shards[bounds[:-1]], bounds
+
+
 def _count_tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
     tokens = _tokens(batch["text"])
     counts = np.bincount(np.delete(tokens.ids, tokens.bounds[:-1]))
@@ -78,11 +92,10 @@ def _count_ngrams(batch: pa.RecordBatch, order: int, n_shards: int) -> pa.Record
     """Per shard, the batch's distinct keys and their counts. A frequent n-gram so leaves a batch only once."""
     tokens = _tokens(batch["text"])
     complete = _positions(tokens.bounds) >= np.maximum(np.arange(order), 1)[:, None]
-    keys, counts = np.unique(_ngram_keys(tokens, order)[complete], return_counts=True)
-    shards = bloom.shard_of(keys, n_shards)
-    bounds = np.append(np.flatnonzero(batches.run_starts(shards)), len(keys)).astype(np.int32)
+    keys, counts = np.unique(_ngram_keys(tokens.hashes(), order)[complete], return_counts=True)
+    shards, bounds = _shard_runs(keys, n_shards)
     lists = [pa.ListArray.from_arrays(bounds, values) for values in (keys.view(np.int64), counts.astype(np.int32))]
-    return pa.record_batch([pa.array(shards[bounds[:-1]]), *lists], ["shard", "keys", "counts"])
+    return pa.record_batch([pa.array(shards), *lists], ["shard", "keys", "counts"])
 
 
 def _build_shard(parts: pa.Table) -> pa.Table:
@@ -176,10 +189,9 @@ def _score_with_broadcast(
 
     def summarise(texts: pa.Array) -> pa.StructArray:
         tokens, counts = _tokens(texts), bloom.LogFrequencyFilter(*shared.value)
-        keys = _ngram_keys(tokens, order)
+        word_keys = _word_keys(tokens)
+        keys = _ngram_keys(word_keys[tokens.ids], order)
         # Frequent words need the most probes, so each distinct one is asked for once.
-        word_keys = np.zeros(len(tokens.vocabulary), np.uint64)
-        word_keys[tokens.ids] = keys[0]
         levels = np.stack([counts.levels(word_keys)[tokens.ids], *map(counts.levels, keys[1:])])
         scores = _log_probabilities(levels, tokens.bounds, outcomes)
         return batches.struct_of(**_summarise(tokens, frequent), score=scores)
@@ -190,30 +202,74 @@ def _score_with_broadcast(
         shared.destroy()
 
 
-def _score_with_shuffle(docs: DataFrame, model: LanguageModel, frequent: pa.Table) -> DataFrame:
-    order, outcomes, n_shards = model.order, model.outcomes, model.n_shards
+def _with_blocks(docs: DataFrame, frequent: pa.Table) -> DataFrame:
+    """The stored summaries. The first row of each slice of texts also holds the tokens of the slice, as its `block`."""
 
     def summarise(texts: pa.Array) -> pa.StructArray:
         tokens = _tokens(texts)
-        keys = _ngram_keys(tokens, order).T.ravel()
-        probes = batches.struct_of(shard=bloom.shard_of(keys, n_shards), key=keys.view(np.int64))
-        listed = pa.ListArray.from_arrays((tokens.bounds * order).astype(np.int32), probes)
-        return batches.struct_of(**_summarise(tokens, frequent), probes=listed)
+        block = {
+            "word_keys": _word_keys(tokens).tobytes(),
+            "ids": tokens.ids.astype(np.int32).tobytes(),
+            "bounds": tokens.bounds.tobytes(),
+        }
+        return batches.struct_of(**_summarise(tokens, frequent), block=pa.array([block] + [None] * (len(texts) - 1)))
+
+    return _numbered(docs, summarise, "block struct<word_keys: binary, ids: binary, bounds: binary>")
 
-    def answer(payload: bytes, asked: pa.Table) -> pa.Table:
-        levels = bloom.LogFrequencyFilter.from_shards({0: payload}, 1).levels(asked["key"].to_numpy().view(np.uint64))
-        return asked.select(["row", "slot"]).append_column("level", pa.array(levels))
 
-    def score(levels: pa.Array) -> pa.Array:
-        bounds = batches.bounds_of(levels.value_lengths().to_numpy() // order)
-        return pa.array(_log_probabilities(levels.flatten().to_numpy().reshape(-1, order).T, bounds, outcomes))
+def _keys_of_block(block: pa.StructScalar, order: int) -> np.ndarray:
+    word_keys = np.frombuffer(block["word_keys"].as_py(), np.uint64)
+    return _ngram_keys(word_keys[np.frombuffer(block["ids"].as_py(), np.int32)], order)
 
-    rows = _numbered(docs, summarise, "probes array<struct<shard: long, key: long>>")
-    probes = rows.select("row", F.posexplode("probes").alias("slot", "probe")).select("row", "slot", "probe.*")
-    answers = ask_by_shuffle(probes, model.shards, answer, "row long, slot int, level byte", PROBES_PER_CALL)
-    in_order = answers.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("slot", "level"))).alias("answers"))
-    scores = in_order.select("row", F.arrow_udf(score, "double")("answers.level").alias("score"))
-    return rows.drop("probes").join(stage(scores, "scores"), "row")
+
+def _score_with_shuffle(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each `row`'s `score`, from the blocks of `_with_blocks`.
+
+    A block sends each shard one message with its distinct keys in order, and gets back a byte for each. So no position
+    travels with a key, and a frequent n-gram is asked for once per block.
+    """
+    order, outcomes, n_shards = model.order, model.outcomes, model.n_shards
+
+    def ask(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stored:
+            for row, block in zip(batch["row"], batch["block"], strict=True):
+                keys = np.sort(_keys_of_block(block, order), axis=None)
+                keys = keys[batches.run_starts(keys)]
+                shards, bounds = _shard_runs(keys, n_shards)
+                messages = [keys[start:end].tobytes() for start, end in pairwise(bounds)]
+                yield pa.record_batch({"row": pa.repeat(row, len(shards)), "shard": shards, "keys": messages})
+
+    def answer(payload: bytes, asked: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(asked["keys"].to_pylist()), np.uint64)
+        bounds = batches.bounds_of(pc.binary_length(asked["keys"]).to_numpy() // KEY_BYTES)
+        levels = bloom.LogFrequencyFilter.from_shards({0: payload}, 1).levels(keys).tobytes()
+        replies = pa.array([levels[start:end] for start, end in pairwise(bounds)], pa.binary())
+        return asked.select(["row", "shard"]).append_column("levels", replies)
+
+    def score(stored: pa.Table, replies: pa.Table) -> pa.Table:
+        block = stored["block"][0]
+        levels = np.frombuffer(b"".join(replies.sort_by("shard")["levels"].to_pylist()), np.int8)
+        ranks = np.unique(_keys_of_block(block, order), return_inverse=True)[1].reshape(order, -1)
+        scores = _log_probabilities(levels[ranks], np.frombuffer(block["bounds"].as_py(), np.int64), outcomes)
+        return pa.table({"row": stored["row"][0].as_py() + np.arange(len(scores)), "score": scores})
+
+    blocks = rows.select("row", "block").where(F.col("block").isNotNull())
+    probes, n_keys = blocks.mapInArrow(ask, "row long, shard long, keys binary"), F.length("keys") / KEY_BYTES
+    with releasing_shuffle_files(rows.sparkSession), temporary_staging(rows.sparkSession, "levels") as keep:
+        schema = "row long, shard long, levels binary"
+        replies = keep(ask_by_shuffle(probes, model.shards, answer, schema, PROBES_PER_CALL, n_keys))
+        scores = blocks.groupBy("row").cogroup(replies.groupBy("row")).applyInArrow(score, "row long, score double")
+        return stage(scores, "scores")
+
+
+def _with_base_score(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add `n_known` and `base_score` to the summaries, by joining their rare tokens with the vocabulary."""
+    rare = lookup(rows.select("row", F.inline("rare")), {"token": model.vocabulary}).groupBy("row")
+    log_counts = F.col("times") * F.log10(F.col("count") + 1)
+    sums = rare.agg(F.sum("times").alias("rare_known"), F.sum(log_counts).alias("rare_log_counts"))
+    joined = rows.drop("rare").join(sums, "row", "left").fillna(0, ["rare_known", "rare_log_counts"])
+    base_score = F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * math.log10(model.outcomes)
+    return joined.withColumns({"n_known": F.col("known") + F.col("rare_known"), "base_score": base_score})
 
 
 def score_texts(
@@ -230,14 +286,8 @@ def score_texts(
     frequent = _frequent_tokens(model.vocabulary, frequent_tokens)
     shards = fetch_if_small(model.shards, broadcast_bytes)
     if shards is None:
-        rows = _score_with_shuffle(docs, model, frequent)
+        rows = _with_blocks(docs, frequent)
+        scored = _with_base_score(rows, model).join(_score_with_shuffle(rows, model), "row")
     else:
-        rows = _score_with_broadcast(docs, model, frequent, shards)
-
-    rare = lookup(rows.select("row", F.inline("rare")), {"token": model.vocabulary}).groupBy("row")
-    log_counts = F.col("times") * F.log10(F.col("count") + 1)
-    sums = rare.agg(F.sum("times").alias("rare_known"), F.sum(log_counts).alias("rare_log_counts"))
-    joined = rows.drop("rare").join(sums, "row", "left").fillna(0, ["rare_known", "rare_log_counts"])
-    base_score = F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * math.log10(model.outcomes)
-    n_known = (F.col("known") + F.col("rare_known")).alias("n_known")
-    return joined.select("doc_id", "n_tokens", n_known, base_score.alias("base_score"), "score")
+        scored = _with_base_score(_score_with_broadcast(docs, model, frequent, shards), model)
+    return scored.select("doc_id", "n_tokens", "n_known", "base_score", "score")

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.operators.joins import lookup
+from tillframe.sources.scratch import stage
 
 Answer = Callable[[bytes, pa.Table], pa.Table]
 
@@ -18,13 +19,15 @@ def fetch_if_small(shards: DataFrame, max_bytes: int) -> dict[int, bytes] | None
     return {row.shard: bytes(row.payload) for row in shards.toLocalIterator()}
 
 
-def ask_by_shuffle(probes: DataFrame, shards: DataFrame, answer: Answer, schema: str, group_rows: int) -> DataFrame:
+def ask_by_shuffle(
+    probes: DataFrame, shards: DataFrame, answer: Answer, schema: str, group_size: int, row_size: Column | int = 1
+) -> DataFrame:
     """Call `answer` with a shard's payload and the probes that name that `shard`, for a model of any size.
 
-    The probes of a busy shard are dealt by their hash into groups of about `group_rows`, and each group gets a copy of
-    the payload. `probes` is read more than once.
+    The probes of a busy shard are dealt by their hash into groups whose `row_size` adds up to about `group_size`, and
+    each group gets a copy of the payload. A group may be empty. `probes` is read more than once.
     """
-    demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / group_rows).alias("groups"))
+    demand = stage(probes.groupBy("shard").agg(F.ceil(F.sum(F.lit(row_size)) / group_size).alias("groups")), "demand")
     dealt = lookup(probes, {"shard": demand}).withColumn("group", F.pmod(F.xxhash64(*probes.columns), F.col("groups")))
     copies = shards.join(demand.toDF("shard", "copies"), "shard").select(
         F.col("shard").alias("copied_shard"),
