@@ -2,13 +2,15 @@
 
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import frame_of, odd_docs, prose, stored_docs
-from tillframe.llm import queries
+from tillframe.llm import decontamination, queries
 from tillframe.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
+from tillframe.operators.joins import lookup
 
 QUESTION = "{} walks {} {} to the mill and {} rides {} {} to the lake, so how far is {} behind if {} stops after {} {}?"
 ORIGINAL = QUESTION.format("Ada", 3, "miles", "Ben", 7, "miles", "Ada", "Ben", 5, "miles")
@@ -33,7 +35,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+@pytest.mark.parametrize("broadcast_bytes", [0, 4096, 1 << 20])
 def test_leaks_are_flagged_and_dropped_and_odd_rows_stay(spark_without_broadcasts, broadcast_bytes):
     spark = spark_without_broadcasts
     planted = [(100 + number, f"before it {text} after it") for number, text in enumerate(CASES)]
@@ -48,6 +50,23 @@ def test_leaks_are_flagged_and_dropped_and_odd_rows_stay(spark_without_broadcast
     assert Counter(drop_contaminated(docs, leaks).collect()) == Counter(clean)
 
 
+def test_few_clean_windows_are_shuffled_when_the_benchmark_is_too_large_to_broadcast(spark):
+    items = [(number, prose(500 + number, 27)) for number in range(50)]
+    docs = [*((number, prose(number, 1000)) for number in range(20)), (20, items[7][1])]
+    joined = []
+
+    def counting_lookup(windows, dimensions):
+        joined.append(windows.count())
+        return lookup(windows, dimensions)
+
+    with patch.object(decontamination, "lookup", counting_lookup):
+        benchmark = frame_of(spark, items).toDF("item_id", "text")
+        leaks = find_leaks(frame_of(spark, docs), benchmark, broadcast_bytes=32_000)
+    assert [(row.key.doc, row.item_id, row.matched_tokens) for row in leaks.collect()] == [(20, 7, 27)]
+    # The leak has 20 of about 40,000 windows.
+    assert 20 <= joined[0] < 200
+
+
 def test_the_sample_is_flagged_where_thirteen_words_are_shared(spark, sample_dir):
     def windows(text):
         words = re.findall(r"\w+", text.lower())

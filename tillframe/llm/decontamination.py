@@ -6,12 +6,14 @@ those of the items. Only built-in Spark functions are used.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.llm.rows import row_key
-from tillframe.sources.scratch import stage, temporary_staging
+from tillframe.operators.joins import lookup
+from tillframe.sources.scratch import Keep, stage, temporary_staging
 
 TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}"
 NUMBER, NAME, UNIT = SLOTS = "<number>", "<name>", "<unit>"
@@ -29,6 +31,10 @@ UNITS = [*COUNTED_UNITS, *(f"{unit}s" for unit in COUNTED_UNITS), *OTHER_UNITS]
 MIN_FIXED_WORDS = 4
 MIN_ITEM_TOKENS = 5
 
+# In the Bloom filter of a large benchmark: the bits that a window sets, and the most that a broadcast cell takes.
+BITS_SET = 4
+CELL_BYTES = 64
+
 
 def _placeholder(written: Column, word: Column) -> Column:
     return (
@@ -68,30 +74,53 @@ def _windows(canonical: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows to look for. An item shorter than `window` is a single one."""
+    """The windows to look for. An item shorter than `window` is a single one.
+
+    A template window without slots is left out, since it matches only where its words do.
+    """
     identity = F.struct(benchmark["item_id"], F.xxhash64(benchmark["text"]).alias("text_hash"))
     windows = _windows(_canonical(benchmark, identity), range(MIN_ITEM_TOKENS, window + 1))
     start, size, n_tokens = F.col("start"), F.col("size"), F.size("words")
     cut = windows.where((size == F.least(n_tokens, F.lit(window))) & (start + size <= n_tokens)).select(
         "hash",
+        "verbatim",
         F.col("id").alias("item"),
         n_tokens.alias("item_tokens"),
         start.alias("item_start"),
         F.slice("words", start + 1, size).alias("item_word"),
         F.slice(F.when(F.col("verbatim"), F.col("words")).otherwise(F.col("template")), start + 1, size).alias("token"),
     )
-    return cut.where(F.size(F.filter("token", lambda token: ~token.isin(*SLOTS))) >= MIN_FIXED_WORDS)
+    n_fixed = F.size(F.filter("token", lambda token: ~token.isin(*SLOTS)))
+    return cut.where((n_fixed >= MIN_FIXED_WORDS) & (F.col("verbatim") | (n_fixed < F.size("token")))).drop("verbatim")
+
+
+def _possible_hits(windows: DataFrame, items: DataFrame, n_cells: int) -> DataFrame:
+    """The windows that pass a Bloom filter of the items' hashes: all that match, and a few others.
+
+    The filter is a table of at most `n_cells` 64-bit cells, so it can be broadcast however many items there are.
+    """
+    cell, one = F.pmod("hash", F.lit(n_cells)), F.lit(1).cast("long")
+    places = [F.shiftright("hash", 58 - 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_SET)]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, place) for place in places])
+    cells = items.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    probed = windows.withColumn("cell", cell).join(F.broadcast(cells), "cell")
+    return probed.where(F.col("bits").bitwiseAND(bits) == bits).select(*windows.columns)
 
 
-def _aligned_tokens(docs: DataFrame, items: DataFrame, broadcast_bytes: int) -> DataFrame:
+def _aligned_tokens(docs: DataFrame, items: DataFrame, broadcast_bytes: int, keep: Keep) -> DataFrame:
     """Per document, item and `shift` between them: the `pairs` of an item's token and the word in its place."""
     # A window holds its words twice. The rest of its row takes under 64 bytes per token.
     window_bytes = 2 * F.octet_length(F.array_join("item_word", " ")) + 64 * F.size("token")
-    sizes, total_bytes = items.agg(F.collect_set(F.size("token")), F.sum(window_bytes)).first()
+    sizes, total_bytes, n_windows = items.agg(F.collect_set(F.size("token")), F.sum(window_bytes), F.count("*")).first()
     windows = _windows(_canonical(docs, row_key(docs)), sizes or [MIN_ITEM_TOKENS])
     words = F.slice("words", F.col("start") + 1, "size").alias("word")
     narrow = windows.select("id", "start", "verbatim", "hash", words)
-    hits = narrow.join(F.broadcast(items) if (total_bytes or 0) <= broadcast_bytes else items, "hash")
+    if (total_bytes or 0) <= broadcast_bytes:
+        hits = narrow.join(F.broadcast(items), "hash")
+    else:
+        n_cells = max(1, min(n_windows, broadcast_bytes // CELL_BYTES))
+        # Items can share a window. An inner lookup then gives a row for each of them, like any join.
+        hits = lookup(keep(_possible_hits(narrow, items, n_cells)), {"hash": items})
     tokens = hits.select("*", F.posexplode(F.arrays_zip("token", "item_word", "word")).alias("offset", "pair"))
     pair = F.struct("pair.*", "verbatim", (F.col("item_start") + F.col("offset")).alias("position"))
     shift = (F.col("start") - F.col("item_start")).alias("shift")
@@ -128,12 +157,13 @@ def find_leaks(
     An item has leaked if matching windows cover `min_tokens` of its tokens, or `min_share` of a short one. Verbatim
     windows always count. Template windows at one shift count together, if their slots are consistent. Null texts and
     items of under five tokens match nothing, and repeated items count once. The items' windows are broadcast if they
-    take at most `broadcast_bytes`, so that only hits are shuffled; beyond that the join is a shuffle.
+    take at most `broadcast_bytes`, so that only hits are shuffled. Beyond that, a Bloom filter of that size is
+    broadcast, and the windows that pass it are joined by a salted shuffle. The result is the same.
     """
     if window < MIN_ITEM_TOKENS:
         raise ValueError(f"a window needs at least {MIN_ITEM_TOKENS} tokens")
     with temporary_staging(docs.sparkSession, "benchmark_windows") as keep:
-        aligned = _aligned_tokens(docs, keep(_item_windows(benchmark, window)), broadcast_bytes)
+        aligned = _aligned_tokens(docs, keep(_item_windows(benchmark, window)), broadcast_bytes, keep)
         judged = aligned.withColumn("consistent", _slots_are_consistent(F.col("pairs")))
         tokens = judged.select("id", "item", "item_tokens", "consistent", F.inline("pairs"))
         changed = F.col("word") != F.col("item_word")
