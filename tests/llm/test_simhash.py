@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tests.comparing import plan_of
-from tests.llm.corpus import frame_of, lower_ascii, odd_docs, stored_docs, words_of
+from tests.llm.corpus import frame_of, lower_ascii, odd_docs, prose, stored_docs, words_of
 from tillframe.llm import queries
 from tillframe.llm.hamming import bucket_masks, connect_close_fingerprints
 from tillframe.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -65,7 +65,18 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_dropping_shuffles_the_texts_only_once(spark_without_broadcasts, sample_dir):
     plan = plan_of(drop_near_duplicates(read_documents(spark_without_broadcasts, sample_dir)))
-    assert "Exchange" not in plan.partition("LeftSemi")[0]
+    assert "Exchange" not in plan.partition("LeftAnti")[0]
+
+
+def test_dropping_shuffles_no_text_while_the_surplus_keys_can_be_broadcast(spark, sample_dir):
+    assert "Exchange hashpartitioning" not in plan_of(drop_near_duplicates(read_documents(spark, sample_dir)))
+
+
+def test_a_row_that_fills_most_of_the_table_is_salted_and_stays_once(spark_without_broadcasts):
+    others = [(number, prose(number, 30)) for number in range(2, 50)]
+    kept = drop_near_duplicates(frame_of(spark_without_broadcasts, [(1, prose(1, 30))] * 5000 + others))
+    assert "_salt" in plan_of(kept)
+    assert sorted(kept.collect()) == [(1, prose(1, 30)), *others]
 
 
 @pytest.mark.parametrize("tile_size", [16, 4096])

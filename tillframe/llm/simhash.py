@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.llm.batches import text_function
@@ -72,9 +72,16 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """Of each group, the one row with the smallest id, with all its columns. If that row is repeated, it stays once."""
+    """Of each group, the one row with the smallest id, with all its columns. If that row is repeated, it stays once.
+
+    The texts are joined with the keys of the surplus rows, so they aren't shuffled while those can be broadcast.
+    """
     groups = _with_leaders(docs, shingle_words, radius, TILE_SIZE)
-    leaders = groups.where(F.col("key") == F.col("leader")).select("key")
-    kept = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row")).join(leaders, "key", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
-    return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    keys = groups.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
+    surplus = stage(keys.where(~F.col("leads") | (F.col("count") > 1)).drop("count"), "surplus_keys")
+    rows = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
+    kept = lookup(rows, {"key": surplus}, "left_anti")
+    repeated_leaders = surplus.where("leads")
+    if not repeated_leaders.isEmpty():
+        kept = kept.unionByName(lookup(rows, {"key": repeated_leaders}, "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
