@@ -149,6 +149,43 @@ EXAMPLES = [
     ),
     ("customer_sales_rank", {}, [(4, 3, None, 1, 1), (3, 3, 30.01, 2, 2), (1, 1, 20.0, 3, 1), (2, 2, 20.0, 3, 1)]),
     ("shared_name_audit", {}, [("customers", "Kim", 2, 40.0, 20.0), ("products", "Desk", 2, 40.0, 20.0)]),
+    (
+        "customer_scorecard",
+        {},
+        [
+            (1, 2, 1, 20.0, 9.99, 2.5, 0.0, 100.0, 0.0),
+            (2, 1, 0, 20.0, 20.0, 10.0, 0.0, 100.0, 0.0),
+            (3, 1, 1, 30.01, 0.0, 15.005, 0.0, 0.0, 0.0),
+            (4, 1, 0, 0.0, 0.0, 0.0, None, None, None),
+        ],
+    ),
+    (
+        "manager_scorecard",
+        {},
+        [
+            (1, 2011, "Ada", 1, 1, 10.01, 10.01, 1.25125, -0.99, 3),
+            (2, 2011, "Ada", 1, 1, 20.0, None, 10.0, 9.0, 2),
+            (3, 2011, "Ben", 2, 2, 30.01, 30.01, 15.005, -1.99, 1),
+            (1, 2012, "Ada", 1, 1, 9.99, None, 1.24875, None, 1),
+        ],
+    ),
+    (
+        "coffee_hierarchy_scorecard",
+        {},
+        [
+            ("total", None, None, None, 1500.0, 17.19, 10.67, 222.96, None),
+            ("market", "East", None, None, 1400.0, 12.35, 10.0, 148.86, 93.33),
+            ("market", "West", None, None, 100.0, 85.0, 20.0, 74.1, 6.67),
+            ("state", "East", "Ash", None, 800.0, 12.35, 10.0, 78.76, 57.14),
+            ("state", "East", "Elm", None, 600.0, 12.35, 10.0, 70.1, 42.86),
+            ("state", "West", None, None, 100.0, 80.0, 20.0, 70.1, 100.0),
+            ("state", "West", "Yew", None, 0.0, None, None, 4.0, 0.0),
+            ("area", "East", "Ash", 1, 800.0, 12.35, 10.0, 78.76, 100.0),
+            ("area", "East", "Elm", 2, 600.0, 12.35, 10.0, 70.1, 100.0),
+            ("area", "West", None, 3, 100.0, 80.0, 20.0, 70.1, 100.0),
+            ("area", "West", "Yew", 4, 0.0, None, None, 4.0, None),
+        ],
+    ),
     ("return_rate", {"status": "returned"}, [(0.3333,)]),
     ("top_returning_customers", {"k": 1, "status": "returned"}, [("Kim", 1), ("Max", 1)]),
     (
