@@ -9,6 +9,7 @@ from tests.comparing import plan_of, rows_of, sql_rows
 from tillframe.coffee.sample import sample_facts
 from tillframe.coffee.tables import CoffeeTables
 from tillframe.definitions import sql_definition
+from tillframe.operators import joins
 from tillframe.plans.retail_load import check_rows
 from tillframe.registry import all_queries
 from tillframe.retail.tables import RetailTables
@@ -101,6 +102,14 @@ def test_the_large_table_is_read_once(executed_plan, name, table):
     assert len(scans_of(executed_plan(name), table)) == 1
 
 
+def test_a_large_dimension_adds_one_scan_of_the_key_for_all_reports(executed_plan):
+    joins._run_once.cache_clear()
+    with patch.object(joins, "hot_values", wraps=joins.hot_values) as probing:
+        plans = [executed_plan(name, "3k") for name in ("top_growth_products", "product_rank_in_market")]
+    assert [len(scans_of(plan, "coffee_facts")) for plan in plans] == [1, 1]
+    assert [call.args[0].columns for call in probing.call_args_list] == [["area_id"]]
+
+
 @pytest.mark.parametrize(
     "name, operator",
     [
