@@ -49,6 +49,10 @@ def test_endless_nesting_keeps_all_text(opening):
     assert render_html(f"{opening}x " * 3000).count("x") == 3000
 
 
+def test_endless_misnesting_keeps_all_text():
+    assert render_html(f"{'<b>' * 20}<div>x{'</b>' * 20}" * 300).count("x") == 300
+
+
 def test_odd_pages(spark):
     long_page, number = "<p>word" * 50_000, "&#" + "9" * 5000
     pages = [(1, None, "old"), (2, "", "old"), *[(None, "<p>a", None)] * 2, (3, long_page, ""), (4, number, "")]

@@ -55,6 +55,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
+    depth: int = 0
 
 
 def _decode(text: str) -> str:
@@ -105,7 +106,10 @@ class _TreeBuilder:
             self._close(*IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             self._close({"p"}, SCOPES)
-        del self.open[MAX_DEPTH:]
+        # Misnested end tags close ancestors of open elements, so the tree can be far deeper than this stack.
+        while self.open[-1].depth >= MAX_DEPTH:
+            self.open.pop()
+        element.depth = self.open[-1].depth + 1
         self.open[-1].children.append(element)
         self.open.append(element)
         if tag in VOID or (self_closing and self._find({"svg", "math"}, BLOCKS)):
