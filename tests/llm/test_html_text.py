@@ -22,6 +22,10 @@ RENDERINGS = {
     "x<pre>\n a  b\n\n  c\n</pre>y": "x\n\n a  b\n\n  c\n\ny",
     "<ul><li>a<ol start=9><li>b<li hidden>x<li>c<br>d</ol><li>e</ul>f": "- a\n  9. b\n  10. c\n      d\n- e\n\nf",
     "<ol reversed><li>a<li value=7>b<li>c</ol>": "3. a\n7. b\n6. c",
+    "<ol type=a start=26><li>a<li>b<li type=I value=1994>c<li value=0>d</ol>": "z. a\naa. b\nMCMXCIV. c\n0. d",
+    "<style>nav ul{list-style:none}</style><nav><ul><li>a</ul></nav><ul><li>b</ul>": "a\n\n- b",
+    "<style>i{display:block}.c{white-space:pre}</style>a<i>b</i><u class=c>c  d</u>": "a\nb\nc  d",
+    "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>a": "a",
     "<dl><dt>a<dd>b<dt>c</dl><blockquote><p>d<p>e</blockquote>": "a\n    b\nc\n\n    d\n\n    e",
     "<table><th>Item<th>Qty<tr><td>Tea<td align=right>7<tr><td>日本茶<td>12</table>": "Item    Qty\nTea       7\n日本茶  12",
     "<table><td rowspan=2>a<td colspan=2>wide cell<tr><td>b<br>c<td>d</table>": "a  wide cell\n   b  d\n   c",
@@ -29,6 +33,21 @@ RENDERINGS = {
     "<table>stray<td><table><td>a<td>b</table><td>c</table>": "stray\na  b  c",
     "<b hidden><p>a</b></p>b</span></div><td>c<p class='open": "b c",
 }
+STYLED_PAGE = """<div class="box wide"><p id=first class=note>a</p><section><p class=note>b</p></section></div>
+<p data-role=ad>c</p><p class=Note style="display: block">d</p>"""
+# Each style sheet, and the words of that page that it leaves visible.
+SHEETS = {
+    ".note { color: red; DISPLAY: none }": "c d",
+    ".box.wide > p, [data-role='ad'] {display:none}": "b d",
+    "html body DIV section p {visibility:hidden} .box.narrow p, section > div p {display:none}": "a c d",
+    "#first {display:block} .note {display:none}": "a c d",
+    ".note {display:none} .note {display:block} p {display:none}": "a b d",
+    "p {display:none !important} #first {display:block}": "",
+    "@media print {p {display:none}} @media (max-width: 600px) {p {display:none}}": "a b c d",
+    "@import 'x.css'; @media only screen and (min-width: 40em), print {#first {display:none}}": "b c d",
+    "/* p {display:none} */ p:hover, p + p, :is(b, p, i), p > {display:none} body {display:none}": "a b c d",
+    "p::after {content: '}'} } [data-role] {display:none": "a b d",
+}
 TAGS = "p div b a li ul ol table tr td th tbody caption pre dd br h1 option blockquote".split()
 
 
@@ -37,6 +56,17 @@ def test_rendering(html, text):
     assert render_html(html) == text
 
 
+@pytest.mark.parametrize(("sheet", "words"), SHEETS.items())
+def test_style_sheets_hide_what_a_browser_would(sheet, words):
+    assert render_html(f"{STYLED_PAGE}<style>{sheet}</style>").split() == words.split()
+
+
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from([*"{}()[]>,;*'\" ", "p", ".note", "/*", "*/", "@media ", "display:none", "="])))
+def test_a_broken_sheet_at_most_hides_words(parts):
+    assert set(render_html(f"<style>{''.join(parts)}</style>{STYLED_PAGE}").split()) <= set("abcd")
+
+
 @settings(max_examples=500)
 @given(st.lists(st.tuples(st.sampled_from(["<", "</"]), st.sampled_from(TAGS))))
 def test_no_nesting_loses_a_word(tags):

@@ -6,12 +6,14 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count, repeat
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tillframe.llm.batches import text_function
+from tillframe.llm.html_style import apply_styles
 from tillframe.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
 
 NEVER_SHOWN = frozenset(
@@ -33,7 +35,10 @@ MAX_SPAN = 1000
 
 # Only the white space that has to change: runs, and single characters other than a space.
 COLLAPSIBLE = re.compile(r" [ \t\n\f]+|[\t\n\f][ \t\n\f]*")
-DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space|text-align)\s*:\s*([a-z-]+)")
+
+# The list styles that count, by the `type` attribute that stands for them.
+NUMBERINGS = {"1": "decimal", "a": "lower-alpha", "A": "upper-alpha", "i": "lower-roman", "I": "upper-roman"}
+ROMAN_NUMERALS = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
 
 class _Context(NamedTuple):
@@ -51,11 +56,6 @@ class _Cell(NamedTuple):
     right_aligned: bool
 
 
-def _style(element: Element) -> dict[str, str]:
-    style = element.attributes.get("style")
-    return dict(DECLARATION.findall(style.lower())) if style else {}
-
-
 def _number(element: Element, attribute: str, default: int) -> int:
     written = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
     return int(written[1]) if written else default
@@ -74,12 +74,11 @@ def _width(line: str) -> int:
 
 def _inside(element: Element, context: _Context) -> _Context | None:
     """The context of an element's children, or None if it isn't rendered at all."""
-    tag, attributes = element.tag, element.attributes
+    tag, attributes, style = element.tag, element.attributes, element.style
     if tag in NEVER_SHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
         return None
     if tag in PREFORMATTED:
         context = context._replace(preformatted=True)
-    style = _style(element)
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         context = context._replace(visible=style["visibility"] == "visible")
     if "white-space" in style:
@@ -87,20 +86,38 @@ def _inside(element: Element, context: _Context) -> _Context | None:
     return None if style.get("display") == "none" else context
 
 
+def _numeral(number: int, numbering: str) -> str:
+    """A number in one of the `NUMBERINGS`, or in digits if that has no spelling for it."""
+    written = ""
+    if numbering.endswith("alpha"):
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            written = ascii_lowercase[letter] + written
+    elif numbering.endswith("roman") and 0 < number < 4000:
+        for letters, value in ROMAN_NUMERALS.items():
+            times, number = divmod(number, value)
+            written += letters * times
+    return (written.upper() if numbering.startswith("upper") else written) or str(number)
+
+
+def _list_style(element: Element, default: str) -> str:
+    return element.style.get("list-style") or NUMBERINGS.get(element.attributes.get("type"), default)
+
+
 class _Markers:
     """The bullets or numbers of one list."""
 
     def __init__(self, owner: Element):
-        self._numbered = owner.tag == "ol"
+        self._style = _list_style(owner, "decimal" if owner.tag == "ol" else "disc")
         self._step = -1 if "reversed" in owner.attributes else 1
         self._upcoming = _number(owner, "start", len(_children(owner, "li")) if self._step < 0 else 1)
 
     def take(self, item: Element) -> str:
-        if not self._numbered:
-            return "- "
-        number = _number(item, "value", self._upcoming)
+        number, style = _number(item, "value", self._upcoming), _list_style(item, self._style)
         self._upcoming = number + self._step
-        return f"{number}. "
+        if style in NUMBERINGS.values():
+            return f"{_numeral(number, style)}. "
+        return "" if style == "none" else "- "
 
 
 class _Flow:
@@ -170,7 +187,7 @@ class _Flow:
 
 def _margin(element: Element, context: _Context) -> int:
     """The number of line breaks around an element."""
-    display = _style(element).get("display", "")
+    display = element.style.get("display", "")
     if display.startswith("inline"):
         return 0
     if element.tag in SPACED:
@@ -204,7 +221,7 @@ def _table_rows(table: Element, context: _Context, above: list) -> Iterator[list
                 end = column + min(max(_number(cell, "colspan", 1), 1), MAX_SPAN)
                 if (height := _number(cell, "rowspan", 1) or math.inf) > 1:
                     taken_until.update(dict.fromkeys(range(column, end), row_number + height))
-                alignment = _style(cell).get("text-align", cell.attributes.get("align", "").lower())
+                alignment = cell.style.get("text-align", cell.attributes.get("align", "").lower())
                 cells.append(_Cell(column, end, _render(cell.children, inner), alignment == "right"))
                 column = end
             yield [cell for cell in cells if cell.lines]
@@ -245,9 +262,11 @@ def render_html(html: str) -> str:
     """All visible text of one page, navigation and footers included.
 
     Left out are the head, scripts, comments, templates, closed dialogs and details, and what is hidden by the `hidden`
-    attribute or an inline style. Style sheets are not applied.
+    attribute, an inline style or a style sheet within the page.
     """
-    return "\n".join(_render(parse_html(html).children, _Context()))
+    root = parse_html(html)
+    apply_styles(root)
+    return "\n".join(_render(root.children, _Context()))
 
 
 def visible_text(html: Column | str) -> Column:

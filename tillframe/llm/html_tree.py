@@ -56,6 +56,7 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
     depth: int = 0
+    style: dict[str, str] = field(default_factory=dict)
 
 
 def _decode(text: str) -> str:
