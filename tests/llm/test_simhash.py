@@ -63,9 +63,13 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(leaders)
 
 
-def test_dropping_shuffles_the_texts_only_once(spark_without_broadcasts, sample_dir):
+def test_dropping_shuffles_only_suspected_texts_and_those_once(spark_without_broadcasts, sample_dir):
     plan = plan_of(drop_near_duplicates(read_documents(spark_without_broadcasts, sample_dir)))
+    above, _, shuffled = plan.rpartition("LeftAnti")
     assert "Exchange" not in plan.partition("LeftAnti")[0]
+    assert "Exchange hashpartitioning" not in above
+    assert "text#" in above
+    assert "text#" not in shuffled
 
 
 def test_dropping_shuffles_no_text_while_the_surplus_keys_can_be_broadcast(spark, sample_dir):

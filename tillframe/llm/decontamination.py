@@ -6,12 +6,12 @@ those of the items. Only built-in Spark functions are used.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.llm.rows import row_key
+from tillframe.llm.screening import Screen, without_keys
 from tillframe.operators.joins import lookup
 from tillframe.sources.scratch import Keep, stage, temporary_staging
 
@@ -31,10 +31,6 @@ UNITS = [*COUNTED_UNITS, *(f"{unit}s" for unit in COUNTED_UNITS), *OTHER_UNITS]
 MIN_FIXED_WORDS = 4
 MIN_ITEM_TOKENS = 5
 
-# In the Bloom filter of a large benchmark: the bits that a window sets, and the most that a broadcast cell takes.
-BITS_SET = 4
-CELL_BYTES = 64
-
 
 def _placeholder(written: Column, word: Column) -> Column:
     return (
@@ -94,19 +90,6 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return cut.where((n_fixed >= MIN_FIXED_WORDS) & (F.col("verbatim") | (n_fixed < F.size("token")))).drop("verbatim")
 
 
-def _possible_hits(windows: DataFrame, items: DataFrame, n_cells: int) -> DataFrame:
-    """The windows that pass a Bloom filter of the items' hashes: all that match, and a few others.
-
-    The filter is a table of at most `n_cells` 64-bit cells, so it can be broadcast however many items there are.
-    """
-    cell, one = F.pmod("hash", F.lit(n_cells)), F.lit(1).cast("long")
-    places = [F.shiftright("hash", 58 - 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_SET)]
-    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, place) for place in places])
-    cells = items.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    probed = windows.withColumn("cell", cell).join(F.broadcast(cells), "cell")
-    return probed.where(F.col("bits").bitwiseAND(bits) == bits).select(*windows.columns)
-
-
 def _aligned_tokens(docs: DataFrame, items: DataFrame, broadcast_bytes: int, keep: Keep) -> DataFrame:
     """Per document, item and `shift` between them: the `pairs` of an item's token and the word in its place."""
     # A window holds its words twice. The rest of its row takes under 64 bytes per token.
@@ -118,9 +101,9 @@ def _aligned_tokens(docs: DataFrame, items: DataFrame, broadcast_bytes: int, kee
     if (total_bytes or 0) <= broadcast_bytes:
         hits = narrow.join(F.broadcast(items), "hash")
     else:
-        n_cells = max(1, min(n_windows, broadcast_bytes // CELL_BYTES))
+        screen = Screen(items, F.col("hash"), n_windows, broadcast_bytes)
         # Items can share a window. An inner lookup then gives a row for each of them, like any join.
-        hits = lookup(keep(_possible_hits(narrow, items, n_cells)), {"hash": items})
+        hits = lookup(keep(screen.suspects(narrow)), {"hash": items})
     tokens = hits.select("*", F.posexplode(F.arrays_zip("token", "item_word", "word")).alias("offset", "pair"))
     pair = F.struct("pair.*", "verbatim", (F.col("item_start") + F.col("offset")).alias("position"))
     shift = (F.col("start") - F.col("item_start")).alias("shift")
@@ -194,4 +177,4 @@ def flag_contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows without any of the `leaks`, with all their columns."""
     keyed = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
-    return keyed.join(leaks.select("key"), "key", "left_anti").select("row.*")
+    return without_keys(keyed, leaks).select("row.*")

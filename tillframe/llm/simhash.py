@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillframe.llm.batches import text_function
 from tillframe.llm.hamming import TILE_SIZE, connect_close_fingerprints
 from tillframe.llm.rows import LAST_ID, row_key
+from tillframe.llm.screening import without_keys
 from tillframe.operators.components import connected_components
 from tillframe.operators.joins import lookup
 from tillframe.sources.scratch import stage
@@ -74,13 +75,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Of each group, the one row with the smallest id, with all its columns. If that row is repeated, it stays once.
 
-    The texts are joined with the keys of the surplus rows, so they aren't shuffled while those can be broadcast.
+    The surplus rows go by `without_keys`, which shuffles as few of the texts as their number allows.
     """
     groups = _with_leaders(docs, shingle_words, radius, TILE_SIZE)
     keys = groups.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
     surplus = stage(keys.where(~F.col("leads") | (F.col("count") > 1)).drop("count"), "surplus_keys")
     rows = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
-    kept = lookup(rows, {"key": surplus}, "left_anti")
+    kept = without_keys(rows, surplus)
     repeated_leaders = surplus.where("leads")
     if not repeated_leaders.isEmpty():
         kept = kept.unionByName(lookup(rows, {"key": repeated_leaders}, "left_semi").dropDuplicates(["key"]))
