@@ -15,8 +15,9 @@ from tillframe.operators.joins import lookup
 QUESTION = "{} walks {} {} to the mill and {} rides {} {} to the lake, so how far is {} behind if {} stops after {} {}?"
 ORIGINAL = QUESTION.format("Ada", 3, "miles", "Ben", 7, "miles", "Ada", "Ben", 5, "miles")
 SHORT = "Name the deepest lake on earth."
+LONG_SLOTS = "Did Ana Sofía Ruiz sell three hundred plums or pears?"
 ODD_ITEMS = [(1, ORIGINAL), (4, None), (5, ""), (6, "la la"), (None, prose(71, 20))]
-ITEMS = [(1, ORIGINAL), (2, SHORT), (3, prose(70, 80)), *ODD_ITEMS]
+ITEMS = [(1, ORIGINAL), (2, SHORT), (3, prose(70, 80)), (7, LONG_SLOTS), *ODD_ITEMS]
 
 # Each text, and the item and kind of change that it must be flagged for.
 CASES = {
@@ -25,6 +26,16 @@ CASES = {
     ORIGINAL.title(): (1, False),
     QUESTION.format("Zoë", "1,200.5", "km", "Ravi", "nine", "km", "Zoë", "Ravi", 8, "km"): (1, True),
     QUESTION.format("Ben", 1, "yard", "Ada", 2, "yards", "Ben", "Ada", 3, "yards"): (1, True),
+    QUESTION.format("Mary Ann", "twenty-five", "km", "Jean-Luc", "two hundred", "km", "Mary Ann", "Jean-Luc", 8, "km"): (
+        1,
+        True,
+    ),
+    f"Question: {QUESTION.format('Zoë', 1, 'km', 'Ravi', 2, 'km', 'Zoë', 'Ravi', 8, 'km')}": (1, True),
+    f"Today {QUESTION.format('Zoë', 1, 'km', 'Ravi', 2, 'km', 'Zoë', 'Ravi', 8, 'km')}": (1, True),
+    f"Today {ORIGINAL}": (1, False),
+    QUESTION.format("Jo Lee", 1, "km", "Al Lee", 2, "km", "Jo Lee", "Al Lee", 8, "km"): (1, True),
+    QUESTION.format("Jo Lee", 1, "km", "Al Fox", 2, "km", "Al Fox", "Jo Lee", 8, "km"): None,
+    "Did Bo sell 4 plums or pears?": (7, True),
     QUESTION.format("Zoë", 1, "km", "Ravi", 2, "km", "Omar", "Lena", 8, "km"): None,
     QUESTION.format("Zoë", 1, "km", "Zoë", 2, "km", "Zoë", "Zoë", 8, "km"): None,
     QUESTION.format("Zoë", 1, "km", "Ravi", 2, "hours", "Zoë", "Ravi", 8, "euros"): None,
@@ -46,6 +57,7 @@ def test_leaks_are_flagged_and_dropped_and_odd_rows_stay(spark_without_broadcast
     expected = {100 + number: leak for number, leak in enumerate(CASES.values()) if leak}
     assert len(rows) == len(odd_docs()) + len(planted) + 1
     assert {row.doc_id: (row.item_id, row.reparameterised) for row in rows if row.contaminated} == expected
+    assert {row.item_share for row in rows if row.item_id == 7} == {1.0}
     clean = [row for row in docs.collect() if row.doc_id not in expected]
     assert Counter(drop_contaminated(docs, leaks).collect()) == Counter(clean)
 

@@ -1,11 +1,12 @@
 """Finding benchmark items in documents, also when their numbers, names or units have been exchanged.
 
 Texts are read as words and numbers; case, punctuation and spacing don't count. A text's *template* has a typed slot in
-place of each number, capitalised word and unit. Windows of the templates, and of the plain words, are hash-joined with
-those of the items. Only built-in Spark functions are used.
+place of each number, name and unit. Numbers or capitalised words with just a space or hyphen between them fill one slot,
+so "Mary Ann" can stand for "Ben" and "twenty-five" for "7". Windows of the templates, and of the plain words, are
+hash-joined with those of the items. Only built-in Spark functions are used.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from tillframe.operators.joins import lookup
 from tillframe.sources.scratch import Keep, stage, temporary_staging
 
 TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}"
+# Group 1 is filled if it alone parts a token from the one before.
+JOINED_TOKEN = rf"(\G[ -])?(?:{TOKEN})"
 NUMBER, NAME, UNIT = SLOTS = "<number>", "<name>", "<unit>"
 
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -41,32 +44,62 @@ def _placeholder(written: Column, word: Column) -> Column:
     )
 
 
+def _token_start(joint: Column, position: Column) -> Column:
+    """The position of a word, or null if it continues the name or number before it."""
+    kind = F.get("kinds", position)
+    continues = (kind == F.get("kinds", position - 1)) & kind.isin(NUMBER, NAME) & (joint != "")
+    return F.when(continues, None).otherwise(position)
+
+
 def _canonical(texts: DataFrame, identity: Column) -> DataFrame:
-    """`id`, the lower-case `words`, and the `template` of the same length."""
-    written = texts.select(identity.alias("id"), F.regexp_extract_all(texts["text"], F.lit(TOKEN), 0).alias("written"))
+    """`id`, the lower-case `words`, each one's slot or itself as `kinds`, and the `edges` of the template's tokens."""
+    written = texts.select(
+        identity.alias("id"),
+        F.regexp_extract_all(texts["text"], F.lit(TOKEN), 0).alias("written"),
+        F.regexp_extract_all(texts["text"], F.lit(JOINED_TOKEN), 1).alias("joints"),
+    )
     lowered = written.withColumn("words", F.transform("written", lambda token: F.lower(token)))
-    return lowered.select("id", "words", F.zip_with("written", "words", _placeholder).alias("template"))
+    typed = lowered.withColumn("kinds", F.zip_with("written", "words", _placeholder))
+    edges = F.array_append(F.array_compact(F.transform("joints", _token_start)), F.size("words"))
+    return typed.select("id", "words", "kinds", edges.alias("edges"))
 
 
 def _windows(canonical: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Add a row for each `start` and `size`, with the `hash` of the words (`verbatim`), and one for the template."""
-    start = F.col("start")
+    """For each `start` and `size`, a row with the `hash` of so many words (`verbatim`), and one for template tokens.
 
-    def window(size: int, verbatim: bool) -> list[Column]:
-        tokens = [F.get("word_hashes" if verbatim else "template_hashes", start + shift) for shift in range(size)]
-        return [F.lit(size), F.lit(verbatim), F.xxhash64(F.lit(size), F.lit(verbatim), *tokens)]
+    A row also has the words `covered`, the `cuts` between its tokens, and the number of such tokens in the text.
+    """
+    start, size, verbatim = F.col("start"), F.col("size"), F.col("verbatim")
+
+    def window(length: int, of_words: bool) -> list[Column]:
+        tokens = [F.get("word_hashes" if of_words else "template_hashes", start + shift) for shift in range(length)]
+        return [F.lit(length), F.lit(of_words), F.xxhash64(F.lit(length), F.lit(of_words), *tokens)]
 
     hashed = canonical.withColumns(
         {
             "word_hashes": F.transform("words", lambda word: F.xxhash64(word)),
-            "template_hashes": F.transform("template", lambda token: F.xxhash64(token)),
+            "template_hashes": F.transform("edges", lambda edge: F.xxhash64(F.get("kinds", edge))),
         }
     )
     last_start = F.size("words") - min(sizes)
     placed = hashed.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-    views = [part for size in sizes for verbatim in (True, False) for part in window(size, verbatim)]
+    views = [part for length in sizes for of_words in (True, False) for part in window(length, of_words)]
     stacked = F.stack(F.lit(2 * len(sizes)), *views).alias("size", "verbatim", "hash")
-    return placed.select("id", "words", "template", "start", stacked)
+    n_tokens = F.when(verbatim, F.size("words")).otherwise(F.size("edges") - 1)
+    first, end = (F.when(verbatim, token).otherwise(F.get("edges", token)) for token in (start, start + size))
+    cuts = F.when(verbatim, F.sequence(start, start + size)).otherwise(F.slice("edges", start + 1, size + 1))
+    whole = placed.select(*canonical.columns, "start", stacked).where(start + size <= n_tokens)
+    return whole.withColumns({"n_tokens": n_tokens, "covered": F.slice("words", first + 1, end - first), "cuts": cuts})
+
+
+def _per_token(describe: Callable[[Column, Column], Column]) -> Column:
+    """A value for each token of a window, from the positions of its first word and of the word after it."""
+    n_tokens = F.size("cuts") - 1
+    return F.zip_with(F.slice("cuts", 1, n_tokens), F.slice("cuts", 2, n_tokens), describe)
+
+
+def _filling(first: Column, end: Column) -> Column:
+    return F.array_join(F.slice("covered", first - F.col("cuts")[0] + 1, end - first), " ")
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -76,54 +109,61 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """
     identity = F.struct(benchmark["item_id"], F.xxhash64(benchmark["text"]).alias("text_hash"))
     windows = _windows(_canonical(benchmark, identity), range(MIN_ITEM_TOKENS, window + 1))
-    start, size, n_tokens = F.col("start"), F.col("size"), F.size("words")
-    cut = windows.where((size == F.least(n_tokens, F.lit(window))) & (start + size <= n_tokens)).select(
+    kinds = _per_token(lambda first, _: F.get("kinds", first))
+    cut = windows.where(F.col("size") == F.least("n_tokens", F.lit(window))).select(
         "hash",
         "verbatim",
         F.col("id").alias("item"),
-        n_tokens.alias("item_tokens"),
-        start.alias("item_start"),
-        F.slice("words", start + 1, size).alias("item_word"),
-        F.slice(F.when(F.col("verbatim"), F.col("words")).otherwise(F.col("template")), start + 1, size).alias("token"),
+        F.size("words").alias("item_tokens"),
+        F.col("start").alias("item_start"),
+        _per_token(lambda first, _: first).alias("position"),
+        _per_token(_filling).alias("item_word"),
+        F.when(F.col("verbatim"), F.col("covered")).otherwise(kinds).alias("token"),
     )
     n_fixed = F.size(F.filter("token", lambda token: ~token.isin(*SLOTS)))
     return cut.where((n_fixed >= MIN_FIXED_WORDS) & (F.col("verbatim") | (n_fixed < F.size("token")))).drop("verbatim")
 
 
 def _aligned_tokens(docs: DataFrame, items: DataFrame, broadcast_bytes: int, keep: Keep) -> DataFrame:
-    """Per document, item and `shift` between them: the `pairs` of an item's token and the word in its place."""
+    """Per document, item and `shift` between them: the `pairs` of an item's token and the words in its place."""
     # A window holds its words twice. The rest of its row takes under 64 bytes per token.
     window_bytes = 2 * F.octet_length(F.array_join("item_word", " ")) + 64 * F.size("token")
     sizes, total_bytes, n_windows = items.agg(F.collect_set(F.size("token")), F.sum(window_bytes), F.count("*")).first()
     windows = _windows(_canonical(docs, row_key(docs)), sizes or [MIN_ITEM_TOKENS])
-    words = F.slice("words", F.col("start") + 1, "size").alias("word")
-    narrow = windows.select("id", "start", "verbatim", "hash", words)
+    narrow = windows.select("id", "start", "verbatim", "hash", "covered", "cuts")
     if (total_bytes or 0) <= broadcast_bytes:
         hits = narrow.join(F.broadcast(items), "hash")
     else:
         screen = Screen(items, F.col("hash"), n_windows, broadcast_bytes)
         # Items can share a window. An inner lookup then gives a row for each of them, like any join.
         hits = lookup(keep(screen.suspects(narrow)), {"hash": items})
-    tokens = hits.select("*", F.posexplode(F.arrays_zip("token", "item_word", "word")).alias("offset", "pair"))
-    pair = F.struct("pair.*", "verbatim", (F.col("item_start") + F.col("offset")).alias("position"))
+    filled = hits.withColumn("word", _per_token(_filling))
+    tokens = filled.withColumn("pair", F.explode(F.arrays_zip("token", "item_word", "word", "position")))
+    pair = F.struct("pair.*", "verbatim")
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     return tokens.groupBy("id", "item", "item_tokens", shift).agg(F.collect_set(pair).alias("pairs"))
 
 
 def _slots_are_consistent(pairs: Column) -> Column:
-    """Whether names are exchanged one for one, and each unit always for the same one. Numbers may change freely."""
+    """Whether names are exchanged one for one, and each unit always for the same one. Numbers may change freely.
+
+    A name's counterparts need only end in the same word, since a sentence's first word may have joined one of them.
+    """
+
+    def has_one_counterpart(slot: str, side: str, other_side: str) -> Column:
+        def count_different(*fields: str) -> Column:
+            def values(pair: Column) -> Column:
+                own, *others = (F.rtrim(pair[field], F.lit("s")) if slot == UNIT else pair[field] for field in fields)
+                return F.array(own, *[F.substring_index(other, " ", -1) for other in others])
 
-    def count_different(slot: str, *fields: str) -> Column:
-        def values(pair: Column) -> Column:
-            return F.array(*[F.rtrim(pair[field], F.lit("s")) if slot == UNIT else pair[field] for field in fields])
+            return F.size(F.array_distinct(F.transform(F.filter(pairs, lambda pair: pair["token"] == slot), values)))
 
-        return F.size(F.array_distinct(F.transform(F.filter(pairs, lambda pair: pair["token"] == slot), values)))
+        return count_different(side, other_side) == count_different(side)
 
-    renamings = count_different(NAME, "item_word", "word")
     return (
-        (renamings == count_different(NAME, "item_word"))
-        & (renamings == count_different(NAME, "word"))
-        & (count_different(UNIT, "item_word", "word") == count_different(UNIT, "item_word"))
+        has_one_counterpart(NAME, "item_word", "word")
+        & has_one_counterpart(NAME, "word", "item_word")
+        & has_one_counterpart(UNIT, "item_word", "word")
     )
 
 
@@ -151,9 +191,11 @@ def find_leaks(
         tokens = judged.select("id", "item", "item_tokens", "consistent", F.inline("pairs"))
         changed = F.col("word") != F.col("item_word")
         counted = tokens.where((F.col("verbatim") | F.col("consistent")) & (~changed | F.col("token").isin(*SLOTS)))
-        matches = counted.groupBy("id", "item", "item_tokens").agg(
-            F.size(F.collect_set("position")).cast("long").alias("matched_tokens"),
-            F.bool_or(changed).alias("reparameterised"),
+        positions = F.sequence("position", F.col("position") + F.regexp_count("item_word", F.lit(" ")))
+        n_matched = F.size(F.collect_set("position"))
+        n_unchanged = F.size(F.collect_set(F.when(~changed, F.col("position"))))
+        matches = counted.withColumn("position", F.explode(positions)).groupBy("id", "item", "item_tokens").agg(
+            n_matched.cast("long").alias("matched_tokens"), (n_matched > n_unchanged).alias("reparameterised")
         )
         share = F.col("matched_tokens") / F.col("item_tokens")
         leaks = matches.where((F.col("matched_tokens") >= min_tokens) | (share >= min_share)).select(
