@@ -8,10 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.comparing import plan_of
 from tests.llm.corpus import frame_of, odd_docs, stored_docs
 from tillframe.llm import queries
 from tillframe.llm.secret_scan import BASE_RULES, FORMAT_RULES, SecretRule, scan_for_secrets
-from tillframe.llm.trigram_index import build_index, find_candidates
+from tillframe.llm.tables import read_documents
+from tillframe.llm.trigram_index import attach_candidates, build_index, find_candidates
 from tillframe.llm.trigram_query import ANY_TEXT, trigram_query
 
 PLAIN_BASE_RULES = (BASE_RULES[0], SecretRule("access", "AKIA[A-Z0-9]+", 0, 18), SecretRule("hex", "[0-9a-f]+", 0, 16))
@@ -70,11 +72,19 @@ def test_the_index_narrows_down_all_other_rules(spark):
     assert candidates.collect() == [(0, [1 - 2**63, 4])]
 
 
-@pytest.mark.parametrize("full_index", [False, True])
-def test_spans_on_odd_rows(spark_without_broadcasts, full_index):
+@pytest.mark.parametrize(("broadcast_bytes", "expected"), [(1 << 20, [[1, 0], [4, 2], None]), (0, [[5, 2]] * 3)])
+def test_blocks_share_bitmaps_only_where_room_is_short(spark, broadcast_bytes, expected):
+    candidates = spark.createDataFrame([(0, [1, 0]), (1, [4, 2])], "block long, candidates array<long>")
+    rows = attach_candidates(spark.range(3).toDF("block"), candidates, 2, broadcast_bytes).collect()
+    assert [row.candidates for row in sorted(rows)] == expected
+
+
+@pytest.mark.parametrize(("full_index", "broadcast_bytes"), [(False, 1 << 20), (True, 1 << 20), (False, 0)])
+def test_spans_on_odd_rows(spark_without_broadcasts, full_index, broadcast_bytes):
     docs = [*odd_docs(), *enumerate(SECRETS, start=60), (None, SECRETS[0]), (-1, SECRETS[2]), (7, SECRETS[1])]
     frame = frame_of(spark_without_broadcasts, docs, clashing=True)
-    rows = scan_for_secrets(frame, index=build_index(frame) if full_index else None).collect()
+    index = build_index(frame) if full_index else None
+    rows = scan_for_secrets(frame, index=index, broadcast_bytes=broadcast_bytes).collect()
     expected = Counter((doc_id, spans_of(text, PLAIN_BASE_RULES + FORMAT_RULES)) for doc_id, text in docs)
     assert Counter((row.doc_id, tuple(map(tuple, row.spans))) for row in rows) == expected
     assert {span.kind for row in rows for span in row.spans} == {rule.kind for rule in BASE_RULES + FORMAT_RULES}
@@ -85,6 +95,11 @@ def test_a_scan_without_any_indexed_rule(spark):
     assert rows == [(1, [("number", 3, 5)])]
 
 
+def test_no_text_is_shuffled_however_many_candidates_there_are(spark_without_broadcasts, sample_dir):
+    spans = scan_for_secrets(read_documents(spark_without_broadcasts, sample_dir), broadcast_bytes=0)
+    assert "Exchange hashpartitioning" not in plan_of(spans)
+
+
 def test_digests_on_the_sample(spark, sample_dir):
     expected = []
     for doc_id, text in stored_docs(sample_dir):

@@ -9,10 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.llm.trigram_index import block_and_bit, build_index, find_candidates
+from tillframe.llm.trigram_index import attach_candidates, block_and_bit, build_index, find_candidates
 from tillframe.llm.trigram_query import ANY_TEXT, trigram_query
-from tillframe.operators.joins import lookup
-from tillframe.sources.scratch import stage
 
 # Running totals are formed in chunks of this size, since every step copies the array built so far.
 TOTALS_CHUNK = 256
@@ -85,21 +83,27 @@ def _without_rank(span: Column) -> Column:
 
 
 def scan_for_secrets(
-    docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FORMAT_RULES, index: DataFrame | None = None
+    docs: DataFrame,
+    rules: Sequence[SecretRule] = BASE_RULES + FORMAT_RULES,
+    index: DataFrame | None = None,
+    broadcast_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Per row: `doc_id` and its `spans` (kind, start, end) in code points, by start and then in the order of the rules.
 
     Each rule finds its leftmost non-overlapping matches in the whole text, and must not match the empty string. Null
     and empty texts have no spans; rows with a repeated or null id each get their own. A rule without a mandatory
     trigram runs on every text. Pass a stored `index` of these documents to spare building one for the rules' trigrams.
+
+    The texts are never shuffled: the candidates come to them in a broadcast of at most `broadcast_bytes`. A smaller one
+    has more texts verified, and gives the same spans.
     """
     if not rules:
         raise ValueError("there is no rule to scan with")
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern)) != ANY_TEXT}
     if index is None:
         index = build_index(docs, set().union(*(query.trigrams() for query in queries.values())))
-    candidates = stage(find_candidates(index, list(queries.values())), "secret_candidates")
-    rows = lookup(docs.select("doc_id", "text", *block_and_bit(docs)), {"block": candidates}, "left")
+    texts = docs.select("doc_id", "text", *block_and_bit(docs))
+    rows = attach_candidates(texts, find_candidates(index, list(queries.values())), len(queries), broadcast_bytes)
 
     admitted = {rule: F.col("candidates")[slot].bitwiseAND(F.col("bit")) != 0 for slot, rule in enumerate(queries)}
     found = [_verify(F.col("text"), rule, rank, admitted.get(rule, F.lit(True))) for rank, rule in enumerate(rules)]

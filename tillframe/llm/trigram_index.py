@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from tillframe.llm.rows import doc_number
 from tillframe.llm.trigram_query import Query
+from tillframe.sources.scratch import stage
+
+# What a broadcast row of bitmaps takes: at most so much by itself, and so much for each bitmap.
+ROW_BYTES, BITMAP_BYTES = 96, 8
 
 
 def block_and_bit(docs: DataFrame) -> tuple[Column, Column]:
@@ -51,3 +55,16 @@ def find_candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     blocks = relevant.groupBy("block").agg(F.map_from_entries(entries).alias("postings"))
     bitmaps = F.array(*[_evaluate(query, F.col("postings")) for query in queries]).cast("array<long>")
     return blocks.select("block", bitmaps.alias("candidates")).where(F.exists("candidates", lambda bitmap: bitmap != 0))
+
+
+def attach_candidates(rows: DataFrame, candidates: DataFrame, n_queries: int, broadcast_bytes: int) -> DataFrame:
+    """Add to each row `candidates` that include those of its `block`, or null if there are none. No row is shuffled.
+
+    Blocks are hashed onto as many cells as fit into `broadcast_bytes`, and the bitmaps in one cell are united. That
+    never loses a candidate, and verifying a false one costs less than moving the texts to their bitmaps would.
+    """
+    n_cells = max(1, broadcast_bytes // (ROW_BYTES + BITMAP_BYTES * n_queries))
+    cell = F.pmod(F.xxhash64("block"), F.lit(n_cells))
+    united = F.array(*[F.bit_or(F.col("candidates")[slot]) for slot in range(n_queries)]).cast("array<long>")
+    cells = stage(candidates.groupBy(cell.alias("cell")).agg(united.alias("candidates")), "candidate_cells")
+    return rows.withColumn("cell", cell).join(F.broadcast(cells), "cell", "left").drop("cell")
