@@ -15,6 +15,8 @@ BITS_PER_INSERTION = 12
 # The bits of one insertion share a 64-bit cell, so that a probe is a single memory access.
 BITS_SET = 5
 MAX_LEVEL = 63
+# Keys are inserted and probed so many at a time, which keeps all intermediate arrays in the processor's cache.
+CHUNK_KEYS = 1 << 15
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -22,6 +24,10 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
 
 
+def _chunks(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(CHUNK_KEYS, len(values), CHUNK_KEYS))
+
+
 def _cells_and_bits(keys: np.ndarray, level: int, n_cells: np.ndarray | np.uint64) -> tuple[np.ndarray, np.ndarray]:
     hashes = mix(keys + np.uint64(level))
     bits = np.zeros_like(hashes)
@@ -33,11 +39,12 @@ def _cells_and_bits(keys: np.ndarray, level: int, n_cells: np.ndarray | np.uint6
 
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The cells for distinct keys. Their number follows the insertions, so the error rate is the same at any size."""
-    levels = np.frexp(counts)[1]
-    cells = np.zeros(levels.sum() * BITS_PER_INSERTION // 64 + 1, np.uint64)
-    for level in range(1, levels.max(initial=0) + 1):
-        np.bitwise_or.at(cells, *_cells_and_bits(keys, level, np.uint64(len(cells))))
-        keys, levels = keys[levels > level], levels[levels > level]
+    chunk_levels = [np.frexp(chunk)[1] for chunk in _chunks(counts)]
+    cells = np.zeros(sum(map(np.sum, chunk_levels)) * BITS_PER_INSERTION // 64 + 1, np.uint64)
+    for chunk, levels in zip(_chunks(keys), chunk_levels, strict=True):
+        for level in range(1, levels.max(initial=0) + 1):
+            np.bitwise_or.at(cells, *_cells_and_bits(chunk, level, np.uint64(len(cells))))
+            chunk, levels = chunk[levels > level], levels[levels > level]
     return cells.tobytes()
 
 
@@ -61,6 +68,9 @@ class LogFrequencyFilter(NamedTuple):
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """For each key, how many probes in a row succeed."""
+        return np.concatenate([self._probe(chunk) for chunk in _chunks(keys)])
+
+    def _probe(self, keys: np.ndarray) -> np.ndarray:
         levels = np.zeros(len(keys), np.int8)
         sizes, asked = np.diff(self.bounds).view(np.uint64), np.arange(len(keys))
         for level in range(1, MAX_LEVEL + 1):

@@ -98,13 +98,19 @@ def _count_ngrams(batch: pa.RecordBatch, order: int, n_shards: int) -> pa.Record
     return pa.record_batch([pa.array(shards), *lists], ["shard", "keys", "counts"])
 
 
-def _build_shard(parts: pa.Table) -> pa.Table:
-    keys, counts = (pc.list_flatten(parts[column]).to_numpy() for column in ("keys", "counts"))
-    order = np.argsort(keys)
-    keys = keys[order].view(np.uint64)
+def _total_counts(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all batches, and their summed counts."""
+    keys, counts = (pc.list_flatten(parts[column]) for column in ("keys", "counts"))
+    keys = np.concatenate([chunk.to_numpy() for chunk in keys.chunks])
+    counts = counts.to_numpy()[np.argsort(keys)]
+    keys.sort()
     firsts = np.flatnonzero(batches.run_starts(keys))
-    payload = bloom.build_shard(keys[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64))
-    return pa.table({"shard": parts["shard"][:1], "payload": [payload]})
+    keys = keys[firsts].view(np.uint64)
+    return keys, np.add.reduceat(counts, firsts, dtype=np.int64)
+
+
+def _build_shard(parts: pa.Table) -> pa.Table:
+    return pa.table({"shard": parts["shard"][:1], "payload": [bloom.build_shard(*_total_counts(parts))]})
 
 
 def train_language_model(docs: DataFrame, order: int = 2, shard_ngrams: int = 4_000_000) -> LanguageModel:
