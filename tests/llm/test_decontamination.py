@@ -26,10 +26,7 @@ CASES = {
     ORIGINAL.title(): (1, False),
     QUESTION.format("Zoë", "1,200.5", "km", "Ravi", "nine", "km", "Zoë", "Ravi", 8, "km"): (1, True),
     QUESTION.format("Ben", 1, "yard", "Ada", 2, "yards", "Ben", "Ada", 3, "yards"): (1, True),
-    QUESTION.format("Mary Ann", "twenty-five", "km", "Jean-Luc", "two hundred", "km", "Mary Ann", "Jean-Luc", 8, "km"): (
-        1,
-        True,
-    ),
+    QUESTION.format("Jo Ann", "twenty-five", "km", "Li-Na", "two hundred", "km", "Jo Ann", "Li-Na", 8, "km"): (1, True),
     f"Question: {QUESTION.format('Zoë', 1, 'km', 'Ravi', 2, 'km', 'Zoë', 'Ravi', 8, 'km')}": (1, True),
     f"Today {QUESTION.format('Zoë', 1, 'km', 'Ravi', 2, 'km', 'Zoë', 'Ravi', 8, 'km')}": (1, True),
     f"Today {ORIGINAL}": (1, False),

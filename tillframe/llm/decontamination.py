@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, also when their numbers, names or units have been exchanged.
 
 Texts are read as words and numbers; case, punctuation and spacing don't count. A text's *template* has a typed slot in
-place of each number, name and unit. Numbers or capitalised words with just a space or hyphen between them fill one slot,
+place of each number, name and unit. Numbers or capitalised words joined by just a space or a hyphen fill one slot,
 so "Mary Ann" can stand for "Ben" and "twenty-five" for "7". Windows of the templates, and of the plain words, are
 hash-joined with those of the items. Only built-in Spark functions are used.
 """
