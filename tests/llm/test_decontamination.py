@@ -59,6 +59,44 @@ def test_leaks_are_flagged_and_dropped_and_odd_rows_stay(spark_without_broadcast
     assert Counter(drop_contaminated(docs, leaks).collect()) == Counter(clean)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [4096, 1 << 20])
+def test_items_dense_in_slots_are_found_but_not_their_chance_lookalikes(spark, broadcast_bytes):
+    def numbers(first):
+        return ", ".join(map(str, range(first, first + 40)))
+
+    race = "{} drives {} miles in {} hours and {} drives {} miles in {} hours. Who is faster?"
+    pace = "{} runs {} miles in {} hours. How many miles does {} run in {} hours?"
+    trip = "{} walks along the old canal to the mill and back, {} miles in {} hours. {}"
+    items = [
+        race.format("John", 60, 2, "Mary", 90, 3),
+        pace.format("Tom", 5, 2, "Tom", 7),
+        f"Find the mean of {numbers(0)} and round it.",
+        "Ada: 3 miles, Ben: 7 miles, Cy: 9 miles. Who won?",
+        "Who wrote Hamlet in 1600?",
+        "What is 12 plus 30?",
+        trip.format("Ada", 3, 2, "Ada rests a while, so when is it time for supper?"),
+    ]
+    # Each text, and the item and number of tokens that it must be flagged for.
+    cases = {
+        race.format("Omar", 80, 4, "Lena", 50, 5): (0, 18),
+        race.format("Omar", 80, 4, "Omar", 50, 5): None,
+        pace.format("Ravi", 8, 3, "Ravi", 9): (1, 16),
+        pace.format("Ravi", 8, 3, "Lena", 9): None,
+        f"Find the mean of {numbers(100)} and round it.": (2, 47),
+        f"a table of {numbers(100)} and more": None,
+        "Zoë: 1 km, Ravi: 2 km, Omar: 8 km. Who won?": (3, 11),
+        "Tolstoy wrote Resurrection in 1899.": None,
+        "What is 7 plus 9?": (5, 5),
+        trip.format("Omar", 5, 4, "Nothing else happens."): (6, 16),
+    }
+    docs = frame_of(spark, enumerate(f"before it {text} after it" for text in cases))
+    benchmark = frame_of(spark, enumerate(items)).toDF("item_id", "text")
+    rows = find_leaks(docs, benchmark, broadcast_bytes=broadcast_bytes).collect()
+    expected = [(number, *leak) for number, leak in enumerate(cases.values()) if leak]
+    assert sorted((row.key.doc, row.item_id, row.matched_tokens) for row in rows) == expected
+    assert all(row.reparameterised for row in rows)
+
+
 def test_few_clean_windows_are_shuffled_when_the_benchmark_is_too_large_to_broadcast(spark):
     items = [(number, prose(500 + number, 27)) for number in range(50)]
     docs = [*((number, prose(number, 1000)) for number in range(20)), (20, items[7][1])]

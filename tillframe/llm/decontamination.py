@@ -30,7 +30,7 @@ cent dollar euro rupee peso""".split()
 OTHER_UNITS = "mm cm km inch inches foot feet ft mg kg oz lb lbs ml mph kph yen".split()
 UNITS = [*COUNTED_UNITS, *(f"{unit}s" for unit in COUNTED_UNITS), *OTHER_UNITS]
 
-# A template window with fewer fixed words than this would fit too many texts, and so would a shorter item.
+# A part of a template with fewer fixed words than this would fit too many texts, and so would a shorter item.
 MIN_FIXED_WORDS = 4
 MIN_ITEM_TOKENS = 5
 
@@ -105,7 +105,8 @@ def _filling(first: Column, end: Column) -> Column:
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows to look for. An item shorter than `window` is a single one.
 
-    A template window without slots is left out, since it matches only where its words do.
+    A template window without slots is left out, since it matches only where its words do. One with few fixed words is
+    not `distinctive`, and is looked for as a piece of a longer match.
     """
     identity = F.struct(benchmark["item_id"], F.xxhash64(benchmark["text"]).alias("text_hash"))
     windows = _windows(_canonical(benchmark, identity), range(MIN_ITEM_TOKENS, window + 1))
@@ -115,13 +116,15 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         "verbatim",
         F.col("id").alias("item"),
         F.size("words").alias("item_tokens"),
+        (F.size("edges") - 1).alias("template_tokens"),
         F.col("start").alias("item_start"),
         _per_token(lambda first, _: first).alias("position"),
         _per_token(_filling).alias("item_word"),
         F.when(F.col("verbatim"), F.col("covered")).otherwise(kinds).alias("token"),
     )
     n_fixed = F.size(F.filter("token", lambda token: ~token.isin(*SLOTS)))
-    return cut.where((n_fixed >= MIN_FIXED_WORDS) & (F.col("verbatim") | (n_fixed < F.size("token")))).drop("verbatim")
+    wanted = cut.where(F.col("verbatim") | (n_fixed < F.size("token")))
+    return wanted.withColumn("distinctive", n_fixed >= MIN_FIXED_WORDS).drop("verbatim")
 
 
 def _aligned_tokens(docs: DataFrame, items: DataFrame, broadcast_bytes: int, keep: Keep) -> DataFrame:
@@ -137,11 +140,38 @@ def _aligned_tokens(docs: DataFrame, items: DataFrame, broadcast_bytes: int, kee
         screen = Screen(items, F.col("hash"), n_windows, broadcast_bytes)
         # Items can share a window. An inner lookup then gives a row for each of them, like any join.
         hits = lookup(keep(screen.suspects(narrow)), {"hash": items})
-    filled = hits.withColumn("word", _per_token(_filling))
-    tokens = filled.withColumn("pair", F.explode(F.arrays_zip("token", "item_word", "word", "position")))
-    pair = F.struct("pair.*", "verbatim")
+    indexes = F.sequence("item_start", F.col("item_start") + F.size("token") - 1)
+    filled = hits.withColumns({"index": indexes, "word": _per_token(_filling)})
+    tokens = filled.withColumn("pair", F.explode(F.arrays_zip("index", "token", "item_word", "word", "position")))
+    pair = F.struct("pair.*", "verbatim", "distinctive")
     shift = (F.col("start") - F.col("item_start")).alias("shift")
-    return tokens.groupBy("id", "item", "item_tokens", shift).agg(F.collect_set(pair).alias("pairs"))
+    return tokens.groupBy("id", "item", "item_tokens", "template_tokens", shift).agg(F.collect_set(pair).alias("pairs"))
+
+
+def _without_chance_runs(aligned: DataFrame, window: int) -> DataFrame:
+    """Chain the template windows into unbroken runs of any length, and keep the `pairs` of those that mark the item."""
+
+    def run_start(pair: Column, place: Column) -> Column:
+        return F.when(F.get("ordered", place - 1)["index"] >= pair["index"] - 1, None).otherwise(place)
+
+    def marks_item(run: Column) -> Column:
+        def count(condition: Callable[[Column], Column]) -> Column:
+            return F.size(F.array_distinct(F.filter(run, condition)["index"]))
+
+        n_tokens = F.size(F.array_distinct(run["index"]))
+        n_fixed = count(lambda pair: ~pair["token"].isin(*SLOTS))
+        n_unchanged = count(lambda pair: pair["word"] == pair["item_word"])
+        n_renamed = count(lambda pair: (pair["token"] == NAME) & ~pair["word"].endswith(pair["item_word"]))
+        whole = (n_tokens == F.col("template_tokens")) & (n_fixed > 0)
+        # Short templates are equal by chance: "Who wrote Hamlet in 1600?" and "Tolstoy wrote Resurrection in 1899".
+        convincing = (n_tokens >= window) | (n_unchanged >= MIN_FIXED_WORDS) | (n_renamed == 0)
+        return (n_fixed >= MIN_FIXED_WORDS) | (whole & convincing)
+
+    ordered = aligned.withColumn("ordered", F.sort_array(F.filter("pairs", lambda pair: ~pair["verbatim"])))
+    cuts = F.array_append(F.array_compact(F.transform("ordered", run_start)), F.size("ordered"))
+    runs = _per_token(lambda first, end: F.slice("ordered", first + 1, end - first))
+    pairs = F.concat(F.filter("pairs", lambda pair: pair["verbatim"]), F.flatten(F.filter(runs, marks_item)))
+    return ordered.withColumn("cuts", cuts).withColumn("pairs", pairs).select(*aligned.columns)
 
 
 def _slots_are_consistent(pairs: Column) -> Column:
@@ -178,19 +208,27 @@ def find_leaks(
     """One row per document `key` and leaked `item_id`: `matched_tokens`, `item_share` and `reparameterised`.
 
     An item has leaked if matching windows cover `min_tokens` of its tokens, or `min_share` of a short one. Verbatim
-    windows always count. Template windows at one shift count together, if their slots are consistent. Null texts and
-    items of under five tokens match nothing, and repeated items count once. The items' windows are broadcast if they
-    take at most `broadcast_bytes`, so that only hits are shuffled. Beyond that, a Bloom filter of that size is
-    broadcast, and the windows that pass it are joined by a salted shuffle. The result is the same.
+    windows always count. Template windows at one shift count together, if their slots are consistent. Each must lie in
+    an unbroken match, however long, that has four fixed words or is the item's whole template with at least one. If
+    such a template is shorter than a window, the copy must also keep four of its tokens, or all of its names.
+
+    Null texts and items of under five tokens match nothing, and repeated items count once. The items' windows are
+    broadcast if they take at most `broadcast_bytes`, so that only hits are shuffled. Beyond that, a Bloom filter of
+    that size is broadcast, and the windows that pass it are joined by a salted shuffle. The result is the same.
     """
     if window < MIN_ITEM_TOKENS:
         raise ValueError(f"a window needs at least {MIN_ITEM_TOKENS} tokens")
     with temporary_staging(docs.sparkSession, "benchmark_windows") as keep:
         aligned = _aligned_tokens(docs, keep(_item_windows(benchmark, window)), broadcast_bytes, keep)
-        judged = aligned.withColumn("consistent", _slots_are_consistent(F.col("pairs")))
-        tokens = judged.select("id", "item", "item_tokens", "consistent", F.inline("pairs"))
+        # A run can overshoot a partial copy by a few slots. They must not discredit its distinctive windows.
+        core = F.filter("pairs", lambda pair: pair["distinctive"])
+        judged = _without_chance_runs(aligned, window).withColumns(
+            {"consistent": _slots_are_consistent(F.col("pairs")), "core_consistent": _slots_are_consistent(core)}
+        )
+        tokens = judged.select("id", "item", "item_tokens", "consistent", "core_consistent", F.inline("pairs"))
+        trusted = F.col("verbatim") | F.col("consistent") | (F.col("distinctive") & F.col("core_consistent"))
         changed = F.col("word") != F.col("item_word")
-        counted = tokens.where((F.col("verbatim") | F.col("consistent")) & (~changed | F.col("token").isin(*SLOTS)))
+        counted = tokens.where(trusted & (~changed | F.col("token").isin(*SLOTS)))
         positions = F.sequence("position", F.col("position") + F.regexp_count("item_word", F.lit(" ")))
         n_matched = F.size(F.collect_set("position"))
         n_unchanged = F.size(F.collect_set(F.when(~changed, F.col("position"))))
