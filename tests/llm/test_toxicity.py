@@ -24,9 +24,9 @@ def edit_distance(a, b):
 
 def nearest_term(word, terms):
     found = []
-    for term in (term for term in terms if term[0] == word[0]):
+    for term in terms:
         ends = range(1, len(word)) if term.endswith("-") else [len(word)]
-        distances = (edit_distance(word[1:end], term.rstrip("-")[1:]) for end in ends)
+        distances = (edit_distance(word[:end], term.rstrip("-")) for end in ends)
         found += [edits for edits in distances if edits <= allowed_edits(term)]
     return min(found, default=NO_MATCH)
 
@@ -39,13 +39,30 @@ def edits_of(text, terms):
 @given(st.lists(st.tuples(WORDS, st.sampled_from(["", "-"])).map("".join), max_size=6), st.lists(WORDS, max_size=6))
 def test_the_automaton_agrees_with_edit_distances(terms, words):
     near = [term[:2] + term[3:4] + term[2:3] + "x" * extra + term[4:].rstrip("-") for term in terms for extra in (0, 1)]
+    starts = [(term, start) for term in terms for start in (term[1:2], "x" + term[1:2], term[1::-1], "x" + term[:2])]
+    near += [start + term[2:].replace("-", "x") for term, start in starts if start]
     words += [word for word in near if "-" not in word and all(3 * letter not in word for letter in word)]
     assert edits_of(" ".join(words), terms) == [nearest_term(word, terms) for word in words]
 
 
 def test_disguises_are_seen_through():
     disguised = "IDIOT!! 1d10t $tupid *moron* loser$$$ stuuuuupid st*pid idoit b@stard, closer idle"
-    assert edits_of(disguised, SEED_TERMS) == [0, 0, 0, 0, 0, 1, 1, 1, 0, NO_MATCH, NO_MATCH]
+    assert edits_of(disguised, SEED_TERMS) == [0, 0, 0, 0, 0, 1, 1, 1, 0, 1, NO_MATCH]
+
+
+def test_a_first_letter_may_be_replaced_swapped_lost_or_added():
+    # The misspellings are made up for the test.
+    assert edits_of("ztupid ediot tsupid tupid xstupid ztupix", SEED_TERMS) == [1, 1, 1, 1, 1, NO_MATCH]
+
+
+def test_ordinary_words_that_differ_from_a_term_at_its_start_are_not_counted(spark):
+    clean = frame_of(spark, [(seed, f"{prose(seed, 20)} closer boron") for seed in range(2)])
+    model = train_toxicity_model(clean, spark.createDataFrame([(0, 0), (1, 0)], "doc_id long, toxic int"))
+    # The texts are made up for the test.
+    texts = ["you are closer to the boron", "you ztupid ediot"]
+    harmless, abuse = sorted(score_toxicity(frame_of(spark, enumerate(texts)), model).collect())
+    assert (harmless.n_matches, abuse.n_matches) == (0, 2)
+    assert harmless.score < 0.1 and abuse.score > 0.9
 
 
 def test_context_separates_quotation_from_abuse(spark):

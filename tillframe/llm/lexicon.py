@@ -69,11 +69,11 @@ class Matches(NamedTuple):
 
 
 class LexiconMatcher:
-    """Matches words to folded terms. The first letter must be right, and a run of one letter counts as two at most."""
+    """Matches words to folded terms. An edit may fall on any letter, and a run of one letter counts as two at most."""
 
     def __init__(self, terms: Sequence[str]):
         self._children: list[dict[str, int]] = [{}, {}]
-        self._edits_below = [0, MAX_EDITS]
+        self._edits_below = [MAX_EDITS, MAX_EDITS]
         self._term_edits = {ENDING: MAX_EDITS}
         self._stem_edits = {ENDING: MAX_EDITS}
         for term in terms:
@@ -104,7 +104,7 @@ class LexiconMatcher:
             node, edits, owed = position = pending.pop()
             if edits <= self._edits_below[node] and position not in reached:
                 reached.add(position)
-                if node != ROOT and not owed:
+                if not owed:
                     pending += [(child, edits + 1, "") for child in self._children[node].values()]
         state = frozenset(reached)
         if state not in self._state_numbers:
@@ -124,9 +124,8 @@ class LexiconMatcher:
             if edits <= self._stem_edits.get(node, -1):
                 yield ENDING, edits, ""
             for expected, child in self._children[node].items():
-                if node != ROOT or letter == expected:
-                    yield child, edits + (letter != expected), ""
-                if node != ROOT and letter in self._children[child]:
+                yield child, edits + (letter != expected), ""
+                if letter in self._children[child]:
                     yield self._children[child][letter], edits + 1, expected
 
     def _step(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:
