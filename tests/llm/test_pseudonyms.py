@@ -71,6 +71,26 @@ def test_every_value_changes_within_its_format(pseudonyms):
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
 
 
+def test_cards_are_replaced_whatever_their_first_digit(spark):
+    def passes_luhn(number):
+        backwards = [int(digit) for digit in reversed(digits(number))]
+        return (sum(backwards[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in backwards[1::2])) % 10 == 0
+
+    # The card and phone numbers are made up for the test.
+    layouts = ["{}23456789012345{}", "{}234 5678 9012 345{}", "{}234-567890-1234{}", "{}2345678901234{}"]
+    numbers = (layout.format(first, last) for layout in layouts for first in range(10) for last in range(10))
+    cards = list(filter(passes_luhn, numbers))
+    results = replaced(spark, cards)
+    assert len(cards) == 40
+    for old, (new, spans) in zip(cards, results, strict=True):
+        assert spans == [("card", 0, len(old))]
+        assert new != old and new[0] == old[0] and shape(new) == shape(old) and passes_luhn(new)
+    assert [result.text for result in replaced(spark, [new for new, _ in results], reverse=True)] == cards
+
+    (phone,) = replaced(spark, filter(passes_luhn, (f"+861380000000{last}" for last in range(10))))
+    assert phone.spans == [("phone", 0, 14)] and phone.text.startswith("+86")
+
+
 def test_spellings_of_one_value_stay_linked(pseudonyms):
     assert pseudonyms["4111111111111111"] == digits(pseudonyms["4111 1111 1111 1111"])
     assert digits(pseudonyms["+1 (202) 555-0143"]) == "1" + digits(pseudonyms["202-555-0143"])

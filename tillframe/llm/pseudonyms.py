@@ -133,12 +133,15 @@ def _standing_alone(pattern: str, end: str = r"(?![A-Za-z0-9]|\.\d)") -> re.Patt
 
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(MONTHS)})"
+_CARD = r"\d{4}(?:\d{9,15}|([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))"
+# One in ten long international phone numbers has a card's check digit by chance.
+_DIALLED = r"(?<=\+)(?<![A-Za-z0-9]\+)(?<!\d\.\+)[1-9]\d{12,14}(?![(-]?\d)"
 
 # Kind, pattern and replacement. Where valid matches overlap, the one listed first wins.
 FORMATS: tuple[tuple[str, re.Pattern, Callable[[re.Match, _Cipher], str]], ...] = (
     ("email", _standing_alone(r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", ""), _email),
     ("iban", _standing_alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
-    ("card", _standing_alone(r"[2-6]\d{3}(?:\d{9,15}|([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))"), _card),
+    ("card", _standing_alone(f"(?!{_DIALLED}){_CARD}"), _card),
     ("ipv4", _standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     ("ssn", _standing_alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     ("date", _standing_alone(rf"{_YEAR}([-/]){_MONTH}\2{_DAY}", r"(?!\d)"), _date),
