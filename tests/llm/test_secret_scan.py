@@ -40,7 +40,7 @@ PATTERNS = st.recursive(
 
 def spans_of(text, rules):
     found = [
-        (match.start(rule.group), rank, match.end(rule.group), rule.kind)
+        (match.start(0 if rule.kind == "assign" else rule.group), rank, match.end(rule.group), rule.kind)
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -90,6 +90,16 @@ def test_spans_on_odd_rows(spark_without_broadcasts, full_index, broadcast_bytes
     assert {span.kind for row in rows for span in row.spans} == {rule.kind for rule in BASE_RULES + FORMAT_RULES}
 
 
+def test_an_assignment_starts_at_its_name_and_only_its_value_must_be_long(spark, tmp_path):
+    docs = [(1, f'😀 Token = "{"0" * 16}"'), (2, "password = elevenchars"), (3, f"{'f' * 15}api_key:twelve_chars")]
+    frame_of(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = ["assign:2:27,hex:11:27", "", "hex:0:16,assign:15:35"]
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == listed
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
+    assert [(row.n_assign, row.n_access, row.n_hex) for row in rows] == [(1, 0, 1), (0, 0, 0), (1, 0, 1)]
+
+
 def test_a_scan_without_any_indexed_rule(spark):
     rows = scan_for_secrets(frame_of(spark, [(1, "ab 12")]), [SecretRule("number", r"\d+")]).collect()
     assert rows == [(1, [("number", 3, 5)])]

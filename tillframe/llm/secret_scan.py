@@ -18,17 +18,25 @@ TOTALS_CHUNK = 256
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A JVM regular expression. The secret is its `group`, which ends the match and needs `min_length` characters."""
+    """A JVM regular expression. The secret is its `group`, which ends the match and needs `min_length` characters.
+
+    A span covers the secret, and with `whole_match` also what leads up to it, such as the name it is assigned to.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
     SecretRule(
-        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+        whole_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
@@ -69,12 +77,15 @@ def _verify(text: Column, rule: SecretRule, rank: int, is_candidate: Column) ->
     gaps, matches = F.split(text, rule.pattern), F.regexp_extract_all(text, pattern, 0)
     ends = _running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
 
-    def span(secret: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(secret), "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
+    def span(hit: Column, end: Column) -> Column:
+        covered = hit["match" if rule.whole_match else "secret"]
+        fields = {"start": end - F.length(covered), "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
         found = F.struct(*(value.alias(name) for name, value in fields.items()))
-        return F.when(F.length(secret) >= rule.min_length, found)
+        return F.when(F.length(hit["secret"]) >= rule.min_length, found)
 
-    spans = F.array_compact(F.zip_with(F.regexp_extract_all(text, pattern, rule.group), ends, span))
+    secrets = F.regexp_extract_all(text, pattern, rule.group)
+    hits = F.zip_with(matches, secrets, lambda match, secret: F.struct(match.alias("match"), secret.alias("secret")))
+    spans = F.array_compact(F.zip_with(hits, ends, span))
     return F.when(is_candidate & text.rlike(rule.pattern), spans).otherwise(F.array())
 
 
