@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import deliver_file, frame_of
@@ -171,6 +172,24 @@ class TestCatalog:
         table = catalog.create_table_as(spark.range(1), catalog.unique_name("near"), os.path.relpath(output_dir))
         assert {path.parents[1] for path in local_files(table)} == {Path(output_dir)}
 
+    @pytest.mark.parametrize("years", [3, 70])
+    def test_partitions_are_written_without_sorting_first(self, spark, output_dir, years):
+        save, plans = DataFrameWriter.saveAsTable, []
+        name = catalog.unique_name("by_year")
+
+        def write_plan():
+            return spark.sql(f"EXPLAIN INSERT INTO {name} SELECT id, id FROM range(9) DISTRIBUTE BY id").first()[0]
+
+        def save_and_explain(writer, *args, **options):
+            save(writer, *args, **options)
+            plans.append(write_plan())
+
+        rows = spark.range(500, numPartitions=1).withColumn("year", F.nullif(F.col("id") % years, F.lit(0)))
+        with patch.object(DataFrameWriter, "saveAsTable", save_and_explain):
+            assert_same_rows(catalog.create_table_as(rows, name, output_dir, partition_by=["year"]), rows)
+        assert ["Sort [year" in plan for plan in plans] == [False]
+        assert "Sort [year" in write_plan(), "the session's own writes must stay as they were"
+
     def test_managed_tables_are_never_dropped(self, spark, output_dir):
         name = catalog.unique_name("managed")
         spark.range(1).write.saveAsTable(name)

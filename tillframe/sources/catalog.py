@@ -6,7 +6,7 @@ They are all external tables over folders made for them, so replacing or droppin
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,9 @@ from tillframe.sources.specs import TableSpec
 
 logger = logging.getLogger(__name__)
 
+# A task writes to this many partitions of a table at once. If it meets more, Spark sorts the rest of its rows.
+OPEN_PARTITIONS = 64
+
 
 class TableExistsError(ValueError):
     """The name is taken, and the caller didn't ask for the table to be replaced."""
@@ -52,6 +55,18 @@ def _take_over(spark: SparkSession, name: str, successor: str) -> None:
     drop_table(spark, set_aside)
 
 
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Have tasks keep a file open per partition, instead of holding all their rows to sort them by partition."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(before), OPEN_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def create_table(spark: SparkSession, name: str, spec: TableSpec, parent_dir: str) -> DataFrame:
     """Declare an empty table with the spec's columns, stored in a new folder below `parent_dir`."""
     _refuse_existing(spark, name)
@@ -81,7 +96,8 @@ def create_table_as(
         _refuse_existing(spark, name)
     written_name = unique_name(name) if replacing else name
     path = FreshFolder(spark, parent_dir, name).uri
-    frame.write.saveAsTable(written_name, format="parquet", partitionBy=list(partition_by), path=path)
+    with _writing_unsorted(spark) if partition_by else nullcontext():
+        frame.write.saveAsTable(written_name, format="parquet", partitionBy=list(partition_by), path=path)
     if replacing:
         _take_over(spark, name, written_name)
     logger.info("saved table %s at %s", name, path)
