@@ -1,5 +1,6 @@
 """The models, measured on held-out rows and against brute-force versions."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import fact, line
-from tests.comparing import assert_same_rows, connect, rows_of, sql_rows
+from tests.comparing import assert_same_rows, connect, plan_of, rows_of, sql_rows
 from tillframe.coffee.tables import CoffeeTables
 from tillframe.models import cross_sell
 from tillframe.models.forecast import forecast_against_budget, monthly_sales_forecast
@@ -248,3 +249,21 @@ class TestCrossSell:
         offers = rows_of(cross_sell.cross_sell_recommendations(spark_without_broadcasts, data_dir))
         assert Counter(customer for customer, *_ in offers) == {2: 2, 3: 5, 4: 5}
         assert_same_rows(offers, history.offers(history.score))
+
+    def test_tasks_grow_with_the_candidates_on_shallow_and_deep_shelves(self, spark, tables, monkeypatch):
+        monkeypatch.setattr(cross_sell, "SHELF_FRONT", 8, raising=False)
+        monkeypatch.setattr(cross_sell, "CANDIDATES_PER_TASK", 10, raising=False)
+        bought = {key: range(key, 3 * key) for key in range(1, 11)}
+        data_dir = tables(
+            customers=[(key,) for key in bought],
+            products=[(key, "Pen", None, ["Filing", None][key % 2]) for key in range(30)],
+            order_lines=[line(1, key, item, order_date="2012-01-01") for key in bought for item in bought[key]],
+        )
+        history = History(data_dir, 2013)
+        offers = cross_sell.cross_sell_recommendations(spark, data_dir)
+        assert_same_rows(offers, history.offers(history.score))
+
+        # A purchase stands on two shelves, and a customer looks five products further on each of three.
+        candidates = 2 * history.total + 5 * 3 * len(bought)
+        tasks = re.search(r"hashpartitioning\(cust_id\S+ prod_id\S+ (\d+)\), REPARTITION_BY_NUM", plan_of(offers))
+        assert tasks and candidates / int(tasks[1]) <= 10

@@ -9,6 +9,8 @@ and one for everything. A customer who owns n products of a shelf finds its k be
 and the customer's best k overall are among those. The work is linear in the purchases, and the top k is exact.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ FIRST_OFFER_YEAR = 2013
 # Everyone is taken to have made this many more purchases, spread over the subcategories like those of all customers.
 PRIOR_PURCHASES = 5.0
 
+# Few customers reach beyond this position of a shelf. It only decides how their candidates are joined.
+SHELF_FRONT = 1_000
+# Candidates are merged in as many tasks as it takes to give each at most about this many.
+CANDIDATES_PER_TASK = 500_000
+
 
 def _shelves() -> Column:
     """One row for each of the two shelves that a product stands on. A null subcategory is a shelf like any other."""
@@ -60,17 +67,39 @@ def _shelf_positions(purchases: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(reach: DataFrame, positions: DataFrame) -> DataFrame:
+    """The first `depth` products of each shelf in `reach`.
+
+    The fronts of the shelves stay small enough to broadcast as the shelves grow, so most rows need no sorted join.
+    """
+
+    def walk(shelves: DataFrame, products: DataFrame) -> DataFrame:
+        return lookup(repeat_rows(shelves, "depth", "position"), {("shelf", "position"): products})
+
+    fronts = stage(positions.where(F.col("position") <= SHELF_FRONT), "shelf_fronts")
+    shallow = F.col("depth") <= SHELF_FRONT
+    return walk(reach.where(shallow), fronts).unionByName(walk(reach.where(~shallow), positions))
+
+
+def _merging_tasks(reach: DataFrame) -> int:
+    """Chosen by rows. Adaptive execution goes by compressed bytes, and would give one task millions of candidates."""
+    candidates = reach.agg(F.sum("depth")).first()[0] or 0
+    return max(reach.sparkSession.sparkContext.defaultParallelism, math.ceil(candidates / CANDIDATES_PER_TASK))
+
+
 def recommend(purchases: DataFrame, offers: int = 5) -> DataFrame:
     """The best `offers` unowned products per customer, or all there are. `purchases` is read more than once."""
     owned = purchases.select("cust_id", _shelves()).groupBy("cust_id", "shelf").agg(F.count("*").alias("owned"))
-    reach = repeat_rows(owned.withColumn("depth", F.col("owned") + offers), "depth", "position")
-    candidates = lookup(reach, {("shelf", "position"): stage(_shelf_positions(purchases), "shelf_positions")})
+    reach = stage(owned.withColumn("depth", F.col("owned") + offers), "shelf_reach")
+    candidates = _candidates(reach, stage(_shelf_positions(purchases), "shelf_positions"))
 
     # Found on the shelf of everything, a product scores as if the customer had bought nothing from its subcategory.
     own_taste = F.when(F.col("shelf.everything"), 0.0).otherwise(F.col("owned") * F.col("share"))
     scored = (
-        candidates.groupBy("cust_id", "prod_id")
-        .agg(F.max(own_taste + PRIOR_PURCHASES * F.col("overall_share")).alias("score"))
+        candidates.select("cust_id", "prod_id", (own_taste + PRIOR_PURCHASES * F.col("overall_share")).alias("score"))
+        .repartition(_merging_tasks(reach), "cust_id", "prod_id")
+        .groupBy("cust_id", "prod_id")
+        .agg(F.max("score").alias("score"))
         .join(purchases, ["cust_id", "prod_id"], "left_anti")
     )
     offer_rank = F.row_number().over(Window.partitionBy("cust_id").orderBy(F.desc("score"), "prod_id"))
