retail_report_run: sum the order lines once per group of reports

Symptom: Ten of the twelve reports each scanned the loaded order lines, and several repeated the same sums and joins.
Evidence: With 1.86 M input lines the run read 48.8 M rows in 97 scans and 190 stages and shuffled 540 MB; three reports also raced to run the same hot-key probe.
Fix: Store totals per returning customer, per customer name and category, and per product for the length of the run, and start nine reports from them. A resumed run skips the totals of finished groups.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1226 -> 985 s, shuffle 2.70 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 542 -> 542 MB; at 6 GB of input CPU 4338 -> 4019 s, shuffle 34.87 -> 32.01 GB, spill 0.42 -> 0.00 GB, read 25.16 -> 14.60 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1225 -> 847 MB; with hot keys, at 1 GB of input CPU 1175 -> 1025 s, shuffle 2.79 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.47 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 492 -> 492 MB.

@@ -11,11 +11,16 @@ from tillframe.plans.retail_load import load_tables
 from tillframe.plans.run import ReportRun, run_stamp
 from tillframe.retail import customers, pricing, products, returns
 from tillframe.retail.tables import RetailTables
-from tillframe.sources.scratch import output_location
+from tillframe.sources.scratch import Keep, output_location, temporary_staging
 from tillframe.sources.specs import RETAIL_TABLES
 from tillframe.sources.versions import VersionedOutput
 
-Report = Callable[[RetailTables], DataFrame]
+Report = Callable[..., DataFrame]
+
+# The reports of a group start from the same totals of the lines.
+RETURN_REPORTS = ("returned_sales", "top_returning_customers")
+CUSTOMER_REPORTS = ("top_customers", "all_category_buyers", "low_share_categories")
+PRODUCT_REPORTS = ("price_gap_total", "top_products_in_year", "top_margin_products", "bottom_products")
 
 
 def _reports(year: int) -> dict[str, Report]:
@@ -35,6 +40,23 @@ def _reports(year: int) -> dict[str, Report]:
     }
 
 
+def _shared_totals(tables: RetailTables, year: int, run: ReportRun, keep: Keep) -> dict[str, DataFrame]:
+    """Sum the lines once for each group of reports, and return the totals by the names of the reports."""
+    groups = {
+        RETURN_REPORTS: returns.returned_totals,
+        CUSTOMER_REPORTS: customers.category_totals,
+        PRODUCT_REPORTS: partial(products.product_totals, year=year),
+    }
+
+    def totals_for(group: tuple[str, ...]) -> DataFrame:
+        totals = groups[group](tables)
+        # A resumed run never computes the totals of a group that it has finished.
+        return totals if all(run.has("report", name) for name in group) else keep(totals)
+
+    per_group = run_together(tables.order_lines.sparkSession, *[partial(totals_for, group) for group in groups])
+    return {name: totals for group, totals in zip(groups, per_group) for name in group}
+
+
 def retail_report_run(
     spark: SparkSession,
     data_dir: str,
@@ -54,12 +76,16 @@ def retail_report_run(
     table_output = VersionedOutput(spark, f"{output_dir}/tables")
     loaded = RetailTables.read(spark, load_tables(RetailTables.read(spark, data_dir), table_output, stamp).path)
 
-    def write_report(name: str, report: Report) -> None:
-        run.write("report", name, with_doubles(report(loaded)))
+    with temporary_staging(spark, "retail_totals") as keep:
+        totals = _shared_totals(loaded, year, run, keep)
+
+        def write_report(name: str, report: Report) -> None:
+            result = report(loaded, totals=totals[name]) if name in totals else report(loaded)
+            run.write("report", name, with_doubles(result))
 
-    run_together(
-        spark,
-        *[partial(write_report, name, report) for name, report in _reports(year).items()],
-        *[partial(run.record, "table", spec.name, loaded[spec.name]) for spec in RETAIL_TABLES],
-    )
+        run_together(
+            spark,
+            *[partial(write_report, name, report) for name, report in _reports(year).items()],
+            *[partial(run.record, "table", spec.name, loaded[spec.name]) for spec in RETAIL_TABLES],
+        )
     return run.finish("table", "report").drop("kept")

@@ -30,9 +30,16 @@ class ReportRun:
         self._stamp = stamp
         self._outputs: list[tuple[str, str, int, bool]] = []
 
+    def _output(self, kind: str, name: str) -> VersionedOutput:
+        return VersionedOutput(self._spark, f"{self._output_dir}/{kind}/{name}")
+
+    def has(self, kind: str, name: str) -> bool:
+        """Whether an output is up to date already."""
+        return self._output(kind, name).current(stamp=self._stamp) is not None
+
     def write(self, kind: str, name: str, frame: DataFrame) -> DataFrame:
         """Bring an output up to date, and return a frame that reads it."""
-        output = VersionedOutput(self._spark, f"{self._output_dir}/{kind}/{name}")
+        output = self._output(kind, name)
         version = output.current(stamp=self._stamp) or output.publish({name: frame}, stamp=self._stamp)
         written = version.read(name)
         self.record(kind, name, written)

@@ -14,10 +14,26 @@ from tillframe.sources.scratch import stage
 from tillframe.sources.specs import CATEGORIES
 
 
-def top_customers(tables: RetailTables, k: int = 10) -> DataFrame:
-    """The customer names ranked at most `k` by sales, returned orders included."""
-    customers = sales_per(tables.order_lines, "cust_id").join(tables.customers, "cust_id")
-    return top_k_with_ties(sum_by(customers, ["cust_name"], "total_sales"), descending("total_sales"), k).drop("rank")
+def category_totals(tables: RetailTables) -> DataFrame:
+    """`total_sales` per customer name and category, with the lines of unknown products apart from any `known_product`.
+
+    A report that is given these as `totals` reads no lines.
+    """
+    products = tables.products.select("prod_id", "category", F.lit(True).alias("known_product"))
+    lines = lookup(tables.order_lines, {"prod_id": products}, "left")
+    per_account = sum_by(lines, ["cust_id", "known_product", "category"], "line_sales")
+    return (
+        per_account.join(tables.customers, "cust_id")
+        .groupBy("cust_name", "known_product", "category")
+        .agg(F.sum("line_sales").alias("total_sales"))
+    )
+
+
+def top_customers(tables: RetailTables, k: int = 10, *, totals: DataFrame | None = None) -> DataFrame:
+    """The customer names ranked at most `k` by sales, returned orders included. Can start from `category_totals`."""
+    if totals is None:
+        totals = sales_per(tables.order_lines, "cust_id").join(tables.customers, "cust_id")
+    return top_k_with_ties(sum_by(totals, ["cust_name"], "total_sales"), descending("total_sales"), k).drop("rank")
 
 
 def customer_sales_rank(tables: RetailTables) -> DataFrame:
@@ -27,26 +43,32 @@ def customer_sales_rank(tables: RetailTables) -> DataFrame:
     return with_ranks(accounts, descending("total_sales"), {"sales_rank": [], "region_rank": ["region_id"]})
 
 
-def all_category_buyers(tables: RetailTables, categories: int = len(CATEGORIES)) -> DataFrame:
-    """One row: the percentage of buying customer names that bought from exactly that many different categories."""
-    bought = tables.lines_with_product().select("cust_id", "category").distinct().join(tables.customers, "cust_id")
+def all_category_buyers(
+    tables: RetailTables, categories: int = len(CATEGORIES), *, totals: DataFrame | None = None
+) -> DataFrame:
+    """One row: the percentage of buying customer names that bought from exactly that many different categories.
+
+    Can start from `category_totals`.
+    """
+    if totals is None:
+        bought = tables.lines_with_product().select("cust_id", "category").distinct().join(tables.customers, "cust_id")
+    else:
+        bought = totals.where("known_product")
     names = bought.groupBy("cust_name").agg(F.count_distinct("category").alias("categories"))
     return names.agg(percent(F.count_if(F.col("categories") == categories), F.count("*")).alias("all_categories_pct"))
 
 
-def low_share_categories(tables: RetailTables, max_pct: Number = 10) -> DataFrame:
-    """The categories that make up less than `max_pct` of a customer name's sales.
+def low_share_categories(tables: RetailTables, max_pct: Number = 10, *, totals: DataFrame | None = None) -> DataFrame:
+    """The categories that make up less than `max_pct` of a customer name's sales. Can start from `category_totals`.
 
     Lines of unknown products belong to no category, but they are part of the sales that the shares refer to.
     """
-    products = tables.products.select("prod_id", "category", F.lit(True).alias("known_product"))
-    lines = lookup(tables.order_lines, {"prod_id": products}, "left")
-    per_account = sum_by(lines, ["cust_id", "known_product", "category"], "line_sales")
+    if totals is None:
+        totals = category_totals(tables)
     name_sales = F.sum("category_sales").over(Window.partitionBy("cust_name"))
     return (
-        per_account.join(tables.customers.where(F.col("cust_name").isNotNull()), "cust_id")
-        .groupBy("cust_name", "known_product", "category")
-        .agg(F.sum("line_sales").alias("category_sales"))
+        totals.where(F.col("cust_name").isNotNull())
+        .withColumnRenamed("total_sales", "category_sales")
         .withColumn("name_sales", name_sales)
         .where("known_product")
         .withColumn("category_pct", percent("category_sales", "name_sales"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillframe.functions.arithmetic import Number, exact, percent_change, ratio, sum_if
 from tillframe.operators.totals import sum_by
-from tillframe.retail.tables import RetailTables, discounted_units, list_price
+from tillframe.retail.tables import RetailTables, discounted_units, list_price, sales_per
 
 PRICE_TOTALS = ("charged", "charged_lines", "listed", "listed_lines")
 
@@ -19,19 +19,21 @@ def price_totals() -> list[Column]:
     return [total.alias(name) for total, name in zip(totals, PRICE_TOTALS)]
 
 
-def price_gap_total(tables: RetailTables) -> DataFrame:
-    """One row: all amounts charged minus all list prices.
+def list_price_parts() -> list[Column]:
+    """Aggregates over the lines of one product, which give their list price together with its unit price."""
+    complete = discounted_units().isNotNull() & F.col("ship_cost").isNotNull()
+    return [sum_if(complete, discounted_units()).alias("units"), sum_if(complete, "ship_cost").alias("shipping")]
+
+
+def price_gap_total(tables: RetailTables, *, totals: DataFrame | None = None) -> DataFrame:
+    """One row: all amounts charged minus all list prices. Can start from `products.product_totals`.
 
     A list price is linear in the unit price, so the lines are summed per product before that price is looked up.
     """
-    complete = discounted_units().isNotNull() & F.col("ship_cost").isNotNull()
-    products = tables.order_lines.groupBy("prod_id").agg(
-        F.sum("line_sales").alias("charged"),
-        sum_if(complete, discounted_units()).alias("units"),
-        sum_if(complete, "ship_cost").alias("shipping"),
-    )
+    if totals is None:
+        totals = sales_per(tables.order_lines, "prod_id", *list_price_parts()).join(tables.products, "prod_id")
     listed = F.col("unit_price") * F.col("units") + F.col("shipping")
-    return products.join(tables.products, "prod_id").agg((F.sum("charged") - F.sum(listed)).alias("total_diff"))
+    return totals.agg((F.sum("total_sales") - F.sum(listed)).alias("total_diff"))
 
 
 def price_gap_by_region(tables: RetailTables) -> DataFrame:

@@ -1,13 +1,14 @@
 """The best and worst selling products. Reports by name merge the products that share one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.functions.arithmetic import Number, exact
+from tillframe.functions.arithmetic import Number, exact, sum_if
 from tillframe.functions.dates import in_years
 from tillframe.functions.ordering import Order, ascending, descending
 from tillframe.operators.ranking import top_k_with_ties, with_total_ahead
 from tillframe.operators.totals import sum_by
+from tillframe.retail.pricing import list_price_parts
 from tillframe.retail.tables import RetailTables, sales_per
 from tillframe.sources.scratch import stage
 
@@ -15,8 +16,8 @@ from tillframe.sources.scratch import stage
 REPORT_YEAR = 2011
 
 
-def _sold_products(lines: DataFrame, products: DataFrame) -> DataFrame:
-    return sales_per(lines, "prod_id").join(products, "prod_id")
+def _sold_products(lines: DataFrame, products: DataFrame, *aggregates: Column) -> DataFrame:
+    return sales_per(lines, "prod_id", *aggregates).join(products, "prod_id")
 
 
 def _rank_names(sold: DataFrame, order: Order, k: int) -> DataFrame:
@@ -24,22 +25,45 @@ def _rank_names(sold: DataFrame, order: Order, k: int) -> DataFrame:
     return top_k_with_ties(names, order, k).select("rank", "prod_name", order.column)
 
 
-def top_products_in_year(tables: RetailTables, year: int = REPORT_YEAR, k: int = 5) -> DataFrame:
-    """The product names ranked at most `k` by the sales ordered in a year."""
-    lines = tables.order_lines.where(in_years("order_date", year))
-    return _rank_names(_sold_products(lines, tables.products), descending("total_sales"), k)
+def product_totals(tables: RetailTables, year: int = REPORT_YEAR) -> DataFrame:
+    """Every sold product with its sales, in all and in one year, and the parts of its list price.
+
+    A report that is given these as `totals` reads no lines.
+    """
+    in_year = in_years("order_date", year)
+    of_year = [F.bool_or(in_year).alias("sold_in_year"), sum_if(in_year, "line_sales").alias("year_sales")]
+    products = tables.products.select("prod_id", "prod_name", "unit_price", "margin")
+    return _sold_products(tables.order_lines, products, *of_year, *list_price_parts())
+
+
+def top_products_in_year(
+    tables: RetailTables, year: int = REPORT_YEAR, k: int = 5, *, totals: DataFrame | None = None
+) -> DataFrame:
+    """The product names ranked at most `k` by the sales ordered in a year. Can start from its `product_totals`."""
+    if totals is None:
+        sold = _sold_products(tables.order_lines.where(in_years("order_date", year)), tables.products)
+    else:
+        sold = totals.where("sold_in_year").withColumn("total_sales", F.col("year_sales"))
+    return _rank_names(sold, descending("total_sales"), k)
 
 
-def top_margin_products(tables: RetailTables, k: int = 10) -> DataFrame:
-    """The product names ranked at most `k` by the margin earned, each product at its own rate."""
-    sold = _sold_products(tables.order_lines, tables.products)
+def top_margin_products(tables: RetailTables, k: int = 10, *, totals: DataFrame | None = None) -> DataFrame:
+    """The product names ranked at most `k` by the margin earned, each product at its own rate.
+
+    Can start from `product_totals`.
+    """
+    sold = _sold_products(tables.order_lines, tables.products) if totals is None else totals
     earned = sold.withColumn("total_margin", F.col("total_sales") * F.col("margin"))
     return _rank_names(earned, descending("total_margin"), k)
 
 
-def bottom_products(tables: RetailTables, k: int = 5) -> DataFrame:
-    """The product names ranked at most `k` from the lowest sales up. Products never sold don't appear."""
-    return _rank_names(_sold_products(tables.order_lines, tables.products), ascending("total_sales"), k)
+def bottom_products(tables: RetailTables, k: int = 5, *, totals: DataFrame | None = None) -> DataFrame:
+    """The product names ranked at most `k` from the lowest sales up. Products never sold don't appear.
+
+    Can start from `product_totals`.
+    """
+    sold = _sold_products(tables.order_lines, tables.products) if totals is None else totals
+    return _rank_names(sold, ascending("total_sales"), k)
 
 
 def products_with_digits(tables: RetailTables, pattern: str = "[0-9]") -> DataFrame:

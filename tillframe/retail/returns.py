@@ -17,16 +17,30 @@ def return_rate(tables: RetailTables, status: str = RETURNED) -> DataFrame:
     return tables.order_headers.agg(ratio(F.count_if(is_returned(status)), F.count("*"), 4).alias("frac_returned"))
 
 
-def returned_sales(tables: RetailTables, status: str = RETURNED) -> DataFrame:
-    """One row: the sales of all returned orders, null if there are none."""
-    orders = sales_per(tables.order_lines, "order_id").join(tables.returned_orders(status), "order_id", "left_semi")
-    return orders.agg(F.sum("total_sales").alias("sales_returned"))
+def returned_totals(tables: RetailTables, status: str = RETURNED) -> DataFrame:
+    """Per `cust_id`, known or not, the number of `returned_lines` and their `total_sales`."""
+    returned = lookup(tables.order_lines, {"order_id": tables.returned_orders(status)}, "left_semi")
+    return sales_per(returned, "cust_id", F.count("*").alias("returned_lines"))
 
 
-def top_returning_customers(tables: RetailTables, k: int = 5, status: str = RETURNED) -> DataFrame:
-    """The customer names ranked at most `k` by their lines in returned orders. A return of three lines counts 3."""
-    returned = lookup(tables.order_lines, {"order_id": tables.returned_orders(status)}, "left_semi")
-    per_customer = returned.groupBy("cust_id").agg(F.count("*").alias("returned_lines"))
+def returned_sales(tables: RetailTables, status: str = RETURNED, *, totals: DataFrame | None = None) -> DataFrame:
+    """One row: the sales of all returned orders, null if there are none.
+
+    Given the `returned_totals` for that status, it reads no lines.
+    """
+    if totals is None:
+        totals = sales_per(tables.order_lines, "order_id").join(tables.returned_orders(status), "order_id", "left_semi")
+    return totals.agg(F.sum("total_sales").alias("sales_returned"))
+
+
+def top_returning_customers(
+    tables: RetailTables, k: int = 5, status: str = RETURNED, *, totals: DataFrame | None = None
+) -> DataFrame:
+    """The customer names ranked at most `k` by their lines in returned orders. A return of three lines counts 3.
+
+    Given the `returned_totals` for that status, it reads no lines.
+    """
+    per_customer = returned_totals(tables, status) if totals is None else totals
     per_name = sum_by(per_customer.join(tables.customers, "cust_id"), ["cust_name"], "returned_lines")
     return top_k_with_ties(per_name, descending("returned_lines"), k).drop("rank")
 

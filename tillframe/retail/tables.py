@@ -26,9 +26,12 @@ def list_price() -> Column:
     return F.col("unit_price") * discounted_units() + F.col("ship_cost")
 
 
-def sales_per(lines: DataFrame, key: str) -> DataFrame:
-    """`total_sales` per id. Summing before a join leaves one row for even the busiest customer, product or order."""
-    return lines.groupBy(key).agg(F.sum("line_sales").alias("total_sales"))
+def sales_per(lines: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """`total_sales` per id, and any further `aggregates`.
+
+    Summing before a join leaves one row for even the busiest customer, product or order.
+    """
+    return lines.groupBy(key).agg(F.sum("line_sales").alias("total_sales"), *aggregates)
 
 
 class RetailTables(TableSet):
