retail_feed_run: store clean rows apart while loading

Symptom: The load read its checked copy of the order lines five times, and that of every other table three times.
Evidence: With 1.86 M input lines the run read 35.8 M rows in 114 scans and 171 stages and shuffled 592 MB; writing 81,081 rejected lines alone read 3.7 M rows.
Fix: Count keys before checking, and store rows that break no rule and share no key in files of their own. Repeated keys and the quarantine are settled from the remaining rows. retail_report_run and retail_schema_load use the same load.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1229 -> 1152 s, shuffle 3.48 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.65 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 542 -> 542 MB; at 6 GB of input CPU 4719 -> 4596 s, shuffle 37.68 -> 37.73 GB, spill 0.23 -> 0.23 GB, read 26.58 -> 16.43 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1337 -> 1230 s, shuffle 3.51 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.65 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 492 -> 492 MB.

@@ -19,17 +19,21 @@ def latest_per_key(
     return reduced.select(*keys, "_latest.*", *summed).select(*frame.columns)
 
 
-def flag_first(frame: DataFrame, keys: Sequence[str], sort_keys: Sequence[Column | str], flag: str) -> DataFrame:
+def flag_first(
+    frame: DataFrame, keys: Sequence[str], sort_keys: Sequence[Column | str], flag: str, origin: str | None = None
+) -> DataFrame:
     """Keep all rows, and add a column that is true for exactly one per key: the first in the given order.
 
     The rows of a key first compete within the partition they were read in, and only the winners meet. So no task sorts
-    all rows of a hot key, even if they are identical.
+    all rows of a hot key, even if they are identical. Rows that were picked from a larger table and stored together
+    can bring their partition in that table along, in the column `origin`.
     """
 
     def wins(heat: Column) -> Column:
         return F.row_number().over(Window.partitionBy(*keys, heat).orderBy(*sort_keys)) == 1
 
-    heats = frame.withColumn("_heat", F.spark_partition_id()).withColumn(flag, wins(F.col("_heat")))
+    partition = F.col(origin) if origin else F.spark_partition_id()
+    heats = frame.withColumn("_heat", partition).withColumn(flag, wins(F.col("_heat")))
     final = F.when(F.col(flag), -1).otherwise(F.col("_heat"))
     return heats.withColumn(flag, F.col(flag) & wins(final)).drop("_heat")
 

@@ -6,34 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.concurrency import run_together
+from tillframe.operators.joins import lookup
 from tillframe.operators.totals import union_all
 from tillframe.plans.run import Stamp, run_stamp
 from tillframe.quality import validation
 from tillframe.retail.tables import RetailTables
+from tillframe.sources.catalog import writing_unsorted
 from tillframe.sources.parquet import append_rows, create_empty_table, read_table
-from tillframe.sources.scratch import Keep, output_location, temporary_staging
+from tillframe.sources.scratch import Keep, output_location, partitioned_staging, temporary_staging
 from tillframe.sources.specs import CUSTOMERS, MANAGERS, ORDER_HEADERS, ORDER_LINES, PRODUCTS, RETAIL_TABLES, TableSpec
 from tillframe.sources.versions import Version, VersionedOutput
 
+# Of a checked row: whether it breaks no rule and shares its key with no other, and the partition it was checked in.
+CLEAN, CHECKED_IN = "is_clean", "checked_in"
+
 
 def quarantine_name(spec: TableSpec) -> str:
     """The table that holds a table's rejected rows."""
     return f"{spec.name}_rejected"
 
 
-def check_rows(rows: DataFrame, spec: TableSpec, parents: RetailTables, keep: Keep) -> DataFrame:
-    """Check rows under all rules of their table, uniqueness of the key included."""
+def check_rows(
+    rows: DataFrame, spec: TableSpec, parents: RetailTables, keep: Keep, keep_apart: Keep | None = None
+) -> DataFrame:
+    """Check rows under all rules of their table, uniqueness of the key included.
+
+    `keep_apart` stores the checked rows partitioned by `CLEAN`. Then the clean ones are read neither to settle
+    repeated keys nor to find the rejected rows.
+    """
+    repeated = keep(validation.repeated_keys(rows, spec))
+    checked = validation.validate(lookup(rows, {spec.primary_key: repeated}, "left"), spec, parents)
+    is_clean = F.col("reason").isNull() & F.col(validation.REPEATED).isNull()
+    marked = checked.withColumns({CHECKED_IN: F.spark_partition_id(), CLEAN: is_clean}).drop(validation.REPEATED)
+    stored = (keep_apart or keep)(marked)
+    if repeated.isEmpty():
+        return stored.drop(CHECKED_IN, CLEAN)
+
     # Which of several rows with one key loads depends only on their values, so every run makes the same choice.
     smallest_first = [value.asc_nulls_last() for value in validation.converted_values(rows, spec).values()]
-    return validation.reject_repeated_keys(validation.validate(rows, spec, parents), spec, smallest_first, keep)
+    doubtful = stored.where(~F.col(CLEAN))
+    decided = validation.reject_repeated_keys(doubtful, spec, smallest_first, keep, repeated, origin=CHECKED_IN)
+    return stored.where(CLEAN).union(decided).drop(CHECKED_IN, CLEAN)
 
 
 def _load_table(extract: DataFrame, spec: TableSpec, version: Version) -> None:
     """Create one table and fill it. Its parents must be loaded, so that their rejections pass on to its rows."""
-    spark = version.spark
+    spark, purpose = version.spark, f"load_{spec.name}"
     create_empty_table(spark, version.path, spec)
-    with temporary_staging(spark, f"load_{spec.name}") as keep:
-        checked = check_rows(extract, spec, RetailTables.read(spark, version.path), keep)
+    with temporary_staging(spark, purpose) as keep, partitioned_staging(spark, purpose, CLEAN) as keep_apart:
+        checked = check_rows(extract, spec, RetailTables.read(spark, version.path), keep, keep_apart)
         run_together(
             spark,
             lambda: append_rows(validation.accepted(checked, spec), version.path, spec),
@@ -49,7 +70,7 @@ def load_tables(extracts: RetailTables, output: VersionedOutput, stamp: Stamp) -
     """
     if finished := output.current(stamp=stamp):
         return finished
-    with output.new_version(stamp=stamp) as version:
+    with output.new_version(stamp=stamp) as version, writing_unsorted(output.spark):
 
         def load(*specs: TableSpec) -> None:
             for spec in specs:

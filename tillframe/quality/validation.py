@@ -23,6 +23,7 @@ from tillframe.sources.specs import TableSpec
 from tillframe.sources.table_set import TableSet
 
 DUPLICATE_KEY = "duplicate_key"
+REPEATED = "_repeated"
 
 
 def _convert(spec: TableSpec, column: str, given_type: DataType) -> tuple[Column, Column]:
@@ -77,18 +78,34 @@ def reject_stored_keys(checked: DataFrame, spec: TableSpec, stored: DataFrame) -
     return _reject(flagged, F.col("_stored"), DUPLICATE_KEY).drop("_stored")
 
 
-def reject_repeated_keys(checked: DataFrame, spec: TableSpec, prefer: Sequence[Column | str], keep: Keep) -> DataFrame:
+def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The primary keys without a null that several rows share, each with the flag `REPEATED`."""
+    key = spec.primary_key
+    counts = rows.where(~rules.has_null(*key)).groupBy(*key).count()
+    return counts.where(F.col("count") > 1).select(*key, F.lit(True).alias(REPEATED))
+
+
+def reject_repeated_keys(
+    checked: DataFrame,
+    spec: TableSpec,
+    prefer: Sequence[Column | str],
+    keep: Keep,
+    repeated: DataFrame | None = None,
+    origin: str | None = None,
+) -> DataFrame:
     """Of the accepted rows that share a primary key, reject all but the first in the order `prefer`.
 
-    Keys are counted by themselves, and only the rows of repeated ones are shuffled and sorted whole.
+    Keys are counted by themselves, and only the rows of repeated ones are shuffled and sorted whole. A caller that has
+    stored both the rows and their `repeated_keys` passes these as `repeated`. For `origin`, see `flag_first`.
     """
-    checked, key = keep(checked), spec.primary_key
-    counts = checked.where(F.col("reason").isNull()).groupBy(*key).count()
-    repeated = keep(counts.where(F.col("count") > 1).select(*key, F.lit(True).alias("_repeated")))
+    key = spec.primary_key
+    if repeated is None:
+        checked = keep(checked)
+        repeated = keep(repeated_keys(checked.where(F.col("reason").isNull()), spec))
     marked = lookup(checked, {key: repeated}, "left")
-    flagged = flag_first(marked.where("_repeated"), [*key, "reason"], prefer, "_first")
+    flagged = flag_first(marked.where(REPEATED), [*key, "reason"], prefer, "_first", origin)
     decided = _reject(flagged, ~F.col("_first"), DUPLICATE_KEY).select(*checked.columns)
-    return marked.where(F.col("_repeated").isNull()).select(*checked.columns).union(decided)
+    return marked.where(F.col(REPEATED).isNull()).select(*checked.columns).union(decided)
 
 
 def accepted(checked: DataFrame, spec: TableSpec, *extra_columns: str) -> DataFrame:

@@ -56,7 +56,7 @@ def _take_over(spark: SparkSession, name: str, successor: str) -> None:
 
 
 @contextmanager
-def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
     """Have tasks keep a file open per partition, instead of holding all their rows to sort them by partition."""
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(setting)
@@ -96,7 +96,7 @@ def create_table_as(
         _refuse_existing(spark, name)
     written_name = unique_name(name) if replacing else name
     path = FreshFolder(spark, parent_dir, name).uri
-    with _writing_unsorted(spark) if partition_by else nullcontext():
+    with writing_unsorted(spark) if partition_by else nullcontext():
         frame.write.saveAsTable(written_name, format="parquet", partitionBy=list(partition_by), path=path)
     if replacing:
         _take_over(spark, name, written_name)

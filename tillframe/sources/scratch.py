@@ -80,6 +80,25 @@ def temporary_staging(spark: SparkSession, purpose: str) -> Iterator[Keep]:
         folder.remove()
 
 
+@contextmanager
+def partitioned_staging(spark: SparkSession, purpose: str, column: str) -> Iterator[Keep]:
+    """Like `temporary_staging`, with separate files per value of a column, so that a filter on it skips the others.
+
+    Use it within `catalog.writing_unsorted`, or every task sorts its rows by that column first.
+    """
+    folder = scratch_folder(spark, purpose)
+
+    def keep(frame: DataFrame) -> DataFrame:
+        path = table_path(folder.path, uuid.uuid4().hex)
+        frame.write.mode("errorifexists").partitionBy(column).parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have each query of the block delete its shuffle files as it ends, and not at some later garbage collection.
