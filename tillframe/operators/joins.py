@@ -96,13 +96,17 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, key: Key, how: str, piec
     return salted.join(copies, [*key, SALT], how).drop(SALT)
 
 
-def lookup(rows: DataFrame, dimensions: Mapping[str | Key, DataFrame], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimensions: Mapping[str | Key, DataFrame], how: str = "inner", *, unique: bool = False
+) -> DataFrame:
     """Join detail rows to dimensions, given as {key column or columns: table with one row per key}.
 
     A dimension is broadcast if its size allows. Otherwise it is joined by a shuffle in which hot keys, null included,
     are salted. Finding them reads the key columns of `rows` once, at the first such call, so pass all dimensions of
     a table together. Filter `rows` first, as Spark moves no filter below the salt. `how` is one of inner, left,
     left_semi and left_anti.
+
+    `unique` says that no key repeats in `rows`, so that none can be hot and that read is spared. It changes no result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops detail rows, so it cannot be a {how} join")
@@ -114,7 +118,7 @@ def lookup(rows: DataFrame, dimensions: Mapping[str | Key, DataFrame], how: str
             raise TypeError(f"{', '.join(key)} must have the same type on both sides of a lookup")
 
     large = [key for key, dimension in by_key.items() if not fits_broadcast(dimension)]
-    pieces = _pieces_per_value(rows, large) if large else {}
+    pieces = _pieces_per_value(rows, large) if large and not unique else {}
     if pieces:
         rows = rows.withColumn(ORIGIN, F.spark_partition_id())
     for key, dimension in by_key.items():

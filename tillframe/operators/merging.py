@@ -38,24 +38,30 @@ def flag_first(
     return heats.withColumn(flag, F.col(flag) & wins(final)).drop("_heat")
 
 
-def flag_existing(frame: DataFrame, stored: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def flag_existing(
+    frame: DataFrame, stored: DataFrame, keys: Sequence[str], flag: str, *, unique: bool = False
+) -> DataFrame:
     """Add a column that tells whether the row's key occurs in `stored`. A key with a null never does.
 
     `stored` is first cut down to the keys in question, so a small `frame` costs one scan of it and no shuffle.
+    `unique` says that no key repeats on either side, which spares the search for hot ones.
     """
-    found = lookup(stored.select(*keys), {tuple(keys): frame.select(*keys).distinct()}, "left_semi").distinct()
-    flagged = lookup(frame, {tuple(keys): found.withColumn(flag, F.lit(True))}, "left")
+    wanted = frame.select(*keys).distinct()
+    found = lookup(stored.select(*keys), {tuple(keys): wanted}, "left_semi", unique=unique).distinct()
+    flagged = lookup(frame, {tuple(keys): found.withColumn(flag, F.lit(True))}, "left", unique=unique)
     return flagged.select(*frame.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str], *, unique: bool = False) -> DataFrame:
     """Merge one change per key into a table, adding the column `action`: 'updated', 'inserted' or 'kept'.
 
-    A change replaces all stored rows with its key, and all their values, also by nulls.
+    A change replaces all stored rows with its key, and all their values, also by nulls. `unique` says that no key
+    repeats in `stored` either, which spares the search for hot ones.
     """
-    kept = lookup(stored, {tuple(keys): changes.select(*keys)}, "left_anti")
+    kept = lookup(stored, {tuple(keys): changes.select(*keys)}, "left_anti", unique=unique)
     action = F.when(F.col("_existed"), "updated").otherwise("inserted")
-    applied = flag_existing(changes, stored, keys, "_existed").select(*stored.columns, action.alias("action"))
+    flagged = flag_existing(changes, stored, keys, "_existed", unique=unique)
+    applied = flagged.select(*stored.columns, action.alias("action"))
     return kept.select(*stored.columns, F.lit("kept").alias("action")).unionByName(applied)
 
 

@@ -42,7 +42,8 @@ def _update_table(spec: TableSpec, data_dir: str, loaded: Version, final: Versio
         checked = keep(validation.validate(read_table(final.spark, data_dir, feed), spec, parents).distinct())
         valid = validation.accepted(checked, spec, *CHANGE_ORDER)
         changes = keep(latest_per_key(valid, spec.primary_key, CHANGE_ORDER))
-        merged = upsert(rows, changes.withColumn("origin", F.lit(None)), spec.primary_key)
+        # The load and the retry have rejected all repeats of a key.
+        merged = upsert(rows, changes.withColumn("origin", F.lit(None)), spec.primary_key, unique=True)
         rows = merged.withColumn("origin", F.coalesce("origin", "action")).drop("action")
         quarantines[feed] = validation.rejected(checked)
 
