retail_report_run: count the tables' rows while loading them

Symptom: The run opened each of the five loaded tables once more only to count its rows for the summary, also when resuming.
Evidence: The code ran one count action per table after the load had written every row. Counters before the change were not measured; the run was cut off before it ended.
Fix: The load counts rows as it writes them and notes the numbers in the version's marker. The summary uses these, and counts a table only if its version has no such note.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1226 -> 985 s, shuffle 2.70 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 542 -> 542 MB; at 6 GB of input CPU 4338 -> 4019 s, shuffle 34.87 -> 32.01 GB, spill 0.42 -> 0.00 GB, read 25.16 -> 14.60 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1225 -> 847 MB; with hot keys, at 1 GB of input CPU 1175 -> 1025 s, shuffle 2.79 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.47 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 492 -> 492 MB.

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.concurrency import run_together
@@ -26,6 +26,17 @@ def quarantine_name(spec: TableSpec) -> str:
     return f"{spec.name}_rejected"
 
 
+def row_count_note(spec: TableSpec) -> str:
+    """The note of a loaded version that holds the number of a table's rows."""
+    return f"{spec.name}_rows"
+
+
+def loaded_row_count(version: Version, spec: TableSpec) -> int:
+    """The rows of a loaded table. It is read only if its load left no note of their number."""
+    noted = version.notes.get(row_count_note(spec))
+    return read_table(version.spark, version.path, spec).count() if noted is None else noted
+
+
 def check_rows(
     rows: DataFrame, spec: TableSpec, parents: RetailTables, keep: Keep, keep_apart: Keep | None = None
 ) -> DataFrame:
@@ -55,11 +66,14 @@ def _load_table(extract: DataFrame, spec: TableSpec, version: Version) -> None:
     create_empty_table(spark, version.path, spec)
     with temporary_staging(spark, purpose) as keep, partitioned_staging(spark, purpose, CLEAN) as keep_apart:
         checked = check_rows(extract, spec, RetailTables.read(spark, version.path), keep, keep_apart)
+        written = Observation()
+        accepted = validation.accepted(checked, spec).observe(written, F.count("*").alias("rows"))
         run_together(
             spark,
-            lambda: append_rows(validation.accepted(checked, spec), version.path, spec),
+            lambda: append_rows(accepted, version.path, spec),
             lambda: version.write(quarantine_name(spec), validation.rejected(checked)),
         )
+    version.notes[row_count_note(spec)] = written.get["rows"]
 
 
 def load_tables(extracts: RetailTables, output: VersionedOutput, stamp: Stamp) -> Version:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillframe.concurrency import run_together
 from tillframe.functions.arithmetic import with_doubles
-from tillframe.plans.retail_load import load_tables
+from tillframe.plans.retail_load import load_tables, loaded_row_count
 from tillframe.plans.run import ReportRun, run_stamp
 from tillframe.retail import customers, pricing, products, returns
 from tillframe.retail.tables import RetailTables
@@ -74,7 +74,10 @@ def retail_report_run(
     run = ReportRun(spark, output_dir, {**stamp, "year": year})
 
     table_output = VersionedOutput(spark, f"{output_dir}/tables")
-    loaded = RetailTables.read(spark, load_tables(RetailTables.read(spark, data_dir), table_output, stamp).path)
+    version = load_tables(RetailTables.read(spark, data_dir), table_output, stamp)
+    loaded = RetailTables.read(spark, version.path)
+    for spec in RETAIL_TABLES:
+        run.record_count("table", spec.name, loaded_row_count(version, spec))
 
     with temporary_staging(spark, "retail_totals") as keep:
         totals = _shared_totals(loaded, year, run, keep)
@@ -83,9 +86,5 @@ def retail_report_run(
             result = report(loaded, totals=totals[name]) if name in totals else report(loaded)
             run.write("report", name, with_doubles(result))
 
-        run_together(
-            spark,
-            *[partial(write_report, name, report) for name, report in _reports(year).items()],
-            *[partial(run.record, "table", spec.name, loaded[spec.name]) for spec in RETAIL_TABLES],
-        )
+        run_together(spark, *[partial(write_report, name, report) for name, report in _reports(year).items()])
     return run.finish("table", "report").drop("kept")

@@ -49,6 +49,10 @@ class ReportRun:
         """List a written table in the summary."""
         self._outputs.append((kind, name, written.count(), kept))
 
+    def record_count(self, kind: str, name: str, row_count: int) -> None:
+        """List a written table whose number of rows is known, without reading it."""
+        self._outputs.append((kind, name, row_count, True))
+
     @contextmanager
     def temporary(self, kind: str, name: str, frame: DataFrame) -> Iterator[DataFrame]:
         """Write an output that is dropped when the block ends, however it ends. It stays in the summary.
