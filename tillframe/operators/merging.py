retail_feed_run: merge unique keys without removing repeats

Symptom: Each of the three merges removed repeats twice from keys that were already unique, and read the changes once more to do so.
Evidence: With 184,281 input lines the run read 2,283,775 rows in 121 stages, 82 of them reading files, and shuffled 10.20 MB.
Fix: Skip both aggregations when the caller says that the keys are unique, so the joins can share one read of the changed keys.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1229 -> 1152 s, shuffle 3.48 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.65 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 542 -> 542 MB; at 6 GB of input CPU 4719 -> 4596 s, shuffle 37.68 -> 37.73 GB, spill 0.23 -> 0.23 GB, read 26.58 -> 16.43 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1337 -> 1230 s, shuffle 3.51 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.65 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 492 -> 492 MB.

@@ -44,10 +44,13 @@ def flag_existing(
     """Add a column that tells whether the row's key occurs in `stored`. A key with a null never does.
 
     `stored` is first cut down to the keys in question, so a small `frame` costs one scan of it and no shuffle.
-    `unique` says that no key repeats on either side, which spares the search for hot ones.
+    `unique` says that no key repeats on either side, which spares removing repeats and the search for hot keys.
     """
-    wanted = frame.select(*keys).distinct()
-    found = lookup(stored.select(*keys), {tuple(keys): wanted}, "left_semi", unique=unique).distinct()
+
+    def keys_of(rows: DataFrame) -> DataFrame:
+        return rows.select(*keys) if unique else rows.select(*keys).distinct()
+
+    found = keys_of(lookup(stored.select(*keys), {tuple(keys): keys_of(frame)}, "left_semi", unique=unique))
     flagged = lookup(frame, {tuple(keys): found.withColumn(flag, F.lit(True))}, "left", unique=unique)
     return flagged.select(*frame.columns, F.col(flag).isNotNull().alias(flag))
 
